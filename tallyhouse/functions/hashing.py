@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 VERSION_LENGTH = 12
 
-_LANES = 4
-_LANE_DIGITS = 15
+_LANES = 2
 _SHA256_BLOCK_BYTES = 64
 
 
@@ -23,17 +22,14 @@ def version_of(sha256: Column | str) -> Column:
 def rows_digest(columns: Sequence[str]) -> Column:
     """Aggregate: 64 hex digits that change when any value of any row does, however the rows are partitioned.
 
-    SHA-256 reads its input in sequence, so it cannot be shared out. Instead each row is hashed, the
-    row hashes are added up, and the sums are hashed again. Include a position among the
-    ``columns`` to make order count.
+    SHA-256 reads its input in sequence, so it cannot be shared out. Instead each row gets 128 bits
+    of xxHash, these are combined in any order, and the outcome is hashed. That detects accidents, not
+    forgery. ``columns`` must include a unique position, which also makes the order of the rows count.
     """
-    # With a length before each value, neither moving text between columns nor a null can go unseen.
-    texts = (F.col(name).cast("string") for name in columns)
-    framed = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
-    row_hash = F.sha2(F.concat(*framed), 256)
-    lanes = (F.conv(F.substring(row_hash, 1 + lane * _LANE_DIGITS, _LANE_DIGITS), 16, 10) for lane in range(_LANES))
-    sums = (F.sum(lane.cast("bigint").cast("decimal(28,0)")).cast("string") for lane in lanes)
-    return F.sha2(F.concat_ws("|", F.count("*").cast("string"), *sums), 256)
+    # xxhash64 skips nulls, so their places are hashed too.
+    values = [*columns, *(F.isnull(name) for name in columns)]
+    lanes = (F.bit_xor(F.xxhash64(F.lit(lane), *values)) for lane in range(_LANES))
+    return F.sha2(F.concat_ws("|", *(part.cast("string") for part in (F.count("*"), *lanes))), 256)
 
 
 def hmac_pads(secret: bytes) -> tuple[bytes, bytes]:

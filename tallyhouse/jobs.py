@@ -20,6 +20,7 @@ _PACKAGES = (
     "plans.masterdata",
     "plans.governance",
     "plans.insights",
+    "plans.models",
     "streaming",
 )
 

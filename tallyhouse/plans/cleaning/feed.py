@@ -26,3 +26,8 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines without returns."""
     return clean_feed(spark, data_dir).where(is_sale())
+
+
+def sales_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptable sale lines, not deduplicated. Jobs that only count distinct things save a shuffle this way."""
+    return accepted_lines(typed_feed(spark, data_dir)).where(is_sale())

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sales import is_sale
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import Lookup, lookup_all
 from tallyhouse.sources.scratch import stage
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """Store each ``basket`` and ``item`` once. Copies of a line change nothing, so ``lines`` may hold them."""
-    sold = lines.where(is_sale()).select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
+def basket_items(sales: DataFrame) -> DataFrame:
+    """Store each ``basket`` and ``item`` once. Copies of a line change nothing, so ``sales`` may hold them."""
+    sold = sales.select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
     return stage(sold.distinct(), "baskets")
 
 

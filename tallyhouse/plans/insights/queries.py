@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.cleaning.feed import clean_feed, clean_sales, raw_feed, typed_feed
-from tallyhouse.plans.cleaning.lines import accepted_lines
+from tallyhouse.plans.cleaning.feed import clean_feed, clean_sales, raw_feed, sales_with_copies
 from tallyhouse.plans.insights import baskets, customers, products
 from tallyhouse.sources.scratch import stage
 
@@ -52,4 +51,4 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, support: int = 20)
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.basket_items(accepted_lines(typed_feed(spark, data_dir)))
+    return baskets.basket_items(sales_with_copies(spark, data_dir))

@@ -65,5 +65,5 @@ class Warehouse:
         wanted = F.col("run_id") == run_id if run_id else F.col("status") == SUCCESS
         run = self.runs().where(wanted).dropna(subset="source_hash").orderBy(F.desc("completed_at")).first()
         if run is None:
-            raise LookupError(f"{self.root} has no tables of {run_id or 'a successful run'}.")
+            raise FileNotFoundError(f"{self.root} has no tables of {run_id or 'a successful run'}.")
         return self.build(run.run_id, run.source_hash)

@@ -10,15 +10,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One refresh generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Return a session; without ``master`` the one given to ``spark-submit`` applies.
 
     No result depends on these settings, so any existing session serves equally well.
     """
-    builder = SparkSession.builder.appName("tallyhouse").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
