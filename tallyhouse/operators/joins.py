@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import is_small, shuffle_tasks
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import local_rows
 
 _PIECES_PER_TASK = 4
@@ -40,22 +42,24 @@ def lookup(
 def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Join ``rows`` to several tables, each on columns that ``rows`` has from the start.
 
-    A table that passes the size check is broadcast. For the others, one pass over the key columns
-    finds the keys that would overload a task, null included. Only their rows are salted, and only
-    their table rows are copied. The salt is a hash of the whole row, so a retried task routes its
-    rows as before; rows that are equal throughout stay together and should be aggregated first.
+    A table that passes the size check is broadcast; where the estimate is in doubt, the table is
+    staged and its true size decides. For the others, one pass over the key columns finds the keys
+    that would overload a task, null included. Only their rows are salted, and only their table rows
+    are copied. The salt is a hash of the whole row, so a retried task routes its rows as before.
+    Rows that are equal throughout stay together and should be aggregated first.
     """
-    large = {index: step.keys for index, step in enumerate(lookups) if not is_small(step.table)}
+    tables = [step.table if is_small(step.table) else stage(step.table, "lookup") for step in lookups]
+    large = {index: step.keys for index, step in enumerate(lookups) if not is_small(tables[index])}
     hot = _hot_keys(rows, large) if large else {}
-    row_hash = F.xxhash64(*rows.columns)
-    for index, step in enumerate(lookups):
+    row_hash, types = F.xxhash64(*rows.columns), dict(rows.dtypes)
+    for index, (step, table) in enumerate(zip(lookups, tables)):
         aliases = {key: f"_table_{key}" for key in step.keys}
-        table = step.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in step.keys})
         if index not in large:
             table = F.broadcast(table)
         elif index in hot:
-            rows = _salted(rows, step.keys, hot[index], F.pmod(row_hash, "_pieces"))
-            table = _salted(table, step.keys, hot[index], F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+            key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in step.keys))
+            rows = _salted(rows, key_hash, hot[index], F.pmod(row_hash, "_pieces"))
+            table = _salted(table, key_hash, hot[index], F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
             aliases["_salt"] = "_table_salt"
         equal = reduce(and_, (F.col(key) == F.col(alias) for key, alias in aliases.items()))
         condition = equal if step.condition is None else equal & step.condition
@@ -66,22 +70,20 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 def _hot_keys(rows: DataFrame, key_sets: dict[int, list[str]]) -> dict[int, DataFrame]:
     """Per key set that has any: the hashes of overloaded keys and the pieces to cut each into.
 
-    A hot key holds more than one of ``pieces`` equal shares of the rows, so there are fewer than
+    A hot key holds more than one of ``pieces`` equal shares of the rows, so a set has fewer than
     ``pieces`` of them however large the data is.
     """
     pieces = _PIECES_PER_TASK * shuffle_tasks(rows)
-    hashes = [F.struct(F.lit(index).alias("index"), F.xxhash64(*keys).alias("_hash")) for index, keys in key_sets.items()]
-    counts = rows.select(F.inline(F.array(*hashes))).groupBy("index", "_hash").count()
-    share = counts.agg(F.sum("count") / pieces).scalar()
-    found = counts.withColumn("_pieces", F.ceil(F.col("count") / share)).where("_pieces > 1 AND count > 1").collect()
-    return {
-        index: local_rows(
-            rows.sparkSession, [key.asDict() for key in found if key["index"] == index], "_hash bigint, _pieces bigint"
-        )
-        for index in {key["index"] for key in found}
-    }
-
-
-def _salted(side: DataFrame, keys: list[str], hot: DataFrame, salt: Column) -> DataFrame:
-    sized = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left").fillna({"_pieces": 1})
+    hashes = F.create_map(*(part for index, keys in key_sets.items() for part in (F.lit(index), F.xxhash64(*keys))))
+    counts = rows.select(F.explode(hashes).alias("key_set", "_hash")).groupBy("key_set", "_hash").count()
+    share = counts.agg(F.sum("count") / (len(key_sets) * pieces)).scalar()
+    overloaded = counts.withColumn("_pieces", F.ceil(F.col("count") / share)).where("_pieces > 1 AND count > 1")
+    found = defaultdict(list)
+    for key in overloaded.collect():
+        found[key.key_set].append(key.asDict())
+    return {index: local_rows(rows.sparkSession, keys, "_hash bigint, _pieces bigint") for index, keys in found.items()}
+
+
+def _salted(side: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
+    sized = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left").fillna({"_pieces": 1})
     return sized.withColumn("_salt", salt).drop("_hash", "_pieces")

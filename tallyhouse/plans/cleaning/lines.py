@@ -7,7 +7,7 @@ or clean. Identical invalid lines are all rejected, and none of them counts as a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -36,22 +36,8 @@ VALID_SCHEMA = f"{TYPED_SCHEMA}, quantity_outlier boolean, price_outlier boolean
 
 def type_lines(raw: DataFrame) -> DataFrame:
     """Standardise the eight text columns, classify each line and price it. Other columns stay, in front."""
-    validated = parsing.parsed_once(
-        invoice_no=parsing.normalize_identifier("invoice_no"),
-        stock_code=parsing.normalize_identifier("stock_code"),
-        quantity=parsing.parse_quantity("quantity"),
-        invoice_ts=parsing.parse_invoice_ts("invoice_date"),
-        unit_price=parsing.parse_unit_price("unit_price"),
-    )
     kept = [name for name in raw.columns if name not in RAW_COLUMNS]
-    typed = raw.select(
-        *kept,
-        validated,
-        parsing.normalize_description("description").alias("description"),
-        parsing.parse_customer_id("customer_id").alias("customer_id"),
-        parsing.default_country("country").alias("country"),
-    )
-    return _with_meaning(typed).select(*kept, *LINE_COLUMNS)
+    return with_type_and_amount(raw.select(*kept, *_typed_columns())).select(*kept, *LINE_COLUMNS)
 
 
 def validation_rules() -> dict[str, Column]:
@@ -92,7 +78,7 @@ def first_copies(accepted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The copy of each line that stands first in its source; ``within`` names columns that tell sources apart."""
     keys = [*within, *BUSINESS_COLUMNS]
     first = dedupe_keep_first(accepted.select(*within, ROW_NUMBER, *BUSINESS_COLUMNS), keys, ROW_NUMBER)
-    return _with_meaning(first)
+    return with_type_and_amount(first)
 
 
 def duplicate_lines(accepted: DataFrame, first: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -100,11 +86,16 @@ def duplicate_lines(accepted: DataFrame, first: DataFrame, within: Sequence[str]
     return later_copies(accepted, first, [*within, ROW_NUMBER])
 
 
-def count_outcomes(typed: DataFrame) -> DataFrame:
-    """One row: how many lines there are and how many would be clean, rejected or copies. Stores nothing."""
-    groups = typed.groupBy(*BUSINESS_COLUMNS).agg(F.count("*").alias("copies"))
+def count_copies(typed: DataFrame) -> DataFrame:
+    """The first copy of every line, acceptable or not, with its number of ``copies``."""
+    groups = typed.groupBy(*BUSINESS_COLUMNS)
+    return with_type_and_amount(groups.agg(F.min(ROW_NUMBER).alias(ROW_NUMBER), F.count("*").alias("copies")))
+
+
+def count_outcomes(counted: DataFrame) -> DataFrame:
+    """One row from :func:`count_copies`: how many lines there are, and how many are clean, rejected or copies."""
     copies, rejected = F.col("copies"), is_rejected()
-    return groups.agg(
+    return counted.agg(
         F.sum(copies).alias("raw_rows"),
         F.count_if(~rejected).alias("clean_rows"),
         F.sum(F.when(rejected, copies)).alias("rejected_rows"),
@@ -112,7 +103,8 @@ def count_outcomes(typed: DataFrame) -> DataFrame:
     ).fillna(0)
 
 
-def _with_meaning(lines: DataFrame) -> DataFrame:
+def with_type_and_amount(lines: DataFrame) -> DataFrame:
+    """Derive the two columns that follow from the business columns, and so need not be shuffled with them."""
     quantity = F.col("quantity")
     return lines.withColumns(
         {
@@ -120,3 +112,20 @@ def _with_meaning(lines: DataFrame) -> DataFrame:
             "line_amount": line_amount(quantity, F.col("unit_price")),
         }
     )
+
+
+@cache
+def _typed_columns() -> tuple[Column, ...]:
+    validated = parsing.parsed_once(
+        invoice_no=parsing.normalize_identifier("invoice_no"),
+        stock_code=parsing.normalize_identifier("stock_code"),
+        quantity=parsing.parse_quantity("quantity"),
+        invoice_ts=parsing.parse_invoice_ts("invoice_date"),
+        unit_price=parsing.parse_unit_price("unit_price"),
+    )
+    return (
+        validated,
+        parsing.normalize_description("description").alias("description"),
+        parsing.parse_customer_id("customer_id").alias("customer_id"),
+        parsing.default_country("country").alias("country"),
+    )

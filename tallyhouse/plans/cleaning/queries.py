@@ -8,7 +8,7 @@ from tallyhouse.plans.cleaning import lines, outliers
 from tallyhouse.plans.cleaning.feed import clean_feed, typed_feed
 from tallyhouse.plans.cleaning.lines import ROW_NUMBER
 from tallyhouse.plans.layers import Layers
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import released_afterwards, stage
 
 
 def typed_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,6 +28,7 @@ def duplicate_sales(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return Layers.for_output(spark, out_dir).write("duplicate_sales", copies)
 
 
+@released_afterwards()
 def valid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean layer: the first copy of each acceptable line, with outliers flagged."""
     return Layers.for_output(spark, out_dir).write("valid_sales", outliers.flag_outliers(stage(clean_feed(spark, data_dir))))
@@ -35,7 +36,7 @@ def valid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many lines a load would find clean, rejected and duplicated."""
-    return lines.count_outcomes(typed_feed(spark, data_dir))
+    return lines.count_outcomes(lines.count_copies(typed_feed(spark, data_dir)))
 
 
 def seasonal_product_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def masked_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return masking.export_masked(clean_feed(spark, data_dir), folder, secret)
 
 
+@scratch.released_afterwards()
 def retention_purge(spark: SparkSession, data_dir: str, first_kept_month: int = 201007) -> DataFrame:
     """Store the valid lines by month in a working folder of this run, and enforce retention on that table."""
     valid = flag_outliers(scratch.stage(clean_feed(spark, data_dir)))

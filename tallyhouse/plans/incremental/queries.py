@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.cleaning.feed import raw_feed, typed_feed
-from tallyhouse.plans.cleaning.lines import LINE_COLUMNS, accepted_lines
+from tallyhouse.plans.cleaning.lines import accepted_lines
 from tallyhouse.plans.incremental.durable_keys import DurableProductKeys
 from tallyhouse.plans.incremental.line_merge import MergedLines
-from tallyhouse.plans.incremental.loads import DEFAULT_CUTS, Load, cut_at
+from tallyhouse.plans.incremental.loads import DEFAULT_CUTS, cut_at
 from tallyhouse.plans.incremental.restatement import LiveSummary
-from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
+from tallyhouse.sources.scratch import output_folder
 
 
 def incremental_line_merge(
@@ -44,12 +44,7 @@ def late_arrival_restatement(
 ) -> DataFrame:
     """Summarise what had arrived by ``closed_at``, apply the rest, and report the days that were restated."""
     accepted = accepted_lines(typed_feed(spark, data_dir))
-
-    def arrivals(load: Load) -> DataFrame:
-        return stage(load.take(accepted, "arrived_at").select(*LINE_COLUMNS), "arrivals")
-
     live = LiveSummary(spark, output_folder(spark, out_dir))
     early, late = cut_at([closed_at])
-    with released_afterwards(spark):
-        live.apply(early.number, arrivals(early))
-        return live.restate(late.number, arrivals(late))
+    live.apply(early.number, early.take(accepted, "arrived_at"))
+    return live.restate(late.number, late.take(accepted, "arrived_at"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_of
-from tallyhouse.plans.cleaning.lines import BUSINESS_COLUMNS, LINE_COLUMNS, LINE_SCHEMA
+from tallyhouse.operators.grouping import union_all
+from tallyhouse.plans.cleaning.lines import BUSINESS_COLUMNS, LINE_SCHEMA, with_type_and_amount
 from tallyhouse.plans.star.facts import SUMMARY_SCHEMA, daily_summary
 from tallyhouse.sources.dated_tables import DatedFigures, DatedLog, days_in
 
@@ -26,13 +27,11 @@ class DistinctLines(DatedLog):
         super().__init__(spark, path, LINE_SCHEMA, date_of("invoice_ts"))
 
     def add(self, batch: int, accepted: DataFrame) -> set[date]:
-        """Append the staged lines that no earlier batch had, and return the dates that gained any."""
-        days = days_in(accepted, date_of("invoice_ts"))
-        offered = accepted.select(*LINE_COLUMNS).distinct()
-        known = self.read_days(days, F.col("batch") < batch)
-        same = [offered[name].eqNullSafe(known[name]) for name in BUSINESS_COLUMNS]
-        self.write(batch, offered.join(known, same, "left_anti"))
-        return days_in(self.read_days(days, F.col("batch") == batch), date_of("invoice_ts"))
+        """Append the lines that no earlier batch had, and return the dates that gained any."""
+        days = days_in(accepted, date_of("invoice_ts")) if self.exists() else set()
+        known = self.read_days(days, F.col("batch") < batch).withColumn("is_known", F.lit(True))
+        lines = union_all(accepted, known).groupBy(*BUSINESS_COLUMNS).agg(F.count("is_known").alias("stored_copies"))
+        return self.write(batch, with_type_and_amount(lines.where(F.col("stored_copies") == 0)))
 
 
 class LiveSummary:
@@ -43,7 +42,7 @@ class LiveSummary:
         self.summary = DatedFigures(spark, f"{folder}/cache/live_daily_summary", SUMMARY_SCHEMA, F.col("full_date"))
 
     def apply(self, batch: int, accepted: DataFrame) -> set[date]:
-        """Take in staged acceptable lines, and return the dates whose figures changed."""
+        """Take in acceptable lines, and return the dates whose figures changed."""
         days = self.lines.add(batch, accepted)
         self.summary.replace_days(days, daily_summary(self.lines.read_days(days)))
         return days

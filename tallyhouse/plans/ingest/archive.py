@@ -34,7 +34,7 @@ class FileArchive:
 
     def add(self, files: DataFrame) -> FileArchive:
         """Archive the new contents among the files that have the expected header, as of their first delivery."""
-        with released_afterwards(self.spark):
+        with released_afterwards():
             offered = with_content_hash(files.where(has_expected_header())).drop("file_content")
             unknown = stage(offered.join(self.manifests.read().select("sha256"), "sha256", "left_anti"), "hashes")
             if not unknown.isEmpty():

@@ -59,7 +59,7 @@ def backfill(files: DataFrame, folder: str, thresholds: Thresholds = Thresholds(
         return Table(spark, f"{folder}/{path}", f"file_id bigint, {schema}").replace(rows).read()
 
     triaged = triage(files)
-    with released_afterwards(spark):
+    with released_afterwards():
         totals = sort_out(read_records(triaged, "file_id"), "file_id", store)
     counted = triaged.select("file_id", "file_status").join(totals, "file_id", "left").fillna(0, list(ROW_COUNTS))
     runs = Table(spark, f"{folder}/metadata/backfill_runs", _RUN_SCHEMA)

@@ -1,13 +1,16 @@
-"""Jobs over the delivered source files."""
+"""Jobs that take in the delivered source files and the invoice feed."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.ingest import deliveries, versioning
-from tallyhouse.plans.ingest.archive import FileArchive
+from tallyhouse.plans.ingest.archive import FileArchive, Snapshots
 from tallyhouse.plans.ingest.backfill import backfill
-from tallyhouse.sources.inputs import RAW_SCHEMA, read_input
+from tallyhouse.plans.layers import RAW, Layers
+from tallyhouse.sources.inputs import RAW_SCHEMA, input_path, read_input
 from tallyhouse.sources.scratch import output_folder, stage
 from tallyhouse.sources.table import Table
 
@@ -42,6 +45,25 @@ def archive_sources(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return FileArchive(spark, f"{output_folder(spark, out_dir)}/archive/files").add(files).add(files).manifests.read()
 
 
+def snapshot_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a write-once snapshot of the invoice feed under its content version, and return the stored records."""
+    feed, path = read_input(spark, data_dir, RAW), input_path(data_dir, RAW)
+    identity = versioning.fingerprint_records(feed).first()
+    snapshots = Snapshots(spark, f"{output_folder(spark, out_dir)}/archive/snapshots")
+    return snapshots.keep(identity.source_hash, lambda: feed, path, identity.text_bytes, datetime.now(UTC)).read()
+
+
+def write_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the raw layer's table with the invoice feed, and return it as stored."""
+    return Layers.for_output(spark, out_dir).write(RAW, read_input(spark, data_dir, RAW))
+
+
+def read_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The raw layer's table as it is stored in ``out_dir``; the invoice feed is stored there first if there is none."""
+    layers = Layers.for_output(spark, out_dir)
+    return layers.read(RAW) if layers.table(RAW).exists() else write_layer(spark, data_dir, layers.folder)
+
+
 def read_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the records of every loadable file as text, with their position in the file."""
     records = deliveries.read_records(deliveries.triage(_files(spark, data_dir)), "file_id")

@@ -49,4 +49,4 @@ def resolve_identities(customer_log: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("accounts"),
         or_zero(F.sum("line_amount")).alias("group_net_sales"),
     )
-    return lookup(members.select("customer_id", "buyer"), stage(buyers, "buyers"), "buyer").drop("buyer")
+    return lookup(members.select("customer_id", "buyer"), buyers, "buyer").drop("buyer")

@@ -11,10 +11,11 @@ from tallyhouse.plans.incremental.loads import DEFAULT_CUTS, cut_at
 from tallyhouse.plans.masterdata import customers, enrichment, products
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import SCHEMAS, read_input
-from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.scratch import output_folder, released_afterwards
 from tallyhouse.sources.table import Table
 
 
+@released_afterwards()
 def product_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every product's versions with their validity periods, and set unusable changes aside."""
     folder, log = output_folder(spark, out_dir), read_input(spark, data_dir, "product_master")

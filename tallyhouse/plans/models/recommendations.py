@@ -49,7 +49,7 @@ def recommend(sales: DataFrame, cutoff: str, count: int = 10) -> DataFrame:
     )
 
     owned = known_buyers(past).select("customer_id", "item").distinct()
-    rules = stage(_rules(pairs, ranking, baskets), "rules")
+    rules = _rules(pairs, ranking, baskets)
     signals = union_all(
         lookup(owned.withColumnRenamed("item", "cause"), rules, "cause", "inner"),
         _popular_enough(owned, ranking, count),

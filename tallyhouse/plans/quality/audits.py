@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, utc_date
-from tallyhouse.operators.grouping import row_count, side_by_side
+from tallyhouse.operators.grouping import row_count, side_by_side, union_all
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, validation_rules
 from tallyhouse.plans.star.facts import Star
@@ -23,29 +21,43 @@ def orphan_rows(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return lookup(fact, dimension.select(key), key, "left_anti")
 
 
-def unresolved_facts(star: Star, carry: Sequence[str] = ()) -> DataFrame:
-    """The facts with any key that its dimension lacks, flagged per dimension; equal rows become ``stored_copies``."""
+def lost_keys(star: Star) -> DataFrame:
+    """The ``key`` values that facts use and the dimension of their ``subject`` lacks, in one pass over the fact."""
+    keys = star.fact_sales.select(*(F.col(f"{subject}_key").cast("bigint").alias(subject) for subject in SUBJECTS))
+    used = keys.unpivot([], list(SUBJECTS), "subject", "key").distinct()
+    members = (star.dimension(subject).select(F.lit(subject), f"{subject}_key").toDF(*used.columns) for subject in SUBJECTS)
+    return used.join(union_all(*members), used.columns, "left_anti")
+
+
+def unresolved_facts(star: Star) -> DataFrame:
+    """The facts with a key that is null or that its dimension lacks, flagged per dimension.
+
+    Facts are joined with the lost keys and not with the dimensions, so those of a sound warehouse are never shuffled.
+    """
+    lost = stage(lost_keys(star), "lost")
     keys = [f"{subject}_key" for subject in SUBJECTS]
-    members = [
-        Lookup(star.dimension(subject).select(key).distinct().withColumn(missing, F.lit(False)), key)
+    lookups = [
+        Lookup(lost.where(F.col("subject") == subject).toDF(missing, key), key)
         for subject, key, missing in zip(SUBJECTS, keys, _MISSING)
     ]
-    facts = star.fact_sales.groupBy(*carry, *keys).agg(F.count("*").alias("stored_copies"))
-    return lookup_all(facts, *members).fillna(True, _MISSING).where(F.greatest(*_MISSING))
+    flags = {missing: F.col(missing).isNotNull() | F.col(key).isNull() for key, missing in zip(keys, _MISSING)}
+    facts = lookup_all(star.fact_sales.select("sales_key", "line_amount", *keys), *lookups)
+    return facts.withColumns(flags).where(F.greatest(*_MISSING))
 
 
 def orphan_facts(star: Star) -> DataFrame:
     """One row per fact key that points to a lost member, saying which dimensions lack it."""
-    return unresolved_facts(star, ["sales_key", "line_amount"]).groupBy("sales_key").agg(
+    orphans = unresolved_facts(star).groupBy("sales_key")
+    return orphans.agg(
         *(F.bool_or(missing).alias(missing) for missing in _MISSING),
-        F.sum("stored_copies").alias("stored_copies"),
+        F.count("*").alias("stored_copies"),
         F.min("line_amount").alias("line_amount"),
     )
 
 
 def foreign_key_audit(star: Star) -> DataFrame:
     """How many stored facts have an unresolved key; a fact counts once however many of its keys fail."""
-    return unresolved_facts(star).agg(F.sum("stored_copies").alias("unresolved_facts")).fillna(0)
+    return row_count(unresolved_facts(star), "unresolved_facts")
 
 
 def key_uniqueness(fact: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def acceptance(valid: DataFrame, star: Star) -> DataFrame:
 def line_key_collisions(lines: DataFrame) -> DataFrame:
     """The line keys that several different stored lines share; none if the key identifies a line."""
     key = list(LINE_KEY)
-    shared = stage(lines.groupBy(*key).count().where("count > 1").drop("count"))
+    shared = lines.groupBy(*key).count().where("count > 1").drop("count")
     # Distinct counts multiply the rows they aggregate, so only the colliding lines get that far.
     colliding = lookup(lines.select(*key, ROW_NUMBER, "quantity", "unit_price", "line_amount"), shared, key, "left_semi")
     return colliding.groupBy(*key).agg(

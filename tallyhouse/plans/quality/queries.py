@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.grouping import row_count, side_by_side
 from tallyhouse.plans.cleaning.feed import clean_feed, raw_feed, typed_feed
-from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, count_outcomes
+from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, accepted_lines, count_copies, count_outcomes
+from tallyhouse.plans.cleaning.queries import layer_row_counts
 from tallyhouse.plans.operations.ledger import fold_runs, new_run_id
 from tallyhouse.plans.quality import audits, checks, history
 from tallyhouse.plans.quality.history import QualityLog
 from tallyhouse.plans.star.facts import derive_star
 from tallyhouse.plans.star.queries import feed_star
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import output_folder, stage
+from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
 
 
+@released_afterwards()
 def check_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: checks.Thresholds = checks.Thresholds()
 ) -> DataFrame:
     """Build the feed's star, run the seven checks on it, and add them to the check history as one run."""
-    star = feed_star(spark, data_dir)
+    counted = stage(count_copies(typed_feed(spark, data_dir)))
+    _, star = derive_star(accepted_lines(counted))
     fact = stage(star.fact_sales.select("product_key", "date_key"))
     metrics = side_by_side(
-        count_outcomes(typed_feed(spark, data_dir)),
+        count_outcomes(counted),
         row_count(fact, "fact_rows"),
         checks.count_orphans(fact, star.dim_product, "product"),
         checks.count_orphans(fact, star.dim_date, "date"),
@@ -91,12 +94,12 @@ def valid_rows_exist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_row_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One check alone: few lines break a rule."""
-    return checks.evaluate(count_outcomes(typed_feed(spark, data_dir)), names=["rejected_row_percentage"])
+    return checks.evaluate(layer_row_counts(spark, data_dir), names=["rejected_row_percentage"])
 
 
 def duplicate_row_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One check alone: few lines are copies."""
-    return checks.evaluate(count_outcomes(typed_feed(spark, data_dir)), names=["duplicate_row_percentage"])
+    return checks.evaluate(layer_row_counts(spark, data_dir), names=["duplicate_row_percentage"])
 
 
 def product_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def refresh(
     started_at = datetime.now(UTC)
     run_id = run_id or new_run_id(started_at)
     try:
-        with released_afterwards(warehouse.spark):
+        with released_afterwards():
             version = _start(warehouse, source, run_id, started_at)
             tables = warehouse.build(run_id, version.source_hash)
             in_parallel(

@@ -48,8 +48,14 @@ def full_refresh(
     """The nightly load of the invoice feed; returns the run's stored record."""
     warehouse = _warehouse(spark, out_dir)
     run_id = attempt_refresh(warehouse, feed_source(spark, data_dir), thresholds)
-    run = warehouse.runs().where(F.col("run_id") == run_id)
-    return run.select("status", version_of("source_hash").alias("source_version"), *ROW_COUNTS)
+    return warehouse.summaries().where(F.col("run_id") == run_id).select("status", "source_version", *ROW_COUNTS)
+
+
+def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nightly load, reported as a scheduler needs it: with the run's id, its duration and where it is stored."""
+    warehouse = _warehouse(spark, out_dir)
+    run_id = attempt_refresh(warehouse, feed_source(spark, data_dir))
+    return warehouse.summaries().where(F.col("run_id") == run_id)
 
 
 def refresh_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

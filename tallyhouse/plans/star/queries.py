@@ -12,7 +12,7 @@ from tallyhouse.plans.star import dimensions, facts
 from tallyhouse.plans.star.export import SalesExport
 from tallyhouse.plans.star.facts import Star
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import released_afterwards, stage
 
 
 def feed_star(spark: SparkSession, data_dir: str) -> Star:
@@ -20,11 +20,13 @@ def feed_star(spark: SparkSession, data_dir: str) -> Star:
     return facts.derive_star(stage(clean_feed(spark, data_dir)))[1]
 
 
+@released_afterwards()
 def dim_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one key and the most frequent description per stock code."""
     return Layers.for_output(spark, out_dir).write("dim_product", dimensions.dim_product(clean_feed(spark, data_dir)))
 
 
+@released_afterwards()
 def dim_customer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one key and the most frequent country per customer, plus the Unknown member."""
     return Layers.for_output(spark, out_dir).write("dim_customer", dimensions.dim_customer(clean_feed(spark, data_dir)))
@@ -35,11 +37,13 @@ def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return Layers.for_output(spark, out_dir).write("dim_date", dimensions.dim_date(clean_feed(spark, data_dir)))
 
 
+@released_afterwards()
 def dim_invoice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one key and the header figures per invoice."""
     return Layers.for_output(spark, out_dir).write("dim_invoice", dimensions.dim_invoice(clean_feed(spark, data_dir)))
 
 
+@released_afterwards()
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each valid line with its hash key, dimension keys, measures and flags, by year and month."""
     return Layers.for_output(spark, out_dir).write("fact_sales", feed_star(spark, data_dir).fact_sales)
@@ -91,6 +95,11 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.surrogate_keys(invoices, "invoice_no", "invoice_key")
 
 
+def add_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key of each customer id, and the key 0 that stands for no id."""
+    return dimensions.dim_customer(clean_feed(spark, data_dir)).drop("country")
+
+
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product key and invoice key of each clean line."""
     lines = stage(clean_feed(spark, data_dir).drop("quantity", "unit_price", "line_amount"))

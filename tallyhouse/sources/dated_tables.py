@@ -31,6 +31,9 @@ class _Dated:
         self._columns = column_names(schema)
         self._day = day
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read().select(*self._columns)
 
@@ -47,8 +50,10 @@ class DatedLog(_Dated):
     def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
         super().__init__(spark, path, schema, day, "batch")
 
-    def write(self, batch: int, rows: DataFrame) -> None:
+    def write(self, batch: int, rows: DataFrame) -> set[date]:
+        """Store one batch and return the days that it has rows for."""
         self._table.replace_partitions(self._placed(rows).withColumn("batch", F.lit(batch)))
+        return days_in(self._table.read_folders(f"{_MONTH}=*/batch={batch:d}"), F.col(_DAY))
 
     def read_days(self, days: Collection[date], batches: Column | None = None) -> DataFrame:
         """The rows of some days; ``batches`` is an optional condition on the ``batch`` number."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.table import Table
@@ -19,7 +19,7 @@ class KeyedTable:
     is written by many tasks. The number must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Column | str, buckets: int = DEFAULT_BUCKETS):
         self._table = Table(spark, path, f"{schema}, bucket int", ("bucket",))
         self._key = key
         self._buckets = buckets

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import folders
 
 _own_folders: set[str] = set()
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,27 +50,22 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def stage(rows: DataFrame, label: str = "staged", reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and return a scan of the stored result, in their own session or in ``reader``."""
-    spark = reader or rows.sparkSession
+def stage(rows: DataFrame, label: str = "staged") -> DataFrame:
+    """Compute ``rows`` now and return a scan of the stored result."""
+    spark = rows.sparkSession
     path = new_folder(spark, label)
-    if (scope := _staged_in_scope.get()) is not None:
-        scope.append(path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove, spark, path)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def released_afterwards(spark: SparkSession) -> Iterator[None]:
-    """Free what is staged inside the block. For jobs whose results are all stored by its end."""
-    staged: list[str] = []
-    token = _staged_in_scope.set(staged)
-    try:
+def released_afterwards() -> Iterator[None]:
+    """Free what is staged inside a block or a decorated function, whose results must all be stored by its end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _staged_in_scope.reset(token)
-        for path in staged:
-            remove(spark, path)
 
 
 def remove(spark: SparkSession, path: str) -> None:

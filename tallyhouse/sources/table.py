@@ -8,7 +8,7 @@ from functools import cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,12 +59,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        return self._load([self.path] if self.exists() else [])
+        return self._load(self.path)
 
     def read_partitions(self, values: Iterable[int]) -> DataFrame:
-        """The rows under some values of the first partition column. Other folders are not even listed."""
-        paths = map(self.partition_path, values)
-        return self._load([path for path in paths if folders.exists(self.spark, path)] if self.exists() else [])
+        """The rows under some values of the first partition column. Other folders are not opened."""
+        alternatives = ",".join(f"{value:d}" for value in values)
+        return self.read_folders(f"{self.partition_by[0]}={{{alternatives}}}")
+
+    def read_folders(self, pattern: str) -> DataFrame:
+        """The rows in the partition folders that match a glob pattern."""
+        return self._load(f"{self.path}/{pattern}")
 
     def partition_path(self, value: int) -> str:
         return f"{self.path}/{self.partition_by[0]}={value:d}"
@@ -95,17 +99,14 @@ class Table:
         The other partitions are neither read nor written. ``changes`` is read twice, so stage it if
         it is costly. ``fold`` must leave a row in each partition: keep tombstones for deletions.
         """
-        stored = self.read_partitions(self.partitions_of(changes) if self.exists() else [])
+        stored = self.read_partitions(self.partitions_of(changes)) if self.exists() else self.read()
         return self.replace_partitions(fold(stored, changes))
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _load(self, pattern: str) -> DataFrame:
+        if not folders.matches(self.spark, pattern):
             return local_rows(self.spark, [], self.schema)
-        return self._reader().load(paths).select(*self.columns)
-
-    def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.options(basePath=self.path, **self.options)
+        return reader.options(basePath=self.path, **self.options).load(pattern).select(*self.columns)
 
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         rows = rows.select(*self.columns)

@@ -17,7 +17,9 @@ from tallyhouse.operators.ordering import running_sums
 from tallyhouse.plans.cleaning.lines import accepted_lines, type_lines
 from tallyhouse.plans.governance.reconciliation import agrees_with_declared, usable_totals
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.dated_tables import DatedFigures, DatedLog, days_in
+from tallyhouse.sources.dated_tables import DatedFigures, DatedLog
+from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.table import column_names
 from tallyhouse.streaming.runner import into_tables
 
 _TOTAL_SCHEMA = "invoice_no string, at timestamp, total_id bigint, declared_lines bigint, declared_amount decimal(18,4)"
@@ -46,14 +48,14 @@ class ControlTotalStream:
 
     def apply(self, batch: int, messages: DataFrame) -> None:
         is_total = F.col("total_id").isNotNull()
-        arrived = totals(messages.where(~is_total).groupBy("invoice_no", "at"), lines=F.lit(1), amount="line_amount")
-        touched, _, _ = in_parallel(
+        # One pass reduces both streams: repeats of a total, and the lines that arrived together, become one row.
+        reduced = stage(totals(messages.groupBy(*column_names(_TOTAL_SCHEMA)), lines=F.lit(1), amount="line_amount"))
+        total_days, arrival_days = in_parallel(
             messages.sparkSession,
-            lambda: days_in(messages, utc_date("at")),
-            lambda: self.totals.write(batch, messages.where(is_total)),
-            lambda: self.arrivals.write(batch, arrived),
+            lambda: self.totals.write(batch, reduced.where(is_total)),
+            lambda: self.arrivals.write(batch, reduced.where(~is_total)),
         )
-        days = self._around(touched)
+        days = self._around(total_days | arrival_days)
         arrivals = self.arrivals.read_days(self._around(days))
         self.matches.replace_days(days, match_totals(self.totals.read_days(days), arrivals, self.window_hours))
 

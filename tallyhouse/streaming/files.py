@@ -16,6 +16,7 @@ from tallyhouse.plans.ingest.versioning import with_content_hash
 from tallyhouse.plans.operations.ledger import ROW_COUNTS
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.scratch import stage
 from tallyhouse.streaming.runner import into_tables
 
 _FIGURES = (*ROW_COUNTS, "net_sales")
@@ -40,13 +41,14 @@ class FileIngestStream:
         }
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        judged = with_content_hash(triage(files)).select("file_id", "source_path", "file_status", "sha256", "records")
-        return into_tables(judged, self.folder, "file_ingest", self.apply)
+        return into_tables(files, self.folder, "file_ingest", self.apply)
 
-    def apply(self, batch: int, judged: DataFrame) -> None:
+    def apply(self, batch: int, files: DataFrame) -> None:
+        files = spread(files, "file_id")
+        judged = stage(with_content_hash(triage(files)).select("file_id", "source_path", "file_status", "sha256"))
         in_parallel(
             judged.sparkSession,
-            lambda: self._load(batch, judged.where(is_loadable())),
+            lambda: self._load(batch, files, judged.where(is_loadable())),
             lambda: self.refused.write(batch, judged.where(~is_loadable())),
         )
 
@@ -54,12 +56,12 @@ class FileIngestStream:
         """Per loaded content: how often it was delivered, and what became of its lines."""
         return totals(self.contents.read().groupBy("sha256"), "deliveries", *_FIGURES)
 
-    def _load(self, batch: int, loadable: DataFrame) -> None:
+    def _load(self, batch: int, files: DataFrame, loadable: DataFrame) -> None:
         def store(outcome: str, rows: DataFrame) -> DataFrame:
             return self.lines[outcome].write(batch, rows.withColumn("source_version", version_of("sha256")))
 
         delivered = loadable.groupBy("sha256").agg(F.count("*").alias("deliveries"), F.min("file_id").alias("file_id"))
         new = delivered.join(self.contents.read(before=batch).select("sha256").distinct(), "sha256", "left_anti")
-        files = spread(loadable, "file_id").join(new.select("file_id"), "file_id", "left_semi")
-        figures = delivered.join(sort_out(read_records(files, "sha256"), "sha256", store), "sha256", "left")
+        records = read_records(triage(files.join(new.select("file_id", "sha256"), "file_id")), "sha256")
+        figures = delivered.join(sort_out(records, "sha256", store), "sha256", "left")
         self.contents.write(batch, figures.withColumns({name: or_zero(name) for name in _FIGURES}))

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.calendar import date_of, hour_start, utc_wall_clock
 from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.grouping import union_all
+from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.cleaning.lines import (
     INVALID_SCHEMA,
-    LINE_COLUMNS,
+    ROW_NUMBER,
     TYPED_SCHEMA,
     accepted_lines,
     invalid_lines,
@@ -20,12 +21,17 @@ from tallyhouse.plans.cleaning.lines import (
 from tallyhouse.plans.incremental.restatement import DistinctLines, LiveSummary
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.dated_tables import DatedFigures, DatedLog, days_in
+from tallyhouse.sources.dated_tables import DatedFigures, DatedLog
 from tallyhouse.streaming.runner import into_tables
 
 _HOURLY_SCHEMA = "hour_start timestamp_ntz, country string, lines bigint, net_sales decimal(38,4), late_lines bigint"
 
 
+def typed_batch(raw: DataFrame) -> DataFrame:
+    """A micro-batch of raw lines, typed on all cores even if it is one small file."""
+    return type_lines(spread(raw, ROW_NUMBER))
+
+
 class CleanLineStream:
     """Appends each distinct acceptable line to ``clean`` once, and invalid lines to ``quarantine``."""
 
@@ -35,9 +41,10 @@ class CleanLineStream:
         self.quarantine = BatchTable(spark, f"{folder}/quarantine/streamed_invalid_lines", INVALID_SCHEMA)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return into_tables(type_lines(raw), self.folder, "clean_lines", self.apply)
+        return into_tables(raw, self.folder, "clean_lines", self.apply)
 
-    def apply(self, batch: int, typed: DataFrame) -> None:
+    def apply(self, batch: int, raw: DataFrame) -> None:
+        typed = typed_batch(raw)
         in_parallel(
             typed.sparkSession,
             lambda: self.clean.add(batch, accepted_lines(typed)),
@@ -56,11 +63,10 @@ class DailySummaryStream:
         self.live = LiveSummary(spark, f"{folder}/streamed")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        accepted = accepted_lines(type_lines(raw)).select(*LINE_COLUMNS)
-        return into_tables(accepted, self.folder, "daily_summary", self.apply)
+        return into_tables(raw, self.folder, "daily_summary", self.apply)
 
-    def apply(self, batch: int, accepted: DataFrame) -> None:
-        self.live.apply(batch, accepted)
+    def apply(self, batch: int, raw: DataFrame) -> None:
+        self.live.apply(batch, accepted_lines(typed_batch(raw)))
 
     def read(self) -> DataFrame:
         return self.live.summary.read()
@@ -82,16 +88,17 @@ class HourlySalesStream:
         self.hours = DatedFigures(spark, f"{folder}/cache/hourly_sales", _HOURLY_SCHEMA, date_of("hour_start"))
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return into_tables(accepted_lines(type_lines(raw)), self.folder, "hourly_sales", self.apply)
+        return into_tables(raw, self.folder, "hourly_sales", self.apply)
 
-    def apply(self, batch: int, accepted: DataFrame) -> None:
+    def apply(self, batch: int, raw: DataFrame) -> None:
+        accepted = accepted_lines(typed_batch(raw))
         is_late = utc_wall_clock("arrived_at") > F.timestamp_add("HOUR", F.lit(self.allowed_hours), "invoice_ts")
-        days, _, _ = in_parallel(
+        timely_days, late_days = in_parallel(
             accepted.sparkSession,
-            lambda: days_in(accepted, date_of("invoice_ts")),
             lambda: self.timely.add(batch, accepted.where(~is_late)),
             lambda: self.late.write(batch, accepted.where(is_late)),
         )
+        days = timely_days | late_days
         lines = union_all(
             self.timely.read_days(days).select("invoice_ts", "country", F.col("line_amount").alias("timely_amount")),
             self.late.read_days(days).select("invoice_ts", "country", F.lit(True).alias("is_late")),

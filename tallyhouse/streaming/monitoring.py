@@ -1,4 +1,7 @@
-"""Streams that watch the loads: the daily rejection rate and the run table. Both are stateful aggregations."""
+"""Streams that watch the loads: the daily rejection rate and the run table.
+
+Both are stateful aggregations. Their updates are staged, so that the state is advanced only once per batch.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs
 from tallyhouse.plans.quality.checks import Thresholds, percentage_of_raw
 from tallyhouse.sources.dated_tables import DatedFigures, days_in
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import into_tables
 
@@ -37,7 +41,8 @@ class RejectionAlertStream:
         rates = counts.withColumns({"rejected_percentage": share, "passed": share <= self.limit})
         return into_tables(rates, self.folder, "rejection_alerts", self.apply, mode="update")
 
-    def apply(self, batch: int, changed: DataFrame) -> None:
+    def apply(self, batch: int, updates: DataFrame) -> None:
+        changed = stage(updates, "updates")
         self.rates.replace_days(days_in(changed, F.col("arrival_date")), changed)
         self.alerts.replace(self.read().where(~F.col("passed")))
 
@@ -50,12 +55,14 @@ class RunLedgerStream:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.runs = KeyedTable(spark, f"{folder}/metadata/live_runs", RUN_SCHEMA, "run_id")
+        # A run id starts with its year and month, so the runs that are still changing share few folders.
+        self.runs = KeyedTable(spark, f"{folder}/metadata/live_runs", RUN_SCHEMA, F.substring("run_id", 1, 6), 64)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return into_tables(fold_runs(events), self.folder, "run_ledger", self.apply, mode="update")
 
-    def apply(self, batch: int, changed: DataFrame) -> None:
+    def apply(self, batch: int, updates: DataFrame) -> None:
+        changed = stage(updates, "updates")
         self.runs.merge(changed, lambda stored, new: stored.join(new, "run_id", "left_anti").unionByName(new))
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.scratch import released_afterwards, stage
+from tallyhouse.sources.scratch import released_afterwards
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,13 +18,12 @@ def into_tables(
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` with each micro-batch's number and rows.
 
-    The rows are staged first, so the source is read once however often ``apply`` uses them. The
-    checkpoint lies beside the tables, because batch numbers mean something only together with it.
+    The checkpoint lies beside the tables, because batch numbers mean something only together with it.
     """
 
     def each_batch(rows: DataFrame, batch: int) -> None:
-        with released_afterwards(stream.sparkSession):
-            apply(batch, stage(rows, "batch", reader=stream.sparkSession))
+        with released_afterwards():
+            apply(batch, rows)
 
     checkpoint = f"{folder}/checkpoints/{name}"
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(each_batch)

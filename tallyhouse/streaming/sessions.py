@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.calendar import date_of
-from tallyhouse.plans.cleaning.lines import LINE_COLUMNS, accepted_lines, type_lines
+from tallyhouse.plans.cleaning.lines import accepted_lines
 from tallyhouse.plans.incremental.restatement import DistinctLines
 from tallyhouse.sources.dated_tables import DatedFigures
+from tallyhouse.streaming.lines import typed_batch
 from tallyhouse.streaming.runner import into_tables
 
 _SCHEMA = """invoice_no string, first_ts timestamp_ntz, last_ts timestamp_ntz, lines bigint, net_amount decimal(38,4),
@@ -31,11 +32,10 @@ class InvoiceSessionStream:
         self.pieces = DatedFigures(spark, f"{folder}/cache/daily_invoice_sessions", _SCHEMA, date_of("first_ts"))
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        accepted = accepted_lines(type_lines(raw)).select(*LINE_COLUMNS)
-        return into_tables(accepted, self.folder, "invoice_sessions", self.apply)
+        return into_tables(raw, self.folder, "invoice_sessions", self.apply)
 
-    def apply(self, batch: int, accepted: DataFrame) -> None:
-        days = self.lines.add(batch, accepted)
+    def apply(self, batch: int, raw: DataFrame) -> None:
+        days = self.lines.add(batch, accepted_lines(typed_batch(raw)))
         at = F.col("invoice_ts")
         spans = self.lines.read_days(days).withColumns(
             {"first_ts": at, "last_ts": at, "lines": F.lit(1), "net_amount": F.col("line_amount")}

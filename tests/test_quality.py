@@ -1,6 +1,6 @@
 import json
 
-from tallyhouse.plans.cleaning.lines import count_outcomes, type_lines
+from tallyhouse.plans.cleaning.lines import count_copies, count_outcomes, type_lines
 from tallyhouse.plans.operations import queries as operations
 from tallyhouse.plans.quality import checks, queries
 from tests.comparison import assert_same_rows, tuples
@@ -10,7 +10,7 @@ from tests.support import feed, read_rows, stored_files, write_input
 def test_a_percentage_exactly_at_its_limit_passes(spark):
     lines = [{"quantity": str(number)} for number in range(98)] + [{"quantity": "1"}] * 2
     names = ["rejected_row_percentage", "duplicate_row_percentage"]
-    results = checks.evaluate(count_outcomes(type_lines(feed(spark, *lines))), names=names)
+    results = checks.evaluate(count_outcomes(count_copies(type_lines(feed(spark, *lines)))), names=names)
     assert tuples(results.select("observed_value", "threshold", "passed")) == [(1, "<=1.0", True), (2, "<=1.0", False)]
 
 

@@ -11,7 +11,7 @@ from tests.support import stored_files
 
 def test_staged_tables_lie_in_the_shared_folder_and_are_released_with_their_scope(spark):
     lasting = scratch.stage(spark.range(3))
-    with scratch.released_afterwards(spark):
+    with scratch.released_afterwards():
         (passing,) = in_parallel(spark, lambda: scratch.stage(spark.range(3)))
         file = passing.inputFiles()[0]
         assert scratch.shared_folder(spark).removeprefix("file:") in file and folders.exists(spark, file)
