@@ -55,8 +55,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _year(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show one year's monthly net sales."""
-    fact = Warehouse(spark, options.warehouse).tables(options.run_id).read("fact_sales")
-    months = net_sales_for_year(fact, options.year)
+    months = net_sales_for_year(Warehouse(spark, options.warehouse).tables(options.run_id), options.year)
     if options.explain:
         months.explain("formatted")
     months.show(truncate=False)
@@ -78,7 +77,7 @@ def _thresholds(options: argparse.Namespace) -> Thresholds:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__, fromfile_prefix_chars="@")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
     for command in (_refresh, _check, _report, _year, _job):

@@ -28,7 +28,8 @@ def header_fields(first_line: Column) -> Column:
     """The names in a file's first line; null if it is not UTF-8 or its quoting is broken."""
     line = F.regexp_replace(F.try_validate_utf8(first_line), r"\A\x{FEFF}|\r\z", "")
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(line == "", F.array().cast("array<string>")).when(well_formed, F.transform(split_fields(line), _unquote))
+    names = F.transform(split_fields(line), _unquote)
+    return F.when(line == "", F.array().cast("array<string>")).when(well_formed, names)
 
 
 def split_records(body: Column, width: int) -> Column:

@@ -34,7 +34,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     for index, size, first_serial in slices:
         shifts[index] = start - first_serial
         start += size
-    position = F.col("_serial") + F.lit(shifts)[F.col("_slice")]
+    position = F.expr(f"_serial + array({', '.join(map(str, shifts))})[_slice]")
     return sliced.select(position.alias(name), *rows.columns)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import union_all
@@ -13,6 +13,8 @@ from tallyhouse.operators.ordering import running_maxima, with_neighbours
 
 SHORT_HISTORY = 64
 
+_BOUNDS = ("valid_from", "valid_to")
+
 
 def validity_periods(changes: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:
     """From at most one change per key and time: the periods in which ``attributes`` stayed the same.
@@ -52,20 +54,29 @@ def join_periods(rows: DataFrame, time: str, row_id: str, histories: Mapping[str
     The attributes are null where no period holds. If no key has more than ``SHORT_HISTORY``
     periods, each row simply tries those of its key. Otherwise the history takes an as-of join.
     """
-    at = F.col(time)
-    short: list[Lookup] = []
-    long: dict[str, DataFrame] = {}
+    short = [key for key, periods in histories.items() if _is_short(periods, key)]
+    joined = lookup_all(rows, *(_period_lookup(histories[key], key, time) for key in short))
+    joined = joined.drop(*(f"_{key}_{bound}" for key in short for bound in _BOUNDS))
     for key, periods in histories.items():
-        if periods.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).isEmpty():
-            start, end = f"_{key}_from", f"_{key}_to"
-            holds = (F.col(start) <= at) & (F.col(end).isNull() | (at < F.col(end)))
-            short.append(Lookup(periods.withColumnsRenamed({"valid_from": start, "valid_to": end}), key, condition=holds))
-        else:
-            long[key] = periods
-
-    joined = lookup_all(rows, *short).drop(*(f"_{step.on}_{bound}" for step in short for bound in ("from", "to")))
-    for key, periods in long.items():
-        latest = as_of_join(joined, periods, [key], time, "valid_from", row_id, "_period")
-        holding = F.when(F.coalesce(at < F.col("_period.valid_to"), F.lit(True)), F.col("_period"))
-        joined = latest.withColumn("_period", holding).select(*joined.columns, "_period.*").drop("valid_from", "valid_to")
+        if key not in short:
+            joined = _join_long_history(joined, periods, key, time, row_id)
     return joined
+
+
+def _is_short(periods: DataFrame, key: str) -> bool:
+    return periods.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).isEmpty()
+
+
+def _holds(time: str, start: str, end: str) -> Column:
+    return (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
+
+
+def _period_lookup(periods: DataFrame, key: str, time: str) -> Lookup:
+    renamed = {bound: f"_{key}_{bound}" for bound in _BOUNDS}
+    return Lookup(periods.withColumnsRenamed(renamed), key, condition=_holds(time, *renamed.values()))
+
+
+def _join_long_history(rows: DataFrame, periods: DataFrame, key: str, time: str, row_id: str) -> DataFrame:
+    latest = as_of_join(rows, periods, [key], time, "valid_from", row_id, "_period")
+    holding = F.when(_holds(time, "_period.valid_from", "_period.valid_to"), F.col("_period"))
+    return latest.withColumn("_period", holding).select(*rows.columns, "_period.*").drop(*_BOUNDS)

@@ -21,7 +21,16 @@ from tallyhouse.sources.inputs import RAW_COLUMNS
 ROW_NUMBER = "source_row_number"
 
 # Lines are copies of each other when all of these typed values are equal.
-BUSINESS_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country")
+BUSINESS_COLUMNS = (
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity",
+    "invoice_ts",
+    "unit_price",
+    "customer_id",
+    "country",
+)
 LINE_COLUMNS = (*BUSINESS_COLUMNS, "transaction_type", "line_amount")
 
 # What names a line across loads; a correction repeats it with other values.

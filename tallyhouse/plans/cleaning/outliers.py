@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import stage
 
 OUTLIER_PERCENTILE = 0.99
 
+_SEASON = ("stock_code", "quarter")
+
 
 def flag_outliers(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE) -> DataFrame:
     """Add ``quantity_outlier`` and ``price_outlier``: strictly above the exact percentile of all ``lines``.
@@ -25,30 +27,26 @@ def flag_outliers(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE) -> D
     return lines.withColumns(_flags(F.lit(limits.quantity_limit), F.lit(limits.price_limit)))
 
 
-def flag_seasonal_outliers(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE, minimum_peers: int = 100) -> DataFrame:
+def flag_seasonal_outliers(
+    lines: DataFrame, percentile: float = OUTLIER_PERCENTILE, minimum_peers: int = 100
+) -> DataFrame:
     """Judge each stored line against the narrowest peer group that has ``minimum_peers`` lines.
 
     ``basis`` names the group: the product in the same quarter of any year (``SEASON``), the product
-    (``PRODUCT``) or all lines (``GLOBAL``). One histogram serves all three levels.
+    (``PRODUCT``) or all lines (``GLOBAL``).
     """
-    season = ["stock_code", "quarter"]
-    lines = lines.select("source_row_number", "stock_code", "quantity", "unit_price", F.quarter("invoice_ts").alias("quarter"))
-    cell = ["measure", "value"]
-    levels = [[*season, *cell], ["stock_code", *cell], cell]
-    histogram = _histogram(lines, season).groupingSets(levels, *season, *cell).agg(F.sum("count").alias("count"))
-    limits = _limits(stage(histogram, "histogram"), season, percentile)
     code, quarter = F.col("stock_code"), F.col("quarter")
-    basis = F.when(code.isNull(), "GLOBAL").when(quarter.isNull(), "PRODUCT").otherwise("SEASON")
-    peers = F.struct(basis.alias("basis"), "peer_lines", "quantity_limit", "price_limit").alias("peers")
-    usable = stage(limits.where(code.isNull() | (F.col("peer_lines") >= minimum_peers)).select(*season, peers), "limits")
+    lines = lines.select("source_row_number", code, "quantity", "unit_price", F.quarter("invoice_ts").alias("quarter"))
+    groups = _peer_groups(lines, percentile)
+    usable = stage(groups.where(code.isNull() | (F.col("peers.peer_lines") >= minimum_peers)), "limits")
 
     quarters = F.when(quarter.isNull(), F.lit([1, 2, 3, 4])).otherwise(F.array(quarter))
     offered = usable.where(code.isNotNull()).select(code, F.explode(quarters).alias("quarter"), "peers")
-    narrowest = offered.groupBy(*season).agg(F.max_by("peers", F.col("peers.basis") == "SEASON").alias("peers"))
+    narrowest = offered.groupBy(*_SEASON).agg(F.max_by("peers", F.col("peers.basis") == "SEASON").alias("peers"))
     overall = usable.where(code.isNull()).select("peers").scalar()
-    judged = lookup(lines, narrowest, season).withColumn("peers", F.coalesce("peers", overall))
+    judged = lookup(lines, narrowest, _SEASON).withColumn("peers", F.coalesce("peers", overall))
     flags = _flags(F.col("peers.quantity_limit"), F.col("peers.price_limit"))
-    return judged.withColumns(flags).select("source_row_number", "stock_code", "peers.*", *flags)
+    return judged.withColumns(flags).select("source_row_number", code, "peers.*", *flags)
 
 
 def estimate_limits(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE, rank_error: float = 0.0001) -> DataFrame:
@@ -69,6 +67,16 @@ def estimate_limits(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE, ra
     )
 
 
+def _peer_groups(lines: DataFrame, percentile: float) -> DataFrame:
+    """The limits at all three levels, from one histogram. A wider level has null for the columns it spans."""
+    cell = ["measure", "value"]
+    levels = [[*_SEASON, *cell], ["stock_code", *cell], cell]
+    histogram = _histogram(lines, _SEASON).groupingSets(levels, *_SEASON, *cell).agg(F.sum("count").alias("count"))
+    basis = F.when(F.isnull("stock_code"), "GLOBAL").when(F.isnull("quarter"), "PRODUCT").otherwise("SEASON")
+    peers = F.struct(basis.alias("basis"), "peer_lines", "quantity_limit", "price_limit")
+    return _limits(stage(histogram, "histogram"), _SEASON, percentile).select(*_SEASON, peers.alias("peers"))
+
+
 def _histogram(lines: DataFrame, group: Sequence[str]) -> DataFrame:
     measures = lines.select(*group, units().cast("decimal(18,4)").alias("quantity"), "unit_price")
     values = measures.unpivot(list(group), ["quantity", "unit_price"], "measure", "value")

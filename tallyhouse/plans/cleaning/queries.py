@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.functions import parsing, sales
 from tallyhouse.plans.cleaning import lines, outliers
-from tallyhouse.plans.cleaning.feed import clean_feed, typed_feed
+from tallyhouse.plans.cleaning.feed import clean_feed, raw_feed, typed_feed
 from tallyhouse.plans.cleaning.lines import ROW_NUMBER
 from tallyhouse.plans.layers import Layers
 from tallyhouse.sources.scratch import released_afterwards, stage
@@ -31,7 +32,8 @@ def duplicate_sales(spark: SparkSession, data_dir: str, out_dir: str | None = No
 @released_afterwards()
 def valid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean layer: the first copy of each acceptable line, with outliers flagged."""
-    return Layers.for_output(spark, out_dir).write("valid_sales", outliers.flag_outliers(stage(clean_feed(spark, data_dir))))
+    flagged = outliers.flag_outliers(stage(clean_feed(spark, data_dir)))
+    return Layers.for_output(spark, out_dir).write("valid_sales", flagged)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,47 +54,50 @@ def approx_outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's invoice number and stock code, trimmed and upper-cased."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "invoice_no", "stock_code")
+    identifiers = {name: parsing.normalize_identifier(name) for name in ("invoice_no", "stock_code")}
+    return _preview(spark, data_dir, **identifiers)
 
 
 def normalize_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's standardised description, null if blank."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "description")
+    return _preview(spark, data_dir, description=parsing.normalize_description("description"))
 
 
 def parse_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's quantity as an integer, null if unreadable."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "quantity")
+    return _preview(spark, data_dir, quantity=parsing.parse_quantity("quantity"))
 
 
 def parse_invoice_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's wall-clock time, null if it has another shape or cannot exist."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "invoice_ts")
+    return _preview(spark, data_dir, invoice_ts=parsing.parse_invoice_ts("invoice_date"))
 
 
 def parse_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's price to four places, null if unreadable."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "unit_price")
+    return _preview(spark, data_dir, unit_price=parsing.parse_unit_price("unit_price"))
 
 
 def parse_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's customer id; junk makes the line anonymous."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "customer_id")
+    return _preview(spark, data_dir, customer_id=parsing.parse_customer_id("customer_id"))
 
 
 def default_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's country, ``Unknown`` if blank."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "country")
+    return _preview(spark, data_dir, country=parsing.default_country("country"))
 
 
 def classify_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each line is a sale or a return, with the values that decide it."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "invoice_no", "quantity", "transaction_type")
+    """Whether each line is a sale or a return."""
+    kind = sales.classify_transaction(parsing.normalize_identifier("invoice_no"), parsing.parse_quantity("quantity"))
+    return _preview(spark, data_dir, transaction_type=kind)
 
 
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's exact signed amount, with its factors."""
-    return typed_feed(spark, data_dir).select(ROW_NUMBER, "quantity", "unit_price", "line_amount")
+    """Each line's exact signed amount, null if its quantity or price is unreadable."""
+    amount = sales.line_amount(parsing.parse_quantity("quantity"), parsing.parse_unit_price("unit_price"))
+    return _preview(spark, data_dir, line_amount=amount)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +125,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flagged_measures(spark, data_dir).select(ROW_NUMBER, "unit_price", "price_outlier")
 
 
+def _preview(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
+    return raw_feed(spark, data_dir).withColumns(columns).select(ROW_NUMBER, *columns)
+
+
 def _flagged_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.flag_outliers(stage(clean_feed(spark, data_dir).select(ROW_NUMBER, "quantity", "unit_price")))

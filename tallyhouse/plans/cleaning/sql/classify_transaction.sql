@@ -1,2 +1,2 @@
 -- uses: typed_sales
-SELECT source_row_number, invoice_no, quantity, transaction_type FROM typed_sales
+SELECT source_row_number, transaction_type FROM typed_sales

@@ -1,2 +1,2 @@
 -- uses: typed_sales
-SELECT source_row_number, quantity, unit_price, line_amount FROM typed_sales
+SELECT source_row_number, line_amount FROM typed_sales

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import hmac_pads, hmac_sha256
@@ -10,15 +12,21 @@ from tallyhouse.sources.table import Table, local_rows
 
 # Spark hides the value of any setting whose name contains "secret" from its logs.
 SECRET_SETTING = "spark.tallyhouse.masking.secret"
+SECRET_VARIABLE = "TALLYHOUSE_MASKING_SECRET"
 
 _SCHEMA = """source_row_number bigint, invoice_no string, stock_code string, invoice_ts timestamp_ntz, quantity int,
     line_amount decimal(29,4), country string, customer_token string, year int, month int"""
 
 
+def configured_secret(spark: SparkSession) -> str:
+    """The secret in the session's settings, or else in the environment. There is no default."""
+    return spark.conf.get(SECRET_SETTING, "") or os.environ.get(SECRET_VARIABLE, "")
+
+
 def mask_customers(lines: DataFrame, secret: str) -> DataFrame:
     """Replace ``customer_id`` by ``customer_token``, its HMAC-SHA-256. Anonymous lines get none."""
     if not secret:
-        raise ValueError(f"Masking needs a secret: set {SECRET_SETTING}.")
+        raise ValueError(f"Masking needs a secret: set {SECRET_SETTING} or {SECRET_VARIABLE}.")
     # Passed as data and not as literals, which would show in query plans and event logs.
     pads = local_rows(lines.sparkSession, [{"pads": hmac_pads(secret.encode())}], "pads array<binary>").scalar()
     token = hmac_sha256(F.col("customer_id").cast("string"), pads[0], pads[1])

@@ -19,11 +19,10 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return reconciliation.reconcile(clean_feed(spark, data_dir), read_input(spark, data_dir, "control_totals"))
 
 
-def masked_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str | None = None) -> DataFrame:
-    """Export clean lines with tokens for customer ids. Without ``secret``, the session's masking secret applies."""
-    secret = secret or spark.conf.get(masking.SECRET_SETTING, "")
+def masked_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export clean lines with customer ids replaced by tokens that depend on the configured secret."""
     folder = f"{scratch.output_folder(spark, out_dir)}/exports"
-    return masking.export_masked(clean_feed(spark, data_dir), folder, secret)
+    return masking.export_masked(clean_feed(spark, data_dir), folder, masking.configured_secret(spark))
 
 
 @scratch.released_afterwards()

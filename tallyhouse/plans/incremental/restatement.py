@@ -56,9 +56,10 @@ class LiveSummary:
         days = self.apply(batch, accepted)
         added = self.lines.read_days(days, F.col("batch") == batch).groupBy(date_of("invoice_ts").alias("full_date"))
         before = daily_summary(self.lines.read_days(days, F.col("batch") < batch))
+        compared = [f"{name}_{when}" for name in _RESTATED for when in ("before", "after")]
         return (
             added.agg(F.count("*").alias("added_lines"))
             .join(figures(before, "before"), "full_date", "left")
             .join(figures(self.summary.read(), "after"), "full_date")
-            .select("full_date", "added_lines", *(f"{name}_{when}" for name in _RESTATED for when in ("before", "after")))
+            .select("full_date", "added_lines", *compared)
         )

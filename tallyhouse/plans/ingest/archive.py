@@ -61,7 +61,7 @@ class Snapshots:
     def records(self, source_hash: str) -> Table:
         return Table(self.spark, f"{self.folder}/{source_hash[:VERSION_LENGTH]}", RAW_SCHEMA)
 
-    def keep(self, source_hash: str, read: Callable[[], DataFrame], source_path: str, size: int, now: datetime) -> Table:
+    def keep(self, source_hash: str, read: Callable[[], DataFrame], path: str, size: int, now: datetime) -> Table:
         """The snapshot of a version. ``read`` is only called if there is no complete one yet."""
         version, records = source_hash[:VERSION_LENGTH], self.records(source_hash)
         known = self.manifests.read().where(F.col("source_version") == version).first() if records.exists() else None
@@ -70,7 +70,7 @@ class Snapshots:
             manifest = {
                 "sha256": source_hash,
                 "source_version": version,
-                "source_path": source_path,
+                "source_path": path,
                 "archived_at": now,
                 "file_bytes": size,
             }

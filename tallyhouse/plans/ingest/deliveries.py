@@ -58,9 +58,8 @@ def triage(files: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     judged = files.select("*", parsed).withColumn("file_status", status).drop("_fits")
-    return judged.withColumns(
-        {"records": F.when(is_loadable(), records), "record_count": F.when(is_loadable(), F.size(records).cast("bigint"))}
-    )
+    judged = judged.withColumn("records", F.when(is_loadable(), records))
+    return judged.withColumn("record_count", F.array_size(records).cast("bigint"))
 
 
 def read_records(triaged: DataFrame, *keep: str) -> DataFrame:

@@ -2,7 +2,12 @@
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY stock_code) AS held_by FROM basket_items
 ), pairs AS (
-    SELECT a.stock_code AS code_a, b.stock_code AS code_b, count(*) AS baskets, a.held_by AS baskets_a, b.held_by AS baskets_b
+    SELECT
+        a.stock_code AS code_a,
+        b.stock_code AS code_b,
+        count(*) AS baskets,
+        a.held_by AS baskets_a,
+        b.held_by AS baskets_b
     FROM items AS a
     JOIN items AS b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
     GROUP BY ALL

@@ -1,6 +1,8 @@
 -- uses: basket_items
 WITH RECURSIVE occurrences AS (
-    SELECT invoice_no, [stock_code] AS stock_codes FROM basket_items QUALIFY count(*) OVER (PARTITION BY stock_code) >= 20
+    SELECT invoice_no, [stock_code] AS stock_codes
+    FROM basket_items
+    QUALIFY count(*) OVER (PARTITION BY stock_code) >= 20
     UNION ALL
     SELECT invoice_no, list_append(stock_codes, stock_code)
     FROM occurrences

@@ -27,7 +27,8 @@ def as_of_sale(lines: DataFrame, product_history: DataFrame, customer_history: D
         customer_history.select("customer_id", *period, F.col("country").alias("master_country"), "segment"),
     )
     lines, products, customers = in_parallel(lines.sparkSession, *(partial(stage, rows) for rows in needed))
-    enriched = join_periods(lines, "invoice_ts", "source_row_number", {"stock_code": products, "customer_id": customers})
+    histories = {"stock_code": products, "customer_id": customers}
+    enriched = join_periods(lines, "invoice_ts", "source_row_number", histories)
     price_gap = (F.col("unit_price") - F.col("list_price")).alias("price_gap")
     return enriched.select(*own, "category", "list_price", price_gap, "master_country", "segment")
 

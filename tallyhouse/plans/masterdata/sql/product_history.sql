@@ -10,7 +10,9 @@ WITH tidy AS (
     WHERE stock_code <> '' AND effective_at NOTNULL
     ORDER BY recorded_at DESC, change_id DESC
 ), opening AS (
-    SELECT * FROM standing QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY stock_code ORDER BY effective_at)
+    SELECT *
+    FROM standing
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY stock_code ORDER BY effective_at)
 )
 SELECT
     stock_code,

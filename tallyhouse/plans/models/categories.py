@@ -6,7 +6,7 @@ vocabulary nor the number of categories has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import wall_clock
@@ -29,19 +29,29 @@ def propose_categories(catalogue: DataFrame, trained_before: str) -> DataFrame:
     products = stage(described.select("stock_code", "category", words.alias("words"), is_example.alias("is_example")))
     examples, others = products.where("is_example"), products.where(~F.col("is_example"))
 
-    counts = examples.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
-    evidence = stage(counts.select("word", "category", F.log1p(F.col("count") / _SMOOTHING).alias("evidence")), "words")
     categories = examples.groupBy("category").agg(F.count("*").alias("products"), F.sum(F.size("words")).alias("used"))
+    largest = categories.select(_best_category(F.col("products"))).scalar()
+    best = _scores(others, examples, categories).groupBy("stock_code").agg(_best_category(F.col("score")).alias("best"))
+    return others.join(best, "stock_code", "left").select(
+        "stock_code",
+        F.col("category").alias("listed_category"),
+        F.coalesce("best", largest).alias("predicted_category"),
+    )
 
-    matched = lookup(others.select("stock_code", F.explode("words").alias("word")), evidence, "word", "inner")
+
+def _scores(products: DataFrame, examples: DataFrame, categories: DataFrame) -> DataFrame:
+    """The log posterior, up to a constant, of each product and each category that it shares a word with."""
+    counts = examples.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    model = stage(counts.select("word", "category", F.log1p(F.col("count") / _SMOOTHING).alias("evidence")), "words")
+    matched = lookup(products.select("stock_code", F.explode("words").alias("word")), model, "word", "inner")
     known_words = matched.groupBy("stock_code").agg(F.count_distinct("word").alias("known_words"))
     supported = matched.groupBy("stock_code", "category").agg(stable_sum(F.col("evidence")).alias("evidence"))
-    vocabulary = evidence.select(F.count_distinct("word")).scalar()
-    score = F.log("products") + F.col("evidence") - F.col("known_words") * F.log(F.col("used") + _SMOOTHING * vocabulary)
-    scored = lookup(supported.join(known_words, "stock_code"), categories, "category").withColumn("score", score)
-    best = scored.groupBy("stock_code").agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("best"))
 
-    largest = categories.select(F.min(F.struct(-F.col("products"), "category"))["category"]).scalar()
-    return others.join(best, "stock_code", "left").select(
-        "stock_code", F.col("category").alias("listed_category"), F.coalesce("best", largest).alias("predicted_category")
-    )
+    vocabulary = model.select(F.count_distinct("word")).scalar()
+    cost_per_word = F.log(F.col("used") + _SMOOTHING * vocabulary)
+    score = F.log("products") + F.col("evidence") - F.col("known_words") * cost_per_word
+    return lookup(supported.join(known_words, "stock_code"), categories, "category").withColumn("score", score)
+
+
+def _best_category(merit: Column) -> Column:
+    return F.min(F.struct(-merit, "category"))["category"]

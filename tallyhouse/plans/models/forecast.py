@@ -31,9 +31,9 @@ def forecast_demand(sales: DataFrame, catalogue: DataFrame, first_month: str, mo
     start, ahead, demand = wall_clock(first_month), F.col("ahead"), F.col("demand")
     product_months = sales.groupBy("stock_code", (month_number("invoice_ts") - month_number(start)).alias("ahead"))
     counted = product_months.agg(F.count_distinct("invoice_no").alias("demand"))
-    categorised = counted.join(catalogue.select("stock_code", "category"), "stock_code", "left").fillna({"category": ""})
+    categorised = counted.join(catalogue.select("stock_code", "category"), "stock_code", "left")
     weight = only_if(ahead < 0, F.pow(_MONTHLY_DECAY, -ahead))
-    cells = stage(categorised.withColumn("weighted", weight * demand), "demand")
+    cells = stage(categorised.fillna({"category": ""}).withColumn("weighted", weight * demand), "demand")
 
     products = cells.groupBy("stock_code", "category").agg(
         F.min(ahead).alias("first_sold"),

@@ -32,7 +32,8 @@ def learn_limits(sales: DataFrame, catalogue: DataFrame, percentile: float = 0.9
     counted = sales.groupBy("stock_code", F.month("invoice_ts").alias("month"), F.log("quantity").alias("size")).count()
     cells = stage(counted, "quantities")
     overall = cells.select(or_zero(stable_sum(lines * size) / F.sum(lines))).first()[0]
-    centres = stage(_centres(cells, catalogue.select("stock_code", "category"), overall), "centres")
+    months = stage(_product_months(cells, catalogue.select("stock_code", "category")), "months")
+    centres = stage(_centres(months, _category_profiles(months, overall)), "centres")
 
     # Rounded residuals take few distinct values, which bounds the memory of the exact percentile.
     residual = F.round(size - _in_month("centres"), 3)
@@ -51,31 +52,42 @@ def flag_anomalies(sales: DataFrame, limits: DataFrame) -> DataFrame:
     return judged.withColumn("is_anomaly", F.col("quantity") > F.col("quantity_limit"))
 
 
-def _centres(cells: DataFrame, categories: DataFrame, overall: float) -> DataFrame:
-    """Per product: its number of ``lines``, and the expected log quantity in each month."""
+def _product_months(cells: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per product and month: its ``lines``, the ``total`` of their log quantities, and their ``swing``.
+
+    The swing is measured against the product's own mean, so a shift in the product mix is not
+    taken for a season. Unsold products and the stand-in for unknown ones have one empty month.
+    """
     lines, total = F.col("lines"), F.col("total")
     sold = cells.groupBy("stock_code", "month").agg(
         F.sum("count").alias("lines"), stable_sum(F.col("count") * F.col("size")).alias("total")
     )
-    unknown = local_rows(cells.sparkSession, [{}], "stock_code string")
+    unknown = local_rows(cells.sparkSession, [{"stock_code": None}], "stock_code string")
     months = union_all(sold.join(categories, "stock_code", "full"), unknown)
     months = months.fillna({"category": _NO_CATEGORY, "month": 1, "lines": 0, "total": 0})
-    # Swings are measured against each product's own mean, so a shift in the product mix is not taken for one.
-    product = Window.partitionBy("stock_code").orderBy("month").rowsBetween(-12, 12)
-    own_mean = F.try_divide(F.sum(total).over(product), F.sum(lines).over(product))
-    months = stage(months.withColumn("swing", or_zero(total - lines * own_mean)), "months")
+    twelve_months = Window.partitionBy("stock_code")
+    own_mean = F.try_divide(F.sum(total.cast("decimal(28,8)")).over(twelve_months), F.sum(lines).over(twelve_months))
+    return months.withColumn("swing", or_zero(total - lines * own_mean))
+
+
+def _category_profiles(months: DataFrame, overall: float) -> DataFrame:
+    """Per category, its ``profile``: the expected log quantity in each of the twelve months."""
 
     def swing(month: int) -> Column:
         within = F.col("month") == month
-        return stable_sum(only_if(within, "swing")) / (F.sum(only_if(within, lines)) + _CATEGORY_PRIOR)
+        return stable_sum(only_if(within, "swing")) / (F.sum(only_if(within, "lines")) + _CATEGORY_PRIOR)
 
-    level = (stable_sum(total) + _CATEGORY_PRIOR * overall) / (F.sum(lines) + _CATEGORY_PRIOR)
-    profiles = months.groupBy("category").agg(F.array(*(level + swing(month) for month in range(1, 13))).alias("profile"))
-    products = lookup(months, profiles, "category").groupBy("stock_code", "profile").agg(
-        F.sum(lines).alias("lines"),
-        (stable_sum(total - lines * _in_month("profile")) / (F.sum(lines) + _PRODUCT_PRIOR)).alias("offset"),
-    )
-    return products.select("stock_code", lines, F.transform("profile", lambda at: at + F.col("offset")).alias("centres"))
+    level = (stable_sum(F.col("total")) + _CATEGORY_PRIOR * overall) / (F.sum("lines") + _CATEGORY_PRIOR)
+    return months.groupBy("category").agg(F.array(*(level + swing(month) for month in range(1, 13))).alias("profile"))
+
+
+def _centres(months: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per product: its number of ``lines``, and its category's profile moved by its own offset."""
+    lines = F.col("lines")
+    offset = stable_sum(F.col("total") - lines * _in_month("profile")) / (F.sum(lines) + _PRODUCT_PRIOR)
+    products = lookup(months, profiles, "category").groupBy("stock_code", "profile")
+    fitted = products.agg(F.sum(lines).alias("lines"), offset.alias("offset"))
+    return fitted.select("stock_code", lines, F.transform("profile", lambda at: at + F.col("offset")).alias("centres"))
 
 
 def _in_month(monthly: Column | str) -> Column:

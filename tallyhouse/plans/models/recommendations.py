@@ -37,7 +37,7 @@ _RANKS_PER_ROW = 4096
 def recommend(sales: DataFrame, cutoff: str, count: int = 10) -> DataFrame:
     """The ``count`` best new products per customer as of the date ``cutoff``, and whether each was bought later."""
     age = F.datediff(wall_clock(cutoff), date_of("invoice_ts"))
-    sold = sales.select("customer_id", F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"), age.alias("age"))
+    sold = sales.select("customer_id", "invoice_no", "stock_code", age).toDF("customer_id", "basket", "item", "age")
     sold = stage(sold.distinct(), "sold")
     past, later = sold.where(F.col("age") > 0), sold.where(F.col("age") <= 0)
     members = stage(past.groupBy("basket", "item").agg(F.min("age").alias("age")), "baskets")
@@ -90,7 +90,9 @@ def _rules(pairs: DataFrame, ranking: DataFrame, baskets: int) -> DataFrame:
 def _popular_enough(owned: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """For a customer who owns n items, the n + ``count`` most popular, of which at least ``count`` are new."""
     depth, first = F.col("count") + count, F.col("first")
-    stretches = owned.groupBy("customer_id").count().withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+    # The ranks come in stretches, so that a customer who owns most of the catalogue is shared among tasks.
+    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
+    stretches = owned.groupBy("customer_id").count().withColumn("first", starts)
     ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))).alias("rank")
     wanted = stretches.repartition(shuffle_tasks(owned), "customer_id", first).select("customer_id", ranks)
     return lookup(wanted, ranking, "rank", "inner").select("customer_id", "item", "popularity")

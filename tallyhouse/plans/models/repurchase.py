@@ -21,7 +21,7 @@ _HALF_LIFE_DAYS = 180
 
 
 def score_repurchase(sales: DataFrame, cutoff: str, months: int = 3) -> DataFrame:
-    """Per customer seen before the date ``cutoff``: the probability of buying within ``months``, and whether they did."""
+    """Per customer seen before the date ``cutoff``: the chance of buying within ``months``, and whether they did."""
     visits = known_buyers(sales).select("customer_id", "invoice_no", date_of("invoice_ts").alias("day"))
     visits = stage(visits.distinct(), "visits")
     today = date_of(wall_clock(cutoff))

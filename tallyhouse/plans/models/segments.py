@@ -37,5 +37,5 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = (sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres)
-    ranked = (F.struct(distance.alias("distance"), F.lit(number).alias("number")) for number, distance in enumerate(distances))
+    ranked = (F.struct(distance, F.lit(number).alias("number")) for number, distance in enumerate(distances))
     return F.array_min(F.array(*ranked))["number"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND
@@ -62,13 +62,11 @@ def volume_changes(runs: DataFrame, recent_runs: int = 7, minimum_runs: int = 3,
     """
     rows, recent = F.col("raw_rows"), F.col("recent")
     loads = _with_source(runs).where((F.col("status") == SUCCESS) & rows.isNotNull()).select(_SOURCE, *_RUN_ORDER, rows)
-    compared = with_neighbours(
-        loads,
-        [_SOURCE],
-        _RUN_ORDER,
-        reach=recent_runs,
-        recent=lambda window: F.sort_array(F.collect_list(rows.cast("double")).over(window.rowsBetween(-recent_runs, -1))),
-    )
+
+    def sorted_recent_rows(window: WindowSpec) -> Column:
+        return F.sort_array(F.collect_list(rows.cast("double")).over(window.rowsBetween(-recent_runs, -1)))
+
+    compared = with_neighbours(loads, [_SOURCE], _RUN_ORDER, reach=recent_runs, recent=sorted_recent_rows)
     size = F.size(recent)
     median = (F.get(recent, F.shiftright(size - 1, 1)) + F.get(recent, F.shiftright(size, 1))) / 2
     baseline = F.when(size >= minimum_runs, median)

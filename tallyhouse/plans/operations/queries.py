@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.operations import lineage, monitoring, versions
+from tallyhouse.plans.operations import alerts, lineage, monitoring, versions
 from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
 from tallyhouse.sources.table import Table
 
 
@@ -44,8 +44,7 @@ def run_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each nightly source went too long without a successful load, as of the latest logged event."""
-    events = read_input(spark, data_dir, "run_events")
-    return monitoring.freshness_gaps(fold_runs(events), now=events.agg(F.max("event_at")).scalar())
+    return monitoring.freshness_gaps(_runs(spark, data_dir), now=_latest_event(spark, data_dir))
 
 
 def volume_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +52,18 @@ def volume_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.volume_changes(_runs(spark, data_dir))
 
 
+@released_afterwards()
+def alert_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append every new failure, delay, volume change, failed check and refused file to one JSON alert log."""
+    checks, files = (read_input(spark, data_dir, name) for name in ("check_history", "source_files"))
+    found = alerts.current_alerts(stage(_runs(spark, data_dir)), _latest_event(spark, data_dir), checks, files)
+    return alerts.append_new(alerts.alert_log(spark, _metadata(spark, out_dir)), found).read()
+
+
+def _latest_event(spark: SparkSession, data_dir: str) -> Column:
+    return read_input(spark, data_dir, "run_events").select(F.max("event_at")).scalar()
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_runs(read_input(spark, data_dir, "run_events"))
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, utc_date
-from tallyhouse.operators.grouping import row_count, side_by_side, union_all
+from tallyhouse.operators.grouping import row_count, side_by_side, totals, union_all
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, validation_rules
-from tallyhouse.plans.star.facts import Star
+from tallyhouse.plans.layers import Layers
+from tallyhouse.plans.star.facts import FACT_PARTITIONS, Star
 from tallyhouse.sources.scratch import stage
 
 SUBJECTS = ("product", "customer", "date", "invoice")
@@ -25,8 +26,8 @@ def lost_keys(star: Star) -> DataFrame:
     """The ``key`` values that facts use and the dimension of their ``subject`` lacks, in one pass over the fact."""
     keys = star.fact_sales.select(*(F.col(f"{subject}_key").cast("bigint").alias(subject) for subject in SUBJECTS))
     used = keys.unpivot([], list(SUBJECTS), "subject", "key").distinct()
-    members = (star.dimension(subject).select(F.lit(subject), f"{subject}_key").toDF(*used.columns) for subject in SUBJECTS)
-    return used.join(union_all(*members), used.columns, "left_anti")
+    members = (star.dimension(subject).select(F.lit(subject), f"{subject}_key") for subject in SUBJECTS)
+    return used.join(union_all(*(rows.toDF(*used.columns) for rows in members)), used.columns, "left_anti")
 
 
 def unresolved_facts(star: Star) -> DataFrame:
@@ -72,12 +73,26 @@ def acceptance(valid: DataFrame, star: Star) -> DataFrame:
     return figures.withColumn("accepted", sound)
 
 
+def reconcile_layers(tables: Layers, exported: DataFrame) -> DataFrame:
+    """Each month's net sales in the valid lines, the fact, the daily summary and the export, which must agree."""
+    valid = tables.read("valid_sales")
+    layers = {
+        "valid_net_sales": valid.select(F.year("invoice_ts"), F.month("invoice_ts"), "line_amount"),
+        "fact_net_sales": tables.read("fact_sales").select(*FACT_PARTITIONS, "line_amount"),
+        "summary_net_sales": tables.read("daily_sales_summary").select("year", "month", "net_sales"),
+        "export_net_sales": exported.select(*FACT_PARTITIONS, "line_amount"),
+    }
+    monthly = (totals(rows.toDF("year", "month", name).groupBy("year", "month"), name) for name, rows in layers.items())
+    months = totals(union_all(*monthly).groupBy("year", "month"), *layers)
+    return months.withColumn("agrees", F.array_size(F.array_distinct(F.array(*layers))) == 1)
+
+
 def line_key_collisions(lines: DataFrame) -> DataFrame:
     """The line keys that several different stored lines share; none if the key identifies a line."""
     key = list(LINE_KEY)
     shared = lines.groupBy(*key).count().where("count > 1").drop("count")
     # Distinct counts multiply the rows they aggregate, so only the colliding lines get that far.
-    colliding = lookup(lines.select(*key, ROW_NUMBER, "quantity", "unit_price", "line_amount"), shared, key, "left_semi")
+    colliding = lookup(lines, shared, key, "left_semi")
     return colliding.groupBy(*key).agg(
         F.count("*").alias("lines"),
         F.min(ROW_NUMBER).alias("first_row_number"),
@@ -99,5 +114,6 @@ def rejection_breakdown(typed: DataFrame) -> DataFrame:
         )
         for name, broken in validation_rules().items()
     ]
-    months = typed.groupBy(month_start(utc_date("arrived_at")).alias("arrival_month")).agg(F.array(*per_rule).alias("rules"))
+    arrival_month = month_start(utc_date("arrived_at")).alias("arrival_month")
+    months = typed.groupBy(arrival_month).agg(F.array(*per_rule).alias("rules"))
     return months.select("arrival_month", F.inline("rules")).where(F.col("rejected_rows") > 0)

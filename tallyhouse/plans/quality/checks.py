@@ -5,6 +5,7 @@ All tables are measured in one query that gives one row, and each check is an ex
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ CHECK_NAMES = (
     "fact_row_reconciliation",
 )
 
+_COMPARISONS = {">=": operator.ge, "<=": operator.le, "=": operator.eq}
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -63,7 +66,9 @@ def percentage_of_raw(count: str) -> Column:
     return F.coalesce(F.try_divide(100.0 * F.col(count), "raw_rows"), F.lit(100.0))
 
 
-def evaluate(metrics: DataFrame, thresholds: Thresholds = Thresholds(), names: Sequence[str] = CHECK_NAMES) -> DataFrame:
+def evaluate(
+    metrics: DataFrame, thresholds: Thresholds = Thresholds(), names: Sequence[str] = CHECK_NAMES
+) -> DataFrame:
     """One row per named check: ``check_name``, ``severity``, ``observed_value``, ``threshold`` and ``passed``."""
     return metrics.select(F.inline(_results(thresholds, names)))
 
@@ -107,5 +112,5 @@ def _result(name: str, severity: str, value: Column, requirement: tuple[str, flo
         F.lit(severity).alias("severity"),
         value.cast("double").alias("observed_value"),
         F.lit(f"{comparison}{limit}").alias("threshold"),
-        F.call_function(f"`{comparison}`", value, F.lit(limit)).alias("passed"),
+        _COMPARISONS[comparison](value, limit).alias("passed"),
     )

@@ -79,9 +79,9 @@ def gate_decisions(history: DataFrame) -> DataFrame:
 
 def enforce_gate(checks: DataFrame) -> None:
     """Stop a run, given its own few checks, if a critical one failed."""
-    failed = checks.where(blocks(F.col("severity"), F.col("passed"))).select("check_name").collect()
+    failed = [check.check_name for check in checks.where(blocks(F.col("severity"), F.col("passed"))).collect()]
     if failed:
-        raise DataQualityError(f"Publication is blocked by failed critical checks: {', '.join(row[0] for row in failed)}")
+        raise DataQualityError(f"Publication is blocked by failed critical checks: {', '.join(failed)}")
 
 
 def critical_failures(history: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def critical_failures(history: DataFrame) -> DataFrame:
 def trend(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Every stored check of a known run against that run's start, newest run first."""
     results = ["check_name", "observed_value", "threshold", "passed"]
-    dated = lookup(history.select("run_id", *results).distinct(), runs.select("run_id", "started_at"), "run_id", "inner")
+    checks = history.select("run_id", *results).distinct()
+    dated = lookup(checks, runs.select("run_id", "started_at"), "run_id", "inner")
     return dated.select("run_id", "started_at", *results).orderBy(F.desc("started_at"), "check_name", "run_id")
 
 

@@ -35,7 +35,8 @@ def check_results(
     )
     now = datetime.now(UTC)
     run_id = new_run_id(now)
-    stored = _log(spark, out_dir).results.append(history.stamp(checks.evaluate(metrics, thresholds), run_id, now)).read()
+    results = history.stamp(checks.evaluate(metrics, thresholds), run_id, now)
+    stored = _log(spark, out_dir).results.append(results).read()
     return stored.where(stored.run_id == run_id).drop("run_id", "checked_at")
 
 

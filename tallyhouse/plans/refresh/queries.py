@@ -17,6 +17,7 @@ from tallyhouse.functions.hashing import version_of
 from tallyhouse.operators.grouping import row_count, union_all
 from tallyhouse.plans.cleaning.feed import raw_feed
 from tallyhouse.plans.operations.ledger import ROW_COUNTS, SUCCESS, new_run_id
+from tallyhouse.plans.quality.audits import reconcile_layers
 from tallyhouse.plans.quality.checks import Thresholds, health
 from tallyhouse.plans.refresh.job import refresh
 from tallyhouse.plans.refresh.sources import DeliveredFiles, Source, TableSource
@@ -110,5 +111,12 @@ def warehouse_health(
     return health(warehouse.tables(run_id), thresholds)
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed, then compare each month's net sales in every table that dashboards may read."""
+    warehouse = _warehouse(spark, out_dir)
+    run_id = attempt_refresh(warehouse, feed_source(spark, data_dir))
+    return reconcile_layers(warehouse.tables(run_id), warehouse.exported(run_id))
+
+
 def _warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_folder(spark, out_dir))

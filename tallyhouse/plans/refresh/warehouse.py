@@ -17,10 +17,10 @@ from __future__ import annotations
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import version_of
+from tallyhouse.functions.hashing import VERSION_LENGTH, version_of
 from tallyhouse.plans.ingest.archive import FileArchive, Snapshots
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.operations.ledger import ROW_COUNTS, SUCCESS, fold_runs
@@ -74,8 +74,16 @@ class Warehouse:
 
     def tables(self, run_id: str | None = None) -> Layers:
         """The published tables, which are those of the latest successful run, or the tables of a given run."""
+        run = self._find(run_id)
+        return self.build(run.run_id, run.source_hash)
+
+    def exported(self, run_id: str | None = None) -> DataFrame:
+        """The exported facts of the source version that is published, or that a given run loaded."""
+        return self.export.read().where(F.col("version") == self._find(run_id).source_hash[:VERSION_LENGTH])
+
+    def _find(self, run_id: str | None) -> Row:
         wanted = F.col("run_id") == run_id if run_id else F.col("status") == SUCCESS
         run = self.runs().where(wanted).dropna(subset="source_hash").orderBy(F.desc("completed_at")).first()
         if run is None:
             raise FileNotFoundError(f"{self.root} has no tables of {run_id or 'a successful run'}.")
-        return self.build(run.run_id, run.source_hash)
+        return run

@@ -32,4 +32,6 @@ HISTORY_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 def report(warehouse: Warehouse, name: str, run_id: str | None = None) -> DataFrame:
     """A report on the warehouse's history, on its published tables, or on the tables of one run."""
-    return HISTORY_REPORTS[name](warehouse) if name in HISTORY_REPORTS else TABLE_REPORTS[name](warehouse.tables(run_id))
+    if name in HISTORY_REPORTS:
+        return HISTORY_REPORTS[name](warehouse)
+    return TABLE_REPORTS[name](warehouse.tables(run_id))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sales import is_sale
 from tallyhouse.plans.cleaning.feed import clean_feed
 from tallyhouse.plans.cleaning.outliers import flag_outliers
+from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.reports import dashboards, standard
 from tallyhouse.plans.star.dimensions import describe_products, locate_customers
 from tallyhouse.plans.star.facts import daily_summary
@@ -23,7 +24,9 @@ def monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_sales_for_year(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2011) -> DataFrame:
     """Store the fact, then read one year's exact monthly net sales from it."""
-    return standard.net_sales_for_year(fact_sales(spark, data_dir, out_dir), year)
+    tables = Layers.for_output(spark, out_dir)
+    fact_sales(spark, data_dir, tables.folder)
+    return standard.net_sales_for_year(tables, year)
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sales import in_cents, is_sale
 from tallyhouse.operators.grouping import row_count, side_by_side
+from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.star.dimensions import UNKNOWN_CUSTOMER_KEY
-from tallyhouse.plans.star.facts import Star
+from tallyhouse.plans.star.facts import FACT_PARTITIONS, Star
 
 
 def monthly_net_sales(daily_summary: DataFrame) -> DataFrame:
@@ -19,9 +20,9 @@ def monthly_net_sales(daily_summary: DataFrame) -> DataFrame:
     return months.orderBy("year", "month")
 
 
-def net_sales_for_year(fact: DataFrame, year: int) -> DataFrame:
+def net_sales_for_year(tables: Layers, year: int) -> DataFrame:
     """Exact net sales per month of one year. Reads one column of that year's folders."""
-    months = fact.where(F.col("partition_year") == year).groupBy("partition_year", "partition_month")
+    months = tables.read("fact_sales").where(F.col("partition_year") == year).groupBy(*FACT_PARTITIONS)
     return months.agg(F.sum("line_amount")).toDF("year", "month", "net_sales").orderBy("month")
 
 
@@ -76,4 +77,6 @@ def outlier_counts(fact: DataFrame) -> DataFrame:
 def inspection(star: Star) -> DataFrame:
     """The four summaries above in one row. Each scans other columns, so a stored fact is read at most once."""
     fact = star.fact_sales
-    return side_by_side(sales_date_range(fact), dimension_counts(star), unknown_customer_facts(fact), outlier_counts(fact))
+    return side_by_side(
+        sales_date_range(fact), dimension_counts(star), unknown_customer_facts(fact), outlier_counts(fact)
+    )

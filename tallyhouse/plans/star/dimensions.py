@@ -56,7 +56,8 @@ def dim_customer(lines: DataFrame) -> DataFrame:
 def dim_date(lines: DataFrame) -> DataFrame:
     """The dates on which anything was sold or returned; gaps are not filled."""
     dates = lines.select(date_of("invoice_ts").alias("full_date")).distinct()
-    return dates.select(date_key("full_date").alias("date_key"), "full_date").withColumns(calendar_attributes("full_date"))
+    keyed = dates.select(date_key("full_date").alias("date_key"), "full_date")
+    return keyed.withColumns(calendar_attributes("full_date"))
 
 
 def dim_invoice(lines: DataFrame) -> DataFrame:

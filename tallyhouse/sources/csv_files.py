@@ -8,9 +8,8 @@ breaks are put together afterwards, which spares such files from being read by a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
@@ -40,73 +39,79 @@ def read_csv_source(spark: SparkSession, path: str) -> DataFrame:
     Raises :class:`DataQualityError` if any file has another header or a malformed record.
     """
     files = list_files(spark, path)
+    lines = stage(_read_lines(spark, path), "lines")
+    splits = stage(_describe_splits(lines), "splits")
+    headers, partial_lines = splits.select(F.count("header_line"), F.sum("partial_lines")).first()
+    if headers < len(files):
+        drifted = _first_without_header(files, splits)
+        raise DataQualityError(f"{drifted} does not start with the header {','.join(SOURCE_HEADER)}.")
+
     text = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        # This counter advances only where it is evaluated, so it skips empty lines.
-        F.when(~_is_empty(text), F.monotonically_increasing_id()).alias("filled_line"),
-        text,
-    )
-    lines = stage(lines, "lines")
-    splits = _describe_splits(lines)
-
-    drifted = set(map(_plain_path, files)) - {_plain_path(split.file) for split in splits if split.has_header}
-    if drifted:
-        raise DataQualityError(f"{min(drifted)} does not start with the header {','.join(SOURCE_HEADER)}.")
-    if any(split.partial_lines for split in splits):
-        records = _join_broken_records(_number(lines, splits, "line", headers=0))
+    if partial_lines:
+        records = _join_broken_records(_number(lines, splits, "line", "lines"))
     else:
-        records = _number(lines, splits, "filled_line", headers=1).where(~F.col("is_header") & ~_is_empty(text))
+        records = _number(lines, splits, "filled_line", "records").where(~_is_empty(text))
     number = F.col("number").alias("source_row_number")
     fields = records.select(number, csv_text.split_fields(_without_cr(text)).alias("fields"))
     return fields.select("source_row_number", *csv_text.field_values(F.col("fields"), RAW_COLUMNS))
 
 
-def _describe_splits(lines: DataFrame) -> list[Row]:
-    """One small row per file split, of which Spark holds a list anyway, in source order."""
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its split, and two serials that count up by one inside the split."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        # This one advances only where it is evaluated, so it skips empty lines.
+        F.when(~_is_empty(F.col("value")), F.monotonically_increasing_id()).alias("filled_line"),
+        "value",
+    )
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its sizes, its last serials, the expected header's line, and how many lines are no whole record."""
     text = F.col("value")
-    header = csv_text.header_fields(F.min_by(text, "line"))
-    splits = lines.groupBy("file", "split").agg(
-        *(F.struct(F.min(serial), F.count(serial)).alias(serial) for serial in ("line", "filled_line")),
-        ((F.col("split") == 0) & (header == F.lit(list(SOURCE_HEADER)))).alias("has_header"),
+    names = csv_text.header_fields(F.min_by(text, "line"))
+    has_header = (F.col("split") == 0) & names.eqNullSafe(F.lit(list(SOURCE_HEADER)))
+    return lines.groupBy("file", "split").agg(
+        F.count("line").alias("lines"),
+        (F.count("filled_line") - has_header.cast("int")).alias("records"),
+        F.max("line").alias("last_line"),
+        F.max("filled_line").alias("last_filled_line"),
+        F.when(has_header, F.min("line")).alias("header_line"),
         F.count_if(~_is_empty(text) & ~_is_record(text)).alias("partial_lines"),
     )
-    return sorted(splits.collect(), key=lambda split: (_plain_path(split.file), split["split"]))
-
-
-def _number(lines: DataFrame, splits: Sequence[Row], serial: str, headers: int) -> DataFrame:
-    """Turn a per-task ``serial`` into a ``number`` over all files, not counting ``headers`` lines in each file."""
-    shifts, following = [], 1
-    for split in splits:
-        first, count = split[serial]
-        following -= headers if split.has_header else 0
-        header = split.line[0] if split.has_header else None
-        shifts.append({"file": split.file, "split": split["split"], "shift": following - (first or 0), "header": header})
-        following += count
-    table = local_rows(lines.sparkSession, shifts, "file string, split bigint, shift bigint, header bigint")
-    return lookup(lines, table, ["file", "split"]).select(
-        "file",
-        (F.col(serial) + F.col("shift")).alias("number"),
-        F.col("line").eqNullSafe(F.col("header")).alias("is_header"),
-        "value",
-    )
+
+
+def _first_without_header(files: Sequence[str], splits: DataFrame) -> str:
+    """Goes by the list of files, because an empty file has no split."""
+    path = _plain_path("file").alias("path")
+    listed = local_rows(splits.sparkSession, [{"file": file} for file in files], "file string").select(path)
+    return listed.subtract(splits.dropna(subset="header_line").select(path)).select(F.min("path")).first()[0]
+
+
+def _number(lines: DataFrame, splits: DataFrame, serial: str, size: str) -> DataFrame:
+    """The lines after the headers, each with a ``number`` that carries its ``serial`` on over all splits."""
+    placed = running_sums(splits, [], [_plain_path("file"), "split"], last_number=F.col(size))
+    shift = F.col("last_number") - F.col(f"last_{serial}")
+    shifted = lookup(lines, placed.select("file", "split", "header_line", shift.alias("shift")), ["file", "split"])
+    body = shifted.where(~F.col("line").eqNullSafe(F.col("header_line")))
+    return body.select("file", (F.col(serial) + F.col("shift")).alias("number"), "value")
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Numbered whole records, from numbered lines of which some end inside a quoted value."""
     text = F.col("value")
     spanned = _quoted_spans(lines).select("first", F.explode(F.sequence("first", "last")).alias("number"))
-    marked = lines.where(~F.col("is_header")).join(stage(spanned, "spans"), "number", "left")
+    marked = lines.join(stage(spanned, "spans"), "number", "left")
     pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
     joined = marked.dropna(subset="first").groupBy("file", "first").agg(F.array_join(pieces, "\n"))
     whole = marked.where(F.col("first").isNull() & ~_is_empty(text))
     records = number_rows(whole.select("file", F.col("number").alias("first"), text).union(joined), ["first"], "number")
-    malformed = records.where(~_is_record(text)).select(F.min(F.struct("number", "file"))).first()[0]
+    malformed = records.where(~_is_record(text)).withColumn("path", _plain_path("file")).orderBy("number").first()
     if malformed:
         raise DataQualityError(
-            f"Record {malformed.number} of the source, in {_plain_path(malformed.file)}, "
+            f"Record {malformed.number} of the source, in {malformed.path}, "
             f"is not UTF-8 text with {len(RAW_COLUMNS)} well-quoted fields."
         )
     return records
@@ -122,11 +127,13 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     turns = lines.where(text.contains('"')).select(
         "file", "number", csv_text.opens_quotes(text).alias("opens"), csv_text.closes_quotes(text).alias("closes")
     )
-    turns = running_sums(stage(turns.where(opens | closes), "quotes"), [], ["number"], flips=(opens & closes).cast("int"))
+    turns = stage(turns.where(opens | closes), "quotes")
+    turns = running_sums(turns, [], ["number"], flips=(opens & closes).cast("int"))
     settled = F.when(opens != closes, F.struct("number", (opens.cast("int") + F.col("flips")).alias("parity")))
     turns = running_maxima(turns, [], ["number"], settled=settled)
-    outside = 1 - (F.coalesce("settled.parity", F.lit(0)) + F.col("flips")) % 2
-    turns = running_sums(turns.select("file", "number", outside.alias("outside")), [], ["number"], ended=F.col("outside"))
+    inside = (F.coalesce("settled.parity", F.lit(0)) + F.col("flips")) % 2
+    turns = turns.select("file", "number", (1 - inside).alias("outside"))
+    turns = running_sums(turns, [], ["number"], ended=F.col("outside"))
     spans = turns.groupBy(F.col("ended") - F.col("outside")).agg(
         F.min("number").alias("first"),
         F.max("number").alias("last"),
@@ -148,5 +155,7 @@ def _is_record(line: Column) -> Column:
     return F.is_valid_utf8(line) & csv_text.is_record(_without_cr(line), len(RAW_COLUMNS))
 
 
-def _plain_path(uri: str) -> str:
-    return unquote(urlparse(uri).path)
+def _plain_path(uri: str) -> Column:
+    """A file's URI without its scheme, host and escapes."""
+    path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -7,8 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.sizing import spread
 
 # The header of a source file, and the names that its columns carry from the raw layer on.
-SOURCE_HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
-RAW_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country")
+SOURCE_HEADER = (
+    "InvoiceNo",
+    "StockCode",
+    "Description",
+    "Quantity",
+    "InvoiceDate",
+    "UnitPrice",
+    "CustomerID",
+    "Country",
+)
+RAW_COLUMNS = (
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity",
+    "invoice_date",
+    "unit_price",
+    "customer_id",
+    "country",
+)
 RAW_FIELDS = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 RAW_SCHEMA = f"source_row_number bigint, {RAW_FIELDS}"
 

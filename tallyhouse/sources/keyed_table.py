@@ -40,7 +40,11 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> KeyedTable:
         """See :meth:`Table.merge`."""
-        self._table.merge(self._bucketed(changes), lambda stored, _: self._bucketed(fold(stored.drop("bucket"), changes)))
+
+        def fold_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._bucketed(fold(stored.drop("bucket"), new.drop("bucket")))
+
+        self._table.merge(self._bucketed(changes), fold_buckets)
         return self
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:

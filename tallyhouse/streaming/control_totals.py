@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,8 @@ class ControlTotalStream:
 
     def _around(self, days: Collection[date]) -> set[date]:
         reach = math.ceil(self.window_hours / 24)
-        return {day + timedelta(step) for day in days for step in range(-reach, reach + 1)}
+        numbers = {day.toordinal() + step for day in days for step in range(-reach, reach + 1)}
+        return {date.fromordinal(number) for number in numbers if 0 < number <= date.max.toordinal()}
 
 
 def match_totals(declared: DataFrame, arrivals: DataFrame, window_hours: int) -> DataFrame:

@@ -2,7 +2,9 @@
 WITH paused AS (
     SELECT *, invoice_ts - lag(invoice_ts) OVER (PARTITION BY invoice_no ORDER BY invoice_ts) AS pause FROM valid_sales
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY invoice_no ORDER BY invoice_ts) AS sitting
+    SELECT
+        *,
+        count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY invoice_no ORDER BY invoice_ts) AS sitting
     FROM paused
 )
 SELECT

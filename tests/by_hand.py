@@ -32,7 +32,8 @@ class Line(NamedTuple):
 
 
 def typed(record: list[str | None]) -> Line:
-    invoice, code, description, quantity, moment, price, customer, country = (text and text.strip(" ") for text in record)
+    trimmed = (text and text.strip(" ") for text in record)
+    invoice, code, description, quantity, moment, price, customer, country = trimmed
     units = _rounded(quantity, "1", 2**32)
     buyer = round(float(customer)) if _is_number(customer) and abs(float(customer)) < 1e30 else None
     return Line(
@@ -51,7 +52,8 @@ def outcome_of(records: list[list[str | None]]) -> tuple[int, int, int, int, Dec
     """The raw, clean, rejected and duplicate counts of one source, and its net sales."""
     accepted = [line for line in map(typed, records) if line.is_valid]
     clean = set(accepted)
-    return len(records), len(clean), len(records) - len(accepted), len(accepted) - len(clean), sum(line.amount for line in clean)
+    rejected, copies = len(records) - len(accepted), len(accepted) - len(clean)
+    return len(records), len(clean), rejected, copies, sum(line.amount for line in clean)
 
 
 def read_file(content: bytes | None) -> tuple[str, list[list[str | None]] | None]:

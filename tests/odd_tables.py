@@ -35,6 +35,12 @@ _MOMENTS = [
 _STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 900, 1800, 3601, 5401, 86400)]
 _DELAYS = [timedelta(hours=hours) for hours in (0, 0, 1, 24, 48, 48.001, -3, 4000)]
 
+_DESCRIPTIONS = ["Mug", " mug ", 'Frame 7", oak', "Straße\\", "a\r\nb", "unknown product", "", None]
+_COUNTRIES = ["Avermark", "Avermark", " Avermark", "avermark", "Østvarre", "ALL", "Unknown", "", None]
+_ODD_QUANTITIES = ["6.5", "-2.5", "0.4", "1e2", "-2147483648", "x", None]
+_ODD_PRICES = ["0", "-1", "20.00005", "5e-1", "1e15", "NaN", None]
+_STATUSES = ["RUNNING", "RUNNING", "SUCCESS", "SUCCESS", "FAILED"]
+
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     for name, rows in odd_tables(seed).items():
@@ -79,25 +85,26 @@ def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
 
 
 def _line(random: Random) -> dict:
-    invoice, code, customer, moment = 995 + _skewed(random, 50), _skewed(random, 12), _skewed(random, 25), _moment(random)
+    invoice, code, customer = 995 + _skewed(random, 50), _skewed(random, 12), _skewed(random, 25)
+    moment = _moment(random)
     if moment.month > 10 and moment.year == 2011:
         invoice, code, customer = (_mostly(random, usual, usual + 90) for usual in (invoice, code, customer))
     return {
         "invoice_no": _mostly(random, str(invoice), f" c{invoice} ", f"C{invoice}", "", None),
         "stock_code": _mostly(random, f"H{code}", f" h{code}", "é1", "\U0001f600", "Ａ", " ", None),
-        "description": random.choice(["Mug", " mug ", 'Frame 7", oak', "Straße\\", "a\r\nb", "unknown product", "", None]),
-        "quantity": _mostly(random, random.choice(["1", "2", "6", "-1"]), "6.5", "-2.5", "0.4", "1e2", "-2147483648", "x", None),
+        "description": random.choice(_DESCRIPTIONS),
+        "quantity": _mostly(random, random.choice(["1", "2", "6", "-1"]), *_ODD_QUANTITIES),
         "invoice_date": _mostly(random, str(moment), "2011-3-4 9:5:0", "2011-02-30 00:00:00", "2011-03-04", None),
-        "unit_price": _mostly(random, f"{random.randrange(900) / 200}", "0", "-1", "20.00005", "5e-1", "1e15", "NaN", None),
+        "unit_price": _mostly(random, f"{random.randrange(900) / 200}", *_ODD_PRICES),
         "customer_id": _mostly(random, random.choice([f"{customer}.0"] * 4 + [None]), "2.5", "-3", "guest", "1e40", ""),
-        "country": random.choice(["Avermark", "Avermark", " Avermark", "avermark", "Østvarre", "ALL", "Unknown", "", None]),
+        "country": random.choice(_COUNTRIES),
         "arrived_at": utc(str(moment)) + random.choice(_DELAYS),
     }
 
 
 def _invoice_feed(random: Random) -> list[dict]:
     lines = [_line(random) for _ in range(1500)]
-    ordinary = {"invoice_no": "995", "stock_code": "H0", "quantity": "1", "invoice_date": str(_MOMENTS[3]), "unit_price": "3"}
+    ordinary = dict(invoice_no="995", stock_code="H0", quantity="1", invoice_date=str(_MOMENTS[3]), unit_price="3")
     originals = random.choices(lines, k=100) + [{**lines[0], **ordinary}] * 700
     lines += [{**line, "arrived_at": _instant(random)} for line in originals]
     numbers = random.sample(range(-5, 10 * len(lines)), len(lines))
@@ -109,8 +116,8 @@ def _source_files(random: Random) -> list[dict]:
 
     def export(size: int, header: tuple[str, ...] = SOURCE_HEADER) -> bytes:
         text = io.StringIO()
-        style = {"lineterminator": random.choice(["\n", "\r\n"]), "quoting": random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
-        csv.writer(text, **style).writerows([header, *random.choices(records, k=size)])
+        ending, quoting = random.choice(["\n", "\r\n"]), random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(text, lineterminator=ending, quoting=quoting).writerows([header, *random.choices(records, k=size)])
         return text.getvalue().encode()
 
     sound = export(12)
@@ -188,8 +195,8 @@ def _run_event(random: Random, number: int) -> dict:
     return {
         "event_id": number,
         "run_id": f"run-{random.randrange(110)}",
-        "status": _mostly(random, random.choice(["RUNNING", "RUNNING", "SUCCESS", "SUCCESS", "FAILED"]), "success", "QUEUED"),
-        "event_at": _instant(random) + random.choice([timedelta(0), timedelta(hours=26), timedelta(microseconds=number)]),
+        "status": _mostly(random, random.choice(_STATUSES), "success", "QUEUED"),
+        "event_at": _instant(random) + timedelta(seconds=random.choice([0, 26 * 3600, number / 1e6])),
         "source_hash": _mostly(random, f"{_skewed(random, 30):064x}", None),
         "source_path": _mostly(random, f"landing/branch {_skewed(random, 4)}/lines.csv", "bare.csv", "folder/", None),
         **{name: _mostly(random, random.choice([0, 49, 50, 100, 100, 200, 201]), None) for name in counts},

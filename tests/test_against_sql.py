@@ -8,7 +8,14 @@ from tests.comparison import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statement_files()]
-ORDERED = {"monthly_net_sales", "net_sales_for_year", "top_products", "country_ranking", "sales_and_returns", "quality_trend"}
+ORDERED = {
+    "monthly_net_sales",
+    "net_sales_for_year",
+    "top_products",
+    "country_ranking",
+    "sales_and_returns",
+    "quality_trend",
+}
 
 
 @pytest.mark.parametrize("name", STATED)

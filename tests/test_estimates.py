@@ -10,6 +10,7 @@ from tallyhouse.plans.insights.queries import approx_frequent_products
 from tallyhouse.plans.reports.queries import approx_distinct_rollup
 from tallyhouse.sql_specs import load_sql
 from tests.comparison import run_sql, tuples
+from tests.support import feed
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -19,7 +20,8 @@ def data(request, data_root, odd_data):
 
 def lines_by_period(data: str, *formats: str) -> dict[str, pd.DataFrame]:
     lines = run_sql(data, load_sql("valid_sales")).to_pandas()
-    return {period: rows for pattern in formats for period, rows in lines.groupby(lines.invoice_ts.dt.strftime(pattern))}
+    labels = (lines.invoice_ts.dt.strftime(pattern) for pattern in formats)
+    return {period: rows for label in labels for period, rows in lines.groupby(label)}
 
 
 def test_thresholds_are_values_at_nearly_the_right_rank(spark, data):
@@ -57,3 +59,7 @@ def test_the_bounds_hold_for_a_catalogue_far_larger_than_the_sketch(spark):
     code = F.when(place < 40, "just enough").when(place < 69, "just too few").otherwise(F.col("id").cast("string"))
     ((found, lines, total),) = tuples(dominant_products(spark.range(1_000_000).select(code.alias("stock_code"))))
     assert (found, lines, total) == ("JUST ENOUGH", pytest.approx(4000, abs=1000), 1_000_000)
+
+
+def test_no_lines_give_no_dominant_products(spark):
+    assert tuples(dominant_products(feed(spark, {"stock_code": " "}))) == []

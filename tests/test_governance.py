@@ -35,7 +35,8 @@ def test_a_long_secret_works_and_stays_out_of_the_plan(spark):
     assert "5C5C" not in plan_of(masked, "extended").upper()
 
 
-def test_there_is_no_default_secret(spark, odd_data):
+def test_there_is_no_default_secret(spark, odd_data, monkeypatch):
+    monkeypatch.delenv(masking.SECRET_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=masking.SECRET_SETTING):
         queries.masked_export(spark, odd_data)
 

@@ -24,7 +24,9 @@ def test_order_and_replays_of_loads_do_not_change_merged_lines(spark, odd_data,
     assert_same_rows(merged.quarantine.read(), run_sql(odd_data, load_sql("invalid_sales")))
 
 
-@pytest.mark.parametrize("kind, statement", [(CurrentCustomers, "customer_master_merge"), (StoredCustomerHistory, "customer_history")])
+@pytest.mark.parametrize(
+    "kind, statement", [(CurrentCustomers, "customer_master_merge"), (StoredCustomerHistory, "customer_history")]
+)
 def test_order_and_replays_of_loads_do_not_change_customers(spark, odd_data, tmp_path, kind, statement):
     early, late = cut_at(["2011-06-01"])
     table = kind(spark, str(tmp_path))

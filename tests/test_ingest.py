@@ -27,8 +27,9 @@ def random_body(random, records, fields):
 
 
 def delivered(spark, contents, first_id=0):
+    at = utc("2011-01-01")
     rows = [
-        {"file_id": number, "source_path": f"shop {number}.csv", "delivered_at": utc("2011-01-01"), "file_content": content}
+        {"file_id": number, "source_path": f"shop {number}.csv", "delivered_at": at, "file_content": content}
         for number, content in enumerate(contents, first_id)
     ]
     return frame(spark, "source_files", rows)
@@ -45,8 +46,12 @@ def test_triage_and_reading_agree_with_a_plain_parser(spark):
     assert {status for status, _ in expected} == {"OK", "DRIFT", "MALFORMED"}
 
     triaged = deliveries.triage(delivered(spark, contents))
-    assert_same_rows(triaged.select("file_id", "file_status"), [(at, status) for at, (status, _) in enumerate(expected)])
-    records = [(at, number, *record) for at, (_, read) in enumerate(expected) for number, record in enumerate(read or [], 1)]
+    assert_same_rows(
+        triaged.select("file_id", "file_status"), [(at, status) for at, (status, _) in enumerate(expected)]
+    )
+    records = [
+        (at, number, *record) for at, (_, read) in enumerate(expected) for number, record in enumerate(read or [], 1)
+    ]
     assert_same_rows(deliveries.read_records(triaged, "file_id"), records)
 
 
@@ -54,14 +59,17 @@ def test_very_long_values_and_files_are_read_whole(spark):
     value = 'line "one",\n' * 100_000
     long_value = f'{HEADER}\n1,2,"{value.replace(chr(34), 2 * chr(34))}",4,5,6,7,8'
     many_records = HEADER + "\n1,2,3,4,5,6,7,8" * 100_000 + "\n" * 100_000
-    records = deliveries.read_records(deliveries.triage(delivered(spark, [long_value.encode(), many_records.encode()])), "file_id")
+    files = delivered(spark, [long_value.encode(), many_records.encode()])
+    records = deliveries.read_records(deliveries.triage(files), "file_id")
     found = records.groupBy("file_id").agg(F.count("*"), F.max("description"))
     assert_same_rows(found, [(0, 1, value), (1, 100_000, "3")])
 
 
 def test_refused_files_are_listed(spark, odd_data, tmp_path):
     queries.source_file_triage(spark, odd_data, str(tmp_path))
-    verdicts = [(file["file_id"], by_hand.read_file(file["file_content"])[0]) for file in read_rows(odd_data, "source_files")]
+    verdicts = [
+        (file["file_id"], by_hand.read_file(file["file_content"])[0]) for file in read_rows(odd_data, "source_files")
+    ]
     listed = deliveries.refused_files_table(spark, str(tmp_path)).read().select("file_id", "file_status")
     assert_same_rows(listed, [verdict for verdict in verdicts if verdict[1] != "OK"])
 
@@ -91,7 +99,9 @@ def test_the_archive_keeps_each_content_once_and_never_rewrites_it(spark, tmp_pa
     archive.add(delivered(spark, [first, later], first_id=20))
     data_files = {name: written for name, written in before.items() if "part-" in name}
     assert data_files.items() <= stored_files(tmp_path).items()
-    assert_same_rows(archive.manifests.read().select("source_path"), [("shop 0.csv",), ("shop 2.csv",), ("shop 21.csv",)])
+    assert_same_rows(
+        archive.manifests.read().select("source_path"), [("shop 0.csv",), ("shop 2.csv",), ("shop 21.csv",)]
+    )
     for content in (first, malformed, later):
         assert tuples(archive.retrieve(hashlib.sha256(content).hexdigest()[:12]).select("file_content")) == [(content,)]
 
@@ -117,10 +127,15 @@ def test_the_fingerprint_sees_values_and_order_but_not_partitioning(spark):
 
 @pytest.mark.parametrize("split_bytes", ["700", "1000000"])
 @pytest.mark.parametrize("fields", [PLAIN_FIELDS, PLAIN_FIELDS + BROKEN_OVER_LINES], ids=["whole lines", "line breaks"])
-def test_csv_records_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, as_if_large, fields, split_bytes):
+def test_csv_records_are_numbered_in_file_order_under_any_split(spark, tmp_path, as_if_large, fields, split_bytes):
     random, records = Random(4), []
     quoted_header = ",".join(f'"{name}"' for name in SOURCE_HEADER)
-    files = {"a 1.csv": (HEADER, 20), "a+2.csv": (HEADER, 0), "b.csv": (f"\N{BOM}{HEADER}", 150), "c.csv": (quoted_header, 60)}
+    files = {
+        "a 1.csv": (HEADER, 20),
+        "a+2.csv": (HEADER, 0),
+        "b.csv": (f"\N{BOM}{HEADER}", 150),
+        "c.csv": (quoted_header, 60),
+    }
     for name, (header, size) in files.items():
         content = f"{header}\r\n{random_body(random, size, fields)}".encode().rstrip(b"\r\n" if size == 60 else b"")
         (tmp_path / name).write_bytes(content)

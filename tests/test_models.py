@@ -40,7 +40,8 @@ def test_learned_limits_beat_one_global_limit(spark, sample):
 
 def test_the_forecast_beats_the_mean_of_the_last_quarter(spark, sample):
     sales, forecast = stated("sale_lines", sample), result(queries.demand_forecast, spark, sample)
-    demand = sales.groupby(["stock_code", sales.invoice_ts.dt.strftime("%Y-%m")]).invoice_no.nunique().unstack(fill_value=0)
+    month = sales.invoice_ts.dt.strftime("%Y-%m")
+    demand = sales.groupby(["stock_code", month]).invoice_no.nunique().unstack(fill_value=0)
     demand = demand[demand.loc[:, :"2011-09"].sum(axis=1) > 0]
     by_month = forecast.pivot(index="stock_code", columns="month_start")
     assert (by_month.actual_invoices.values == demand.loc[:, "2011-10":"2011-12"].values).all()
@@ -86,7 +87,8 @@ def test_most_listed_categories_are_recovered(spark, sample):
 def test_recommendations_beat_the_best_sellers(spark, data_root):
     data = f"{data_root}/sf0.1"
     sales, offers = stated("sale_lines", data), result(queries.product_recommendations, spark, data)
-    past, later = (sales[(sales.invoice_ts < "2011-10-01") == side].dropna(subset="customer_id") for side in (True, False))
+    known = sales.dropna(subset="customer_id")
+    past, later = known[known.invoice_ts < "2011-10-01"], known[known.invoice_ts >= "2011-10-01"]
     bought_later = set(zip(later.customer_id, later.stock_code))
     popular = past.groupby("stock_code").customer_id.nunique().sort_values(ascending=False, kind="stable").index
     baseline = sum(

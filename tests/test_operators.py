@@ -25,7 +25,10 @@ def table(spark, schema, rows):
 def skewed():
     random = Random(1)
     keys = ["hot"] * 6 + [None, None, "a", "b", "z"]
-    return [(random.choice(keys), number, random.choice([None, *range(-5, 40)])) for number in random.sample(range(900), 300)]
+    return [
+        (random.choice(keys), number, random.choice([None, *range(-5, 40)]))
+        for number in random.sample(range(900), 300)
+    ]
 
 
 @pytest.fixture
@@ -40,7 +43,9 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, rows, either_plan, how):
-    labels = table(spark, "key string, label string", [("hot", "x"), ("hot", "y"), ("a", None), (None, "n"), ("q", "q")])
+    labels = table(
+        spark, "key string, label string", [("hot", "x"), ("hot", "y"), ("a", None), (None, "n"), ("q", "q")]
+    )
     assert_same_rows(lookup(rows, labels, "key", how), rows.join(labels, "key", how))
 
 
@@ -63,7 +68,9 @@ def test_rows_are_numbered_without_gaps(rows, skewed, either_plan):
 @pytest.mark.parametrize("operator, aggregate", [(ordering.running_sums, sum), (ordering.running_maxima, max)])
 def test_running_figures_cross_the_slices(rows, skewed, either_plan, group, operator, aggregate):
     def upto(key, last):
-        values = [value for other, at, value in skewed if value is not None and at <= last and (other == key or not group)]
+        values = [
+            value for other, at, value in skewed if value is not None and at <= last and (other == key or not group)
+        ]
         return aggregate(values) if values else None
 
     expected = [(key, at, value, upto(key, at), upto(key, 900)) for key, at, value in skewed]
@@ -99,13 +106,16 @@ def test_percentiles_are_exact(rows, skewed, either_plan):
 def test_first_and_latest_rows_keep_their_own_values(rows, skewed):
     in_order = sorted(skewed, key=lambda row: row[1])
     assert_same_rows(grouping.latest_per_key(rows, ["key"], ["id"]), list({row[0]: row for row in in_order}.values()))
-    assert_same_rows(grouping.dedupe_keep_first(rows, ["key"], "id"), list({row[0]: row for row in in_order[::-1]}.values()))
+    assert_same_rows(
+        grouping.dedupe_keep_first(rows, ["key"], "id"), list({row[0]: row for row in in_order[::-1]}.values())
+    )
 
 
 def test_null_votes_apart_from_its_label(spark):
     ballots = {"tie": ["b", "a"], "blank": [None, None, "a"], "apart": [None, None, "none", "none", "z", "z", "z"]}
     votes = table(spark, "key string, vote string", [(key, vote) for key, cast in ballots.items() for vote in cast])
-    assert dict(tuples(grouping.most_frequent(votes, "key", "vote", "none"))) == {"tie": "a", "blank": "none", "apart": "z"}
+    winners = grouping.most_frequent(votes, "key", "vote", "none")
+    assert dict(tuples(winners)) == {"tie": "a", "blank": "none", "apart": "z"}
 
 
 @pytest.mark.parametrize("short_history", [64, 2])
@@ -115,7 +125,9 @@ def test_rows_meet_the_period_that_holds(spark, rows, skewed, either_plan, monke
     history = table(spark, "key string, valid_from int, valid_to int, state string", periods)
 
     def state(key, at):
-        holding = (name for of, start, end, name in periods if of == key and at is not None and start <= at < (end or 99))
+        holding = (
+            name for of, start, end, name in periods if of == key and at is not None and start <= at < (end or 99)
+        )
         return next(holding, None)
 
     expected = [(*row, state(row[0], row[2])) for row in skewed]
@@ -135,7 +147,8 @@ def test_components_of_chains_rings_and_stars(spark):
 def test_hops_equal_a_breadth_first_search(spark, monkeypatch, depth, shortcuts_allowed):
     monkeypatch.setattr(graphs, "_SHORTCUTS_PER_EDGE", 0)
     monkeypatch.setattr(graphs, "_SHORTCUTS_ALWAYS_ALLOWED", shortcuts_allowed)
-    arcs = [*((step, step + 1) for step in range(depth)), (2, 5), (7, 3), (-1, 4), (-1, 6), (0, 0), (100, 101), (101, 100)]
+    arcs = [(step, step + 1) for step in range(depth)]
+    arcs += [(2, 5), (7, 3), (-1, 4), (-1, 6), (0, 0), (100, 101), (101, 100)]
     arcs += [(6, leaf) for leaf in range(200, 215)]
     expected = []
     for root in (0, -1):

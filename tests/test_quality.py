@@ -1,7 +1,9 @@
 import json
 
+import pytest
+
+from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.cleaning.lines import count_copies, count_outcomes, type_lines
-from tallyhouse.plans.operations import queries as operations
 from tallyhouse.plans.quality import checks, queries
 from tests.comparison import assert_same_rows, tuples
 from tests.support import feed, read_rows, stored_files, write_input
@@ -27,7 +29,8 @@ def test_alerts_are_appended_once_per_run_and_never_rewritten(spark, odd_data, t
     assert {tuple(record["alerts"][0]) for record in records} == {("name", "severity", "value", "threshold", "passed")}
 
 
-def test_history_jobs_change_nothing_when_repeated(spark, odd_data, tmp_path):
-    for job in (queries.quality_report, operations.data_lineage, operations.upsert_dataset_versions, operations.run_ledger):
-        once = job(spark, odd_data, str(tmp_path)).toArrow()
-        assert_same_rows(job(spark, odd_data, str(tmp_path)), once)
+@pytest.mark.parametrize("name", ["quality_report", "data_lineage", "upsert_dataset_versions", "alert_feed"])
+def test_history_jobs_change_nothing_when_repeated(spark, odd_data, tmp_path, name):
+    job = all_jobs()[name]
+    once = job(spark, odd_data, str(tmp_path)).toArrow()
+    assert_same_rows(job(spark, odd_data, str(tmp_path)), once)

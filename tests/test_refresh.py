@@ -93,7 +93,8 @@ def test_dimensions_settle_ties_and_missing_values(tables):
     ]
     customers = [(0, None, "Unknown"), (1, 501, "Belgium"), (2, 502, "Unknown"), (3, 503, "Italy")]
     assert sorted_tuples(tables.read("dim_customer")) == customers
-    assert sorted_tuples(tables.read("dim_invoice"))[2] == (3, "1005", datetime(2011, 1, 4, 23, 59), "SALE", 503, "Unknown")
+    mixed_invoice = (3, "1005", datetime(2011, 1, 4, 23, 59), "SALE", 503, "Unknown")
+    assert sorted_tuples(tables.read("dim_invoice"))[2] == mixed_invoice
     sunday = (20101205, date(2010, 12, 5), 2010, 4, 12, "December", 5, 0, "Sunday", True)
     assert sorted_tuples(tables.read("dim_date"))[1] == sunday
     first_fact = tables.read("fact_sales").orderBy("invoice_ts").first()
@@ -121,7 +122,7 @@ def test_products_are_ranked_after_rounding(warehouse):
 
 
 def test_a_year_is_read_from_its_own_folders(tables):
-    months = net_sales_for_year(tables.read("fact_sales"), 2011)
+    months = net_sales_for_year(tables, 2011)
     assert "= 2011)]" in plan_of(months).split("PartitionFilters")[1].splitlines()[0]
     assert "ReadSchema: struct<line_amount:decimal(29,4)>" in plan_of(months)
     assert tuples(months) == [(2011, 1, -106), (2011, 2, Decimal("20.0001"))]
@@ -151,7 +152,7 @@ def test_the_health_check_writes_nothing_and_takes_thresholds(warehouse, tables)
     assert stored_files(warehouse.root) == before
 
 
-def test_audits_find_lost_members_and_repeated_facts(spark, tables, tmp_path):
+def test_audits_find_lost_members_and_repeated_facts(spark, warehouse, tables, tmp_path):
     star, damaged = tables.read_star(), Layers(spark, str(tmp_path))
     star = star._replace(
         fact_sales=star.fact_sales.union(star.fact_sales.where("date_key = 20110201")),
@@ -172,6 +173,8 @@ def test_audits_find_lost_members_and_repeated_facts(spark, tables, tmp_path):
         (True, False, False, False, 2, Decimal("20.0001")),
         (True, False, True, False, 1, -100),
     ]
+    months = audits.reconcile_layers(damaged, warehouse.exported()).select("month", "agrees")
+    assert dict(tuples(months)) == {12: True, 1: True, 2: False}
     assert audits.orphan_rows(damaged.read("fact_sales"), damaged.read("dim_product"), "product_key").count() == 3
 
 
@@ -230,7 +233,8 @@ def test_unusable_sources_are_recorded_as_failed_runs(spark, tmp_path):
     with pytest.raises(DataQualityError, match="source_has_rows, valid_rows_exist"):
         refresh(warehouse, csv_source(tmp_path, []))
     assert tuples(warehouse.runs().select("status")) == [("FAILED",)] * 4
-    assert tuples(warehouse.quality.results.read().where("severity = 'WARNING'").select("observed_value")) == [(100,)] * 2
+    percentages = warehouse.quality.results.read().where("severity = 'WARNING'")
+    assert tuples(percentages.select("observed_value")) == [(100,)] * 2
     assert warehouse.export.read().isEmpty() and warehouse.lineage.read().isEmpty()
 
 
@@ -244,12 +248,18 @@ def test_all_stored_tables_match_their_sql(spark, odd_data, as_if_large, tmp_pat
 
 def test_the_newest_usable_file_of_each_path_is_loaded(spark, odd_data, as_if_large, tmp_path):
     files = sorted(read_rows(odd_data, "source_files"), key=lambda file: (file["delivered_at"], file["file_id"]))
-    newest = {file["source_path"]: file["file_content"] for file in files if by_hand.read_file(file["file_content"])[0] == "OK"}
+    newest = {
+        file["source_path"]: file["file_content"]
+        for file in files
+        if by_hand.read_file(file["file_content"])[0] == "OK"
+    }
     records = [record for path in sorted(newest) for record in by_hand.read_file(newest[path])[1]]
 
     summary = queries.refresh_from_files(spark, odd_data, str(tmp_path))
     warehouse = Warehouse(spark, str(tmp_path))
-    assert_same_rows(warehouse.tables().read(RAW), [(number, *record) for number, record in enumerate(records, start=1)])
+    assert_same_rows(
+        warehouse.tables().read(RAW), [(number, *record) for number, record in enumerate(records, start=1)]
+    )
     assert tuples(summary.select(F.sum("net_sales"))) == [by_hand.outcome_of(records)[-1:]]
     hashes = {(hashlib.sha256(content).hexdigest(),) for content in newest.values()}
     assert set(tuples(warehouse.files.manifests.read().select("sha256"))) == hashes

@@ -41,6 +41,8 @@ def test_an_upsert_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
     assert table.read().isEmpty()
     table.replace(spark.range(100).selectExpr("id", "id AS value"))
     before = {name for name in stored_files(tmp_path) if name.endswith(".parquet")}
-    table.merge(spark.range(1).selectExpr("id", "-1L AS value"), lambda stored, new: stored.join(new, "id", "anti").union(new))
+    table.merge(
+        spark.range(1).selectExpr("id", "-1L AS value"), lambda stored, new: stored.join(new, "id", "anti").union(new)
+    )
     assert len(before) == 8 and len(before - stored_files(tmp_path).keys()) == 1
     assert_same_rows(table.read(), [(key, key or -1) for key in range(100)])

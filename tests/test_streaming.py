@@ -102,12 +102,13 @@ def test_an_alert_is_withdrawn_when_its_day_recovers(spark, tmp_path):
 
 
 def test_a_line_on_the_next_day_completes_an_earlier_total(spark, tmp_path):
-    total = {"total_id": 1, "invoice_no": "1001", "declared_lines": 2, "declared_amount": 10, "sent_at": utc("2011-03-31 12:00")}
+    total = dict(total_id=1, invoice_no="1001", declared_lines=2, declared_amount=10, sent_at=utc("2011-03-31 12:00"))
     write_input(tmp_path, "control_totals", [total], 0)
 
     def verdict_after(part, *arrivals):
         data = write_input(tmp_path, "invoice_feed", feed_rows(*({"arrived_at": utc(at)} for at in arrivals)), part)
-        return tuples(queries.stream_control_totals(spark, data, str(tmp_path / "out")).select("received_lines", "complete"))
+        verdicts = queries.stream_control_totals(spark, data, str(tmp_path / "out"))
+        return tuples(verdicts.select("received_lines", "complete"))
 
     assert verdict_after(0, "2011-03-30 11:59:59", "2011-03-30 12:00") == [(1, False)]
     assert verdict_after(1, "2011-04-01 12:00", "2011-04-01 12:00:01") == [(2, True)]
