@@ -11,8 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import is_small, shuffle_tasks
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.sizing import is_small, shuffle_tasks, with_known_size
 from tallyhouse.sources.table import local_rows
 
 _PIECES_PER_TASK = 4
@@ -48,7 +47,7 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     are copied. The salt is a hash of the whole row, so a retried task routes its rows as before.
     Rows that are equal throughout stay together and should be aggregated first.
     """
-    tables = [step.table if is_small(step.table) else stage(step.table, "lookup") for step in lookups]
+    tables = [with_known_size(step.table) for step in lookups]
     large = {index: step.keys for index, step in enumerate(lookups) if not is_small(tables[index])}
     hot = _hot_keys(rows, large) if large else {}
     row_hash, types = F.xxhash64(*rows.columns), dict(rows.dtypes)

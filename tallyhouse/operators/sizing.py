@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.sources.scratch import stage
+
 _BYTES_WORTH_A_TASK = 256 << 10
 
 
@@ -21,6 +23,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form whose size check can be trusted: a computed result that looks large is staged."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return rows if is_small(rows) or plan.children().isEmpty() else stage(rows, "sized")
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Share out a scan that has fewer splits than the cluster has cores. Larger scans stay unshuffled."""
     size = estimated_bytes(scan)

@@ -44,7 +44,7 @@ class LiveSummary:
     def apply(self, batch: int, accepted: DataFrame) -> set[date]:
         """Take in acceptable lines, and return the dates whose figures changed."""
         days = self.lines.add(batch, accepted)
-        self.summary.replace_days(days, daily_summary(self.lines.read_days(days)))
+        self.summary.recompute(days, lambda wanted: daily_summary(self.lines.read_days(wanted)))
         return days
 
     def restate(self, batch: int, accepted: DataFrame) -> DataFrame:

@@ -25,7 +25,10 @@ def start_session(master: str | None = None, settings: Mapping[str, Any] | None
     No result depends on these settings, so any existing session serves equally well.
     """
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

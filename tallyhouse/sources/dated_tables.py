@@ -6,13 +6,15 @@ lets Parquet statistics skip the other days. A list of days is bounded by the ca
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from calendar import monthrange
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import year_month, year_month_of
+from tallyhouse.sources import folders
 from tallyhouse.sources.table import Table, column_names
 
 _DAY = "stored_date"
@@ -62,13 +64,25 @@ class DatedLog(_Dated):
 
 
 class DatedFigures(_Dated):
-    """Derived rows that are replaced a whole day at a time, which is safe to repeat."""
-
-    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
-        """Make ``rows`` the figures of ``days``. Only their months are rewritten, and none may become empty."""
-        if days:
+    """Rows derived from a log, which are replaced a whole day at a time. That is safe to repeat."""
+
+    def recompute(self, days: Collection[date], figures: Callable[[set[date]], DataFrame]) -> None:
+        """Replace the rows of ``days`` by their ``figures``. Only their months are rewritten; none may become empty.
+
+        A month without a folder is computed whole, which also restores one lost to a crash in mid-swap.
+        """
+        absent = {
+            first
+            for first in {day.replace(day=1) for day in days}
+            if not folders.exists(self._table.spark, self._table.partition_path(year_month_of(first)))
+        }
+        if days := set(days).union(*map(_days_of_month, absent)):
             kept = self._months_of(days).where(~_on(days))
-            self._table.replace_partitions(kept.unionByName(self._placed(rows)))
+            self._table.replace_partitions(kept.unionByName(self._placed(figures(days))))
+
+
+def _days_of_month(first: date) -> set[date]:
+    return {first.replace(day=day + 1) for day in range(monthrange(first.year, first.month)[1])}
 
 
 def _on(days: Collection[date]) -> Column:

@@ -55,13 +55,15 @@ class ControlTotalStream:
             lambda: self.totals.write(batch, reduced.where(is_total)),
             lambda: self.arrivals.write(batch, reduced.where(~is_total)),
         )
-        days = self._around(total_days | arrival_days)
-        arrivals = self.arrivals.read_days(self._around(days))
-        self.matches.replace_days(days, match_totals(self.totals.read_days(days), arrivals, self.window_hours))
+        self.matches.recompute(self._around(total_days | arrival_days), self._matches_of)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("at")
 
+    def _matches_of(self, days: set[date]) -> DataFrame:
+        arrivals = self.arrivals.read_days(self._around(days))
+        return match_totals(self.totals.read_days(days), arrivals, self.window_hours)
+
     def _around(self, days: Collection[date]) -> set[date]:
         reach = math.ceil(self.window_hours / 24)
         numbers = {day.toordinal() + step for day in days for step in range(-reach, reach + 1)}

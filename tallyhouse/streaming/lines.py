@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -98,17 +100,18 @@ class HourlySalesStream:
             lambda: self.timely.add(batch, accepted.where(~is_late)),
             lambda: self.late.write(batch, accepted.where(is_late)),
         )
-        days = timely_days | late_days
+        self.hours.recompute(timely_days | late_days, self._hours_of)
+
+    def read(self) -> DataFrame:
+        return self.hours.read()
+
+    def _hours_of(self, days: set[date]) -> DataFrame:
         lines = union_all(
             self.timely.read_days(days).select("invoice_ts", "country", F.col("line_amount").alias("timely_amount")),
             self.late.read_days(days).select("invoice_ts", "country", F.lit(True).alias("is_late")),
         )
-        figures = lines.groupBy(hour_start("invoice_ts").alias("hour_start"), "country").agg(
+        return lines.groupBy(hour_start("invoice_ts").alias("hour_start"), "country").agg(
             F.count("timely_amount").alias("lines"),
             or_zero(F.sum("timely_amount")).alias("net_sales"),
             F.count("is_late").alias("late_lines"),
         )
-        self.hours.replace_days(days, figures)
-
-    def read(self) -> DataFrame:
-        return self.hours.read()

@@ -1,7 +1,4 @@
-"""Streams that watch the loads: the daily rejection rate and the run table.
-
-Both are stateful aggregations. Their updates are staged, so that the state is advanced only once per batch.
-"""
+"""Streams that watch the loads: the daily rejection rate and the run table. Both are stateful aggregations."""
 
 from __future__ import annotations
 
@@ -13,7 +10,6 @@ from tallyhouse.functions.calendar import utc_date
 from tallyhouse.plans.cleaning.lines import is_rejected, type_lines
 from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs
 from tallyhouse.plans.quality.checks import Thresholds, percentage_of_raw
-from tallyhouse.sources.dated_tables import DatedFigures, days_in
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import Table
@@ -25,13 +21,14 @@ _RATE_SCHEMA = "arrival_date date, raw_rows bigint, rejected_rows bigint, reject
 class RejectionAlertStream:
     """The share of invalid lines per UTC date of arrival, and one alert for each date above the limit.
 
-    Later arrivals can bring a date back under the limit; its alert is then withdrawn.
+    Later arrivals can bring a date back under the limit; its alert is then withdrawn. State and
+    tables have one row per date, so the calendar bounds them and each batch writes them whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()):
         self.folder = folder
         self.limit = thresholds.maximum_rejected_percentage
-        self.rates = DatedFigures(spark, f"{folder}/quality/rejection_rates", _RATE_SCHEMA, F.col("arrival_date"))
+        self.rates = Table(spark, f"{folder}/quality/rejection_rates", _RATE_SCHEMA)
         self.alerts = Table.json_lines(spark, f"{folder}/quality/rejection_alerts", _RATE_SCHEMA)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
@@ -39,11 +36,10 @@ class RejectionAlertStream:
         counts = days.agg(F.count("*").alias("raw_rows"), F.count_if(is_rejected()).alias("rejected_rows"))
         share = percentage_of_raw("rejected_rows")
         rates = counts.withColumns({"rejected_percentage": share, "passed": share <= self.limit})
-        return into_tables(rates, self.folder, "rejection_alerts", self.apply, mode="update")
+        return into_tables(rates, self.folder, "rejection_alerts", self.apply, mode="complete")
 
-    def apply(self, batch: int, updates: DataFrame) -> None:
-        changed = stage(updates, "updates")
-        self.rates.replace_days(days_in(changed, F.col("arrival_date")), changed)
+    def apply(self, batch: int, rates: DataFrame) -> None:
+        self.rates.replace(rates.repartition(1))
         self.alerts.replace(self.read().where(~F.col("passed")))
 
     def read(self) -> DataFrame:
@@ -62,6 +58,7 @@ class RunLedgerStream:
         return into_tables(fold_runs(events), self.folder, "run_ledger", self.apply, mode="update")
 
     def apply(self, batch: int, updates: DataFrame) -> None:
+        # Staged, because every further read of the batch would advance the state again.
         changed = stage(updates, "updates")
         self.runs.merge(changed, lambda stored, new: stored.join(new, "run_id", "left_anti").unionByName(new))
 

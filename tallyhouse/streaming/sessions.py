@@ -7,6 +7,8 @@ the few pieces near midnight are joined when the table is read.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,14 +38,7 @@ class InvoiceSessionStream:
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         days = self.lines.add(batch, accepted_lines(typed_batch(raw)))
-        at = F.col("invoice_ts")
-        spans = self.lines.read_days(days).withColumns(
-            {"first_ts": at, "last_ts": at, "lines": F.lit(1), "net_amount": F.col("line_amount")}
-        )
-        # Lines in one slot of the pause's length share a session, so a day has few rows however large the invoice.
-        slot = F.floor((F.hour(at) * 60 + F.minute(at)) / self.pause_minutes)
-        slots = _combine(spans.groupBy("invoice_no", date_of(at).alias("day"), slot))
-        self.pieces.replace_days(days, self._join_close(slots, "invoice_no", "day"))
+        self.pieces.recompute(days, self._pieces_of)
 
     def read(self) -> DataFrame:
         """All sessions, those that may still grow included."""
@@ -52,6 +47,16 @@ class InvoiceSessionStream:
         # At most two pieces per invoice and day take part, so the calendar bounds this window.
         return pieces.where(~near_midnight).unionByName(self._join_close(pieces.where(near_midnight), "invoice_no"))
 
+    def _pieces_of(self, days: set[date]) -> DataFrame:
+        at = F.col("invoice_ts")
+        spans = self.lines.read_days(days).withColumns(
+            {"first_ts": at, "last_ts": at, "lines": F.lit(1), "net_amount": F.col("line_amount")}
+        )
+        # Lines in one slot of the pause's length share a session, so a day has few rows however large the invoice.
+        slot = F.floor((F.hour(at) * 60 + F.minute(at)) / self.pause_minutes)
+        slots = _combine(spans.groupBy("invoice_no", date_of(at).alias("day"), slot))
+        return self._join_close(slots, "invoice_no", "day")
+
     def _shifted(self, moment: Column | str, pauses: int) -> Column:
         return F.timestamp_add("MINUTE", F.lit(pauses * self.pause_minutes), moment)
 

@@ -18,6 +18,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
+        # The tests plan many tiny queries, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -40,6 +42,14 @@ def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> s
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module", params=["sample", "odd as if large"])
+def each_data(request: pytest.FixtureRequest, spark: SparkSession, small_data: str, odd_data: str) -> Iterator[str]:
+    """The sample tables with the direct plans, and then the odd tables with the plans for large data."""
+    data, settings = (small_data, {}) if request.param == "sample" else (odd_data, AS_IF_LARGE)
+    with configured(spark, settings):
+        yield data
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with configured(spark, AS_IF_LARGE):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +43,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def run_selected(
+    request: pytest.FixtureRequest, spark: SparkSession, jobs: Mapping[str, Callable], data: str
+) -> dict[str, Future]:
+    """The outcome of each job that the module's selected tests ``name``. Several jobs run at once."""
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, data).toArrow(), jobs[name]) for name in names}
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.jobs import all_jobs
 from tallyhouse.sql_specs import load_sql, statement_files
 from tests.comparison import assert_same_rows, run_sql
+from tests.support import run_selected
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statement_files()]
@@ -18,13 +19,13 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_data, name):
-    assert_same_rows(JOBS[name](spark, small_data), run_sql(small_data, load_sql(name)), name in ORDERED)
+@pytest.fixture(scope="module")
+def results(request, spark, each_data):
+    return run_selected(request, spark, JOBS, each_data)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_data_with_the_plans_for_large_data(spark, odd_data, as_if_large, name):
-    expected = run_sql(odd_data, load_sql(name))
+def test_job_matches_its_statement(each_data, results, name):
+    expected = run_sql(each_data, load_sql(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, odd_data), expected, name in ORDERED)
+    assert_same_rows(results[name].result(), expected, ordered=name in ORDERED)

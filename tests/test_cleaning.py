@@ -73,7 +73,7 @@ def test_copies_are_found_after_typing_and_among_valid_lines_only(spark):
     first = lines.first_copies(accepted)
     assert_same_rows(first.select(lines.ROW_NUMBER), [(1,), (3,), (4,)])
     assert_same_rows(lines.duplicate_lines(accepted, first).select(lines.ROW_NUMBER), [(2,), (5,)])
-    assert tuples(lines.count_outcomes(typed)) == [(7, 3, 2, 2)]
+    assert tuples(lines.count_outcomes(lines.count_copies(typed))) == [(7, 3, 2, 2)]
 
 
 @pytest.mark.parametrize("count", [1, 101, 250])

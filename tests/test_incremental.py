@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 
 import pytest
@@ -84,3 +85,12 @@ def test_only_months_that_gain_lines_are_rewritten(spark, tmp_path):
     assert tuples(restated.drop("full_date")) == [(1, 1, 1, 5, 15)]
     assert before and january_files() == before
     assert_same_rows(live.summary.read().select("month", "net_sales"), [(1, 5), (3, 15), (3, 5)])
+
+
+def test_a_replay_restores_a_month_that_was_lost_in_mid_swap(spark, tmp_path):
+    live = LiveSummary(spark, str(tmp_path))
+    live.apply(1, type_lines(feed(spark, {"invoice_date": "2011-03-31 10:00:00"})))
+    live.apply(2, type_lines(feed(spark, {"quantity": "4"})))
+    shutil.rmtree(tmp_path / "cache/live_daily_summary/year_month=201103")
+    live.apply(2, type_lines(feed(spark, {"quantity": "4"})))
+    assert_same_rows(live.summary.read().selectExpr("day(full_date)", "net_sales"), [(4, 10), (31, 5)])
