@@ -1,79 +1,113 @@
 """Exact frequent item sets, level by level, for baskets of any size.
 
-Three things keep the work from growing with the square of a basket:
+Only frequent sets are extended, and only by items with which the rest of the set is frequent too.
 
-- Only frequent sets are extended, and only by items with which the rest of the set is frequent too.
-- A set that is in ``support`` baskets is in at least one besides the ``support - 1`` largest. The
-  outsized among those propose no sets at all: each becomes one bit on its items, and adds one to
-  the count of the sets whose items all have that bit.
-- Any other large basket is cut into blocks, which different tasks combine.
+Outsized baskets are not paired up, thanks to a prefix filter. A set that is in ``support`` baskets
+still shows in the smallest of them when each item is withheld from its ``support - 1`` largest.
+So those propose nothing, and are only asked about sets proposed elsewhere. That empties an outsized
+basket, except for items that many even larger ones hold too. These are cut into blocks, which
+different tasks combine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.grouping import totals, union_all
+from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 from tallyhouse.operators.sizing import shuffle_tasks
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import stage
 
-BLOCK_ITEMS = 128
-_MASK_BITS = 62
-_MIRROR = {"block": "other", "other": "block", "lefts": "rights"}
+BLOCK_ITEMS = 1024
 
 
 def frequent_sets(members: DataFrame, support: int, largest: int, block_items: int = BLOCK_ITEMS) -> list[DataFrame]:
     """From stored, distinct ``basket`` and ``item`` rows: the sets found in at least ``support`` baskets.
 
-    Returns one frame per size from 1 to ``largest``, with ascending ``item_1``, ``item_2``, ... and ``baskets``.
+    Returns one frame per size from 1 to ``largest``, with ascending ``item_1``, ``item_2``, ... and
+    ``baskets``. A basket of more than ``block_items`` counts as outsized, which changes no result.
     """
-    sizes = stage(members.groupBy("basket").count().where(F.col("count") > block_items), "baskets")
-    giants = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min(support - 1, _MASK_BITS))]
-    is_giant = F.col("basket").isin(giants)
-    bit = F.coalesce(*(F.when(F.col("basket") == basket, 1 << at) for at, basket in enumerate(giants)), F.lit(0))
-    counted = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit.cast("bigint")).alias("mask"))
-    items = stage(counted.where(F.col("baskets") >= support), "items")
-    levels = [items.select(F.col("item").alias("item_1"), "baskets")]
-
-    cut = sizes.where(~is_giant).select("basket", F.ceil(F.col("count") / block_items).alias("blocks"))
-    any_cut = not cut.isEmpty()
-    found = lookup(members.where(~is_giant), items.drop("baskets"), "item", "inner")
-    found = lookup(found, cut, "basket").fillna({"blocks": 1}) if any_cut else found.withColumn("blocks", F.lit(1))
+    frequent_items = members.groupBy("item").count().where(F.col("count") >= support)
+    large_baskets = members.groupBy("basket").count().where(F.col("count") > block_items)
+    items, sizes = in_parallel(members.sparkSession, partial(stage, frequent_items), partial(stage, large_baskets))
+    levels = [items.toDF("item_1", "baskets")]
+
+    found = lookup(members, items.select("item"), "item", "left_semi")
+    outsized = None if sizes.isEmpty() else _OutsizedBaskets(found, sizes, support, block_items)
+    found = outsized.proposing() if outsized else found.withColumns({"blocks": F.lit(1), "withheld": F.lit(0)})
     for size in range(2, largest + 1):
         names = [f"item_{place}" for place in range(1, size + 1)]
-        extended = _extend(found, names, any_cut)
-        baskets = (F.count("*") + F.bit_count(F.max("mask"))).alias("baskets")
-        level = stage(extended.groupBy(*names).agg(baskets).where(F.col("baskets") >= support), "sets")
-        levels.append(level)
+        extended = _extend(found, names, across_blocks=outsized is not None)
+        counted = extended.groupBy(*names, "withheld").agg(F.count("*").alias("baskets"))
+        level = stage(counted.where(F.col("baskets") + F.col("withheld") >= support), "sets")
+        if outsized:
+            level = stage(outsized.complete_counts(level, names).where(F.col("baskets") >= support), "sets")
+        levels.append(level.select(*names, "baskets"))
         if size < largest:
             frequent = lookup(extended, level.select(*names), names, "left_semi")
             found = stage(frequent.withColumnRenamed(names[-1], "item"), "occurrences")
     return levels
 
 
-def _extend(found: DataFrame, names: Sequence[str], any_cut: bool) -> DataFrame:
+class _OutsizedBaskets:
+    """Which items are withheld from which outsized baskets, and what that hides from the counts."""
+
+    def __init__(self, members: DataFrame, sizes: DataFrame, support: int, block_items: int):
+        sized = lookup(members, sizes.toDF("basket", "size"), "basket")
+        self._members = stage(sized.withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))))
+        self._outsized = self._members.where("blocks > 1")
+        # Spark keeps only each task's first few rows per item before this window's shuffle.
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        largest = self._outsized.withColumn("rank", rank).where(F.col("rank") < support)
+        self._withheld = stage(largest.select("basket", "item"), "withheld")
+
+    def proposing(self) -> DataFrame:
+        """The memberships that remain, each with the number of baskets that its item is ``withheld`` from."""
+        per_item = self._withheld.groupBy("item").agg(F.count("*").alias("withheld"))
+        steps = Lookup(self._withheld, ["basket", "item"], "left_anti"), Lookup(per_item, "item")
+        return lookup_all(self._members, *steps).fillna({"withheld": 0})
+
+    def complete_counts(self, candidates: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add to each set's count the baskets that hold all of it although one of its items was withheld."""
+        asked = candidates.where("withheld > 0").select(*names, F.explode(F.array(*names)).alias("item"))
+        suspected = stage(lookup(asked, self._withheld, "item", "inner").drop("item").distinct(), "suspected")
+        held = self._outsized.select("basket", "item")
+        holds_each = (Lookup(held.toDF("basket", name), ["basket", name], "left_semi") for name in names)
+        hidden = lookup_all(suspected, *holds_each).withColumn("baskets", F.lit(1))
+        return totals(union_all(candidates, hidden).groupBy(*names), "baskets")
+
+
+def _extend(found: DataFrame, names: Sequence[str], across_blocks: bool) -> DataFrame:
     """Unite the sets of one basket that differ only in their last ``item``."""
     *prefix, first, second = names
     group = ["basket", "blocks", *prefix]
+    placed = found.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
     # An explicit number of tasks, because the few bytes of this shuffle say little about the work that follows.
-    tasks = shuffle_tasks(found)
-    placed = found.withColumn("block", F.pmod(F.xxhash64("item"), "blocks")).repartition(tasks, *group, "block")
-    blocks = placed.groupBy(*group, "block").agg(F.collect_list(F.struct("item", "mask")).alias("lefts"))
+    gathered = placed.repartition(shuffle_tasks(found), *group, "block").groupBy(*group, "block")
+    blocks = gathered.agg(F.collect_list(F.struct("item", "withheld")).alias("lefts"))
     tiles = blocks.select(*group, "lefts", F.col("lefts").alias("rights"))
-    if any_cut:
-        offered = blocks.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        offered = offered.where("block != other")
-        mirrored = offered.select(*group, *(F.col(old).alias(new) for old, new in _MIRROR.items()))
-        tile = [*group, "block", "other"]
-        across = offered.repartition(tasks, *tile).join(mirrored.repartition(tasks, *tile).hint("merge"), tile)
-        tiles = tiles.unionByName(across.drop("block", "other"))
+    if across_blocks:
+        tiles = tiles.unionByName(_meet_other_blocks(blocks, group))
     united = tiles.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights"))
     return united.where(F.col("left.item") < F.col("right.item")).select(
         *group,
         F.col("left.item").alias(first),
         F.col("right.item").alias(second),
-        F.col("left.mask").bitwiseAND(F.col("right.mask")).alias("mask"),
+        # The item that is withheld from the smallest hidden basket is withheld from all the larger ones too.
+        F.greatest("left.withheld", "right.withheld").alias("withheld"),
     )
+
+
+def _meet_other_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each block's ``lefts`` beside the ``rights`` of every other block of its basket, one meeting per row."""
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    offers = blocks.where("blocks > 1").withColumn("other", others).where("block != other")
+    answers = offers.selectExpr(*group, "other AS block", "block AS other", "lefts AS rights")
+    meeting, tasks = [*group, "block", "other"], shuffle_tasks(blocks)
+    met = offers.repartition(tasks, *meeting).join(answers.repartition(tasks, *meeting).hint("merge"), meeting)
+    return met.drop("block", "other")

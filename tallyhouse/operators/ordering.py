@@ -101,26 +101,28 @@ def _running(
         return rows.withColumns(over(Window.partitionBy(*group).orderBy(*order)))
 
     sliced = _sort_into_slices(rows.withColumn("_group", F.struct(*group) if group else F.lit(0)), [*group, *order])
-    pieces = sliced.groupBy("_slice", "_group").agg(*(aggregate(value).alias(name) for name, value in measures.items()))
+    in_slices = sliced.withColumns(over(Window.partitionBy("_slice", "_group").orderBy("_serial")))
+    joined = in_slices.join(F.broadcast(_carried_over(sliced, measures, aggregate)), ["_slice", "_group"], "left")
+    figures = {}
+    for name in measures:
+        figures[name] = combine(F.col(f"_{name}_before"), F.col(name))
+        figures[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
+    return joined.withColumns(figures).select(*rows.columns, *figures)
+
+
+def _carried_over(sliced: DataFrame, measures: Mapping[str, Column], aggregate: Aggregate) -> DataFrame:
+    """For each piece of a group that spans slices: the aggregate of the pieces before it, and of all of them.
+
+    Only a slice's first and last group can continue elsewhere, so there are at most two rows per slice.
+    """
+    figures = (aggregate(measure).alias(name) for name, measure in measures.items())
+    pieces = sliced.groupBy("_slice", "_group").agg(*figures)
     whole = Window.partitionBy("_group")
     earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last group can continue elsewhere, which leaves at most two rows per slice.
-    carried = pieces.select(
+    return pieces.select(
         "_slice",
         "_group",
         F.count("*").over(whole).alias("_pieces"),
         *(aggregate(F.col(name)).over(earlier).alias(f"_{name}_before") for name in measures),
         *(aggregate(F.col(name)).over(whole).alias(f"_{name}_total") for name in measures),
     ).where("_pieces > 1")
-    local = sliced.withColumns(over(Window.partitionBy("_slice", "_group").orderBy("_serial")))
-    return local.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
-        *rows.columns,
-        *(
-            column
-            for name in measures
-            for column in (
-                combine(F.col(f"_{name}_before"), F.col(name)).alias(name),
-                F.coalesce(f"_{name}_total", f"{name}_total").alias(f"{name}_total"),
-            )
-        ),
-    )

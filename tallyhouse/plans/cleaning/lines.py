@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
 from tallyhouse.functions.sales import classify_transaction, line_amount
-from tallyhouse.operators.grouping import dedupe_keep_first, later_copies
+from tallyhouse.operators.grouping import dedupe_keep_first, rows_left_out
 from tallyhouse.sources.inputs import RAW_COLUMNS
+from tallyhouse.sources.scratch import stage
 
 ROW_NUMBER = "source_row_number"
 
@@ -90,9 +91,15 @@ def first_copies(accepted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_type_and_amount(first)
 
 
-def duplicate_lines(accepted: DataFrame, first: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def duplicate_lines(accepted: DataFrame, first: DataFrame) -> DataFrame:
     """The accepted lines that are not among their ``first`` copies."""
-    return later_copies(accepted, first, [*within, ROW_NUMBER])
+    return rows_left_out(accepted, first, [ROW_NUMBER])
+
+
+def quarantined_lines(typed: DataFrame, clean: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The invalid lines and the later copies, found together in one pass: they are all that is not ``clean``."""
+    set_aside = stage(rows_left_out(typed, clean, [*within, ROW_NUMBER]), "quarantine")
+    return invalid_lines(set_aside), accepted_lines(set_aside)
 
 
 def count_copies(typed: DataFrame) -> DataFrame:

@@ -33,13 +33,11 @@ def sort_out(records: DataFrame, source: str, store: Callable[[str, DataFrame],
     ``store`` takes a key of ``OUTCOME_TABLES`` and the lines, and returns them as stored.
     """
     typed = stage(lines.type_lines(records), "typed")
-    accepted = lines.accepted_lines(typed)
-    clean, rejected = in_parallel(
-        records.sparkSession,
-        lambda: store("clean_rows", lines.first_copies(accepted, [source])),
-        lambda: store("rejected_rows", lines.invalid_lines(typed)),
+    clean = store("clean_rows", lines.first_copies(lines.accepted_lines(typed), [source]))
+    invalid, copies = lines.quarantined_lines(typed, clean, [source])
+    rejected, duplicates = in_parallel(
+        records.sparkSession, lambda: store("rejected_rows", invalid), lambda: store("duplicate_rows", copies)
     )
-    duplicates = store("duplicate_rows", lines.duplicate_lines(accepted, clean, [source]))
     stored = zip(OUTCOME_TABLES, (clean, rejected, duplicates))
     tagged = union_all(*(rows.select(source, "line_amount", F.lit(name).alias("outcome")) for name, rows in stored))
     outcome = F.col("outcome")

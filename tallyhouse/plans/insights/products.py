@@ -64,12 +64,12 @@ def dominant_products(raw: DataFrame, share: float = 0.004, error: float = 0.001
     # The sketch's worst error is under 3 / tracked of all lines, here less than half of the allowed one.
     tracked, cutoff = math.ceil(8 / error), share - error / 2
     codes = raw.select(normalize_identifier("stock_code").alias("code")).where(is_present("code"))
-    summary = (F.expr(f"approx_top_k_accumulate(code, {tracked})").alias("sketch"), F.count("*").alias("lines"))
     # Sketches are merged in two steps, so that no task has to merge one from every input split.
-    sketches = codes.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(*summary).select("sketch", "lines")
-    # Merging no sketch at all is an error, so an empty one is always there.
-    sketches = sketches.union(codes.limit(0).agg(*summary))
+    sketches = codes.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(code, {tracked})").alias("sketch"), F.count("*").alias("lines")
+    )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(1 / (share - error))})")
-    listed = sketches.agg(top.alias("top"), F.sum("lines").alias("total_lines"))
+    # Without a grouping key, Spark's merge fails in a partition that holds no sketch.
+    listed = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("lines").alias("total_lines"))
     estimates = listed.select(F.inline("top").alias("stock_code", "estimated_lines"), "total_lines")
     return estimates.where(F.col("estimated_lines") >= cutoff * F.col("total_lines"))

@@ -17,19 +17,28 @@ from tallyhouse.sources.table import Table
 
 RAW = "invoice_feed"
 
-# Table name: layer, schema and partition columns.
+
+class Layout(NamedTuple):
+    """Where and how a table is stored. Sorting lets Parquet statistics serve as an index."""
+
+    layer: str
+    schema: str
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+
 TABLES = {
-    RAW: ("raw", RAW_SCHEMA, ()),
-    "typed_sales": ("staging", TYPED_SCHEMA, ()),
-    "valid_sales": ("staging", VALID_SCHEMA, ()),
-    "invalid_sales": ("quarantine", INVALID_SCHEMA, ()),
-    "duplicate_sales": ("quarantine", TYPED_SCHEMA, ()),
-    "dim_product": ("warehouse", PRODUCT_SCHEMA, ()),
-    "dim_customer": ("warehouse", CUSTOMER_SCHEMA, ()),
-    "dim_date": ("warehouse", DATE_SCHEMA, ()),
-    "dim_invoice": ("warehouse", INVOICE_SCHEMA, ()),
-    "fact_sales": ("warehouse", FACT_SCHEMA, FACT_PARTITIONS),
-    "daily_sales_summary": ("cache", SUMMARY_SCHEMA, ()),
+    RAW: Layout("raw", RAW_SCHEMA),
+    "typed_sales": Layout("staging", TYPED_SCHEMA),
+    "valid_sales": Layout("staging", VALID_SCHEMA),
+    "invalid_sales": Layout("quarantine", INVALID_SCHEMA),
+    "duplicate_sales": Layout("quarantine", TYPED_SCHEMA),
+    "dim_product": Layout("warehouse", PRODUCT_SCHEMA),
+    "dim_customer": Layout("warehouse", CUSTOMER_SCHEMA),
+    "dim_date": Layout("warehouse", DATE_SCHEMA),
+    "dim_invoice": Layout("warehouse", INVOICE_SCHEMA),
+    "fact_sales": Layout("warehouse", FACT_SCHEMA, FACT_PARTITIONS, sort_by=("date_key",)),
+    "daily_sales_summary": Layout("cache", SUMMARY_SCHEMA),
 }
 
 
@@ -46,9 +55,9 @@ class Layers:
         return cls(spark, output_folder(spark, out_dir))
 
     def table(self, name: str) -> Table:
-        layer, schema, partitions = TABLES[name]
+        layer, schema, partition_by, sort_by = TABLES[name]
         path = self.raw_path if name == RAW and self.raw_path else f"{self.folder}/{layer}/{name}"
-        return Table(self.spark, path, schema, partitions)
+        return Table(self.spark, path, schema, partition_by, sort_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -78,21 +78,21 @@ def refresh(
 
 def rebuild_tables(raw: DataFrame, tables: Layers) -> None:
     """Write the staging, quarantine, warehouse and summary tables. Lines are typed once and deduplicated once."""
-    spark = tables.spark
     typed = tables.write("typed_sales", lines.type_lines(raw))
-    accepted = lines.accepted_lines(typed)
-    clean, _ = in_parallel(
-        spark,
-        lambda: stage(lines.first_copies(accepted), "clean"),
-        lambda: tables.write_all(invalid_sales=lines.invalid_lines(typed)),
-    )
+    clean = stage(lines.first_copies(lines.accepted_lines(typed)), "clean")
 
     def write_star() -> None:
         valid, star = derive_star(clean)
         tables.write_all(**star._asdict(), valid_sales=valid)
 
-    duplicates, summary = lines.duplicate_lines(accepted, clean), daily_summary(clean)
-    in_parallel(spark, write_star, lambda: tables.write_all(duplicate_sales=duplicates, daily_sales_summary=summary))
+    def write_quarantine() -> None:
+        invalid, duplicates = lines.quarantined_lines(typed, clean)
+        tables.write_all(invalid_sales=invalid, duplicate_sales=duplicates)
+
+    def write_summary() -> None:
+        tables.write("daily_sales_summary", daily_summary(clean))
+
+    in_parallel(tables.spark, write_star, write_quarantine, write_summary)
 
 
 def _start(warehouse: Warehouse, source: Source, run_id: str, now: datetime) -> SourceVersion:

@@ -13,9 +13,12 @@ from tests.comparison import run_sql, tuples
 from tests.support import feed
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=["sample", "odd as if large"])
 def data(request, data_root, odd_data):
-    return odd_data if request.param == "odd" else f"{data_root}/sf0.01"
+    if request.param == "sample":
+        return f"{data_root}/sf0.01"
+    request.getfixturevalue("as_if_large")
+    return odd_data
 
 
 def lines_by_period(data: str, *formats: str) -> dict[str, pd.DataFrame]:

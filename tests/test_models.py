@@ -1,5 +1,6 @@
 """Held-out accuracy on the sample data, and that nothing after a cut-off leaks into a prediction."""
 
+from datetime import datetime
 from itertools import islice
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tallyhouse.plans.models import queries
 from tallyhouse.sql_specs import load_sql
 from tests.comparison import assert_same_rows, run_sql, tuples
-from tests.support import feed_rows, read_rows, write_input
+from tests.support import feed_rows, read_rows, utc, write_input
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,24 @@ def test_most_listed_categories_are_recovered(spark, sample):
     assert (listed.predicted_category == listed.listed_category).mean() >= 0.65
 
 
+def test_a_category_follows_from_the_description_alone(spark, tmp_path, as_if_large):
+    old = [("Red mug", "Kitchen"), ("Blue mug", "Kitchen"), ("Red rake", "Garden"), (None, "Toys")]
+    new = [(" green RAKE", "Kitchen"), ("Green rake", None), ("???", "Garden"), (None, "Garden")]
+    changes = [
+        {
+            "change_id": number,
+            "stock_code": str(number),
+            "description": description,
+            "category": category,
+            "effective_at": datetime(2010 if number < len(old) else 2011, 1, 1),
+            "recorded_at": utc("2011-01-01"),
+        }
+        for number, (description, category) in enumerate(old + new)
+    ]
+    proposed = queries.category_from_description(spark, write_input(tmp_path, "product_master", changes))
+    assert_same_rows(proposed, [("4", "Kitchen", "Garden"), ("5", None, "Garden"), ("6", "Garden", "Kitchen")])
+
+
 def test_recommendations_beat_the_best_sellers(spark, data_root):
     data = f"{data_root}/sf0.1"
     sales, offers = stated("sale_lines", data), result(queries.product_recommendations, spark, data)
@@ -120,7 +139,7 @@ def test_lists_are_short_only_when_candidates_run_out(spark, odd_data, as_if_lar
         (queries.product_recommendations, "2011-10-01", ["customer_id", "stock_code", "position"]),
     ],
 )
-def test_later_lines_never_change_a_prediction(spark, odd_data, tmp_path, job, cutoff, prediction):
+def test_neither_later_lines_nor_plans_change_a_prediction(spark, odd_data, tmp_path, request, job, cutoff, prediction):
     sales = stated("sale_lines", odd_data)
     later = set(sales[sales.invoice_ts >= cutoff].source_row_number)
     rows = read_rows(odd_data, "invoice_feed")
@@ -133,6 +152,7 @@ def test_later_lines_never_change_a_prediction(spark, odd_data, tmp_path, job, c
 
     predicted = sorted(tuples(job(spark, odd_data).select(*prediction)))
     assert predicted and all(0 <= row[-1] < np.inf for row in predicted)
+    request.getfixturevalue("as_if_large")
     assert sorted(tuples(job(spark, str(tmp_path)).select(*prediction))) == predicted
 
 

@@ -159,7 +159,7 @@ def test_hops_equal_a_breadth_first_search(spark, monkeypatch, depth, shortcuts_
     assert_same_rows(graphs.hops_from_roots(table(spark, "source int, target int", arcs)), expected)
 
 
-@pytest.mark.parametrize("block_items", [3, 100])
+@pytest.mark.parametrize("block_items", [3, 8, 100])
 def test_frequent_sets_are_exact_for_outsized_baskets(spark, block_items):
     random, support = Random(2), 4
     sizes = [20, 19, 12, 11, 9, 9, *(random.randrange(1, 6) for _ in range(60))]
@@ -172,8 +172,9 @@ def test_frequent_sets_are_exact_for_outsized_baskets(spark, block_items):
         assert_same_rows(level, expected)
 
 
-def test_a_basket_with_the_whole_catalogue_is_never_paired_up(spark):
-    items = spark.range(100_000).select(F.col("id").alias("item"))
+def test_huge_baskets_are_never_paired_up(spark):
+    items = spark.range(300_000).toDF("item")
     couples = items.withColumn("basket", F.expr("item div 2"))
-    _, pairs = frequent_sets(couples.unionByName(items.withColumn("basket", F.lit(-1))), support=2, largest=2)
-    assert tuples(pairs.groupBy(F.col("item_2") - F.col("item_1"), "baskets").count()) == [(1, 2, 50_000)]
+    huge = items.withColumn("basket", F.expr("-1 - item div 50000"))
+    _, pairs = frequent_sets(couples.union(huge), support=2, largest=2)
+    assert tuples(pairs.groupBy(F.col("item_2") - F.col("item_1"), "baskets").count()) == [(1, 2, 150_000)]
