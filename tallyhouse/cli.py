@@ -17,7 +17,7 @@ from tallyhouse.plans.quality.checks import Thresholds, health
 from tallyhouse.plans.refresh.job import refresh
 from tallyhouse.plans.refresh.sources import CsvSource
 from tallyhouse.plans.refresh.warehouse import Warehouse
-from tallyhouse.plans.reports.published import HISTORY_REPORTS, TABLE_REPORTS, report
+from tallyhouse.plans.reports.published import TABLE_REPORTS, WAREHOUSE_REPORTS, report
 from tallyhouse.plans.reports.standard import net_sales_for_year
 from tallyhouse.session import start_session
 
@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     commands[_refresh].add_argument("source", help="a CSV file, a folder of them or a glob pattern")
-    commands[_report].add_argument("name", choices=[*TABLE_REPORTS, *HISTORY_REPORTS])
+    commands[_report].add_argument("name", choices=[*TABLE_REPORTS, *WAREHOUSE_REPORTS])
     commands[_year].add_argument("year", type=int)
     commands[_year].add_argument("--explain", action="store_true", help="also print Spark's plan")
     commands[_job].add_argument("name", choices=list(all_jobs()), metavar="name", help="one of: %(choices)s")

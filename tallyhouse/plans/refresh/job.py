@@ -20,6 +20,7 @@ from tallyhouse.plans.refresh.sources import Source, SourceVersion
 from tallyhouse.plans.refresh.warehouse import Warehouse
 from tallyhouse.plans.star.facts import daily_summary, derive_star
 from tallyhouse.session import in_parallel
+from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import released_afterwards, stage
 from tallyhouse.sources.table import local_rows
 
@@ -49,7 +50,9 @@ def refresh(
     ``run_id`` must be new; by default one is made up.
     """
     started_at = datetime.now(UTC)
-    run_id = run_id or new_run_id(started_at)
+    run_id = folders.plain_name(run_id or new_run_id(started_at))
+    if folders.exists(warehouse.spark, warehouse.build_folder(run_id)):
+        raise ValueError(f"The run id {run_id} is taken.")
     try:
         with released_afterwards():
             version = _start(warehouse, source, run_id, started_at)

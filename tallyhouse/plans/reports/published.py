@@ -21,17 +21,18 @@ TABLE_REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "orphan_facts": lambda tables: audits.orphan_facts(tables.read_star()),
 }
 
-HISTORY_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "runs": lambda warehouse: warehouse.runs().orderBy("started_at", ascending=False),
     "versions": lambda warehouse: warehouse.versions.read(),
     "lineage": lambda warehouse: warehouse.lineage.read(),
     "quality_trend": lambda warehouse: history.trend(warehouse.quality.results.read(), warehouse.runs()),
     "critical_failures": lambda warehouse: history.critical_failures(warehouse.quality.results.read()),
+    "reconciliation": lambda warehouse: audits.reconcile_layers(warehouse.tables(), warehouse.exported()),
 }
 
 
 def report(warehouse: Warehouse, name: str, run_id: str | None = None) -> DataFrame:
-    """A report on the warehouse's history, on its published tables, or on the tables of one run."""
-    if name in HISTORY_REPORTS:
-        return HISTORY_REPORTS[name](warehouse)
+    """A report on the warehouse as a whole, on its published tables, or on the tables of one run."""
+    if name in WAREHOUSE_REPORTS:
+        return WAREHOUSE_REPORTS[name](warehouse)
     return TABLE_REPORTS[name](warehouse.tables(run_id))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA
+from tallyhouse.sources.folders import plain_name
 from tallyhouse.sources.table import Table
 
 
@@ -22,9 +22,7 @@ class SalesExport:
 
         Say ``clustered`` for a fact that is read from year and month folders, to copy it without a shuffle.
         """
-        if not re.fullmatch(r"[0-9A-Za-z_-]+", version):
-            raise ValueError(f"{version!r} cannot name a version folder.")
-        path = f"{self.folder}/sales/version={version}"
+        path = f"{self.folder}/sales/version={plain_name(version)}"
         Table(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, options={"compression": "zstd"}).replace(fact, clustered)
 
     def read(self) -> DataFrame:

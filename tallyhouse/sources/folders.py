@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def plain_name(name: str) -> str:
+    """``name`` if it can only ever stand for one folder: no separators, dots or glob characters."""
+    if not re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_-]*", name):
+        raise ValueError(f"{name!r} cannot name a folder.")
+    return name
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.sizing import shuffle_tasks
 from tallyhouse.sources import folders
 
+# With fewer shuffle partitions than this, a few dozen months hash onto them too unevenly.
+_FEWEST_WRITE_SLOTS = 128
+
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -112,7 +116,7 @@ class Table:
         rows = rows.select(*self.columns)
         if self.partition_by and not clustered:
             # Gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", max(shuffle_tasks(rows), _FEWEST_WRITE_SLOTS), *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)

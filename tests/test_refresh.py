@@ -15,7 +15,7 @@ from tallyhouse.cli import main
 from tallyhouse.plans.layers import RAW, TABLES, Layers
 from tallyhouse.plans.quality import audits
 from tallyhouse.plans.refresh import queries
-from tallyhouse.plans.reports.published import HISTORY_REPORTS, TABLE_REPORTS, report
+from tallyhouse.plans.reports.published import TABLE_REPORTS, WAREHOUSE_REPORTS, report
 from tallyhouse.plans.reports.standard import net_sales_for_year
 from tallyhouse.plans.star.export import SalesExport
 from tallyhouse.sources.inputs import SOURCE_HEADER
@@ -140,10 +140,16 @@ def test_the_export_is_zstd_parquet_by_version_year_and_month(loaded):
     files = sorted(folder.glob("partition_year=*/partition_month=*/*.parquet"))
     assert [pq.read_metadata(file).num_rows for file in files] == [3, 4, 1]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
-    with pytest.raises(ValueError, match="version"):
+    with pytest.raises(ValueError, match="cannot name"):
         warehouse.export.publish(warehouse.export.read(), "x/../..")
 
 
+def test_a_run_cannot_overwrite_the_tables_of_another(loaded):
+    warehouse, source, summary = loaded
+    with pytest.raises(ValueError, match="taken"):
+        refresh(warehouse, source, run_id=summary.run_id)
+
+
 def test_the_health_check_writes_nothing_and_takes_thresholds(warehouse, tables):
     before = stored_files(warehouse.root)
     assert set(tuples(health(tables).select("status"))) == {("PASS",)}
@@ -273,4 +279,4 @@ def test_the_command_line_reports_through_its_exit_code(spark, warehouse, tmp_pa
     assert main(["refresh", str(tmp_path), str(tmp_path / "absent.csv")], spark) == 1
     assert main(["year", warehouse.root, "2011", "--explain"], spark) == 0
     assert "20.0001" in capsys.readouterr().out
-    assert {main(["report", warehouse.root, name], spark) for name in HISTORY_REPORTS} == {0}
+    assert {main(["report", warehouse.root, name], spark) for name in WAREHOUSE_REPORTS} == {0}
