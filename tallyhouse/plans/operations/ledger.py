@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import version_of
+
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -45,3 +47,10 @@ def fold_runs(events: DataFrame) -> DataFrame:
         *(F.when(outcome == SUCCESS, F.col(f"end.{name}")).alias(name) for name in ROW_COUNTS),
         F.when(outcome == FAILED, F.col("end.error_message")).alias("error_message"),
     )
+
+
+def summarise_runs(runs: DataFrame) -> DataFrame:
+    """What a scheduler reports of each run: outcome, source version, counts, and the duration once it has ended."""
+    millis = F.unix_millis("completed_at") - F.unix_millis("started_at")
+    version = version_of("source_hash").alias("source_version")
+    return runs.select("run_id", "status", version, *ROW_COUNTS, (millis / 1000).alias("duration_seconds"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.operations import alerts, lineage, monitoring, versions
-from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs
+from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs, summarise_runs
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
 from tallyhouse.sources.table import Table
@@ -17,6 +17,11 @@ def run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return Table(spark, f"{_metadata(spark, out_dir)}/etl_runs", RUN_SCHEMA).replace(_runs(spark, data_dir)).read()
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past load's outcome, source version, row counts and duration."""
+    return summarise_runs(_runs(spark, data_dir))
+
+
 def upsert_dataset_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the source versions that loads have seen into a stored copy of the version registry."""
     registry = versions.version_registry(spark, _metadata(spark, out_dir))

@@ -52,13 +52,6 @@ def full_refresh(
     return warehouse.summaries().where(F.col("run_id") == run_id).select("status", "source_version", *ROW_COUNTS)
 
 
-def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The nightly load, reported as a scheduler needs it: with the run's id, its duration and where it is stored."""
-    warehouse = _warehouse(spark, out_dir)
-    run_id = attempt_refresh(warehouse, feed_source(spark, data_dir))
-    return warehouse.summaries().where(F.col("run_id") == run_id)
-
-
 def refresh_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from each shop's newest usable file; returns the stored daily summary."""
     warehouse = _warehouse(spark, out_dir)

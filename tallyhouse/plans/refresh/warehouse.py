@@ -20,10 +20,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import VERSION_LENGTH, version_of
+from tallyhouse.functions.hashing import VERSION_LENGTH
 from tallyhouse.plans.ingest.archive import FileArchive, Snapshots
 from tallyhouse.plans.layers import Layers
-from tallyhouse.plans.operations.ledger import ROW_COUNTS, SUCCESS, fold_runs
+from tallyhouse.plans.operations.ledger import SUCCESS, fold_runs, summarise_runs
 from tallyhouse.plans.operations.lineage import lineage_table
 from tallyhouse.plans.operations.versions import version_registry
 from tallyhouse.plans.quality.history import QualityLog
@@ -52,14 +52,7 @@ class Warehouse:
 
     def summaries(self) -> DataFrame:
         """Every run's outcome, counts and duration, and the ``folder`` that holds its tables."""
-        return self.runs().select(
-            "run_id",
-            "status",
-            version_of("source_hash").alias("source_version"),
-            *ROW_COUNTS,
-            F.round((F.unix_millis("completed_at") - F.unix_millis("started_at")) / 1000, 2).alias("duration_seconds"),
-            F.concat(F.lit(self.build_folder("")), "run_id").alias("folder"),
-        )
+        return summarise_runs(self.runs()).withColumn("folder", F.concat(F.lit(self.build_folder("")), "run_id"))
 
     def log_event(self, run_id: str, status: str, at: datetime, **details: object) -> None:
         event = {"event_id": time.time_ns(), "run_id": run_id, "status": status, "event_at": at, **details}

@@ -5,5 +5,6 @@ without losing some. Small per-key aggregates live in Spark's state store. Memor
 the lines lives in date-sorted tables, of which a micro-batch reads only its own days.
 
 Every write is safe to repeat, so a stopped stream resumes from its checkpoint without losing or
-doubling anything. Each job is a class whose ``writer`` can be started with any trigger.
+doubling anything; ``docs/OPERATIONS.md`` names the one limit that plain Parquet folders put on this.
+Each job is a class whose ``writer`` can be started with any trigger.
 """
