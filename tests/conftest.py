@@ -18,8 +18,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
-        # The tests plan many tiny queries, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.artifact.isolation.enabled": "false",
