@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from tallyhouse.operators.sizing import is_small, shuffle_tasks, with_known_size
 from tallyhouse.sources.table import local_rows
 
 _PIECES_PER_TASK = 4
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     tables = [with_known_size(step.table) for step in lookups]
     large = {index: step.keys for index, step in enumerate(lookups) if not is_small(tables[index])}
     hot = _hot_keys(rows, large) if large else {}
-    row_hash, types = F.xxhash64(*rows.columns), dict(rows.dtypes)
+    types = dict(rows.dtypes)
+    row_hash = F.xxhash64(*(name for name, kind in types.items() if not _UNHASHABLE.search(kind)))
     for index, (step, table) in enumerate(zip(lookups, tables)):
         aliases = {key: f"_table_{key}" for key in step.keys}
         if index not in large:

@@ -14,12 +14,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import folders
 
 _own_folders: set[str] = set()
+_staged_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
@@ -55,9 +57,18 @@ def stage(rows: DataFrame, label: str = "staged") -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     if (scope := _scope.get()) is not None:
-        scope.callback(remove, spark, path)
+        scope.callback(_remove_once, spark, path)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _staged_in[scan] = path
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Free results of :func:`stage` that nothing will read again. Any other frame is left alone."""
+    for scan in scans:
+        if scan in _staged_in:
+            _remove_once(scan.sparkSession, _staged_in.pop(scan))
 
 
 @contextmanager
@@ -78,3 +89,8 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)
     _own_folders.discard(path)
+
+
+def _remove_once(spark: SparkSession, path: str) -> None:
+    if path in _own_folders:
+        remove(spark, path)
