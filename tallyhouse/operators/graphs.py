@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.joins import Lookup, lookup, lookup_all
+from tallyhouse.operators.joins import Lookup, join_many, lookup, lookup_all, probably_in
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import stage
@@ -86,13 +86,17 @@ def _extend(paths: DataFrame, length: int, shortcuts: DataFrame) -> DataFrame:
     """Paths of one ``length`` (start, end, hops), each continued by every shortcut from its end."""
     start, end, _ = paths.columns
     ends = paths.select(F.col(start).alias("start"), F.col(end).alias("via"))
-    longer = lookup(shortcuts, ends, "via", "inner")
+    longer = join_many(shortcuts, ends, "via")
     return longer.select(F.col("start").alias(start), "node", (F.col("hops") + length).alias("hops"))
 
 
 def _advance(frontier: DataFrame, depth: int, shortcuts: DataFrame, reached: Sequence[DataFrame]) -> DataFrame:
-    paths = union_all(_extend(frontier, depth, shortcuts), *reached)
-    shortest = paths.groupBy("root", "node").agg(F.min("hops").alias("hops"))
+    candidates, known = _extend(frontier, depth, shortcuts), union_all(*reached)
+    if not is_small(known):
+        # Of all that was reached before, only what the candidates may repeat is shuffled.
+        candidates = stage(candidates, "candidates")
+        known = probably_in(known, candidates, ["root", "node"])
+    shortest = union_all(candidates, known).groupBy("root", "node").agg(F.min("hops").alias("hops"))
     return stage(shortest.where(F.col("hops") > depth), "reached")
 
 

@@ -22,11 +22,6 @@ def dedupe_keep_first(rows: DataFrame, keys: Sequence[str], position: str) -> Da
     return first.select(*keys, "_first.*").select(*rows.columns)
 
 
-def rows_left_out(rows: DataFrame, kept: DataFrame, row_id: Sequence[str]) -> DataFrame:
-    """The rows that are not among those ``kept``. ``row_id`` is unique, so this join has no hot key."""
-    return rows.join(kept.select(*row_id), list(row_id), "left_anti").select(*rows.columns)
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The last row of each key by ``order``. A column named in ``totals`` is that aggregate over the key instead."""
     others = [name for name in rows.columns if name not in (*keys, *order, *totals)]

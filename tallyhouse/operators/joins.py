@@ -1,4 +1,4 @@
-"""Joins from many rows to a table that has few rows per key, safe when one key dominates."""
+"""Joins that stay balanced when one key dominates, and shuffle no more rows than they must."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import is_small, shuffle_tasks, with_known_size
+from tallyhouse.operators.grouping import totals, union_all
+from tallyhouse.operators.sizing import estimated_bytes, is_small, shuffle_tasks, with_known_size
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import local_rows
 
 _PIECES_PER_TASK = 4
+_FILTER_WORDS = 1 << 21
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
@@ -69,6 +72,65 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def lookup_few(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """A :func:`lookup` in which few rows find a match. Hardly any others are shuffled, even if the table is large."""
+    step = Lookup(with_known_size(table), on, how, condition)
+    if is_small(step.table):
+        return lookup_all(rows, step)
+    joined = lookup_all(stage(probably_in(rows, step.table, step.keys), "narrowed"), step)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all(joined, _sieved(rows, step.table, step.keys, passing=False))
+
+
+def probably_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is among ``keys``, nulls being equal, and a few others. ``rows`` is not shuffled.
+
+    The keys set bits in a Bloom filter, which is broadcast and has at most ``_FILTER_WORDS`` words
+    however many keys there are. Beyond some twenty million keys it lets ever more other rows pass.
+    """
+    return _sieved(rows, keys, on, passing=True)
+
+
+def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of distinct stored rows in which a key may be frequent on either side, or on both.
+
+    A side that passes the size check is broadcast. Otherwise the pairs of each overloaded key are
+    cut into a grid of cells, and a row goes to the cells of its own row or column of the grid.
+    """
+    if is_small(left) or is_small(right):
+        small, large = sorted((left, right), key=estimated_bytes)
+        return large.join(F.broadcast(small), key)
+    sides = left.select(key, F.lit(1.0).alias("left")), right.select(key, F.lit(1.0).alias("right"))
+    counts = totals(union_all(*sides).groupBy(key), "left", "right").fillna(1.0, ["left", "right"])
+    work = F.col("left") * F.col("right")
+    cells = F.ceil(work / counts.agg(F.sum(work) / (_PIECES_PER_TASK * shuffle_tasks(left))).scalar())
+    grid_rows = F.least(F.ceil(F.sqrt(F.col("cells") * F.col("left") / F.col("right"))), F.col("cells"))
+    # Each of these keys has more than one share of the work, so there are fewer of them than shares.
+    hot = counts.withColumn("cells", cells).where("cells > 1").withColumn("_rows", grid_rows)
+    grids = stage(hot.select(key, "_rows", F.ceil(F.col("cells") / F.col("_rows")).alias("_columns")), "grids")
+
+    def in_cells(side: DataFrame, own: str, across: str) -> DataFrame:
+        sized = side.join(F.broadcast(grids), key, "left").fillna(1, [own, across])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+
+    cell = [key, "_rows", "_columns"]
+    return in_cells(left, "_rows", "_columns").join(in_cells(right, "_columns", "_rows"), cell).drop(*cell[1:])
+
+
+def _sieved(rows: DataFrame, keys: DataFrame, on: Sequence[str], passing: bool) -> DataFrame:
+    word = F.pmod("_hash", F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {at}) & 63))" for at in (40, 46, 52, 58)))
+    hashes = keys.select(F.xxhash64(*(F.col(name).cast(dict(rows.dtypes)[name]) for name in on)).alias("_hash"))
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_hash", F.xxhash64(*on)).join(F.broadcast(words), word == F.col("_word"), "left")
+    all_set = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+    return probed.where(all_set if passing else ~all_set).drop("_hash", "_word", "_bits")
+
+
 def _hot_keys(rows: DataFrame, key_sets: dict[int, list[str]]) -> dict[int, DataFrame]:
     """Per key set that has any: the hashes of overloaded keys and the pieces to cut each into.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs, grouping, ordering, quantiles, temporal
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_many, lookup, lookup_few, probably_in
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import column_names, local_rows
 from tests.comparison import assert_same_rows, tuples
 from tests.support import configured
@@ -178,3 +179,24 @@ def test_huge_baskets_are_never_paired_up(spark):
     huge = items.withColumn("basket", F.expr("-1 - item div 50000"))
     _, pairs = frequent_sets(couples.union(huge), support=2, largest=2)
     assert tuples(pairs.groupBy(F.col("item_2") - F.col("item_1"), "baskets").count()) == [(1, 2, 150_000)]
+
+
+@pytest.mark.parametrize("origins, targets", [(4000, 1), (1, 4000), (80, 50)])
+def test_a_hub_with_half_of_all_paths_is_shared_among_the_tasks(spark, as_if_large, origins, targets):
+    def arcs(through_the_hub, end):
+        return stage(spark.range(-through_the_hub, 4000).selectExpr("greatest(id, -1) AS via", f"id AS {end}"))
+
+    arriving, leaving = arcs(origins, "origin"), arcs(targets, "target")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        paths = join_many(arriving, leaving, "via")
+        per_task = Counter(tuples(paths.select(F.spark_partition_id())))
+    assert per_task.total() == 8000 and max(per_task.values()) < 0.15 * 8000
+    assert_same_rows(paths, arriving.join(leaving, "via"))
+
+
+def test_the_bloom_filter_loses_no_row_and_lets_few_others_pass(spark, as_if_large):
+    rows = spark.range(1_000_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key % 4 = 0")
+    passed = dict(tuples(probably_in(rows, keys, ["key"]).groupBy(F.expr("key IS NULL OR key % 4 = 0")).count()))
+    assert passed[True] == 250_000 and passed.get(False, 0) < 100
+    assert lookup_few(rows, keys, "key").count() == 249_999
