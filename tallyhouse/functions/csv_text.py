@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_QUOTED_TEXT}"'
 _FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _LINE_END = r"(?:\r?\n)"
 _ENDS_INSIDE_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
@@ -27,9 +28,8 @@ _ENDS_INSIDE_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 def header_fields(first_line: Column) -> Column:
     """The names in a file's first line; null if it is not UTF-8 or its quoting is broken."""
     line = F.regexp_replace(F.try_validate_utf8(first_line), r"\A\x{FEFF}|\r\z", "")
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     names = F.transform(split_fields(line), _unquote)
-    return F.when(line == "", F.array().cast("array<string>")).when(well_formed, names)
+    return F.when(line == "", F.array().cast("array<string>")).when(line.rlike(_FIELDS), names)
 
 
 def split_records(body: Column, width: int) -> Column:
@@ -46,6 +46,11 @@ def is_record(text: Column, width: int) -> Column:
     return text.rlike(rf"\A{_record(width)}\z")
 
 
+def count_fields(text: Column) -> Column:
+    """The number of fields in a text without its line end; null if its quoting is broken."""
+    return F.when(text.rlike(_FIELDS), F.size(split_fields(text)))
+
+
 def opens_quotes(line: Column) -> Column:
     """Whether a line that begins a record leaves a quoted field open."""
     return line.rlike(rf"\A{_ENDS_INSIDE_QUOTES}")

@@ -1,8 +1,8 @@
 """Read CSV files of any size as numbered raw records.
 
 The files are read as lines, which Spark splits over many tasks. A record's number is its place in
-its split plus the sizes of the splits before it, so numbering needs no shuffle. Values with line
-breaks are put together afterwards, which spares such files from being read by a single task.
+its split plus the sizes of the splits before it, so numbering needs no shuffle. Only the lines of
+records that hold line breaks are shuffled, to be put together, however many lines a record has.
 """
 
 from __future__ import annotations
@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DataQualityError
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows, running_maxima, running_sums
+from tallyhouse.operators.ordering import running_maxima, running_sums, with_neighbours
 from tallyhouse.sources import folders
 from tallyhouse.sources.inputs import RAW_COLUMNS, SOURCE_HEADER
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import local_rows
 
-# A quoted value that runs on for longer is taken for a quote that was never closed, and fails the read.
-MOST_LINES_IN_A_RECORD = 100_000
-
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The files that a file name, folder or glob pattern stands for."""
@@ -41,45 +38,43 @@ def read_csv_source(spark: SparkSession, path: str) -> DataFrame:
     files = list_files(spark, path)
     lines = stage(_read_lines(spark, path), "lines")
     splits = stage(_describe_splits(lines), "splits")
-    headers, partial_lines = splits.select(F.count("header_line"), F.sum("partial_lines")).first()
+    headers, partial, total = splits.select(F.count("header_line"), F.sum("partial_lines"), F.sum("lines")).first()
     if headers < len(files):
         drifted = _first_without_header(files, splits)
         raise DataQualityError(f"{drifted} does not start with the header {','.join(SOURCE_HEADER)}.")
 
-    text = F.col("value")
-    if partial_lines:
-        records = _join_broken_records(_number(lines, splits, "line", "lines"))
-    else:
-        records = _number(lines, splits, "filled_line", "records").where(~_is_empty(text))
+    numbered = _number(lines, splits)
+    records = _join_broken_records(numbered, total) if partial else numbered.dropna(subset="number")
     number = F.col("number").alias("source_row_number")
-    fields = records.select(number, csv_text.split_fields(_without_cr(text)).alias("fields"))
+    fields = records.select(number, csv_text.split_fields(_without_cr(F.col("value"))).alias("fields"))
     return fields.select("source_row_number", *csv_text.field_values(F.col("fields"), RAW_COLUMNS))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its split, and two serials that count up by one inside the split."""
+    """Every line with its split, two serials that count up by one inside the split, and whether it is no record."""
+    text = F.col("value")
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         # This one advances only where it is evaluated, so it skips empty lines.
-        F.when(~_is_empty(F.col("value")), F.monotonically_increasing_id()).alias("filled_line"),
-        "value",
+        F.when(~_is_empty(text), F.monotonically_increasing_id()).alias("filled_line"),
+        (~_is_empty(text) & ~_is_record(text)).alias("is_partial"),
+        text,
     )
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per split: its sizes, its last serials, the expected header's line, and how many lines are no whole record."""
-    text = F.col("value")
-    names = csv_text.header_fields(F.min_by(text, "line"))
+    names = csv_text.header_fields(F.min_by("value", "line"))
     has_header = (F.col("split") == 0) & names.eqNullSafe(F.lit(list(SOURCE_HEADER)))
     return lines.groupBy("file", "split").agg(
         F.count("line").alias("lines"),
-        (F.count("filled_line") - has_header.cast("int")).alias("records"),
+        (F.count("filled_line") - has_header.cast("int")).alias("filled_lines"),
         F.max("line").alias("last_line"),
         F.max("filled_line").alias("last_filled_line"),
         F.when(has_header, F.min("line")).alias("header_line"),
-        F.count_if(~_is_empty(text) & ~_is_record(text)).alias("partial_lines"),
+        F.count_if("is_partial").alias("partial_lines"),
     )
 
 
@@ -90,57 +85,85 @@ def _first_without_header(files: Sequence[str], splits: DataFrame) -> str:
     return listed.subtract(splits.dropna(subset="header_line").select(path)).select(F.min("path")).first()[0]
 
 
-def _number(lines: DataFrame, splits: DataFrame, serial: str, size: str) -> DataFrame:
-    """The lines after the headers, each with a ``number`` that carries its ``serial`` on over all splits."""
-    placed = running_sums(splits, [], [_plain_path("file"), "split"], last_number=F.col(size))
-    shift = F.col("last_number") - F.col(f"last_{serial}")
-    shifted = lookup(lines, placed.select("file", "split", "header_line", shift.alias("shift")), ["file", "split"])
-    body = shifted.where(~F.col("line").eqNullSafe(F.col("header_line")))
-    return body.select("file", (F.col(serial) + F.col("shift")).alias("number"), "value")
+def _number(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines after the headers, counted over all splits: all as ``line``, and those not empty as ``number``."""
+    sizes = {"lines_so_far": F.col("lines"), "filled_so_far": F.col("filled_lines")}
+    placed = running_sums(splits, [], [_plain_path("file"), "split"], **sizes)
+    shifts = "lines_so_far - last_line AS line_shift", "filled_so_far - last_filled_line AS shift"
+    table = stage(placed.selectExpr("file", "split", "header_line", *shifts), "shifts")
+    body = lookup(lines, table, ["file", "split"]).where("NOT line <=> header_line")
+    return body.selectExpr("file", "line + line_shift AS line", "filled_line + shift AS number", "is_partial", "value")
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Numbered whole records, from numbered lines of which some end inside a quoted value."""
-    text = F.col("value")
-    spanned = _quoted_spans(lines).select("first", F.explode(F.sequence("first", "last")).alias("number"))
-    marked = lines.join(stage(spanned, "spans"), "number", "left")
-    pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
-    joined = marked.dropna(subset="first").groupBy("file", "first").agg(F.array_join(pieces, "\n"))
-    whole = marked.where(F.col("first").isNull() & ~_is_empty(text))
-    records = number_rows(whole.select("file", F.col("number").alias("first"), text).union(joined), ["first"], "number")
-    malformed = records.where(~_is_record(text)).withColumn("path", _plain_path("file")).orderBy("number").first()
-    if malformed:
-        raise DataQualityError(
-            f"Record {malformed.number} of the source, in {malformed.path}, "
-            f"is not UTF-8 text with {len(RAW_COLUMNS)} well-quoted fields."
-        )
-    return records
+def _join_broken_records(lines: DataFrame, total: int) -> DataFrame:
+    """Numbered whole records, from ``total`` numbered lines of which some end inside a quoted value."""
+    placed = _after_spans(lines, stage(_quoted_spans(lines), "spans"), total)
+    spanned = F.coalesce(F.col("line") <= F.col("last"), F.lit(False))
+    number = F.when(spanned, F.col("last_number")).otherwise(F.col("number")) - F.coalesce("joined", F.lit(0))
+    placed = placed.withColumns({"number": number, "is_spanned": spanned})
+    pieces = stage(placed.where("is_spanned OR is_partial"), "pieces")
+    _refuse_malformed(pieces)
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = pieces.groupBy("number").agg(F.array_join(in_order, "\n").alias("value"))
+    return placed.where("NOT is_spanned AND number IS NOT NULL").select(*joined.columns).union(joined)
 
 
 def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of each record that takes several.
+    """The ``first`` and ``last`` line of each record that takes several, and how many filled lines it ``joins``.
 
     Only lines that could open or close a quoted value matter. One that can do only one of the two
-    settles the state after it; one that could do both reverses the state before it.
+    settles the state after it; one that could do both reverses the state before it. Every file
+    starts outside quotes.
     """
     text, opens, closes = F.col("value"), F.col("opens"), F.col("closes")
-    turns = lines.where(text.contains('"')).select(
-        "file", "number", csv_text.opens_quotes(text).alias("opens"), csv_text.closes_quotes(text).alias("closes")
+    turns = lines.where(text.contains('"')).withColumns(
+        {"opens": csv_text.opens_quotes(text), "closes": csv_text.closes_quotes(text)}
     )
-    turns = stage(turns.where(opens | closes), "quotes")
-    turns = running_sums(turns, [], ["number"], flips=(opens & closes).cast("int"))
-    settled = F.when(opens != closes, F.struct("number", (opens.cast("int") + F.col("flips")).alias("parity")))
-    turns = running_maxima(turns, [], ["number"], settled=settled)
+    turns = stage(turns.where(opens | closes).drop("value"), "quotes")
+    turns = running_sums(turns, ["file"], ["line"], flips=(opens & closes).cast("int"))
+    settled = F.when(opens != closes, F.struct("line", (opens.cast("int") + F.col("flips")).alias("parity")))
+    turns = running_maxima(turns, ["file"], ["line"], settled=settled)
     inside = (F.coalesce("settled.parity", F.lit(0)) + F.col("flips")) % 2
-    turns = turns.select("file", "number", (1 - inside).alias("outside"))
-    turns = running_sums(turns, [], ["number"], ended=F.col("outside"))
-    spans = turns.groupBy(F.col("ended") - F.col("outside")).agg(
-        F.min("number").alias("first"),
-        F.max("number").alias("last"),
-        (F.min("file") == F.max("file")).alias("in_one_file"),
+    turns = turns.select("file", "line", "number", (1 - inside).alias("outside"))
+    turns = running_sums(turns, ["file"], ["line"], ended=F.col("outside"))
+    spans = turns.groupBy("file", F.col("ended") - F.col("outside")).agg(
+        F.min("line").alias("first"),
+        F.max("line").alias("last"),
+        F.max("number").alias("last_number"),
+        (F.max("number") - F.min("number")).alias("joins"),
+        F.max("outside").alias("closed"),
     )
-    # The opening line of a span that is left out here is no record by itself, and is reported as malformed.
-    return spans.where(F.col("in_one_file") & (F.col("last") - F.col("first")).between(1, MOST_LINES_IN_A_RECORD))
+    # A quote that is still open at its file's end gives no span, so its line is reported as malformed.
+    return spans.where("closed = 1 AND first < last").select("first", "last", "last_number", "joins")
+
+
+def _after_spans(lines: DataFrame, spans: DataFrame, total: int) -> DataFrame:
+    """Add to each line the latest span that starts at or before it, with the lines ``joined`` up to that span's end.
+
+    Lines are cut into as many blocks as there are spans, so the table to join has about two rows per span.
+    """
+    block_lines = total // max(spans.count(), 1) + 1
+    summed = running_sums(spans.withColumn("source", F.lit(0)), ["source"], ["first"], joined=F.col("joins"))
+    stretches = with_neighbours(summed, ["source"], ["first"], until=F.lead("first", default=total + 1).over)
+    blocks = F.explode(F.expr(f"sequence(first div {block_lines}, (until - 1) div {block_lines})")).alias("block")
+    table = stage(stretches.select(blocks, "first", "last", "until", "last_number", "joined"), "stretches")
+    in_blocks = lines.withColumn("block", F.expr(f"line div {block_lines}"))
+    return lookup(in_blocks, table, "block", condition=F.expr("first <= line AND line < until"))
+
+
+def _refuse_malformed(pieces: DataFrame) -> None:
+    """Count each record's fields line by line, so that stray quotes far apart never pull their span into one task."""
+    opened = F.when(F.col("is_spanned") & (F.col("line") > F.col("first")), '"')
+    closed = F.when(F.col("line") < F.col("last"), '"')
+    by_itself = _without_cr(F.concat_ws("", opened, "value", closed))
+    commas = F.when(F.is_valid_utf8("value"), csv_text.count_fields(by_itself) - 1)
+    records = pieces.groupBy("file", "number").agg(F.sum(F.coalesce(commas, F.lit(len(RAW_COLUMNS)))).alias("commas"))
+    wrong = records.where(F.col("commas") != len(RAW_COLUMNS) - 1).withColumn("path", _plain_path("file"))
+    if malformed := wrong.orderBy("number").first():
+        raise DataQualityError(
+            f"Record {malformed.number} of the source, in {malformed.path}, "
+            f"is not UTF-8 text with {len(RAW_COLUMNS)} well-quoted fields."
+        )
 
 
 def _is_empty(line: Column) -> Column:
