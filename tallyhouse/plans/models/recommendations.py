@@ -1,9 +1,9 @@
 """Products to offer each known customer that they have not bought yet.
 
-A product's score is its popularity in the coming season, plus the strength of every association
-rule that leads to it from something the customer bought. No customer is compared with the whole
-catalogue: a product that no rule leads to can only make the list if it is among the most popular
-ones that the customer lacks, and those are looked up by rank.
+Customers are grouped by their signature product: a widely bought one that they buy unusually often.
+A product's score is its popularity in the coming season, raised if the customer's group favours it.
+Nothing is paired up. A customer who owns n products is compared with the best n + 10 of two ranked
+lists, of which at least ten are new to them, so the cost is linear in the purchases.
 """
 
 from __future__ import annotations
@@ -13,24 +13,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_of, wall_clock
 from tallyhouse.functions.numbers import stable_sum
-from tallyhouse.operators.grouping import union_all
-from tallyhouse.operators.itemsets import frequent_sets
+from tallyhouse.operators.grouping import totals, union_all
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import running_sums
 from tallyhouse.operators.sizing import shuffle_tasks
 from tallyhouse.plans.insights.customers import known_buyers
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import stage
 
 _SEASON_DAYS = 92
+_SEASON_WEIGHT = 2
 _HALF_LIFE_DAYS = 45
-_POPULARITY_WEIGHT = 10
-
-# A rule needs this many baskets, and must raise the chance of its product by this much.
-_RULE_SUPPORT = 3
-_RULE_GAIN = 0.05
-_RULE_PRIOR = 10
+# A group's taste is taken to be ordinary, with the weight of this many purchases.
+_ORDINARY_PURCHASES = 30
 
+# The audience of the overall list. No stock code is blank, so it is no group's signature.
+_EVERYONE = ""
 _RANKS_PER_ROW = 4096
 
 
@@ -39,60 +37,64 @@ def recommend(sales: DataFrame, cutoff: str, count: int = 10) -> DataFrame:
     age = F.datediff(wall_clock(cutoff), date_of("invoice_ts"))
     sold = sales.select("customer_id", "invoice_no", "stock_code", age).toDF("customer_id", "basket", "item", "age")
     sold = stage(sold.distinct(), "sold")
-    past, later = sold.where(F.col("age") > 0), sold.where(F.col("age") <= 0)
-    members = stage(past.groupBy("basket", "item").agg(F.min("age").alias("age")), "baskets")
-    baskets = max(members.select(F.count_distinct("basket")).first()[0], 1)
-    ranking, (_, pairs) = in_parallel(
-        sales.sparkSession,
-        lambda: _rank_by_popularity(members, baskets),
-        lambda: frequent_sets(members.drop("age"), _RULE_SUPPORT, largest=2),
-    )
-
-    owned = known_buyers(past).select("customer_id", "item").distinct()
-    rules = _rules(pairs, ranking, baskets)
-    signals = union_all(
-        lookup(owned.withColumnRenamed("item", "cause"), rules, "cause", "inner"),
-        _popular_enough(owned, ranking, count),
-        owned.withColumn("is_owned", F.lit(True)),
-        known_buyers(later).select("customer_id", "item", F.lit(True).alias("bought_later")),
-    )
+    past = sold.where(F.col("age") > 0)
+    signals = union_all(candidates(past, count), known_buyers(sold).select("customer_id", "item", "age"))
     scored = signals.groupBy("customer_id", F.col("item").alias("stock_code")).agg(
-        (_POPULARITY_WEIGHT * F.max("popularity") + stable_sum(F.col("gain"))).alias("score"),
-        *((F.count(flag) > 0).alias(flag) for flag in ("is_owned", "bought_later")),
+        F.max("score").alias("score"),
+        (F.count_if(F.col("age") > 0) > 0).alias("is_owned"),
+        (F.count_if(F.col("age") <= 0) > 0).alias("bought_later"),
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code"))
     offers = scored.where(F.col("score").isNotNull() & ~F.col("is_owned")).withColumn("position", position)
     return offers.where(F.col("position") <= count).select("customer_id", "position", "stock_code", "bought_later")
 
 
-def _rank_by_popularity(members: DataFrame, baskets: int) -> DataFrame:
-    """Each item's ``baskets``, ``rank`` and ``popularity``: its expected share of the coming season's baskets.
+def candidates(past: DataFrame, count: int) -> DataFrame:
+    """Scored items per customer, among which are their ``count`` best new ones."""
+    bought = known_buyers(past).groupBy("customer_id", "item").agg(F.count_distinct("basket").alias("times"))
+    purchases, popular = in_parallel(past.sparkSession, lambda: stage(bought), lambda: stage(_popularity(past)))
+    items = totals(purchases.groupBy("item"), item_times="times", buyers=F.lit(1))
+    items = stage(items.withColumn("share", F.col("item_times") / purchases.select(F.sum("times")).scalar()), "items")
+    customers = stage(_signatures(purchases, items), "customers")
 
-    That share is judged by the last weeks and by the same season in earlier years.
-    """
+    overall = popular.withColumn("audience", F.lit(_EVERYONE))
+    lists = union_all(overall, _favourites(purchases, customers, items, popular))
+    ranked = running_sums(stage(lists, "lists"), ["audience"], [F.desc("score"), "item"], rank=F.lit(1))
+    wanted = _leading_ranks(customers.withColumn("audience", F.explode(F.array("audience", F.lit(_EVERYONE)))), count)
+    return lookup(wanted, ranked, ["audience", "rank"], "inner").select("customer_id", "item", "score")
+
+
+def _popularity(past: DataFrame) -> DataFrame:
+    """Each item's baskets, weighted by how recent they are and by whether they fell in the coming season."""
     age = F.col("age")
-    weight = F.pow(0.5, age / _HALF_LIFE_DAYS) + (age % 365 > 365 - _SEASON_DAYS).cast("int")
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), stable_sum(weight).alias("weight"))
-    ranked = number_rows(items, [F.desc("weight"), "item"], "rank")
-    per_weight = ranked.select(F.try_divide(F.sum("baskets"), stable_sum(F.col("weight")))).first()[0] or 0.0
-    return ranked.withColumn("popularity", F.col("weight") * (per_weight / baskets)).drop("weight")
+    weight = F.pow(0.5, age / _HALF_LIFE_DAYS) + _SEASON_WEIGHT * (age % 365 > 365 - _SEASON_DAYS).cast("int")
+    members = past.groupBy("basket", "item").agg(F.min(age).alias("age"))
+    return members.groupBy("item").agg(stable_sum(weight).alias("score"))
+
+
+def _signatures(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Each customer's number of ``owned`` items, and as ``audience`` the item that sets them apart most."""
+    customers = totals(purchases.groupBy("customer_id"), customer_times="times")
+    compared = lookup_all(purchases, Lookup(items, "item"), Lookup(customers, "customer_id"))
+    distinction = (F.col("times") - F.col("customer_times") * F.col("share")) * F.sqrt("buyers")
+    signature = F.max(F.struct(distinction, "item"))["item"]
+    return compared.groupBy("customer_id").agg(F.count("*").alias("owned"), signature.alias("audience"))
 
 
-def _rules(pairs: DataFrame, ranking: DataFrame, baskets: int) -> DataFrame:
-    """How much more often than usual an ``item`` is in a basket that holds the ``cause``."""
-    directed = pairs.toDF("cause", "item", "both").unionByName(pairs.toDF("item", "cause", "both"))
-    causes = ranking.select(F.col("item").alias("cause"), F.col("baskets").alias("cause_baskets"))
-    gain = F.col("both") / (F.col("cause_baskets") + _RULE_PRIOR) - F.col("baskets") / baskets
-    rules = lookup_all(directed, Lookup(causes, "cause"), Lookup(ranking, "item"))
-    return rules.select("cause", "item", "popularity", gain.alias("gain")).where(F.col("gain") >= _RULE_GAIN)
+def _favourites(purchases: DataFrame, customers: DataFrame, items: DataFrame, popular: DataFrame) -> DataFrame:
+    """The items that a group buys more often than customers at large, with their raised score."""
+    in_groups = stage(totals(lookup(purchases, customers, "customer_id").groupBy("audience", "item"), "times"))
+    groups = totals(in_groups.groupBy("audience"), group_times="times")
+    compared = lookup_all(in_groups, Lookup(groups, "audience"), Lookup(items, "item"), Lookup(popular, "item"))
+    lift = (F.col("times") + _ORDINARY_PURCHASES) / (F.col("group_times") * F.col("share") + _ORDINARY_PURCHASES)
+    return compared.where(lift > 1).select("audience", "item", (F.col("score") * lift).alias("score"))
 
 
-def _popular_enough(owned: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
-    """For a customer who owns n items, the n + ``count`` most popular, of which at least ``count`` are new."""
-    depth, first = F.col("count") + count, F.col("first")
+def _leading_ranks(customers: DataFrame, count: int) -> DataFrame:
+    """For a customer who owns n items, the ranks from 1 to n + ``count``."""
+    depth, first = F.col("owned") + count, F.col("first")
     # The ranks come in stretches, so that a customer who owns most of the catalogue is shared among tasks.
-    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
-    stretches = owned.groupBy("customer_id").count().withColumn("first", starts)
+    stretches = customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
     ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))).alias("rank")
-    wanted = stretches.repartition(shuffle_tasks(owned), "customer_id", first).select("customer_id", ranks)
-    return lookup(wanted, ranking, "rank", "inner").select("customer_id", "item", "popularity")
+    shared_out = stretches.repartition(shuffle_tasks(customers), "customer_id", first)
+    return shared_out.select("customer_id", "audience", ranks)

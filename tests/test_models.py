@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.plans.models import queries
+from tallyhouse.plans.models.recommendations import candidates
 from tallyhouse.sql_specs import load_sql
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.support import feed_rows, read_rows, utc, write_input
@@ -119,6 +120,12 @@ def test_recommendations_beat_the_best_sellers(spark, data_root):
     assert offers.bought_later.sum() > baseline
 
 
+def test_candidates_grow_in_step_with_huge_baskets(spark):
+    baskets = spark.range(3000).selectExpr("id % 3 AS customer_id", "id % 3 AS basket", "string(id div 3) AS item")
+    singles = spark.range(3, 2003).selectExpr("id AS customer_id", "id AS basket", "string(id % 1000) AS item")
+    assert candidates(baskets.union(singles).selectExpr("*", "5 AS age"), 10).count() <= 2 * (5000 + 10 * 2003)
+
+
 def test_lists_are_short_only_when_candidates_run_out(spark, odd_data, as_if_large):
     sales = stated("sale_lines", odd_data)
     past = sales[sales.invoice_ts < "2011-10-01"]
