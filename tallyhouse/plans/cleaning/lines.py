@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
+from tallyhouse.functions.calendar import date_of
 from tallyhouse.functions.sales import classify_transaction, line_amount
-from tallyhouse.operators.grouping import dedupe_keep_first, rows_left_out
+from tallyhouse.operators.grouping import dedupe_keep_first
+from tallyhouse.operators.joins import lookup_few
 from tallyhouse.sources.inputs import RAW_COLUMNS
-from tallyhouse.sources.scratch import stage
 
 ROW_NUMBER = "source_row_number"
 
@@ -50,6 +51,10 @@ def type_lines(raw: DataFrame) -> DataFrame:
     return with_type_and_amount(raw.select(*kept, *_typed_columns())).select(*kept, *LINE_COLUMNS)
 
 
+def invoice_date() -> Column:
+    return date_of("invoice_ts")
+
+
 def validation_rules() -> dict[str, Column]:
     """When a typed line is rejected, by the name under which it is reported, in reporting order."""
     quantity, price = F.col("quantity"), F.col("unit_price")
@@ -91,21 +96,22 @@ def first_copies(accepted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_type_and_amount(first)
 
 
-def duplicate_lines(accepted: DataFrame, first: DataFrame) -> DataFrame:
-    """The accepted lines that are not among their ``first`` copies."""
-    return rows_left_out(accepted, first, [ROW_NUMBER])
-
+def count_copies(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`first_copies`, with each line's number of ``copies``, itself included."""
+    groups = typed.groupBy(*within, *BUSINESS_COLUMNS)
+    return with_type_and_amount(groups.agg(F.min(ROW_NUMBER).alias(ROW_NUMBER), F.count("*").alias("copies")))
 
-def quarantined_lines(typed: DataFrame, clean: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The invalid lines and the later copies, found together in one pass: they are all that is not ``clean``."""
-    set_aside = stage(rows_left_out(typed, clean, [*within, ROW_NUMBER]), "quarantine")
-    return invalid_lines(set_aside), accepted_lines(set_aside)
 
+def duplicate_lines(accepted: DataFrame, counted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The later copies among stored ``accepted`` lines, given :func:`count_copies` of them.
 
-def count_copies(typed: DataFrame) -> DataFrame:
-    """The first copy of every line, acceptable or not, with its number of ``copies``."""
-    groups = typed.groupBy(*BUSINESS_COLUMNS)
-    return with_type_and_amount(groups.agg(F.min(ROW_NUMBER).alias(ROW_NUMBER), F.count("*").alias("copies")))
+    Only the lines that have copies are looked up, so the others take part in no shuffle.
+    """
+    line = F.struct(*within, *BUSINESS_COLUMNS).alias("_line")
+    repeated = counted.where(F.col("copies") > 1).select(line, F.col(ROW_NUMBER).alias("_first"))
+    is_later = F.col(ROW_NUMBER) != F.col("_first")
+    later = lookup_few(accepted.select(line, ROW_NUMBER), repeated, "_line", condition=is_later)
+    return with_type_and_amount(later.select(ROW_NUMBER, "_line.*"))
 
 
 def count_outcomes(counted: DataFrame) -> DataFrame:

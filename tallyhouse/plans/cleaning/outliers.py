@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import period_label
@@ -16,6 +16,8 @@ from tallyhouse.sources.scratch import stage
 OUTLIER_PERCENTILE = 0.99
 
 _SEASON = ("stock_code", "quarter")
+_PRICE_STEPS = 10_000
+_SKETCH_TEAMS = 256
 
 
 def flag_outliers(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE) -> DataFrame:
@@ -49,22 +51,27 @@ def flag_seasonal_outliers(
     return judged.withColumns(flags).select("source_row_number", code, "peers.*", *flags)
 
 
-def estimate_limits(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE, rank_error: float = 0.0001) -> DataFrame:
+def estimate_limits(lines: DataFrame, percentile: float = OUTLIER_PERCENTILE, sketch_size: int = 16_384) -> DataFrame:
     """Estimated outlier limits per month and over ``ALL``, in one pass with bounded memory.
 
-    Each limit is a value that occurs (exact to 15 digits), within ``rank_error`` of the wanted rank.
+    Each limit is a value that occurs, within about 3 / ``sketch_size`` of the wanted rank. Prices are
+    sketched as whole ten-thousandths, which loses no digit. The tasks' KLL sketches are merged by
+    teams, then by month, then overall, so that no task merges many of them.
     """
-    accuracy = round(1 / rank_error)
-    periods = F.array(period_label("invoice_ts", "yyyy-MM"), F.lit("ALL"))
-    return (
-        lines.withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(
-            F.count("*").alias("lines"),
-            F.percentile_approx(units(), percentile, accuracy).alias("quantity_threshold"),
-            F.percentile_approx("unit_price", percentile, accuracy).alias("price_threshold"),
-        )
-    )
+
+    def merged(groups: GroupedData) -> DataFrame:
+        sketches = (F.kll_merge_agg_bigint(name, sketch_size).alias(name) for name in measures)
+        return groups.agg(F.sum("lines").alias("lines"), *sketches)
+
+    measures = {"quantities": units(), "prices": (F.col("unit_price") * _PRICE_STEPS).cast("bigint")}
+    keys = {"period": period_label("invoice_ts", "yyyy-MM"), "team": F.spark_partition_id() % _SKETCH_TEAMS}
+    sketches = (F.kll_sketch_agg_bigint(measure, sketch_size).alias(name) for name, measure in measures.items())
+    teams = lines.withColumns(keys).groupBy(*keys).agg(F.count("*").alias("lines"), *sketches)
+    months = merged(teams.groupBy("period"))
+    periods = merged(months.withColumn("period", F.explode(F.array("period", F.lit("ALL")))).groupBy("period"))
+    quantity, price = (F.kll_sketch_get_quantile_bigint(name, F.lit(percentile)) for name in measures)
+    price = (price.cast("decimal(18,0)") / _PRICE_STEPS).cast("decimal(18,4)")
+    return periods.select("period", "lines", quantity.alias("quantity_threshold"), price.alias("price_threshold"))
 
 
 def _peer_groups(lines: DataFrame, percentile: float) -> DataFrame:

@@ -22,10 +22,11 @@ def invalid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return Layers.for_output(spark, out_dir).write("invalid_sales", lines.invalid_lines(typed_feed(spark, data_dir)))
 
 
+@released_afterwards()
 def duplicate_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the second and later copies of each acceptable line."""
-    accepted = lines.accepted_lines(typed_feed(spark, data_dir))
-    copies = lines.duplicate_lines(accepted, lines.first_copies(accepted))
+    accepted = stage(lines.accepted_lines(typed_feed(spark, data_dir)).select(ROW_NUMBER, *lines.BUSINESS_COLUMNS))
+    copies = lines.duplicate_lines(accepted, lines.count_copies(accepted))
     return Layers.for_output(spark, out_dir).write("duplicate_sales", copies)
 
 

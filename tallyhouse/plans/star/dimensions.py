@@ -61,16 +61,19 @@ def dim_date(lines: DataFrame) -> DataFrame:
 
 
 def dim_invoice(lines: DataFrame) -> DataFrame:
+    return surrogate_keys(invoice_headers(lines), "invoice_no", "invoice_key")
+
+
+def invoice_headers(lines: DataFrame) -> DataFrame:
     """Each invoice with its earliest time, its largest customer id, and the type and country of its first line."""
     # Picking texts takes a sort, so the lines are first reduced by hashing to about one row per invoice.
     headers = lines.groupBy("invoice_no", "transaction_type", "country").agg(
         *(F.min(name).alias(name) for name in ("source_row_number", "invoice_ts")),
         F.max("customer_id").alias("customer_id"),
     )
-    invoices = headers.groupBy("invoice_no").agg(
+    return headers.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.min_by("transaction_type", "source_row_number").alias("transaction_type"),
         F.max("customer_id").alias("customer_id"),
         F.min_by("country", "source_row_number").alias("country"),
     )
-    return surrogate_keys(invoices, "invoice_no", "invoice_key")

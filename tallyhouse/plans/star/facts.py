@@ -50,10 +50,10 @@ def derive_star(clean: DataFrame) -> tuple[DataFrame, Star]:
 def lookup_keys(lines: DataFrame, *keyed_dimensions: DataFrame) -> DataFrame:
     """Add the surrogate key of each given dimension. Anonymous lines get the Unknown customer's.
 
-    No line is lost: one without a member keeps a null key, which the integrity checks report.
+    A line whose product or invoice is missing gives no fact, which the reconciliation check reports.
     """
     lookups = [
-        Lookup(dimension.select(business_key, key), business_key)
+        Lookup(dimension.select(business_key, key), business_key, "left" if key == "customer_key" else "inner")
         for dimension in keyed_dimensions
         for key, business_key in BUSINESS_KEYS.items()
         if key in dimension.columns

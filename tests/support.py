@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -12,10 +13,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import folders
+from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.inputs import SCHEMAS, input_path
 from tallyhouse.sources.table import local_rows
 
@@ -27,6 +30,46 @@ AS_IF_LARGE = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
+CRASH_POINTS = ("before", "during", "after")
+
+
+@contextmanager
+def crashing(point: str, commit: int) -> Iterator[None]:
+    """Expects the block to die at a commit: before its record is written, halfway through that, or just after."""
+    add = CommitLog.add
+
+    def add_and_die(log: CommitLog, number: int, record: dict) -> None:
+        if number != commit or point == "after":
+            add(log, number, record)
+        elif point == "during":
+            folders.write_text(log.spark, f"{log.folder}/_draft-torn", '{"tables": {')
+        if number == commit:
+            raise OSError("died at the commit")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="died at the commit"):
+        patch.setattr(CommitLog, "add", add_and_die)
+        yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of everything that is written in the block, intermediate tables included."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        execution = rows._jdf.queryExecution()
+        plans.append(rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        start(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_plan)
+        yield plans
+
+
+def shuffles_in(*plans: str) -> list[str]:
+    """The description of each shuffle: the columns it carries, and how it deals them out."""
+    return [step for plan in plans for step in re.findall(r"^\(\d+\) Exchange\n(.*\n.*)", plan, re.MULTILINE)]
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

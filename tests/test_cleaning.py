@@ -72,7 +72,8 @@ def test_copies_are_found_after_typing_and_among_valid_lines_only(spark):
     accepted = lines.accepted_lines(typed)
     first = lines.first_copies(accepted)
     assert_same_rows(first.select(lines.ROW_NUMBER), [(1,), (3,), (4,)])
-    assert_same_rows(lines.duplicate_lines(accepted, first).select(lines.ROW_NUMBER), [(2,), (5,)])
+    later = lines.duplicate_lines(accepted, lines.count_copies(accepted))
+    assert_same_rows(later.select(lines.ROW_NUMBER), [(2,), (5,)])
     assert tuples(lines.count_outcomes(lines.count_copies(typed))) == [(7, 3, 2, 2)]
 
 

@@ -1,9 +1,13 @@
 """The sketch-based jobs against exact figures."""
 
+from decimal import Decimal
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.cleaning.lines import type_lines
+from tallyhouse.plans.cleaning.outliers import estimate_limits
 from tallyhouse.plans.cleaning.queries import approx_outlier_thresholds
 from tallyhouse.plans.insights.products import dominant_products
 from tallyhouse.plans.insights.queries import approx_frequent_products
@@ -37,6 +41,20 @@ def test_thresholds_are_values_at_nearly_the_right_rank(spark, data):
     assert not periods
 
 
+@pytest.mark.parametrize("price", ["12345678901234.5678", "99999999999999.9999"])
+def test_a_threshold_keeps_all_eighteen_digits(spark, price):
+    limits = estimate_limits(type_lines(feed(spark, {"unit_price": price, "quantity": "-2147483648"})))
+    assert sorted(tuples(limits)) == [(period, 1, 2147483648, Decimal(price)) for period in ("2011-03", "ALL")]
+
+
+def test_thresholds_stay_close_for_far_more_values_than_a_sketch_holds(spark):
+    lines = spark.range(2_000_000, numPartitions=300).selectExpr(
+        "timestamp_ntz'2011-03-04' AS invoice_ts", "int(id) AS quantity", "(id / 100)::decimal(18,4) AS unit_price"
+    )
+    for _, count, quantity, price in tuples(estimate_limits(lines)):
+        assert count == 2_000_000 and abs(quantity - 1_980_000) < 1000 and abs(price - 19_800) < 10
+
+
 def test_distinct_counts_are_close_at_every_level(spark, data):
     periods = lines_by_period(data, "%Y-%m-%d", "%Y-%m", "%Y", "ALL")
     for period, count, invoices, customers in tuples(approx_distinct_rollup(spark, data)):

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tallyhouse.plans.cleaning.feed import clean_feed, typed_feed
+from tallyhouse.plans.cleaning.queries import duplicate_sales
 from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.insights import queries as insights
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.reports import queries as reports
 from tallyhouse.plans.star.queries import feed_star
-from tests.support import plan_of
+from tests.support import plan_of, shuffles_in, written_plans
 
 
 def operators(rows) -> list[str]:
@@ -50,3 +51,11 @@ def test_large_dimensions_are_joined_with_salt(spark, odd_data, as_if_large):
     fact = feed_star(spark, odd_data).fact_sales
     assert operators(fact).count("SortMergeJoin") == 3
     assert len(re.findall(r"Left keys .*_salt", plan_of(fact))) == 3
+
+
+def test_copies_are_found_with_one_parse_and_one_shuffle_of_all_lines(spark, small_data, as_if_large):
+    with written_plans() as plans:
+        duplicate_sales(spark, small_data)
+    assert sum(plan.count("as timestamp_ntz") for plan in plans) == 1 and "LeftAnti" not in "".join(plans)
+    on_all_lines = [plan for plan in plans if "tallyhouse-staged" in plan]
+    assert len([shuffle for shuffle in shuffles_in(*on_all_lines) if re.search("invoice_no|_line", shuffle)]) == 1
