@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VERSION_LENGTH = 12
+ROWS_DIGEST_KIND = "sha256-of-xxh64-record-hashes"
 
 _LANES = 2
 _SHA256_BLOCK_BYTES = 64

@@ -11,7 +11,10 @@ from tallyhouse.plans.cleaning.lines import accepted_lines
 from tallyhouse.plans.incremental.durable_keys import DurableProductKeys
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import DEFAULT_CUTS, cut_at
+from tallyhouse.plans.incremental.quarantine_replay import MendableLines
 from tallyhouse.plans.incremental.restatement import LiveSummary
+from tallyhouse.plans.incremental.star_load import IncrementalStar
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import output_folder
 
 
@@ -23,12 +26,30 @@ def incremental_line_merge(
     replay: Sequence[int] = (2,),
 ) -> DataFrame:
     """Merge the feed into a stored table load by load, then ``replay`` some loads, which changes nothing."""
-    feed, loads = raw_feed(spark, data_dir), cut_at(cuts)
-    merged = MergedLines(spark, output_folder(spark, out_dir)).catch_up(feed, loads)
-    for load in loads:
-        if load.number in replay:
-            merged.apply(feed, load)
-    return merged.read()
+    merged = MergedLines(spark, output_folder(spark, out_dir))
+    return merged.catch_up(raw_feed(spark, data_dir), cut_at(cuts), replay).read()
+
+
+def incremental_star_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cuts: Sequence[str] = DEFAULT_CUTS,
+    replay: Sequence[int] = (2,),
+) -> DataFrame:
+    """Merge the feed into a stored star load by load, under keys that never change; returns its facts."""
+    star = IncrementalStar(spark, output_folder(spark, out_dir))
+    return star.catch_up(raw_feed(spark, data_dir), cut_at(cuts), replay).read()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None, replays: int = 2) -> DataFrame:
+    """Apply the clerks' corrections to the stored quarantine, and report what became of each rejected line."""
+    stored = MendableLines(spark, output_folder(spark, out_dir))
+    if not stored.exists():
+        stored.load(raw_feed(spark, data_dir))
+    for _ in range(replays):
+        stored.replay(read_input(spark, data_dir, "line_corrections"))
+    return stored.outcomes()
 
 
 def durable_surrogate_keys(

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_of
 from tallyhouse.operators.grouping import union_all
+from tallyhouse.operators.joins import probably_in
 from tallyhouse.plans.cleaning.lines import BUSINESS_COLUMNS, LINE_SCHEMA, with_type_and_amount
 from tallyhouse.plans.star.facts import SUMMARY_SCHEMA, daily_summary
-from tallyhouse.sources.dated_tables import DatedFigures, DatedLog, days_in
+from tallyhouse.sources.dated_tables import DatedFigures, DatedLog
+from tallyhouse.sources.scratch import released_afterwards, stage
+from tallyhouse.sources.store import days_in
+from tallyhouse.sources.table import local_rows
 
 _RESTATED = ("invoice_count", "net_sales")
 
@@ -26,12 +30,36 @@ class DistinctLines(DatedLog):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LINE_SCHEMA, date_of("invoice_ts"))
 
+    @released_afterwards()
     def add(self, batch: int, accepted: DataFrame) -> set[date]:
         """Append the lines that no earlier batch had, and return the dates that gained any."""
-        days = days_in(accepted, date_of("invoice_ts")) if self.exists() else set()
-        known = self.read_days(days, F.col("batch") < batch).withColumn("is_known", F.lit(True))
-        lines = union_all(accepted, known).groupBy(*BUSINESS_COLUMNS).agg(F.count("is_known").alias("stored_copies"))
-        return self.write(batch, with_type_and_amount(lines.where(F.col("stored_copies") == 0)))
+        lines = accepted.select(*BUSINESS_COLUMNS)
+        if self.exists():
+            lines = stage(lines, "batch")
+            known = self.possible_copies(batch, lines).withColumn("is_known", F.lit(True))
+            counted = union_all(lines, known).groupBy(*BUSINESS_COLUMNS).agg(F.count("is_known").alias("stored_copies"))
+            return self.log(batch, with_type_and_amount(counted.where(F.col("stored_copies") == 0)))
+        return self.log(batch, with_type_and_amount(lines.distinct()))
+
+    def possible_copies(self, batch: int, lines: DataFrame) -> DataFrame:
+        """The lines of earlier batches that may equal one of ``lines``. The others are never shuffled."""
+        earlier = self.read_days(days_in(lines, date_of("invoice_ts")), F.col("batch") < batch)
+        return probably_in(earlier, lines, BUSINESS_COLUMNS)
+
+    def inventory(self) -> DataFrame:
+        """Per stored month: its lines, invoices and net sales, and the ``data_files`` that hold them."""
+        counts = [
+            {"year": month // 100, "month": month % 100, "data_files": files}
+            for month, files in self.file_counts().items()
+        ]
+        months = self.read().groupBy(F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month"))
+        figures = months.agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("invoice_no").alias("invoices"),
+            F.sum("line_amount").alias("net_sales"),
+        )
+        files = local_rows(self.store.spark, counts, "year int, month int, data_files bigint")
+        return figures.join(files, ["year", "month"])
 
 
 class LiveSummary:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
-from tallyhouse.functions.hashing import VERSION_LENGTH
+from tallyhouse.functions.hashing import ROWS_DIGEST_KIND, VERSION_LENGTH
 from tallyhouse.plans.ingest.deliveries import has_expected_header
 from tallyhouse.plans.ingest.versioning import first_deliveries, with_content_hash
 from tallyhouse.sources.inputs import RAW_SCHEMA
 from tallyhouse.sources.scratch import released_afterwards, stage
-from tallyhouse.sources.table import Table, local_rows
+from tallyhouse.sources.table import ZSTD, Table, local_rows
 
-MANIFEST_SCHEMA = "sha256 string, source_version string, source_path string, archived_at timestamp, file_bytes bigint"
+_ORIGIN = "source_version string, source_path string, archived_at timestamp, file_bytes bigint"
+_FILE_MANIFEST = f"sha256 string, {_ORIGIN}"
+_SNAPSHOT_MANIFEST = f"source_hash string, hash_kind string, {_ORIGIN}"
 
 
 class FileArchive:
@@ -30,7 +31,7 @@ class FileArchive:
         self.spark = spark
         schema = "source_version string, sha256 string, file_content binary"
         self.contents = Table(spark, f"{folder}/contents", schema, sort_by=("source_version",))
-        self.manifests = Table.json_lines(spark, f"{folder}/manifests", MANIFEST_SCHEMA)
+        self.manifests = Table.json_lines(spark, f"{folder}/manifests", _FILE_MANIFEST)
 
     def add(self, files: DataFrame) -> FileArchive:
         """Archive the new contents among the files that have the expected header, as of their first delivery."""
@@ -56,25 +57,30 @@ class Snapshots:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.manifests = Table.json_lines(spark, f"{folder}/manifests", MANIFEST_SCHEMA)
+        self.manifests = Table.json_lines(spark, f"{folder}/manifests", _SNAPSHOT_MANIFEST)
 
     def records(self, source_hash: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{source_hash[:VERSION_LENGTH]}", RAW_SCHEMA)
+        return Table(self.spark, f"{self.folder}/{source_hash[:VERSION_LENGTH]}", RAW_SCHEMA, options=ZSTD)
 
-    def keep(self, source_hash: str, read: Callable[[], DataFrame], path: str, size: int, now: datetime) -> Table:
-        """The snapshot of a version. ``read`` is only called if there is no complete one yet."""
-        version, records = source_hash[:VERSION_LENGTH], self.records(source_hash)
-        known = self.manifests.read().where(F.col("source_version") == version).first() if records.exists() else None
+    def manifest(self, source_hash: str) -> Row | None:
+        """The manifest of a version's snapshot, if there is a complete one."""
+        of_version = F.col("source_version") == source_hash[:VERSION_LENGTH]
+        return self.manifests.read().where(of_version).first() if self.records(source_hash).exists() else None
+
+    def keep(self, source_hash: str, rows: DataFrame, path: str, size: int, now: datetime) -> Table:
+        """The snapshot of a version. ``rows`` is only read if there is no complete one yet."""
+        version, records, known = source_hash[:VERSION_LENGTH], self.records(source_hash), self.manifest(source_hash)
         if known is None:
-            records.replace(read())
+            records.replace(rows)
             manifest = {
-                "sha256": source_hash,
+                "source_hash": source_hash,
+                "hash_kind": ROWS_DIGEST_KIND,
                 "source_version": version,
                 "source_path": path,
                 "archived_at": now,
                 "file_bytes": size,
             }
-            self.manifests.append(local_rows(self.spark, [manifest], MANIFEST_SCHEMA))
-        elif known.sha256 != source_hash:
-            raise DataQualityError(f"Version {version} is taken by another content, {known.sha256}.")
+            self.manifests.append(local_rows(self.spark, [manifest], self.manifests.schema))
+        elif known.source_hash != source_hash:
+            raise DataQualityError(f"Version {version} is taken by another content, {known.source_hash}.")
         return records

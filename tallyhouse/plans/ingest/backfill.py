@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.plans.cleaning import lines
-from tallyhouse.plans.ingest.deliveries import is_loadable, read_records, triage
+from tallyhouse.plans.ingest.deliveries import is_loadable, parse_files
 from tallyhouse.plans.operations.ledger import FAILED, ROW_COUNTS, SUCCESS
 from tallyhouse.plans.quality.checks import Thresholds, percentage_of_raw
 from tallyhouse.session import in_parallel
@@ -19,7 +19,7 @@ from tallyhouse.sources.table import Table
 
 # Where the lines of each outcome are kept, and their schema, by the name of their count.
 OUTCOME_TABLES = {
-    "clean_rows": ("staging/file_lines", lines.TYPED_SCHEMA),
+    "clean_rows": ("staging/file_lines", f"{lines.TYPED_SCHEMA}, copies bigint"),
     "rejected_rows": ("quarantine/invalid_file_lines", lines.INVALID_SCHEMA),
     "duplicate_rows": ("quarantine/duplicate_file_lines", lines.TYPED_SCHEMA),
 }
@@ -33,10 +33,12 @@ def sort_out(records: DataFrame, source: str, store: Callable[[str, DataFrame],
     ``store`` takes a key of ``OUTCOME_TABLES`` and the lines, and returns them as stored.
     """
     typed = stage(lines.type_lines(records), "typed")
-    clean = store("clean_rows", lines.first_copies(lines.accepted_lines(typed), [source]))
-    invalid, copies = lines.quarantined_lines(typed, clean, [source])
+    accepted = lines.accepted_lines(typed)
+    clean = store("clean_rows", lines.count_copies(accepted, [source]))
     rejected, duplicates = in_parallel(
-        records.sparkSession, lambda: store("rejected_rows", invalid), lambda: store("duplicate_rows", copies)
+        records.sparkSession,
+        lambda: store("rejected_rows", lines.invalid_lines(typed)),
+        lambda: store("duplicate_rows", lines.duplicate_lines(accepted, clean, [source])),
     )
     stored = zip(OUTCOME_TABLES, (clean, rejected, duplicates))
     tagged = union_all(*(rows.select(source, "line_amount", F.lit(name).alias("outcome")) for name, rows in stored))
@@ -48,6 +50,7 @@ def sort_out(records: DataFrame, source: str, store: Callable[[str, DataFrame],
     )
 
 
+@released_afterwards()
 def backfill(files: DataFrame, folder: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Load every delivered file, store its lines under its ``file_id``, and return one stored run record per file."""
     spark = files.sparkSession
@@ -56,10 +59,9 @@ def backfill(files: DataFrame, folder: str, thresholds: Thresholds = Thresholds(
         path, schema = OUTCOME_TABLES[outcome]
         return Table(spark, f"{folder}/{path}", f"file_id bigint, {schema}").replace(rows).read()
 
-    triaged = triage(files)
-    with released_afterwards():
-        totals = sort_out(read_records(triaged, "file_id"), "file_id", store)
-    counted = triaged.select("file_id", "file_status").join(totals, "file_id", "left").fillna(0, list(ROW_COUNTS))
+    parsed = parse_files(files)
+    totals = sort_out(parsed.records(), "file_id", store)
+    counted = parsed.verdicts.join(totals, "file_id", "left").fillna(0, list(ROW_COUNTS))
     runs = Table(spark, f"{folder}/metadata/backfill_runs", _RUN_SCHEMA)
     return runs.replace(_run_records(counted, thresholds)).read()
 

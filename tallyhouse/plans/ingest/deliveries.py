@@ -5,12 +5,17 @@ Each file is judged by itself inside the task that scans it, so a bad file never
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.functions.parsing import parsed_once
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.inputs import RAW_COLUMNS, SOURCE_HEADER
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import Table
 
 OK = "OK"
@@ -64,16 +69,44 @@ def triage(files: DataFrame) -> DataFrame:
 
 def read_records(triaged: DataFrame, *keep: str) -> DataFrame:
     """The records of the loadable files as text, numbered from 1 in each file, after the columns to ``keep``."""
-    records = triaged.select(*keep, F.posexplode("records").alias("position", "record"))
-    number = (F.col("position").cast("bigint") + 1).alias("source_row_number")
-    fields = records.select(*keep, number, csv_text.split_fields(F.col("record")).alias("fields"))
-    return fields.select(*keep, "source_row_number", *csv_text.field_values(F.col("fields"), RAW_COLUMNS))
+    return _split_fields(triaged.select(*keep, F.posexplode("records").alias("position", "record")), keep)
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The outcome of :func:`parse_files`. ``verdicts`` is what :func:`triage` gives, without bytes and records."""
+
+    verdicts: DataFrame
+    _records: DataFrame
+
+    def records(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The records of all loadable files, or of those ``chosen`` by ``file_id`` and then with its columns."""
+        if chosen is None:
+            return _split_fields(self._records, ["file_id"])
+        return _split_fields(lookup(self._records, chosen, "file_id", "inner"), chosen.columns)
+
+
+def parse_files(files: DataFrame) -> ParsedFiles:
+    """Parse every file once and store the result, for jobs that need the verdicts before they use the records."""
+    judged = triage(files).drop("file_content")
+    verdict = F.struct(*(name for name in judged.columns if name != "records"))
+    records = judged.select("*", F.posexplode_outer("records").alias("position", "record"))
+    # A file's verdict is stored with its first record, or alone if it has none.
+    once = F.when(F.coalesce("position", F.lit(0)) == 0, verdict).alias("verdict")
+    stored = stage(records.select("file_id", "position", "record", once), "parsed")
+    return ParsedFiles(stored.dropna(subset="verdict").select("verdict.*"), stored.drop("verdict").dropna())
 
 
 def refused_files_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/quarantine/refused_files", REFUSED_SCHEMA)
 
 
+def _split_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    number = (F.col("position").cast("bigint") + 1).alias("source_row_number")
+    fields = records.select(*keep, number, csv_text.split_fields(F.col("record")).alias("fields"))
+    return fields.select(*keep, "source_row_number", *csv_text.field_values(F.col("fields"), RAW_COLUMNS))
+
+
 def _text() -> Column:
     return F.col("file_content").cast("string")
 

@@ -50,7 +50,7 @@ def snapshot_source(spark: SparkSession, data_dir: str, out_dir: str | None = No
     feed, path = read_input(spark, data_dir, RAW), input_path(data_dir, RAW)
     identity = versioning.fingerprint_records(feed).first()
     snapshots = Snapshots(spark, f"{output_folder(spark, out_dir)}/archive/snapshots")
-    return snapshots.keep(identity.source_hash, lambda: feed, path, identity.text_bytes, datetime.now(UTC)).read()
+    return snapshots.keep(identity.source_hash, feed, path, identity.text_bytes, datetime.now(UTC)).read()
 
 
 def write_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,9 @@ def write_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def read_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw layer's table as it is stored in ``out_dir``; the invoice feed is stored there first if there is none."""
     layers = Layers.for_output(spark, out_dir)
-    return layers.read(RAW) if layers.table(RAW).exists() else write_layer(spark, data_dir, layers.folder)
+    if not layers.table(RAW).exists():
+        write_layer(spark, data_dir, layers.folder)
+    return layers.read(RAW)
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.functions.hashing import rows_digest, version_of
 from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_neighbours
-from tallyhouse.plans.ingest.deliveries import DELIVERY_ORDER, is_loadable, read_records, triage
+from tallyhouse.plans.ingest.deliveries import DELIVERY_ORDER, is_loadable, parse_files
 from tallyhouse.sources.inputs import RAW_COLUMNS
 from tallyhouse.sources.scratch import stage
 
@@ -53,9 +53,10 @@ def fingerprint_records(raw: DataFrame) -> DataFrame:
 def diff_versions(files: DataFrame) -> DataFrame:
     """For each loadable file: how many records it added, removed and kept against the one before under its path.
 
-    Records are compared as whole texts, wherever they stand, and repeats count.
+    Records are compared by the SHA-256 of their values, wherever they stand, and repeats count.
     """
-    loadable = triage(files).where(is_loadable()).select("source_path", *DELIVERY_ORDER, "record_count")
+    parsed = parse_files(files)
+    loadable = parsed.verdicts.where(is_loadable()).select("source_path", *DELIVERY_ORDER, "record_count")
     versions = with_neighbours(
         stage(loadable, "versions"),
         ["source_path"],
@@ -67,10 +68,11 @@ def diff_versions(files: DataFrame) -> DataFrame:
 
     # A record takes part in two comparisons: as the present of its own file and as the past of the next.
     pair = ["file_id", "next_file_id"]
-    records = read_records(triage(files.join(versions.select(*pair), "file_id")), *pair)
-    sides = records.select(F.posexplode(F.array(*pair)).alias("is_past", "file_id"), *RAW_COLUMNS)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256)).alias("digest")
+    records = parsed.records(versions.select(*pair)).select(*pair, digest)
+    sides = records.select(F.posexplode(F.array(*pair)).alias("is_past", "file_id"), "digest")
     in_both = F.least(F.sum("is_past"), F.count("*") - F.sum("is_past"))
-    shared = sides.dropna(subset="file_id").groupBy("file_id", *RAW_COLUMNS).agg(in_both.alias("kept"))
+    shared = sides.dropna(subset="file_id").groupBy("file_id", "digest").agg(in_both.alias("kept"))
     kept = or_zero("kept")
     return versions.join(shared.groupBy("file_id").agg(F.sum("kept").alias("kept")), "file_id", "left").select(
         "file_id",

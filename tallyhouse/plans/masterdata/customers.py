@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import default_country, parse_customer_id
 from tallyhouse.operators.grouping import latest_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_few
 from tallyhouse.operators.temporal import validity_periods
-from tallyhouse.plans.incremental.loads import IncrementalTable
+from tallyhouse.plans.incremental.loads import IncrementalTable, each_row_once
 from tallyhouse.plans.masterdata.products import RECORDING_ORDER
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.inputs import SCHEMAS
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.store import Revision, StoredTable
 
 _ID = "customer_id"
 _STATE = ("country", "segment", "is_deleted")
 _STATE_SCHEMA = f"{_ID} bigint, country string, segment string, is_deleted boolean"
 _CHANGE_SCHEMA = f"{_STATE_SCHEMA}, effective_at timestamp_ntz, recorded_at timestamp, change_id bigint"
-_PERIOD_SCHEMA = f"{_STATE_SCHEMA}, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
 
 def is_usable() -> Column:
@@ -58,46 +59,54 @@ def customer_history(log: DataFrame) -> DataFrame:
 class CurrentCustomers(IncrementalTable):
     """Present states. Deleted accounts stay stored as tombstones, so that an older change cannot revive them."""
 
+    _STATES = StoredTable("states", _CHANGE_SCHEMA, fold=deciding_changes)
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/metadata/current_customer_loads", "recorded_at")
-        self.table = KeyedTable(spark, f"{folder}/master/current_customers", _CHANGE_SCHEMA, _ID)
+        super().__init__(spark, f"{folder}/master/current_customers", "recorded_at")
 
     def read(self) -> DataFrame:
-        present = self.table.read().where(~F.col("is_deleted"))
+        present = self.store.current().read(self._STATES).where(~F.col("is_deleted"))
         return present.select(_ID, "country", "segment", "effective_at", "change_id")
 
-    def _merge(self, number: int, arrivals: DataFrame) -> None:
-        self.table.merge(typed_changes(arrivals), lambda stored, new: deciding_changes(stored.unionByName(new)))
+    def _merge(self, revision: Revision, number: int, arrivals: DataFrame) -> None:
+        revision.append(self._STATES, typed_changes(arrivals))
 
 
 class StoredCustomerHistory(IncrementalTable):
-    """Customer history that is maintained load by load.
+    """Customer history that is maintained load by load. A load rebuilds the periods of its own accounts only.
 
-    The standing changes are stored beside it: one that changes nothing today starts a period as soon
-    as a backdated change lands before it. A load rebuilds the periods of its own accounts only.
+    Every standing change is stored, with the period it opens, if any: one that changes nothing
+    today opens a period as soon as a backdated change lands before it.
     """
 
+    _CHANGES = StoredTable(
+        "changes",
+        f"{_CHANGE_SCHEMA}, valid_from timestamp_ntz, valid_to timestamp_ntz, revision int",
+        fold=partial(latest_per_key, keys=[_ID, "effective_at"], order=["revision"]),
+    )
+    _UNUSABLE = StoredTable("unusable_changes", SCHEMAS["customer_master"], fold=each_row_once)
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/metadata/customer_history_loads", "recorded_at")
-        self.changes = KeyedTable(spark, f"{folder}/master/customer_changes", _CHANGE_SCHEMA, _ID)
-        self.periods = KeyedTable(spark, f"{folder}/master/customer_history", _PERIOD_SCHEMA, _ID)
-        self.unusable = BatchTable(spark, f"{folder}/quarantine/customer_changes", SCHEMAS["customer_master"])
+        super().__init__(spark, f"{folder}/master/customer_history", "recorded_at")
 
     def read(self) -> DataFrame:
-        return _versions(self.periods.read())
+        return _versions(self.store.current().read(self._CHANGES).dropna(subset="valid_from"))
+
+    def unusable(self) -> DataFrame:
+        return self.store.current().read(self._UNUSABLE)
 
-    def _merge(self, number: int, arrivals: DataFrame) -> None:
+    def _merge(self, revision: Revision, number: int, arrivals: DataFrame) -> None:
         changes = typed_changes(arrivals)
+        accounts = changes.select(_ID).distinct()
+        stored = revision.read(self._CHANGES, narrow=lambda rows: lookup_few(rows, accounts, _ID))
+        standing = stage(_standing(stored.select(*changes.columns).unionByName(changes)), "standing")
+        opened = _periods(standing).select(_ID, F.col("valid_from").alias("effective_at"), "valid_from", "valid_to")
+        rebuilt = standing.join(opened, [_ID, "effective_at"], "left").withColumn("revision", F.lit(revision.number))
         in_parallel(
             self.spark,
-            lambda: self.changes.merge(changes, lambda stored, new: _standing(stored.unionByName(new))),
-            lambda: self.unusable.write(number, arrivals.where(~is_usable())),
+            lambda: revision.append(self._CHANGES, rebuilt),
+            lambda: revision.append(self._UNUSABLE, arrivals.where(~is_usable())),
         )
-        self.periods.merge(changes.select(_ID).distinct(), self._rebuild)
-
-    def _rebuild(self, stored: DataFrame, accounts: DataFrame) -> DataFrame:
-        rebuilt = _periods(lookup(self.changes.read_near(accounts), accounts, _ID, "left_semi"))
-        return lookup(stored, accounts, _ID, "left_anti").unionByName(rebuilt)
 
 
 def _standing(changes: DataFrame) -> DataFrame:

@@ -18,6 +18,27 @@ ROW_COUNTS = ("raw_rows", "clean_rows", "rejected_rows", "duplicate_rows")
 RUN_SCHEMA = """run_id string, source_hash string, source_path string, started_at timestamp, completed_at timestamp,
     status string, raw_rows bigint, clean_rows bigint, rejected_rows bigint, duplicate_rows bigint,
     error_message string"""
+BOUNDS_SCHEMA = """run_id string,
+    start struct<event_at: timestamp, event_id: bigint, source_hash: string, source_path: string>,
+    finish struct<event_at: timestamp, event_id: bigint, status: string, raw_rows: bigint, clean_rows: bigint,
+        rejected_rows: bigint, duplicate_rows: bigint, error_message: string>"""
+
+_IS_KNOWN = f"status IN ('{RUNNING}', '{SUCCESS}', '{FAILED}')"
+_BOUNDS = (
+    f"min(struct(event_at, event_id, source_hash, source_path)) FILTER (WHERE status = '{RUNNING}') AS start",
+    f"""max(struct(event_at, event_id, status, {", ".join(ROW_COUNTS)}, error_message))
+        FILTER (WHERE status != '{RUNNING}') AS finish""",
+)
+_RECORD = (
+    "run_id",
+    "start.source_hash",
+    "start.source_path",
+    "start.event_at AS started_at",
+    "finish.event_at AS completed_at",
+    f"coalesce(finish.status, '{RUNNING}') AS status",
+    *(f"if(finish.status = '{SUCCESS}', finish.{name}, NULL) AS {name}" for name in ROW_COUNTS),
+    f"if(finish.status = '{FAILED}', finish.error_message, NULL) AS error_message",
+)
 
 
 def new_run_id(started_at: datetime) -> str:
@@ -26,27 +47,27 @@ def new_run_id(started_at: datetime) -> str:
 
 
 def fold_runs(events: DataFrame) -> DataFrame:
-    """One row per run, from its earliest start and its latest end. Works on a batch and on a stream.
+    """One row per run, from its earliest start and its latest end.
 
     Order and repeats of events do not matter. A run without an end is still ``RUNNING``, and one
     without a start has no source.
     """
-    status, order = F.col("status"), ("event_at", "event_id")
-    start = F.when(status == RUNNING, F.struct(*order, "source_hash", "source_path"))
-    end = F.when(status != RUNNING, F.struct(*order, "status", *ROW_COUNTS, "error_message"))
-    known = events.where(status.isin(RUNNING, SUCCESS, FAILED))
-    runs = known.groupBy("run_id").agg(F.min(start).alias("start"), F.max(end).alias("end"))
-    outcome = F.col("end.status")
-    return runs.select(
-        "run_id",
-        "start.source_hash",
-        "start.source_path",
-        F.col("start.event_at").alias("started_at"),
-        F.col("end.event_at").alias("completed_at"),
-        F.coalesce(outcome, F.lit(RUNNING)).alias("status"),
-        *(F.when(outcome == SUCCESS, F.col(f"end.{name}")).alias(name) for name in ROW_COUNTS),
-        F.when(outcome == FAILED, F.col("end.error_message")).alias("error_message"),
-    )
+    return describe_runs(run_bounds(events))
+
+
+def run_bounds(events: DataFrame) -> DataFrame:
+    """Each run's earliest ``start`` event and latest ``finish`` event."""
+    return events.where(_IS_KNOWN).groupBy("run_id").agg(*map(F.expr, _BOUNDS))
+
+
+def describe_runs(bounds: DataFrame) -> DataFrame:
+    return bounds.selectExpr(*_RECORD)
+
+
+def runs_sql(events: str) -> str:
+    """:func:`fold_runs` as a statement over a relation, for a view."""
+    bounds = f"SELECT run_id, {', '.join(_BOUNDS)} FROM {events} WHERE {_IS_KNOWN} GROUP BY run_id"
+    return f"SELECT {', '.join(_RECORD)} FROM ({bounds})"
 
 
 def summarise_runs(runs: DataFrame) -> DataFrame:

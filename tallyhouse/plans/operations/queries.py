@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.operations import alerts, lineage, monitoring, versions
 from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs, summarise_runs
+from tallyhouse.plans.operations.review import review_sources
+from tallyhouse.plans.quality.history import QualityLog
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
 from tallyhouse.sources.table import Table
@@ -26,9 +28,9 @@ def upsert_dataset_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     """Upsert the source versions that loads have seen into a stored copy of the version registry."""
     registry = versions.version_registry(spark, _metadata(spark, out_dir))
     if not registry.exists():
-        registry.replace(read_input(spark, data_dir, "version_registry"))
+        registry.upsert(read_input(spark, data_dir, "version_registry"))
     seen = versions.versions_seen(read_input(spark, data_dir, "run_events"))
-    return versions.register_versions(registry, seen).read()
+    return registry.upsert(seen).read()
 
 
 def data_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,6 +44,12 @@ def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.trace_origins(read_input(spark, data_dir, "lineage_edges"))
 
 
+def latest_run_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each source's latest run with its stored quality report, and the version that was last loaded well."""
+    log = QualityLog(spark, f"{output_folder(spark, out_dir)}/quality")
+    return review_sources(_runs(spark, data_dir), log.catch_up_reports(read_input(spark, data_dir, "check_history")))
+
+
 def run_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's outcomes, load durations and longest streak of failures."""
     return monitoring.service_levels(_runs(spark, data_dir))

@@ -10,9 +10,24 @@ from tallyhouse.plans.operations.ledger import RUNNING
 from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.keyed_table import KeyedTable
 
+_REGISTERED = (
+    *(f"min_by({name}, revision) AS {name}" for name in ("archived_path", "file_bytes", "first_seen_at")),
+    "max(last_processed_at) AS last_processed_at",
+)
+
 
 def version_registry(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/dataset_versions", SCHEMAS["version_registry"], "source_hash")
+    """One row per hash. When a known hash is upserted, only ``last_processed_at`` can change, and only forwards."""
+
+    def keep_registered(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source_hash").agg(*map(F.expr, _REGISTERED), F.min("revision").alias("revision"))
+
+    return KeyedTable(spark, f"{folder}/dataset_versions", SCHEMAS["version_registry"], keep_registered)
+
+
+def registry_sql(upserts: str) -> str:
+    """The registry as a statement over the relation of its stored upserts, for a view."""
+    return f"SELECT source_hash, {', '.join(_REGISTERED)} FROM {upserts} GROUP BY source_hash"
 
 
 def versions_seen(events: DataFrame, archive_dir: str = "data/archive") -> DataFrame:
@@ -30,17 +45,3 @@ def versions_seen(events: DataFrame, archive_dir: str = "data/archive") -> DataF
         F.col("first.event_at").alias("first_seen_at"),
         "last_processed_at",
     )
-
-
-def register_versions(registry: KeyedTable, seen: DataFrame) -> KeyedTable:
-    """Upsert one row per hash. For a known hash only ``last_processed_at`` can change, and only forwards."""
-    return registry.merge(seen, _keep_registered)
-
-
-def _keep_registered(stored: DataFrame, seen: DataFrame) -> DataFrame:
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(seen.withColumn("is_new", F.lit(True)))
-    merged = rows.groupBy("source_hash").agg(
-        F.min(F.struct("is_new", "archived_path", "file_bytes", "first_seen_at")).alias("kept"),
-        F.max("last_processed_at").alias("last_processed_at"),
-    )
-    return merged.select("source_hash", "kept.*", "last_processed_at")

@@ -2,24 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.table import Table
+from tallyhouse.functions.calendar import year_month_of
+from tallyhouse.sources.store import Remove, Revision, Store, StoredTable, days_in
+
+TARGET_FILE_BYTES = 128 << 20
 
 
 class BatchTable:
-    """Each batch has its own folder, so a batch that is written again replaces itself and doubles nothing."""
+    """Every row carries its batch's number, so a batch that is written again replaces itself, even once compacted."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._whole = Table(spark, path, f"{schema}, batch bigint", ("batch",))
-        self._schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Callable[[], Column] | None = None):
+        self.store = Store(spark, path)
+        self._rows = StoredTable("rows", f"{schema}, batch bigint", day)
+
+    def exists(self) -> bool:
+        return self.store.current().number > 0
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch and return it as stored."""
-        return Table(self._whole.spark, self._whole.partition_path(batch), self._schema).replace(rows).read()
+        with self.store.revise() as revision:
+            last = revision.notes.get("last_batch", batch - 1)
+            if batch <= last:
+                self._withdraw(revision, batch)
+            revision.notes["last_batch"] = max(batch, last)
+            return revision.append(self._rows, rows.withColumn("batch", F.lit(batch).cast("bigint"))).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ``before`` a given one."""
-        rows = self._whole.read()
+        rows = self.store.current().read(self._rows)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, remove: Remove | None = None) -> None:
+        """Merge small files month by month, while nothing else writes. Compact months are not touched.
+
+        ``remove`` is offered every replaced folder; by default only those made in this run go.
+        """
+        store = Store(self.store.spark, self.store.folder, remove)
+        with store.revise() as revision:
+            revision.compact(self._rows, target_bytes)
+        store.sweep()
+
+    def file_counts(self) -> dict[int, int]:
+        """The number of live data files of each month, as ``yyyymm``."""
+        return self.store.current().file_counts(self._rows)
+
+    def _withdraw(self, revision: Revision, batch: int) -> None:
+        earlier = revision.read(self._rows).where(F.col("batch") == batch)
+        if not earlier.isEmpty():
+            months = set(map(year_month_of, days_in(earlier, self._rows.day()))) if self._rows.day else None
+            revision.replace(self._rows, revision.read(self._rows, months).where(F.col("batch") != batch), months)

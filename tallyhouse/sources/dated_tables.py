@@ -1,90 +1,44 @@
-"""Tables for work that is incremental by day: a growing log, and figures derived from it.
-
-Both are stored by month and sorted by date, so reading a few days opens only their months and
-lets Parquet statistics skip the other days. A list of days is bounded by the calendar.
-"""
+"""Tables for work that is incremental by day: a growing log, and figures derived from it."""
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.calendar import year_month, year_month_of
-from tallyhouse.sources import folders
-from tallyhouse.sources.table import Table, column_names
-
-_DAY = "stored_date"
-_MONTH = "year_month"
-
-
-def days_in(rows: DataFrame, day: Column) -> set[date]:
-    return {found for (found,) in rows.select(day).distinct().collect()}
-
-
-class _Dated:
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column, *subfolders: str):
-        partitions = (_MONTH, *subfolders)
-        stored = ", ".join([schema, f"{_DAY} date", *(f"{name} bigint" for name in partitions)])
-        self._table = Table(spark, path, stored, partitions, sort_by=(_DAY,))
-        self._columns = column_names(schema)
-        self._day = day
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def read(self) -> DataFrame:
-        return self._table.read().select(*self._columns)
-
-    def _months_of(self, days: Collection[date]) -> DataFrame:
-        return self._table.read_partitions(sorted(set(map(year_month_of, days))))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, self._day.alias(_DAY)).withColumn(_MONTH, year_month(_DAY))
+from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.store import Store, StoredTable, days_in
 
 
-class DatedLog(_Dated):
-    """Rows appended in numbered batches; a batch that is written again replaces itself."""
+class DatedLog(BatchTable):
+    """Rows appended in numbered batches, of which a few days can be read cheaply."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
-        super().__init__(spark, path, schema, day, "batch")
+        super().__init__(spark, path, schema, lambda: day)
 
-    def write(self, batch: int, rows: DataFrame) -> set[date]:
+    def log(self, batch: int, rows: DataFrame) -> set[date]:
         """Store one batch and return the days that it has rows for."""
-        self._table.replace_partitions(self._placed(rows).withColumn("batch", F.lit(batch)))
-        return days_in(self._table.read_folders(f"{_MONTH}=*/batch={batch:d}"), F.col(_DAY))
+        return days_in(self.write(batch, rows), self._rows.day())
 
     def read_days(self, days: Collection[date], batches: Column | None = None) -> DataFrame:
         """The rows of some days; ``batches`` is an optional condition on the ``batch`` number."""
-        rows = self._months_of(days).where(_on(days))
-        return (rows if batches is None else rows.where(batches)).select(*self._columns)
+        rows = self.store.current().read_days(self._rows, days)
+        return (rows if batches is None else rows.where(batches)).drop("batch")
 
 
-class DatedFigures(_Dated):
+class DatedFigures:
     """Rows derived from a log, which are replaced a whole day at a time. That is safe to repeat."""
 
-    def recompute(self, days: Collection[date], figures: Callable[[set[date]], DataFrame]) -> None:
-        """Replace the rows of ``days`` by their ``figures``. Only their months are rewritten; none may become empty.
-
-        A month without a folder is computed whole, which also restores one lost to a crash in mid-swap.
-        """
-        absent = {
-            first
-            for first in {day.replace(day=1) for day in days}
-            if not folders.exists(self._table.spark, self._table.partition_path(year_month_of(first)))
-        }
-        if days := set(days).union(*map(_days_of_month, absent)):
-            kept = self._months_of(days).where(~_on(days))
-            self._table.replace_partitions(kept.unionByName(self._placed(figures(days))))
-
-
-def _days_of_month(first: date) -> set[date]:
-    return {first.replace(day=day + 1) for day in range(monthrange(first.year, first.month)[1])}
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
+        self.store = Store(spark, path)
+        self._rows = StoredTable("rows", schema, lambda: day)
 
+    def read(self) -> DataFrame:
+        return self.store.current().read(self._rows)
 
-def _on(days: Collection[date]) -> Column:
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"{_DAY} IN ({listed})") if days else F.lit(False)
+    def recompute(self, days: Collection[date], figures: Callable[[set[date]], DataFrame]) -> None:
+        """Replace the rows of ``days`` by their ``figures``. Only their months are rewritten."""
+        if days:
+            with self.store.revise() as revision:
+                revision.replace_days(self._rows, days, figures(set(days)))

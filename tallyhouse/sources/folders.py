@@ -1,8 +1,9 @@
-"""Looking at folders through Hadoop's file system API, so that any URI Spark can read will do."""
+"""Folders and small files through Hadoop's file system API, so that any URI Spark can read will do."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it means the same from any working folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
@@ -35,3 +42,40 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of everything that a path or glob pattern names."""
     file_system, location = resolve(spark, pattern)
     return sum(file_system.getContentSummary(found.getPath()).getLength() for found in file_system.globStatus(location))
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders inside a folder; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, path) if entry.isDirectory())
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The sizes of the data files directly inside a folder."""
+    return [entry.getLen() for entry in _entries(spark, path) if entry.getPath().getName().startswith("part-")]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (file_system, location), (_, new_location) = resolve(spark, path), resolve(spark, new_path)
+    if file_system.exists(new_location):
+        raise FileExistsError(f"{new_path} exists already. Is another job writing there?")
+    if not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
+def _entries(spark: SparkSession, path: str):
+    file_system, location = resolve(spark, path)
+    return file_system.listStatus(location) if file_system.exists(location) else []

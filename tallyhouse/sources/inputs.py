@@ -48,6 +48,8 @@ SCHEMAS = {
         last_processed_at timestamp""",
     "lineage_edges": """run_id string, target_object string, source_object string, transformation string,
         recorded_at timestamp""",
+    "line_corrections": """correction_id bigint, source_row_number bigint, column_name string, new_value string,
+        corrected_at timestamp""",
 }
 
 # Tables whose rows are costly to parse, with a unique column by which to share them out.

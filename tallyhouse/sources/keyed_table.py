@@ -1,51 +1,30 @@
-"""A table that is upserted by key and has no natural time to be partitioned by."""
+"""A single table that is upserted by key."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.table import Table
-
-DEFAULT_BUCKETS = 8
+from tallyhouse.sources.store import Store, StoredTable
 
 
 class KeyedTable:
-    """Rows are kept in folders by a hash of ``key``, and an upsert rewrites only the folders it touches.
-
-    More ``buckets`` make a small upsert cheaper. They do not limit parallelism, since a large folder
-    is written by many tasks. The number must stay the same for the life of the table.
-    """
+    """An upsert stores only its own rows, with the number of its ``revision``, by which ``fold`` can tell their age."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Column | str, buckets: int = DEFAULT_BUCKETS):
-        self._table = Table(spark, path, f"{schema}, bucket int", ("bucket",))
-        self._key = key
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
+        self.store = Store(spark, path)
+        self.schema = f"{schema}, revision int"
+        self._rows = StoredTable("rows", self.schema, fold=fold)
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self.store.current().number > 0
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The folders in which these keys would lie."""
-        return self._table.read_partitions(self._table.partitions_of(self._bucketed(keys))).drop("bucket")
-
-    def replace(self, rows: DataFrame) -> KeyedTable:
-        self._table.replace(self._bucketed(rows))
-        return self
-
-    def merge(self, changes: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> KeyedTable:
-        """See :meth:`Table.merge`."""
+        return self.store.current().read(self._rows).drop("revision")
 
-        def fold_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._bucketed(fold(stored.drop("bucket"), new.drop("bucket")))
-
-        self._table.merge(self._bucketed(changes), fold_buckets)
+    def upsert(self, rows: DataFrame) -> KeyedTable:
+        with self.store.revise() as revision:
+            revision.append(self._rows, rows.withColumn("revision", F.lit(revision.number)))
         return self
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self._key), self._buckets).cast("int"))

@@ -3,8 +3,8 @@
 A result that several later steps read is written once as Parquet. Unlike a cache it outlives lost
 executors, later steps read only the columns they need, and the planner knows its true size.
 
-Every folder made here has a fresh random name and disappears when the application ends. Nothing
-outside those folders can be removed through this module.
+A working folder has a fresh random name and disappears when the application ends. Nothing but
+folders that this process made can be removed through this module.
 """
 
 from __future__ import annotations
@@ -39,11 +39,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty working folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/tallyhouse-{label}-{uuid.uuid4().hex}"
+    path = claim(spark, f"{shared_folder(spark)}/tallyhouse-{label}-{uuid.uuid4().hex}")
     file_system, location = folders.resolve(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _own_folders.add(path)
+    return path
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists. Only one that this call made can later be removed."""
+    file_system, location = folders.resolve(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        _own_folders.add(path)
     return path
 
 
@@ -57,7 +64,7 @@ def stage(rows: DataFrame, label: str = "staged") -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     if (scope := _scope.get()) is not None:
-        scope.callback(_remove_once, spark, path)
+        scope.callback(remove_if_own, spark, path)
     rows.write.mode("append").parquet(path)
     scan = spark.read.schema(rows.schema).parquet(path)
     _staged_in[scan] = path
@@ -68,7 +75,7 @@ def release(*scans: DataFrame) -> None:
     """Free results of :func:`stage` that nothing will read again. Any other frame is left alone."""
     for scan in scans:
         if scan in _staged_in:
-            _remove_once(scan.sparkSession, _staged_in.pop(scan))
+            remove_if_own(scan.sparkSession, _staged_in.pop(scan))
 
 
 @contextmanager
@@ -79,11 +86,16 @@ def released_afterwards() -> Iterator[None]:
         yield
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that this process made, or something inside one. Refuses any other path."""
+def is_own(path: str) -> bool:
+    """Whether a path is, or lies inside, a folder that this process made."""
     steps = path.split("/")
     ancestors = {"/".join(steps[: depth + 1]) for depth in range(len(steps)) if ".." not in steps[depth + 1 :]}
-    if ancestors.isdisjoint(_own_folders):
+    return not ancestors.isdisjoint(_own_folders)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made, or something inside one. Refuses any other path."""
+    if not is_own(path):
         raise PermissionError(f"{path} was not made by this run and is left alone.")
     file_system, location = folders.resolve(spark, path)
     file_system.delete(location, True)
@@ -91,6 +103,6 @@ def remove(spark: SparkSession, path: str) -> None:
     _own_folders.discard(path)
 
 
-def _remove_once(spark: SparkSession, path: str) -> None:
-    if path in _own_folders:
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    if is_own(path):
         remove(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 from typing import Any
@@ -18,6 +18,7 @@ from tallyhouse.sources import folders
 # With fewer shuffle partitions than this, a few dozen months hash onto them too unevenly.
 _FEWEST_WRITE_SLOTS = 128
 
+ZSTD = {"compression": "zstd"}
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -50,9 +51,9 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def json_lines(cls, spark: SparkSession, path: str, schema: str) -> Table:
+    def json_lines(cls, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
         """A table of one JSON document per row, with nulls spelled out and times in UTC."""
-        return cls(spark, path, schema, file_format="json", options=_JSON_OPTIONS)
+        return cls(spark, path, schema, partition_by, file_format="json", options=_JSON_OPTIONS)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -65,52 +66,29 @@ class Table:
         """The stored rows; none if the table was never written."""
         return self._load(self.path)
 
-    def read_partitions(self, values: Iterable[int]) -> DataFrame:
-        """The rows under some values of the first partition column. Other folders are not opened."""
-        alternatives = ",".join(f"{value:d}" for value in values)
-        return self.read_folders(f"{self.partition_by[0]}={{{alternatives}}}")
-
-    def read_folders(self, pattern: str) -> DataFrame:
-        """The rows in the partition folders that match a glob pattern."""
-        return self._load(f"{self.path}/{pattern}")
-
-    def partition_path(self, value: int) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value:d}"
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The values of the first partition column in ``rows``: one small number per folder."""
-        return sorted(value for (value,) in rows.select(self.partition_by[0]).distinct().collect())
+    def read_partition(self, value: int) -> DataFrame:
+        """The rows under one value of the first partition column. Other folders are not even listed."""
+        return self._load(f"{self.path}/{self.partition_by[0]}={value:d}")
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Make ``rows`` the whole table. ``clustered`` rows, read from equal partitions, need no shuffle."""
         self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
         return self
 
-    def append(self, rows: DataFrame) -> Table:
-        self._writer(rows).mode("append").save(self.path)
+    def append(self, rows: DataFrame, clustered: bool = False) -> Table:
+        self._writer(rows, clustered).mode("append").save(self.path)
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> Table:
-        """Replace the partitions that occur in ``rows``, which may be computed from those very partitions."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions.")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> Table:
+        """Replace the partitions that occur in ``rows``. Spark writes them aside and swaps them in at the end."""
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         return self
 
-    def merge(self, changes: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> Table:
-        """Upsert: the partitions that ``changes`` touches become ``fold(their rows, changes)``.
-
-        The other partitions are neither read nor written. ``changes`` is read twice, so stage it if
-        it is costly. ``fold`` must leave a row in each partition: keep tombstones for deletions.
-        """
-        stored = self.read_partitions(self.partitions_of(changes)) if self.exists() else self.read()
-        return self.replace_partitions(fold(stored, changes))
-
-    def _load(self, pattern: str) -> DataFrame:
-        if not folders.matches(self.spark, pattern):
+    def _load(self, path: str) -> DataFrame:
+        if not folders.exists(self.spark, path):
             return local_rows(self.spark, [], self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.options(basePath=self.path, **self.options).load(pattern).select(*self.columns)
+        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
+        return (reader if path == self.path else reader.option("basePath", self.path)).load(path).select(*self.columns)
 
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         rows = rows.select(*self.columns)

@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep stored tables current as data arrives.
 
 No line or event is ever too late for these tables, so no watermark could bound a state store
-without losing some. Small per-key aggregates live in Spark's state store. Memory that grows with
-the lines lives in date-sorted tables, of which a micro-batch reads only its own days.
+without losing some. Only figures per calendar day live in Spark's state store. Memory that grows
+with the data lives in tables, of which a micro-batch reads only its own days.
 
 Every write is safe to repeat, so a stopped stream resumes from its checkpoint without losing or
-doubling anything; ``docs/OPERATIONS.md`` names the one limit that plain Parquet folders put on this.
-Each job is a class whose ``writer`` can be started with any trigger.
+doubling anything. Each job is a class whose ``writer`` can be started with any trigger.
 """

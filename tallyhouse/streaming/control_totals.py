@@ -52,8 +52,8 @@ class ControlTotalStream:
         reduced = stage(totals(messages.groupBy(*column_names(_TOTAL_SCHEMA)), lines=F.lit(1), amount="line_amount"))
         total_days, arrival_days = in_parallel(
             messages.sparkSession,
-            lambda: self.totals.write(batch, reduced.where(is_total)),
-            lambda: self.arrivals.write(batch, reduced.where(~is_total)),
+            lambda: self.totals.log(batch, reduced.where(is_total)),
+            lambda: self.arrivals.log(batch, reduced.where(~is_total)),
         )
         self.matches.recompute(self._around(total_days | arrival_days), self._matches_of)
 

@@ -11,12 +11,11 @@ from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.grouping import totals
 from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.ingest.backfill import OUTCOME_TABLES, sort_out
-from tallyhouse.plans.ingest.deliveries import REFUSED_SCHEMA, is_loadable, read_records, triage
+from tallyhouse.plans.ingest.deliveries import REFUSED_SCHEMA, ParsedFiles, is_loadable, parse_files
 from tallyhouse.plans.ingest.versioning import with_content_hash
 from tallyhouse.plans.operations.ledger import ROW_COUNTS
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.scratch import stage
 from tallyhouse.streaming.runner import into_tables
 
 _FIGURES = (*ROW_COUNTS, "net_sales")
@@ -44,24 +43,24 @@ class FileIngestStream:
         return into_tables(files, self.folder, "file_ingest", self.apply)
 
     def apply(self, batch: int, files: DataFrame) -> None:
-        files = spread(files, "file_id")
-        judged = stage(with_content_hash(triage(files)).select("file_id", "source_path", "file_status", "sha256"))
+        parsed = parse_files(with_content_hash(spread(files, "file_id")))
         in_parallel(
-            judged.sparkSession,
-            lambda: self._load(batch, files, judged.where(is_loadable())),
-            lambda: self.refused.write(batch, judged.where(~is_loadable())),
+            files.sparkSession,
+            lambda: self._load(batch, parsed),
+            lambda: self.refused.write(batch, parsed.verdicts.where(~is_loadable())),
         )
 
     def read(self) -> DataFrame:
         """Per loaded content: how often it was delivered, and what became of its lines."""
         return totals(self.contents.read().groupBy("sha256"), "deliveries", *_FIGURES)
 
-    def _load(self, batch: int, files: DataFrame, loadable: DataFrame) -> None:
+    def _load(self, batch: int, parsed: ParsedFiles) -> None:
         def store(outcome: str, rows: DataFrame) -> DataFrame:
             return self.lines[outcome].write(batch, rows.withColumn("source_version", version_of("sha256")))
 
+        loadable = parsed.verdicts.where(is_loadable())
         delivered = loadable.groupBy("sha256").agg(F.count("*").alias("deliveries"), F.min("file_id").alias("file_id"))
         new = delivered.join(self.contents.read(before=batch).select("sha256").distinct(), "sha256", "left_anti")
-        records = read_records(triage(files.join(new.select("file_id", "sha256"), "file_id")), "sha256")
+        records = parsed.records(new.select("file_id", "sha256")).drop("file_id")
         figures = delivered.join(sort_out(records, "sha256", store), "sha256", "left")
         self.contents.write(batch, figures.withColumns({name: or_zero(name) for name in _FIGURES}))

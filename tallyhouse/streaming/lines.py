@@ -98,7 +98,7 @@ class HourlySalesStream:
         timely_days, late_days = in_parallel(
             accepted.sparkSession,
             lambda: self.timely.add(batch, accepted.where(~is_late)),
-            lambda: self.late.write(batch, accepted.where(is_late)),
+            lambda: self.late.log(batch, accepted.where(is_late)),
         )
         self.hours.recompute(timely_days | late_days, self._hours_of)
 

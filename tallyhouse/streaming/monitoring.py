@@ -1,4 +1,4 @@
-"""Streams that watch the loads: the daily rejection rate and the run table. Both are stateful aggregations."""
+"""Streams that watch the loads: the daily rejection rate and the run table."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.calendar import utc_date
 from tallyhouse.plans.cleaning.lines import is_rejected, type_lines
-from tallyhouse.plans.operations.ledger import RUN_SCHEMA, fold_runs
+from tallyhouse.plans.operations import ledger
 from tallyhouse.plans.quality.checks import Thresholds, percentage_of_raw
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import into_tables
 
@@ -47,20 +46,25 @@ class RejectionAlertStream:
 
 
 class RunLedgerStream:
-    """The run table, kept current from start and end events that come in any order."""
+    """The run table, kept current from start and end events that come in any order.
+
+    Each batch upserts what it knows of its runs, so the table is the stream's only memory.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        # A run id starts with its year and month, so the runs that are still changing share few folders.
-        self.runs = KeyedTable(spark, f"{folder}/metadata/live_runs", RUN_SCHEMA, F.substring("run_id", 1, 6), 64)
+        self.runs = KeyedTable(spark, f"{folder}/metadata/live_runs", ledger.BOUNDS_SCHEMA, _widest_bounds)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return into_tables(fold_runs(events), self.folder, "run_ledger", self.apply, mode="update")
+        return into_tables(events, self.folder, "run_ledger", self.apply)
 
-    def apply(self, batch: int, updates: DataFrame) -> None:
-        # Staged, because every further read of the batch would advance the state again.
-        changed = stage(updates, "updates")
-        self.runs.merge(changed, lambda stored, new: stored.join(new, "run_id", "left_anti").unionByName(new))
+    def apply(self, batch: int, events: DataFrame) -> None:
+        self.runs.upsert(ledger.run_bounds(events))
 
     def read(self) -> DataFrame:
-        return self.runs.read()
+        return ledger.describe_runs(self.runs.read())
+
+
+def _widest_bounds(bounds: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("finish", "revision"))
+    return bounds.groupBy("run_id").agg(F.min("start").alias("start"), *latest)

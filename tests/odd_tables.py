@@ -50,8 +50,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
+    feed = _invoice_feed(random)
     return {
-        "invoice_feed": _invoice_feed(random),
+        "invoice_feed": feed,
         "source_files": _source_files(random),
         "control_totals": _with_repeats(random, [_control_total(random, number) for number in range(150)]),
         "product_master": _with_repeats(random, [_product_change(random, number) for number in range(400)]),
@@ -60,6 +61,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "check_history": _with_repeats(random, _checks(random)),
         "version_registry": [_version(random, number) for number in range(0, 30, 3)],
         "lineage_edges": _with_repeats(random, _lineage_edges(random)),
+        "line_corrections": _with_repeats(random, _line_corrections(random, feed)),
     }
 
 
@@ -239,3 +241,21 @@ def _lineage_edges(random: Random) -> list[dict]:
         {"run_id": "downstream", "source_object": source, "target_object": target, "recorded_at": _instant(random)}
         for source, target in chain + tangle + calendar + odd
     ]
+
+
+def _line_corrections(random: Random, feed: list[dict]) -> list[dict]:
+    """Rival values for single columns, and lines retyped in full as copies of other lines."""
+    faulty = [line["source_row_number"] for line in feed if None in (line["quantity"], line["unit_price"])]
+    edits = [
+        (
+            _mostly(random, random.choice(faulty), feed[0]["source_row_number"], 10**9, None),
+            _mostly(random, random.choice(["quantity", "unit_price"]), "Quantity", "arrived_at", "country", None),
+            _mostly(random, "3", " 2.5", "x", None),
+        )
+        for _ in range(80)
+    ]
+    for line in (line for line in feed if line["invoice_date"] is None):
+        original = random.choice(feed)
+        edits += [(line["source_row_number"], name, original[name]) for name in RAW_COLUMNS]
+    names = "correction_id", "source_row_number", "column_name", "new_value", "corrected_at"
+    return [dict(zip(names, (number, *edit, _instant(random)))) for number, edit in enumerate(edits)]

@@ -1,4 +1,3 @@
-import shutil
 from datetime import datetime
 
 import pytest
@@ -8,12 +7,12 @@ from tallyhouse.plans.cleaning.lines import type_lines
 from tallyhouse.plans.incremental.durable_keys import DurableProductKeys
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import cut_at
-from tallyhouse.plans.incremental.restatement import LiveSummary
+from tallyhouse.plans.incremental.restatement import DistinctLines, LiveSummary
 from tallyhouse.plans.masterdata.customers import CurrentCustomers, StoredCustomerHistory
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sql_specs import load_sql
 from tests.comparison import assert_same_rows, run_sql, tuples
-from tests.support import feed, frame, stored_files, utc
+from tests.support import crashing, feed, frame, plan_of, shuffles_in, stored_files, utc
 
 
 def test_order_and_replays_of_loads_do_not_change_merged_lines(spark, odd_data, tmp_path):
@@ -22,7 +21,7 @@ def test_order_and_replays_of_loads_do_not_change_merged_lines(spark, odd_data,
     for load in (late, early, late):
         merged.apply(raw_feed(spark, odd_data), load)
     assert_same_rows(merged.read(), run_sql(odd_data, load_sql("incremental_line_merge")))
-    assert_same_rows(merged.quarantine.read(), run_sql(odd_data, load_sql("invalid_sales")))
+    assert_same_rows(merged.quarantined(), run_sql(odd_data, load_sql("invalid_sales")))
 
 
 @pytest.mark.parametrize(
@@ -42,7 +41,7 @@ def test_a_restart_skips_finished_loads_and_keeps_keys(spark, tmp_path):
     loads = cut_at(["2011-01-01", "2012-01-01"])
     DurableProductKeys(spark, str(tmp_path)).catch_up(raw, loads[:2])
     products = DurableProductKeys(spark, str(tmp_path)).catch_up(raw, loads)
-    assert_same_rows(products.finished.read().select("number"), [(1,), (2,), (3,)])
+    assert_same_rows(products.finished().select("number"), [(1,), (2,), (3,)])
     products.apply(raw, loads[1])
     assert_same_rows(products.read(), [("M", 1, 1, 1), ("A", 2, 2, 2), ("Z", 3, 2, 2), ("B", 4, 3, 3)])
 
@@ -87,10 +86,22 @@ def test_only_months_that_gain_lines_are_rewritten(spark, tmp_path):
     assert_same_rows(live.summary.read().select("month", "net_sales"), [(1, 5), (3, 15), (3, 5)])
 
 
-def test_a_replay_restores_a_month_that_was_lost_in_mid_swap(spark, tmp_path):
+def test_a_replay_brings_a_summary_up_to_date_that_died_after_its_lines_were_stored(spark, tmp_path):
     live = LiveSummary(spark, str(tmp_path))
     live.apply(1, type_lines(feed(spark, {"invoice_date": "2011-03-31 10:00:00"})))
-    live.apply(2, type_lines(feed(spark, {"quantity": "4"})))
-    shutil.rmtree(tmp_path / "cache/live_daily_summary/year_month=201103")
+    with crashing("after", commit=2):
+        live.apply(2, type_lines(feed(spark, {"quantity": "4"})))
+    assert_same_rows(live.summary.read().selectExpr("day(full_date)", "net_sales"), [(31, 5)])
     live.apply(2, type_lines(feed(spark, {"quantity": "4"})))
     assert_same_rows(live.summary.read().selectExpr("day(full_date)", "net_sales"), [(4, 10), (31, 5)])
+
+
+def test_a_late_line_meets_only_its_own_copies_of_the_stored_day(spark, tmp_path, as_if_large):
+    stored = DistinctLines(spark, str(tmp_path))
+    stored.add(1, type_lines(feed(spark, *({"quantity": str(number)} for number in range(1, 2000)))))
+    late = type_lines(feed(spark, {"quantity": "7"}, {"quantity": "5000"}))
+    compared = stored.possible_copies(2, late)
+    assert tuples(compared.select("quantity")) == [(7,)]
+    assert not [shuffle for shuffle in shuffles_in(plan_of(compared)) if "invoice_no" in shuffle]
+    stored.add(2, late)
+    assert stored.read().count() == 2000

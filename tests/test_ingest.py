@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import DataQualityError
+from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.ingest import deliveries, queries
 from tallyhouse.plans.ingest.archive import FileArchive
 from tallyhouse.plans.ingest.versioning import fingerprint_records
@@ -14,7 +15,7 @@ from tallyhouse.sources.csv_files import read_csv_source
 from tallyhouse.sources.inputs import SOURCE_HEADER
 from tests import by_hand
 from tests.comparison import assert_same_rows, tuples
-from tests.support import configured, feed, frame, read_rows, stored_files, utc
+from tests.support import configured, feed, frame, plan_of, read_rows, shuffles_in, stored_files, utc, written_plans
 
 HEADER = ",".join(SOURCE_HEADER)
 PLAIN_FIELDS = ["", "a", " b ", '7" pot', '7"', "S\\M", "NULL", "é", '""', '"x,y"', '"say ""hi"""', '",z"', "x\ry", "#"]
@@ -165,3 +166,40 @@ def test_one_bad_csv_file_fails_the_source_and_is_named(spark, tmp_path, content
     with pytest.raises(DataQualityError, match=complaint) as failure:
         read_csv_source(spark, f"{tmp_path}/*.csv")
     assert "bad.csv" in str(failure.value)
+
+
+def test_a_csv_record_may_span_any_number_of_lines(spark, tmp_path, either_plan):
+    value = "line,\n\n" * 50_001
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,2,3,4,5,6,7,8\n1,2,"{value}",4,5,6,7,8\n\n8,7,6,5,4,3,2,1\n')
+    found = read_csv_source(spark, str(tmp_path)).select("source_row_number", "description")
+    assert_same_rows(found, [(1, "3"), (2, value), (3, "6")])
+
+
+@pytest.mark.parametrize("last", ["1,2,3,4,5,6,7,8", '1,2,3,4,5,6,7",8'], ids=["never closed", "closed far away"])
+def test_a_stray_quote_fails_the_source_before_its_span_is_gathered(spark, tmp_path, last):
+    lines = [HEADER, '1,2,"two\nlines",4,5,6,7,8', '1,"2,3,4,5,6,7,8', *["1,2,3,4,5,6,7,8"] * 5000, last]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with written_plans() as plans, pytest.raises(DataQualityError, match="Record 2 "):
+        read_csv_source(spark, str(tmp_path))
+    assert "collect_list" not in "".join(plans)
+
+
+def test_one_quoted_line_break_shuffles_only_its_own_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *["1,2,3,4,5,6,7,8"] * 500, '1,2,"two\nlines",4,5,6,7,8']))
+    with written_plans() as plans:
+        records = read_csv_source(spark, str(tmp_path))
+    assert not [shuffle for shuffle in shuffles_in(*plans, plan_of(records)) if "value#" in shuffle]
+    assert len(shuffles_in(plan_of(records))) == 1 and records.count() == 501
+
+
+@pytest.mark.parametrize("name", ["version_diff", "backfill_runs", "stream_file_ingest"])
+def test_delivered_files_are_parsed_once_and_their_bytes_never_shuffled(spark, odd_data, as_if_large, name):
+    with written_plans() as plans:
+        plans.append(plan_of(all_jobs()[name](spark, odd_data)))
+    assert sum("file_content" in plan for plan in plans) == 1
+    assert not [shuffle for shuffle in shuffles_in(*plans) if "file_content" in shuffle]
+
+
+def test_a_stored_layer_is_read_as_it_is(spark, odd_data, small_data, tmp_path):
+    stored = queries.write_layer(spark, odd_data, str(tmp_path)).toArrow()
+    assert_same_rows(queries.read_layer(spark, small_data, str(tmp_path)), stored)

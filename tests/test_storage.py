@@ -1,12 +1,20 @@
+import shutil
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import latest_per_key
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import folders, scratch
+from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.commits import CommitLog
+from tallyhouse.sources.dated_tables import DatedLog
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.store import FOLDERS_BEFORE_MERGING
 from tests.comparison import assert_same_rows
-from tests.support import stored_files
+from tests.support import CRASH_POINTS, crashing, stored_files
 
 
 def test_staged_tables_lie_in_the_shared_folder_and_are_released_with_their_scope(spark):
@@ -36,13 +44,69 @@ def test_only_own_folders_can_be_removed(spark, tmp_path):
     assert tmp_path.exists() and not folders.exists(spark, own)
 
 
-def test_an_upsert_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, value bigint", "id")
+def test_claiming_a_folder_that_exists_gives_no_right_to_remove_it(spark, tmp_path):
+    assert not scratch.is_own(scratch.claim(spark, str(tmp_path)))
+    assert scratch.is_own(scratch.claim(spark, str(tmp_path / "new")))
+
+
+def data_files(folder):
+    return {name: at for name, at in stored_files(folder).items() if name.endswith(".parquet")}
+
+
+def test_the_latest_commit_is_found_and_never_overwritten(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    assert log.latest() == (0, {})
+    for number in range(1, 10):
+        log.add(number, {"text": "é" * number})
+        assert log.latest() == (number, {"text": "é" * number})
+    with pytest.raises(FileExistsError):
+        log.add(9, {})
+
+
+def test_small_upserts_leave_the_earlier_files_alone_and_do_not_pile_up(spark, tmp_path):
+    latest = partial(latest_per_key, keys=["id"], order=["revision"])
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", latest)
     assert table.read().isEmpty()
-    table.replace(spark.range(100).selectExpr("id", "id AS value"))
-    before = {name for name in stored_files(tmp_path) if name.endswith(".parquet")}
-    table.merge(
-        spark.range(1).selectExpr("id", "-1L AS value"), lambda stored, new: stored.join(new, "id", "anti").union(new)
-    )
-    assert len(before) == 8 and len(before - stored_files(tmp_path).keys()) == 1
-    assert_same_rows(table.read(), [(key, key or -1) for key in range(100)])
+    table.upsert(spark.range(20_000).selectExpr("id", "id AS value"))
+    before = data_files(tmp_path)
+    for turn in range(1, 15):
+        table.upsert(spark.range(100).selectExpr("id", f"-{turn}L AS value"))
+    assert before.items() <= data_files(tmp_path).items()
+    assert len(data_files(tmp_path)) < len(before) + FOLDERS_BEFORE_MERGING
+    assert_same_rows(table.read(), [(key, -14 if key < 100 else key) for key in range(20_000)])
+
+
+def test_many_batches_make_few_files_and_compaction_is_safe_to_repeat(spark, tmp_path, monkeypatch):
+    def batch(number):
+        return spark.range(number * 100, number * 100 + 100).selectExpr("id", "make_date(2011, 1 + id % 2, 1) AS day")
+
+    log = DatedLog(spark, str(tmp_path), "id bigint, day date", F.col("day"))
+    for number in range(14):
+        log.log(number, batch(number))
+        assert max(log.file_counts().values()) <= FOLDERS_BEFORE_MERGING
+    log.log(14, spark.sql("SELECT -1L AS id, DATE'2011-05-01' AS day"))
+    rows, may = log.read().toArrow(), {name: at for name, at in data_files(tmp_path).items() if "201105" in name}
+
+    for point in CRASH_POINTS:
+        with crashing(point, commit=16):
+            log.compact()
+        assert_same_rows(log.read(), rows)
+    assert log.file_counts() == {201101: 1, 201102: 1, 201105: 1}
+
+    monkeypatch.setattr(scratch, "_own_folders", set())
+    left_by_an_earlier_run = stored_files(tmp_path)
+    log.compact()
+    assert stored_files(tmp_path) == left_by_an_earlier_run and log.store.unused_folders()
+    log.compact(remove=shutil.rmtree)
+    assert len(data_files(tmp_path)) == 3 and may.items() < data_files(tmp_path).items()
+
+    log.log(13, batch(13))
+    assert_same_rows(log.read(), rows)
+
+
+def test_compaction_aims_at_the_target_size(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "noise bigint")
+    table.write(0, spark.range(60_000, numPartitions=24).selectExpr("xxhash64(id) AS noise"))
+    for _ in range(2):
+        table.compact(target_bytes=200_000)
+        assert (table.file_counts(), table.store.current().number, table.read().count()) == ({0: 3}, 2, 60_000)
