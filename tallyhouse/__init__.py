@@ -1,12 +1,14 @@
 """Tallyhouse: a sales warehouse on Apache Spark, from raw invoice lines to a checked star schema and reports."""
 
 from tallyhouse.errors import DataQualityError
+from tallyhouse.plans.governance.warehouse_purge import purge_warehouse
 from tallyhouse.plans.quality.checks import Thresholds, health
 from tallyhouse.plans.refresh.job import RunSummary, refresh
-from tallyhouse.plans.refresh.sources import CsvSource, DeliveredFiles, TableSource
+from tallyhouse.plans.refresh.sources import ArchivedVersion, CsvSource, DeliveredFiles, TableSource
 from tallyhouse.plans.refresh.warehouse import Warehouse
 
 __all__ = [
+    "ArchivedVersion",
     "CsvSource",
     "DataQualityError",
     "DeliveredFiles",
@@ -15,5 +17,6 @@ __all__ = [
     "Thresholds",
     "Warehouse",
     "health",
+    "purge_warehouse",
     "refresh",
 ]

@@ -15,7 +15,7 @@ from tallyhouse.errors import DataQualityError
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.quality.checks import Thresholds, health
 from tallyhouse.plans.refresh.job import refresh
-from tallyhouse.plans.refresh.sources import CsvSource
+from tallyhouse.plans.refresh.sources import ArchivedVersion, CsvSource
 from tallyhouse.plans.refresh.warehouse import Warehouse
 from tallyhouse.plans.reports.published import TABLE_REPORTS, WAREHOUSE_REPORTS, report
 from tallyhouse.plans.reports.standard import net_sales_for_year
@@ -41,6 +41,26 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(asdict(summary)))
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Roll a warehouse back to an archived source version and print the run's summary."""
+    summary = refresh(Warehouse(spark, options.warehouse), ArchivedVersion(options.version), _thresholds(options))
+    print(json.dumps(asdict(summary)))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a query on a warehouse's tables, which go by names like warehouse.fact_sales."""
+    Warehouse(spark, options.warehouse).register()
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
+def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the quality report that a run stored."""
+    stored = Warehouse(spark, options.warehouse).quality.open_report(options.run_id)
+    if (found := stored.selectExpr("to_json(struct(*))").first()) is None:
+        raise FileNotFoundError(f"{options.warehouse} has no quality report of {options.run_id}.")
+    print(found[0])
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Measure the quality checks anew on the stored tables."""
     checks = health(Warehouse(spark, options.warehouse).tables(options.run_id), _thresholds(options)).collect()
@@ -80,22 +100,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__, fromfile_prefix_chars="@")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_refresh, _check, _report, _year, _job):
+    for command in (_refresh, _restore, _check, _quality, _report, _sql, _year, _job):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
 
-    for command in (_refresh, _check, _report, _year):
+    for command in commands.keys() - {_job}:
         commands[command].add_argument("warehouse", help="the warehouse's root folder")
     for command in (_check, _report, _year):
         commands[command].add_argument("--run-id", help="read this run's tables and not the published ones")
-    for command in (_refresh, _check):
+    for command in (_refresh, _restore, _check):
         for limit in fields(Thresholds):
             flag = "--" + limit.name.replace("_", "-")
             commands[command].add_argument(flag, type=type(limit.default), default=limit.default, metavar="N")
-    for command in (_report, _job):
+    for command in (_report, _sql, _job):
         commands[command].add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     commands[_refresh].add_argument("source", help="a CSV file, a folder of them or a glob pattern")
+    commands[_restore].add_argument("version", help="the twelve digits of the source version")
+    commands[_quality].add_argument("run_id")
+    commands[_sql].add_argument("statement")
     commands[_report].add_argument("name", choices=[*TABLE_REPORTS, *WAREHOUSE_REPORTS])
     commands[_year].add_argument("year", type=int)
     commands[_year].add_argument("--explain", action="store_true", help="also print Spark's plan")

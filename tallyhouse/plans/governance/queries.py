@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.cleaning.feed import clean_feed
 from tallyhouse.plans.cleaning.outliers import flag_outliers
 from tallyhouse.plans.governance import masking, reconciliation, retention
+from tallyhouse.plans.governance.warehouse_purge import census, purge_warehouse
 from tallyhouse.plans.masterdata.customers import deleted_customers
-from tallyhouse.sources import scratch
+from tallyhouse.plans.refresh.queries import attempt_refresh, feed_source
+from tallyhouse.plans.refresh.warehouse import Warehouse
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
+from tallyhouse.sources.store import Remove, Store
 
 
 def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,16 +22,42 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return reconciliation.reconcile(clean_feed(spark, data_dir), read_input(spark, data_dir, "control_totals"))
 
 
-def masked_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export clean lines with customer ids replaced by tokens that depend on the configured secret."""
-    folder = f"{scratch.output_folder(spark, out_dir)}/exports"
-    return masking.export_masked(clean_feed(spark, data_dir), folder, masking.configured_secret(spark))
-
-
-@scratch.released_afterwards()
-def retention_purge(spark: SparkSession, data_dir: str, first_kept_month: int = 201007) -> DataFrame:
-    """Store the valid lines by month in a working folder of this run, and enforce retention on that table."""
-    valid = flag_outliers(scratch.stage(clean_feed(spark, data_dir)))
-    table = retention.store_by_month(valid, scratch.new_folder(spark, "retention"))
+def masked_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Export clean lines with customer ids replaced by tokens that depend on the given or configured secret."""
+    folder = f"{output_folder(spark, out_dir)}/exports"
+    return masking.export_masked(clean_feed(spark, data_dir), folder, secret or masking.configured_secret(spark))
+
+
+@released_afterwards()
+def retention_purge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_kept_month: int = 201007,
+    remove: Remove | None = None,
+) -> DataFrame:
+    """Enforce retention on the stored valid lines, which are first taken from the feed if there are none."""
+    store = Store(spark, f"{output_folder(spark, out_dir)}/staging/retained_lines", remove)
+    if not store.current().number:
+        with store.revise() as revision:
+            revision.replace(retention.RETAINED_LINES, flag_outliers(stage(clean_feed(spark, data_dir))))
     deleted = deleted_customers(read_input(spark, data_dir, "customer_master"))
-    return retention.enforce_retention(table, first_kept_month, deleted, partial(scratch.remove, spark))
+    return retention.enforce_retention(store, first_kept_month, deleted)
+
+
+def warehouse_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_kept_day: str = "2010-07-01",
+    remove: Remove | None = None,
+) -> DataFrame:
+    """Purge every layer and export of a warehouse, loading the feed first if it is empty; counts what is left."""
+    warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    if not warehouse.find_run():
+        attempt_refresh(warehouse, feed_source(spark, data_dir))
+    before = stage(census(warehouse).select("table_name", F.col("rows").alias("rows_before")), "census")
+    purge_warehouse(warehouse, first_kept_day, read_input(spark, data_dir, "customer_master"), remove)
+    return before.join(census(warehouse).withColumnRenamed("rows", "rows_after"), "table_name")

@@ -2,64 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import year_month
 from tallyhouse.functions.sales import only_if, or_zero
 from tallyhouse.operators.grouping import totals
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.cleaning.lines import VALID_SCHEMA
-from tallyhouse.sources.table import Table, local_rows
-
-_MONTH = "year_month"
+from tallyhouse.plans.cleaning.lines import VALID_SCHEMA, invoice_date
+from tallyhouse.sources.store import Store, StoredTable
+from tallyhouse.sources.table import local_rows
 
+RETAINED_LINES = StoredTable("lines", VALID_SCHEMA, invoice_date)
 
-def retained_lines(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/retained_lines", f"{VALID_SCHEMA}, {_MONTH} int", (_MONTH,))
+_MONTH = "year_month"
 
 
-def store_by_month(valid: DataFrame, folder: str) -> Table:
-    return retained_lines(valid.sparkSession, folder).replace(valid.withColumn(_MONTH, year_month("invoice_ts")))
+def erased(
+    rows: DataFrame, column: str, ids: DataFrame, typed: Column | None = None, blank: object = None
+) -> DataFrame:
+    """``rows`` with ``blank`` in a column wherever its value, or else its ``typed`` value, is among the ``ids``."""
+    keyed = rows.withColumn("_id", F.col(column) if typed is None else typed)
+    marked = lookup(keyed, ids.toDF("_id").withColumn("_erase", F.lit(True)), "_id")
+    return marked.withColumn(column, F.when(F.col("_erase"), blank).otherwise(F.col(column))).select(*rows.columns)
 
 
-def enforce_retention(
-    table: Table, first_kept_month: int, deleted: DataFrame, drop_folder: Callable[[str], None]
-) -> DataFrame:
+def enforce_retention(store: Store, first_kept_month: int, deleted: DataFrame) -> DataFrame:
     """Purge the months before ``first_kept_month`` (``yyyymm``) and erase the ``deleted`` ids from the others.
 
-    The table's owner supplies ``drop_folder``, which is called with each expired month's folder.
-    Only months that hold ids to erase are rewritten, so a second purge changes nothing. Returns,
+    Only months that hold ids to erase are rewritten, so a second purge changes nothing. Every
+    replaced folder is offered to the store's ``remove``, and it is an error if one stays. Returns,
     per month, what was removed and what the table holds afterwards.
     """
     expired, erase = F.col(_MONTH) < first_kept_month, F.col("erase")
-    to_erase = deleted.select("customer_id", F.lit(True).alias("erase"))
-    buyers = table.read().groupBy(_MONTH, F.when(~expired, F.col("customer_id")).alias("customer_id")).count()
+    buyers = _with_month(store).groupBy(_MONTH, F.when(~expired, F.col("customer_id")).alias("customer_id")).count()
     work = totals(
-        buyers.join(to_erase, "customer_id", "left").groupBy(_MONTH),
+        buyers.join(deleted.withColumn("erase", F.lit(True)), "customer_id", "left").groupBy(_MONTH),
         purged_lines=only_if(expired, "count"),
         erased_lines=only_if(erase, "count"),
     )
     months = [month.asDict() for month in work.collect()]
 
-    for month in months:
-        if month["purged_lines"]:
-            drop_folder(table.partition_path(month[_MONTH]))
-    if affected := [month[_MONTH] for month in months if month["erased_lines"]]:
-        marked = lookup(table.read_partitions(affected), to_erase, "customer_id")
-        table.replace_partitions(marked.withColumn("customer_id", F.when(erase.isNull(), F.col("customer_id"))))
-    return _report(table, local_rows(table.spark, months, work.schema.toDDL()))
+    with store.revise() as revision:
+        revision.replace(RETAINED_LINES, None, [month[_MONTH] for month in months if month["purged_lines"]])
+        if affected := [month[_MONTH] for month in months if month["erased_lines"]]:
+            anonymous = erased(revision.read(RETAINED_LINES, affected), "customer_id", deleted)
+            revision.replace(RETAINED_LINES, anonymous, affected)
+    store.sweep()
+    if left := store.unused_folders():
+        raise PermissionError(f"The table is purged, but {left[0]} still holds old rows and was not made by this run.")
+    return _report(store, local_rows(store.spark, months, work.schema.toDDL()))
+
+
+def _with_month(store: Store) -> DataFrame:
+    return store.current().read(RETAINED_LINES).withColumn(_MONTH, year_month("invoice_ts"))
 
 
-def _report(table: Table, work: DataFrame) -> DataFrame:
+def _report(store: Store, work: DataFrame) -> DataFrame:
     figures = {
         "kept_lines": F.count("*"),
         "known_customers": F.count_distinct("customer_id"),
         "net_sales": F.sum("line_amount"),
     }
-    left = table.read().groupBy(_MONTH).agg(*(figure.alias(name) for name, figure in figures.items()))
+    left = _with_month(store).groupBy(_MONTH).agg(*(figure.alias(name) for name, figure in figures.items()))
     return work.join(left, _MONTH, "left").select(
         F.expr(f"int({_MONTH} div 100)").alias("year"),
         (F.col(_MONTH) % 100).alias("month"),

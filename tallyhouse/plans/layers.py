@@ -14,7 +14,7 @@ from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA, SUMMARY_SC
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import RAW_SCHEMA
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import ZSTD, Table
 
 RAW = "invoice_feed"
 
@@ -58,7 +58,7 @@ class Layers:
     def table(self, name: str) -> Table:
         layer, schema, partition_by, sort_by = TABLES[name]
         path = self.raw_path if name == RAW and self.raw_path else f"{self.folder}/{layer}/{name}"
-        return Table(self.spark, path, schema, partition_by, sort_by)
+        return Table(self.spark, path, schema, partition_by, sort_by, options=ZSTD)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -73,8 +73,3 @@ class Layers:
     def write_all(self, **tables: DataFrame) -> None:
         """Replace several tables side by side."""
         in_parallel(self.spark, *(partial(self.table(name).replace, rows) for name, rows in tables.items()))
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in TABLES:
-            self.read(name).createOrReplaceTempView(name)

@@ -6,7 +6,7 @@ All tables are measured in one query that gives one row, and each check is an ex
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,17 +40,17 @@ class Thresholds:
     minimum_valid_rows: int = 1
 
 
-def measure(layers: Layers) -> DataFrame:
-    """One row with everything the checks need, counted on the stored tables."""
-    fact = layers.read("fact_sales")
+def measure(read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row with everything the checks need, counted on the tables that ``read`` gives by name."""
+    fact = read("fact_sales")
     return side_by_side(
-        row_count(layers.read(RAW), "raw_rows"),
-        row_count(layers.read("valid_sales"), "clean_rows"),
-        row_count(layers.read("invalid_sales"), "rejected_rows"),
-        row_count(layers.read("duplicate_sales"), "duplicate_rows"),
+        row_count(read(RAW), "raw_rows"),
+        row_count(read("valid_sales"), "clean_rows"),
+        row_count(read("invalid_sales"), "rejected_rows"),
+        row_count(read("duplicate_sales"), "duplicate_rows"),
         row_count(fact, "fact_rows"),
-        count_orphans(fact, layers.read("dim_product"), "product"),
-        count_orphans(fact, layers.read("dim_date"), "date"),
+        count_orphans(fact, read("dim_product"), "product"),
+        count_orphans(fact, read("dim_date"), "date"),
     )
 
 
@@ -75,7 +75,7 @@ def evaluate(
 
 def health(layers: Layers, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The checks measured anew on stored tables, each with the overall ``status``. Writes nothing."""
-    results = measure(layers).select(_results(thresholds, CHECK_NAMES).alias("results"))
+    results = measure(layers.read).select(_results(thresholds, CHECK_NAMES).alias("results"))
     blocked = F.exists("results", lambda result: blocks(result["severity"], result["passed"]))
     return results.select(F.inline("results"), verdict(blocked).alias("status"))
 

@@ -5,6 +5,7 @@ A check that was stored several times for one run counts once everywhere.
 
 from __future__ import annotations
 
+import zlib
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.table import Table
 
 _ENTRIES = "array<struct<name:string,severity:string,value:double,threshold:string,passed:boolean>>"
+_REPORT = f"run_id string, checked_at_utc timestamp, checks {_ENTRIES}"
+# A report lies on the shelf that the CRC-32 of its run id names.
+_SHELVES = 64
 
 
 class QualityLog:
@@ -26,9 +30,7 @@ class QualityLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.results = Table(spark, f"{folder}/check_results", SCHEMAS["check_history"])
-        self.reports = Table.json_lines(
-            spark, f"{folder}/reports", f"run_id string, checked_at_utc timestamp, checks {_ENTRIES}"
-        )
+        self.reports = Table.json_lines(spark, f"{folder}/reports", f"{_REPORT}, shelf int", ("shelf",))
         self.alerts = Table.json_lines(spark, f"{folder}/alerts", f"run_id string, alerts {_ENTRIES}, at timestamp")
 
     def record_run(self, checks: DataFrame) -> None:
@@ -36,13 +38,18 @@ class QualityLog:
         in_parallel(
             self.spark,
             lambda: self.results.append(checks),
-            lambda: self.reports.append(report_documents(checks)),
+            lambda: self.reports.append(_shelved(report_documents(checks)), clustered=True),
             lambda: self.alerts.append(alert_records(checks)),
         )
 
     def catch_up_reports(self, history: DataFrame) -> DataFrame:
         """Write the reports of the runs in ``history`` that have none yet, and return all reports."""
-        return _append_new_runs(self.reports, report_documents(history))
+        return _append_new_runs(self.reports, _shelved(report_documents(history))).drop("shelf")
+
+    def open_report(self, run_id: str) -> DataFrame:
+        """One run's report, or no row. Only its own shelf is read."""
+        shelf = self.reports.read_partition(zlib.crc32(run_id.encode()) % _SHELVES)
+        return shelf.where(F.col("run_id") == run_id).drop("shelf")
 
     def catch_up_alerts(self, history: DataFrame) -> DataFrame:
         """Alert on the runs in ``history`` that were not alerted yet, and return all alerts."""
@@ -119,5 +126,9 @@ def _entries() -> Column:
     return F.transform(ordered, lambda item: item.dropFields("place"))
 
 
+def _shelved(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("shelf", (F.crc32(F.col("run_id").cast("binary")) % _SHELVES).cast("int"))
+
+
 def _append_new_runs(log: Table, records: DataFrame) -> DataFrame:
     return log.append(records.join(log.read().select("run_id"), "run_id", "left_anti")).read()

@@ -1,38 +1,43 @@
-"""Quality jobs over the invoice feed and over the checks stored by past runs."""
+"""Quality jobs over the invoice feed and over the checks stored by past runs.
+
+A check that takes ``warehouse_dir`` measures that warehouse's published tables. Without it, it is a
+dry run on the tables that a load of the feed would build.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.grouping import row_count, side_by_side
+from tallyhouse.plans.cleaning import lines
 from tallyhouse.plans.cleaning.feed import clean_feed, raw_feed, typed_feed
-from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, accepted_lines, count_copies, count_outcomes
+from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER
 from tallyhouse.plans.cleaning.queries import layer_row_counts
+from tallyhouse.plans.layers import RAW
 from tallyhouse.plans.operations.ledger import fold_runs, new_run_id
 from tallyhouse.plans.quality import audits, checks, history
 from tallyhouse.plans.quality.history import QualityLog
+from tallyhouse.plans.quality.profile import profile_columns
+from tallyhouse.plans.refresh.warehouse import Warehouse
 from tallyhouse.plans.star.facts import derive_star
-from tallyhouse.plans.star.queries import feed_star
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import output_folder, released_afterwards, stage
 
 
 @released_afterwards()
 def check_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: checks.Thresholds = checks.Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    thresholds: checks.Thresholds = checks.Thresholds(),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Build the feed's star, run the seven checks on it, and add them to the check history as one run."""
-    counted = stage(count_copies(typed_feed(spark, data_dir)))
-    _, star = derive_star(accepted_lines(counted))
-    fact = stage(star.fact_sales.select("product_key", "date_key"))
-    metrics = side_by_side(
-        count_outcomes(counted),
-        row_count(fact, "fact_rows"),
-        checks.count_orphans(fact, star.dim_product, "product"),
-        checks.count_orphans(fact, star.dim_date, "date"),
-    )
+    """Run the seven checks, and add them to the check history as one run."""
+    metrics = checks.measure(_tables(spark, data_dir, warehouse_dir))
     now = datetime.now(UTC)
     run_id = new_run_id(now)
     results = history.stamp(checks.evaluate(metrics, thresholds), run_id, now)
@@ -69,8 +74,8 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where invoice, product and time fail to identify a clean line."""
-    lines = clean_feed(spark, data_dir).select(*LINE_KEY, ROW_NUMBER, "quantity", "unit_price", "line_amount")
-    return audits.line_key_collisions(stage(lines))
+    keyed = clean_feed(spark, data_dir).select(*LINE_KEY, ROW_NUMBER, "quantity", "unit_price", "line_amount")
+    return audits.line_key_collisions(stage(keyed))
 
 
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +83,9 @@ def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rejection_breakdown(typed_feed(spark, data_dir))
 
 
-def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_uniqueness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The number of facts beside the number of different fact keys."""
-    return audits.key_uniqueness(feed_star(spark, data_dir).fact_sales)
+    return audits.key_uniqueness(_tables(spark, data_dir, warehouse_dir)("fact_sales"))
 
 
 def source_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,26 +108,44 @@ def duplicate_row_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.evaluate(layer_row_counts(spark, data_dir), names=["duplicate_row_percentage"])
 
 
-def product_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_referential_integrity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One check alone: every fact has its product."""
-    star = feed_star(spark, data_dir)
-    orphans = checks.count_orphans(star.fact_sales, star.dim_product, "product")
+    read = _tables(spark, data_dir, warehouse_dir)
+    orphans = checks.count_orphans(read("fact_sales"), read("dim_product"), "product")
     return checks.evaluate(orphans, names=["product_referential_integrity"])
 
 
-def date_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_referential_integrity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One check alone: every fact has its calendar date."""
-    star = feed_star(spark, data_dir)
-    orphans = checks.count_orphans(star.fact_sales, star.dim_date, "date")
+    read = _tables(spark, data_dir, warehouse_dir)
+    orphans = checks.count_orphans(read("fact_sales"), read("dim_date"), "date")
     return checks.evaluate(orphans, names=["date_referential_integrity"])
 
 
-def fact_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_row_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One check alone: there are as many facts as valid lines."""
-    valid, star = derive_star(stage(clean_feed(spark, data_dir)))
-    counts = side_by_side(row_count(valid, "clean_rows"), row_count(star.fact_sales, "fact_rows"))
+    read = _tables(spark, data_dir, warehouse_dir)
+    counts = side_by_side(row_count(read("valid_sales"), "clean_rows"), row_count(read("fact_sales"), "fact_rows"))
     return checks.evaluate(counts, names=["fact_row_reconciliation"])
 
 
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source column by month of arrival: its missing, unreadable and dominant values."""
+    return profile_columns(raw_feed(spark, data_dir))
+
+
+def _tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Callable[[str], DataFrame]:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).tables().read
+    typed = stage(typed_feed(spark, data_dir).select(ROW_NUMBER, *lines.BUSINESS_COLUMNS), "typed")
+    accepted, invalid = lines.accepted_lines(typed), lines.invalid_lines(typed)
+    clean = stage(lines.count_copies(accepted), "clean")
+    (valid, star), duplicates = in_parallel(
+        spark, lambda: derive_star(clean.drop("copies")), lambda: lines.duplicate_lines(accepted, clean)
+    )
+    layers = {RAW: typed, "valid_sales": valid, "invalid_sales": invalid, "duplicate_sales": duplicates}
+    return (layers | star._asdict()).__getitem__
+
+
 def _log(spark: SparkSession, out_dir: str | None) -> QualityLog:
     return QualityLog(spark, f"{output_folder(spark, out_dir)}/quality")

@@ -14,13 +14,11 @@ from tallyhouse.plans.cleaning import lines
 from tallyhouse.plans.layers import RAW, Layers
 from tallyhouse.plans.operations.ledger import FAILED, ROW_COUNTS, RUN_SCHEMA, RUNNING, SUCCESS, new_run_id
 from tallyhouse.plans.operations.lineage import load_edges
-from tallyhouse.plans.operations.versions import register_versions
 from tallyhouse.plans.quality import checks, history
 from tallyhouse.plans.refresh.sources import Source, SourceVersion
 from tallyhouse.plans.refresh.warehouse import Warehouse
 from tallyhouse.plans.star.facts import daily_summary, derive_star
 from tallyhouse.session import in_parallel
-from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import released_afterwards, stage
 from tallyhouse.sources.table import local_rows
 
@@ -50,23 +48,25 @@ def refresh(
     ``run_id`` must be new; by default one is made up.
     """
     started_at = datetime.now(UTC)
-    run_id = folders.plain_name(run_id or new_run_id(started_at))
-    if folders.exists(warehouse.spark, warehouse.build_folder(run_id)):
+    if run_id and warehouse.find_run(run_id):
         raise ValueError(f"The run id {run_id} is taken.")
+    run_id = run_id or new_run_id(started_at)
     try:
         with released_afterwards():
             version = _start(warehouse, source, run_id, started_at)
-            tables = warehouse.build(run_id, version.source_hash)
-            in_parallel(
-                warehouse.spark,
-                lambda: _register(warehouse, version, started_at),
-                lambda: rebuild_tables(tables.read(RAW), tables),
-            )
+            with warehouse.new_build(run_id, version.source_hash) as tables:
+                in_parallel(
+                    warehouse.spark,
+                    lambda: _register(warehouse, version, started_at),
+                    lambda: rebuild_tables(tables.read(RAW), tables),
+                )
             counts = _check(warehouse, tables, thresholds, run_id)
             completed_at = _publish(warehouse, tables, version.source_hash, run_id, counts)
     except Exception as error:
         _record_failure(warehouse, run_id, error)
         raise
+    finally:
+        warehouse.update_names()
     summary = RunSummary(
         run_id=run_id,
         status=SUCCESS,
@@ -82,15 +82,15 @@ def refresh(
 def rebuild_tables(raw: DataFrame, tables: Layers) -> None:
     """Write the staging, quarantine, warehouse and summary tables. Lines are typed once and deduplicated once."""
     typed = tables.write("typed_sales", lines.type_lines(raw))
-    clean = stage(lines.first_copies(lines.accepted_lines(typed)), "clean")
+    clean = stage(lines.count_copies(lines.accepted_lines(typed)), "clean")
 
     def write_star() -> None:
-        valid, star = derive_star(clean)
+        valid, star = derive_star(clean.drop("copies"))
         tables.write_all(**star._asdict(), valid_sales=valid)
 
     def write_quarantine() -> None:
-        invalid, duplicates = lines.quarantined_lines(typed, clean)
-        tables.write_all(invalid_sales=invalid, duplicate_sales=duplicates)
+        duplicates = lines.duplicate_lines(lines.accepted_lines(typed), clean)
+        tables.write_all(invalid_sales=lines.invalid_lines(typed), duplicate_sales=duplicates)
 
     def write_summary() -> None:
         tables.write("daily_sales_summary", daily_summary(clean))
@@ -107,7 +107,7 @@ def _start(warehouse: Warehouse, source: Source, run_id: str, now: datetime) ->
     finally:
         warehouse.log_event(run_id, RUNNING, now, source_path=source.path, **identity)
     logger.info("Run %s loads %s as %s", run_id, source.path, version.source_hash)
-    warehouse.snapshots.keep(version.source_hash, version.read, source.path, version.file_bytes, now)
+    warehouse.snapshots.keep(version.source_hash, version.records, source.path, version.file_bytes, now)
     return version
 
 
@@ -121,12 +121,12 @@ def _register(warehouse: Warehouse, version: SourceVersion, now: datetime) -> No
     if version.parts is not None:
         seen = seen.unionByName(version.parts.withColumn("archived_path", F.lit(warehouse.files.contents.path)))
     times = {"first_seen_at": F.lit(now), "last_processed_at": F.lit(now)}
-    register_versions(warehouse.versions, seen.withColumns(times))
+    warehouse.versions.upsert(seen.withColumns(times))
 
 
 def _check(warehouse: Warehouse, tables: Layers, thresholds: checks.Thresholds, run_id: str) -> dict[str, int]:
     """Store the checks, their report and their alert, and only then stop on a critical failure."""
-    measured = checks.measure(tables)
+    measured = checks.measure(tables.read)
     metrics = measured.first().asDict()
     results = checks.evaluate(local_rows(warehouse.spark, [metrics], measured.schema.toDDL()), thresholds)
     warehouse.quality.record_run(history.stamp(results, run_id, datetime.now(UTC)))

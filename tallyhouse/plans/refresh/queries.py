@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
 from tallyhouse.functions.calendar import utc_instant
-from tallyhouse.functions.hashing import version_of
+from tallyhouse.functions.hashing import VERSION_LENGTH, version_of
 from tallyhouse.operators.grouping import row_count, union_all
 from tallyhouse.plans.cleaning.feed import raw_feed
 from tallyhouse.plans.operations.ledger import ROW_COUNTS, SUCCESS, new_run_id
 from tallyhouse.plans.quality.audits import reconcile_layers
 from tallyhouse.plans.quality.checks import Thresholds, health
 from tallyhouse.plans.refresh.job import refresh
-from tallyhouse.plans.refresh.sources import DeliveredFiles, Source, TableSource
+from tallyhouse.plans.refresh.sources import ArchivedVersion, DeliveredFiles, Source, TableSource
 from tallyhouse.plans.refresh.warehouse import Warehouse
-from tallyhouse.plans.star.facts import FACT_PARTITIONS
+from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.table import local_rows
 
 
 def feed_source(spark: SparkSession, data_dir: str, arrived_before: str | None = None) -> TableSource:
@@ -95,6 +96,35 @@ def refresh_changed_source(
     return exported.select("run_number", *FACT_PARTITIONS, "fact_rows", "net_sales", "in_warehouse")
 
 
+def restore_from_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, earlier: str = "2011-10-01"
+) -> DataFrame:
+    """Load the feed as it stood ``earlier`` and as it stands, then roll back; returns the restored fact, if any."""
+    warehouse = _warehouse(spark, out_dir)
+    first, _ = (attempt_refresh(warehouse, feed_source(spark, data_dir, until)) for until in (earlier, None))
+    restore = attempt_refresh(warehouse, ArchivedVersion(warehouse.find_run(first).source_hash[:VERSION_LENGTH]))
+    if warehouse.find_run(restore).status != SUCCESS:
+        return local_rows(spark, [], FACT_SCHEMA)
+    return warehouse.tables().read("fact_sales")
+
+
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    earlier: str = "2011-10-01",
+    refused: str = "2011-01-01",
+) -> DataFrame:
+    """Load an earlier feed, the whole feed twice and one that is refused; counts all tables by their SQL names."""
+    warehouse = _warehouse(spark, out_dir)
+    for until in (earlier, None, None):
+        attempt_refresh(warehouse, feed_source(spark, data_dir, until))
+    too_short = feed_source(spark, data_dir, refused)
+    attempt_refresh(warehouse, too_short, Thresholds(minimum_valid_rows=too_short.rows.count() + 1))
+    counts = (f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in warehouse.register())
+    return spark.sql(" UNION ALL ".join(counts)).withColumn("stored_builds", F.lit(len(warehouse.build_folders())))
+
+
 def warehouse_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:

@@ -1,8 +1,11 @@
-"""What a refresh can load: a table of raw lines, CSV files in storage, or a table of delivered files."""
+"""What a refresh can load: a table of raw lines, CSV files, a table of delivered files, or an archived version.
+
+Every source is identified by its numbered records, so the same records are the same version
+whatever their size and line ends, and however they are cut into files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,16 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import DataQualityError
-from tallyhouse.functions.hashing import rows_digest
+from tallyhouse.functions.hashing import version_of
 from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.grouping import latest_per_key
+from tallyhouse.operators.joins import lookup_few
 from tallyhouse.operators.ordering import running_sums
 from tallyhouse.plans.ingest import deliveries
 from tallyhouse.plans.ingest.versioning import fingerprint_records, with_content_hash
 from tallyhouse.plans.refresh.warehouse import Warehouse
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import folders
-from tallyhouse.sources.csv_files import list_files, read_csv_source
+from tallyhouse.sources.csv_files import read_csv_source
 from tallyhouse.sources.inputs import RAW_SCHEMA
 from tallyhouse.sources.scratch import stage
 
@@ -31,9 +35,15 @@ class SourceVersion:
 
     source_hash: str
     file_bytes: int
-    read: Callable[[], DataFrame]
+    records: DataFrame
     parts: DataFrame | None = None
 
+    @classmethod
+    def of(cls, records: DataFrame, file_bytes: int | None = None, parts: DataFrame | None = None) -> SourceVersion:
+        """Identify numbered raw records. Without ``file_bytes``, the size of their values stands in."""
+        identity = fingerprint_records(records).first()
+        return cls(identity.source_hash, identity.text_bytes if file_bytes is None else file_bytes, records, parts)
+
 
 class Source(Protocol):
     path: str
@@ -53,60 +63,69 @@ class TableSource:
         expected = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(RAW_SCHEMA)]
         if lacking := [f"{name} {kind}" for name, kind in expected if (name, kind) not in self.rows.dtypes]:
             raise DataQualityError(f"{self.path} lacks the columns {', '.join(lacking)}.")
-        identity = fingerprint_records(self.rows).first()
-        return SourceVersion(identity.source_hash, identity.text_bytes, lambda: self.rows)
+        return SourceVersion.of(self.rows)
 
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A CSV file, or a folder or pattern of files that count as one source in the order of their names.
-
-    A single file of up to ``hashed_whole_bytes`` is identified by the SHA-256 of its bytes, as
-    ``sha256sum`` gives it. That hash takes one task, so other sources are identified by their records.
-    """
+    """A CSV file, or a folder or pattern of files that count as one source in the order of their names."""
 
     path: str
-    hashed_whole_bytes: int = 128 << 20
 
     def open(self, warehouse: Warehouse, run_id: str) -> SourceVersion:
-        spark = warehouse.spark
-        single = len(list_files(spark, self.path)) == 1
-        size = folders.size_in_bytes(spark, self.path)
-        if single and 0 < size <= self.hashed_whole_bytes:
-            sha256 = spark.read.format("binaryFile").load(self.path).select(F.sha2("content", 256)).first()[0]
-            return SourceVersion(sha256, size, lambda: read_csv_source(spark, self.path))
-        records = read_csv_source(spark, self.path)
-        return SourceVersion(fingerprint_records(records).first().source_hash, size, lambda: records)
+        records = read_csv_source(warehouse.spark, self.path)
+        return SourceVersion.of(records, folders.size_in_bytes(warehouse.spark, self.path))
 
 
 @dataclass(frozen=True)
 class DeliveredFiles:
     """The newest loadable delivery under each path, joined into one source in the order of the paths.
 
-    Opening it archives those files and lists the refused deliveries among the run's tables.
+    Opening it archives those files and records the refused deliveries.
     """
 
     files: DataFrame
     path: str
 
     def open(self, warehouse: Warehouse, run_id: str) -> SourceVersion:
-        spark, loadable = warehouse.spark, deliveries.is_loadable()
-        verdicts = stage(with_content_hash(deliveries.triage(self.files)).drop("file_content", "records"), "triage")
-        newest = latest_per_key(verdicts.where(loadable), ["source_path"], deliveries.DELIVERY_ORDER)
+        parsed, loadable = deliveries.parse_files(with_content_hash(self.files)), deliveries.is_loadable()
+        newest = latest_per_key(parsed.verdicts.where(loadable), ["source_path"], deliveries.DELIVERY_ORDER)
         placed = running_sums(newest, [], ["source_path"], upto=F.col("record_count"))
         offset = (F.col("upto") - F.col("record_count")).alias("offset")
         chosen = stage(placed.select("file_id", offset, F.col("sha256").alias("source_hash"), "file_bytes"), "chosen")
-        loaded = self.files.join(chosen.select("file_id", "offset"), "file_id")
-
-        def read() -> DataFrame:
-            records = deliveries.read_records(deliveries.triage(loaded), "offset")
-            return records.withColumn("source_row_number", F.col("offset") + F.col("source_row_number"))
-
-        refused = deliveries.refused_files_table(spark, warehouse.build_folder(run_id))
-        (source_hash, size), _, _ = in_parallel(
-            spark,
-            chosen.agg(rows_digest(["offset", "source_hash"]), or_zero(F.sum("file_bytes"))).first,
-            lambda: warehouse.files.add(loaded),
-            lambda: refused.replace(verdicts.where(~loadable)),
+
+        def identify() -> SourceVersion:
+            records = parsed.records(chosen.select("file_id", "offset"))
+            numbered = records.withColumn("source_row_number", F.col("offset") + F.col("source_row_number"))
+            (size,) = chosen.agg(or_zero(F.sum("file_bytes"))).first()
+            return SourceVersion.of(numbered, size, chosen.select("source_hash", "file_bytes").distinct())
+
+        refused = parsed.verdicts.where(~loadable).withColumn("run_id", F.lit(run_id))
+        version, _, _ = in_parallel(
+            warehouse.spark,
+            identify,
+            lambda: warehouse.files.add(lookup_few(self.files, chosen.select("file_id"), "file_id")),
+            lambda: warehouse.refused_files.append(refused),
         )
-        return SourceVersion(source_hash, size, read, chosen.select("source_hash", "file_bytes").distinct())
+        return version
+
+
+@dataclass(frozen=True)
+class ArchivedVersion:
+    """A source version as the warehouse's own snapshot holds it. Loading it rolls the warehouse back."""
+
+    version: str
+
+    @property
+    def path(self) -> str:
+        return f"archive/snapshots/{self.version}"
+
+    def open(self, warehouse: Warehouse, run_id: str) -> SourceVersion:
+        registered = warehouse.versions.read().where(version_of("source_hash") == self.version).first()
+        manifest = registered and warehouse.snapshots.manifest(registered.source_hash)
+        if not manifest:
+            raise DataQualityError(f"{warehouse.root} has no snapshot of the version {self.version}.")
+        found = SourceVersion.of(warehouse.snapshots.records(registered.source_hash).read(), manifest.file_bytes)
+        if not found.source_hash == manifest.source_hash == registered.source_hash:
+            raise DataQualityError(f"The snapshot of the version {self.version} does not match its manifest.")
+        return found

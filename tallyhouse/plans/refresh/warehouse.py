@@ -4,17 +4,21 @@
 
     archive/snapshots/<version>/   the raw records of each source version, written once
     archive/files/                 the bytes of delivered files, each content once
-    builds/<run id>/<layer>/       the data tables of one run
+    builds/a/, builds/b/           the data tables of two runs, by layer
+    builds/commits/                which run's tables each of the two slots holds
     exports/sales/version=<v>/     the published fact of each version
     metadata/, quality/            run events, versions, lineage, checks, reports and alerts
 
-A run builds its tables beside the current ones, and its ``SUCCESS`` event replaces them all at
-once. Readers never see a half-built or refused warehouse.
+A run replaces the tables in the slot that is not published, and its ``SUCCESS`` event publishes
+them all at once. Readers never see a half-built or refused warehouse, and it never takes more
+space than two builds.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,15 +26,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import VERSION_LENGTH
 from tallyhouse.plans.ingest.archive import FileArchive, Snapshots
-from tallyhouse.plans.layers import Layers
-from tallyhouse.plans.operations.ledger import SUCCESS, fold_runs, summarise_runs
+from tallyhouse.plans.ingest.deliveries import REFUSED_SCHEMA
+from tallyhouse.plans.layers import TABLES, Layers
+from tallyhouse.plans.operations.ledger import SUCCESS, fold_runs, runs_sql, summarise_runs
 from tallyhouse.plans.operations.lineage import lineage_table
-from tallyhouse.plans.operations.versions import version_registry
+from tallyhouse.plans.operations.versions import registry_sql, version_registry
 from tallyhouse.plans.quality.history import QualityLog
+from tallyhouse.plans.refresh.catalog import parquet_sql, register_views, table_sql
 from tallyhouse.plans.star.export import SalesExport
+from tallyhouse.sources import folders
+from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.inputs import SCHEMAS
+from tallyhouse.sources.scratch import claim
 from tallyhouse.sources.table import Table, local_rows
 
+_SLOTS = ("a", "b")
+
 
 class Warehouse:
     """A handle on a root folder. Creating it reads and writes nothing."""
@@ -43,40 +54,100 @@ class Warehouse:
         self.export = SalesExport(spark, f"{root}/exports")
         self.quality = QualityLog(spark, f"{root}/quality")
         self.events = Table(spark, f"{root}/metadata/run_events", SCHEMAS["run_events"])
+        self.refused_files = Table(spark, f"{root}/metadata/refused_files", f"run_id string, {REFUSED_SCHEMA}")
         self.versions = version_registry(spark, f"{root}/metadata")
         self.lineage = lineage_table(spark, f"{root}/metadata")
+        self._slots = CommitLog(spark, f"{root}/builds/commits")
+        self._is_registered = False
 
     def runs(self) -> DataFrame:
         """The current record of every run."""
         return fold_runs(self.events.read())
 
     def summaries(self) -> DataFrame:
-        """Every run's outcome, counts and duration, and the ``folder`` that holds its tables."""
-        return summarise_runs(self.runs()).withColumn("folder", F.concat(F.lit(self.build_folder("")), "run_id"))
+        """Every run's outcome, counts and duration."""
+        return summarise_runs(self.runs())
+
+    def find_run(self, run_id: str | None = None) -> Row | None:
+        """The record of a given run, or else of the published one: the latest that succeeded."""
+        wanted = F.col("run_id") == run_id if run_id else F.col("status") == SUCCESS
+        return self.runs().where(wanted).orderBy(F.desc("completed_at")).first() if self.events.exists() else None
 
     def log_event(self, run_id: str, status: str, at: datetime, **details: object) -> None:
         event = {"event_id": time.time_ns(), "run_id": run_id, "status": status, "event_at": at, **details}
         self.events.append(local_rows(self.spark, [event], self.events.schema))
 
-    def build_folder(self, run_id: str) -> str:
-        return f"{self.root}/builds/{run_id}"
-
-    def build(self, run_id: str, source_hash: str) -> Layers:
-        """The tables of one run. Its raw table is the snapshot of its source version."""
-        return Layers(self.spark, self.build_folder(run_id), self.snapshots.records(source_hash).path)
-
     def tables(self, run_id: str | None = None) -> Layers:
-        """The published tables, which are those of the latest successful run, or the tables of a given run."""
-        run = self._find(run_id)
-        return self.build(run.run_id, run.source_hash)
+        """The published tables, or those of a given run until a later run has taken their slot."""
+        run = self.find_run(run_id)
+        for slot, build in self._slots.latest()[1].items():
+            if run and build["run_id"] == run.run_id:
+                return self._layers(slot, build["snapshot"])
+        raise FileNotFoundError(f"{self.root} has no tables of {run_id or 'a successful run'}.")
 
     def exported(self, run_id: str | None = None) -> DataFrame:
         """The exported facts of the source version that is published, or that a given run loaded."""
-        return self.export.read().where(F.col("version") == self._find(run_id).source_hash[:VERSION_LENGTH])
-
-    def _find(self, run_id: str | None) -> Row:
-        wanted = F.col("run_id") == run_id if run_id else F.col("status") == SUCCESS
-        run = self.runs().where(wanted).dropna(subset="source_hash").orderBy(F.desc("completed_at")).first()
-        if run is None:
-            raise FileNotFoundError(f"{self.root} has no tables of {run_id or 'a successful run'}.")
-        return run
+        run = self.find_run(run_id)
+        if not (run and run.source_hash):
+            raise FileNotFoundError(f"{self.root} has no export of {run_id or 'a successful run'}.")
+        return self.export.read().where(F.col("version") == run.source_hash[:VERSION_LENGTH])
+
+    @contextmanager
+    def new_build(self, run_id: str, snapshot: str | None) -> Iterator[Layers]:
+        """The spare slot, whose tables the block must all replace. When it ends they are the run's tables.
+
+        ``snapshot`` is the hash of the source version that serves as the raw table, unless one is written.
+        """
+        slot, (number, builds) = self._spare_slot(), self._slots.latest()
+        others = {name: build for name, build in builds.items() if name != slot}
+        self._slots.add(number + 1, others)
+        claim(self.spark, self._slot_folder(slot))
+        yield self._layers(slot, snapshot)
+        others = {name: build for name, build in others.items() if build["run_id"] != run_id}
+        self._slots.add(number + 2, {**others, slot: {"run_id": run_id, "snapshot": snapshot}})
+
+    def spare_folder(self) -> str:
+        """Where the build lies that was replaced or refused last."""
+        return self._slot_folder(self._spare_slot())
+
+    def build_folders(self) -> list[str]:
+        """The slots that take space."""
+        return [path for path in map(self._slot_folder, _SLOTS) if folders.exists(self.spark, path)]
+
+    def register(self) -> list[str]:
+        """Make all tables readable by SQL as ``<layer>.<table>``, and return those names.
+
+        They follow the loads made through this handle. After a load made elsewhere, call this again.
+        """
+        published = self.tables() if self.find_run() else None
+        data = {
+            f"{layer}.{name}": table_sql(published.table(name)) if published else parquet_sql(self.spark, [], schema)
+            for name, (layer, schema, *_) in TABLES.items()
+        }
+        upserts = parquet_sql(self.spark, sorted(self.versions.store.current().live_paths()), self.versions.schema)
+        history = {
+            "metadata.etl_runs": runs_sql(f"({table_sql(self.events)})"),
+            "metadata.dataset_versions": registry_sql(f"({upserts})"),
+            "metadata.data_lineage": table_sql(self.lineage),
+            "quality.check_results": table_sql(self.quality.results),
+        }
+        register_views(self.spark, f"{self.root}/catalog", data | history)
+        self._is_registered = True
+        return [*data, *history]
+
+    def update_names(self) -> None:
+        """Bring the SQL names up to date, if this handle has registered them."""
+        if self._is_registered:
+            self.register()
+
+    def _spare_slot(self) -> str:
+        builds = self._slots.latest()[1]
+        published = self.find_run() if builds else None
+        taken = [slot for slot, build in builds.items() if published and build["run_id"] == published.run_id]
+        return next(slot for slot in _SLOTS if slot not in taken)
+
+    def _slot_folder(self, slot: str) -> str:
+        return f"{self.root}/builds/{slot}"
+
+    def _layers(self, slot: str, snapshot: str | None) -> Layers:
+        return Layers(self.spark, self._slot_folder(slot), snapshot and self.snapshots.records(snapshot).path)

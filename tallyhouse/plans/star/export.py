@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA
-from tallyhouse.sources.folders import plain_name
-from tallyhouse.sources.table import Table
+from tallyhouse.sources import folders
+from tallyhouse.sources.commits import CommitLog
+from tallyhouse.sources.scratch import claim, released_afterwards, stage
+from tallyhouse.sources.store import Remove
+from tallyhouse.sources.table import ZSTD, Table
 
 
 @dataclass(frozen=True)
@@ -17,13 +21,54 @@ class SalesExport:
     spark: SparkSession
     folder: str
 
+    def versions(self) -> list[str]:
+        return [name.removeprefix("version=") for name in folders.children(self.spark, f"{self.folder}/sales")]
+
+    def folder_of(self, version: str) -> str:
+        return f"{self.folder}/sales/version={folders.plain_name(version)}"
+
+    def table(self, version: str) -> Table:
+        return self._table_at(self.folder_of(version))
+
+    @released_afterwards()
     def publish(self, fact: DataFrame, version: str, clustered: bool = False) -> None:
-        """Replace one version, with whatever a broken attempt left of it. Other versions are not touched.
+        """Replace one version and no other. Its earlier files stay until the new ones are whole.
 
         Say ``clustered`` for a fact that is read from year and month folders, to copy it without a shuffle.
         """
-        path = f"{self.folder}/sales/version={plain_name(version)}"
-        Table(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, options={"compression": "zstd"}).replace(fact, clustered)
+        table = self._table_at(claim(self.spark, self.folder_of(version)))
+        stored = self._months_in(table.path)
+        if stored and stored - {_month_folder(*month) for month in fact.select(*FACT_PARTITIONS).distinct().collect()}:
+            # Swapping month for month would leave some behind, so the fact is first stored elsewhere in full.
+            table.replace(stage(fact, "export"))
+        else:
+            table.replace_partitions(fact, clustered)
+
+    def amend(self, version: str, months: Collection[tuple[int, int]], facts: DataFrame, remove: Remove) -> None:
+        """Put ``facts`` in place of some months of a version, which may leave a month empty.
+
+        The new months are written aside and recorded before the first old one goes, so that
+        :meth:`finish_amending` can complete the swap after a crash.
+        """
+        aside = claim(self.spark, self._aside(version))
+        self._table_at(f"{aside}/facts").append(facts)
+        replaced, written = [_month_folder(*month) for month in months], self._months_in(f"{aside}/facts")
+        CommitLog(self.spark, aside).add(1, {month: month in written for month in replaced})
+        self.finish_amending(version, remove)
+
+    def finish_amending(self, version: str, remove: Remove) -> None:
+        """Swap in the months that an amendment has recorded, and drop whatever unfinished writes left behind."""
+        aside, live = self._aside(version), self.folder_of(version)
+        for month, has_successor in CommitLog(self.spark, aside).latest()[1].items():
+            waiting = folders.exists(self.spark, f"{aside}/facts/{month}")
+            if (waiting or not has_successor) and folders.exists(self.spark, f"{live}/{month}"):
+                remove(f"{live}/{month}")
+            if waiting:
+                folders.rename(self.spark, f"{aside}/facts/{month}", f"{live}/{month}")
+        unfinished = (name for name in folders.children(self.spark, live) if name.startswith(".spark-staging"))
+        for path in (aside, *(f"{live}/{name}" for name in unfinished)):
+            if folders.exists(self.spark, path):
+                remove(path)
 
     def read(self) -> DataFrame:
         """The facts of all versions. ``version`` is declared as text, or an all-digit label would lose its zeros."""
@@ -38,3 +83,17 @@ class SalesExport:
             F.min("sales_key").alias("min_sales_key"),
             F.max("sales_key").alias("max_sales_key"),
         )
+
+    def _aside(self, version: str) -> str:
+        return f"{self.folder}/amendments/{folders.plain_name(version)}"
+
+    def _table_at(self, path: str) -> Table:
+        return Table(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, options=ZSTD)
+
+    def _months_in(self, path: str) -> set[str]:
+        years = (name for name in folders.children(self.spark, path) if name.startswith("partition_year="))
+        return {f"{year}/{month}" for year in years for month in folders.children(self.spark, f"{path}/{year}")}
+
+
+def _month_folder(year: int, month: int) -> str:
+    return f"partition_year={year:d}/partition_month={month:d}"

@@ -1,4 +1,5 @@
 import hmac
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from tallyhouse.plans.cleaning.lines import type_lines
 from tallyhouse.plans.cleaning.outliers import flag_outliers
 from tallyhouse.plans.governance import masking, queries, retention
 from tallyhouse.sources import scratch
+from tallyhouse.sources.store import Store
 from tallyhouse.sql_specs import load_sql
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.support import configured, feed, plan_of, stored_files
@@ -41,18 +43,25 @@ def test_there_is_no_default_secret(spark, odd_data, monkeypatch):
         queries.masked_export(spark, odd_data)
 
 
-def test_retention_touches_only_the_months_it_must_and_only_once(spark):
+def test_retention_touches_only_the_months_it_must_and_only_once(spark, tmp_path, monkeypatch):
     bought = [(6, "7"), (7, "7"), (7, None), (7, "8"), (8, "8")]
     raw = feed(spark, *({"invoice_date": f"2010-{month}-01 00:00:00", "customer_id": buyer} for month, buyer in bought))
-    table = retention.store_by_month(flag_outliers(type_lines(raw)), scratch.new_folder(spark, "test"))
-    deleted = spark.range(7, 8).toDF("customer_id")
-    purge = partial(retention.enforce_retention, table, 201007, deleted, partial(scratch.remove, spark))
+    store, deleted = Store(spark, str(tmp_path)), spark.range(7, 8).toDF("customer_id")
+    with store.revise() as revision:
+        revision.replace(retention.RETAINED_LINES, flag_outliers(type_lines(raw)))
+    purge = partial(retention.enforce_retention, store, 201007, deleted)
 
-    august = stored_files(table.partition_path(201008))
+    before = stored_files(tmp_path).items()
     assert_same_rows(purge(), [(2010, 6, 1, 0, 0, 0, 0), (2010, 7, 0, 1, 3, 1, 15), (2010, 8, 0, 0, 1, 1, 5)])
-    assert august and stored_files(table.partition_path(201008)) == august
-    assert not stored_files(table.partition_path(201006))
+    purged = stored_files(tmp_path)
+    (untouched,) = (name for name, _ in before & purged.items() if name.endswith(".parquet"))
+    assert "=201008" in untouched
 
-    purged = stored_files(table.path)
     assert_same_rows(purge(), [(2010, 7, 0, 0, 3, 1, 15), (2010, 8, 0, 0, 1, 1, 5)])
-    assert stored_files(table.path) == purged
+    assert stored_files(tmp_path) == purged
+
+    monkeypatch.setattr(scratch, "_own_folders", set())
+    with pytest.raises(PermissionError, match="not made by this run"):
+        retention.enforce_retention(store, 201008, deleted)
+    retention.enforce_retention(Store(spark, str(tmp_path), shutil.rmtree), 201008, deleted)
+    assert [name for name in stored_files(tmp_path) if name.endswith(".parquet")] == [untouched]

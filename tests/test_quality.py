@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.cleaning.lines import count_copies, count_outcomes, type_lines
 from tallyhouse.plans.quality import checks, queries
+from tallyhouse.plans.quality.history import QualityLog
 from tests.comparison import assert_same_rows, tuples
 from tests.support import feed, read_rows, stored_files, write_input
 
@@ -29,6 +30,14 @@ def test_alerts_are_appended_once_per_run_and_never_rewritten(spark, odd_data, t
     assert {tuple(record["alerts"][0]) for record in records} == {("name", "severity", "value", "threshold", "passed")}
 
 
+def test_a_report_is_opened_by_its_run_id_from_one_shelf(spark, odd_data, tmp_path):
+    reports = queries.quality_report(spark, odd_data, str(tmp_path))
+    log = QualityLog(spark, f"{tmp_path}/quality")
+    assert_same_rows(log.open_report("run-100"), reports.where("run_id = 'run-100'"))
+    assert len(log.open_report("run-100").inputFiles()) == 1 < len(reports.inputFiles())
+    assert log.open_report("../no such run").isEmpty()
+
+
 @pytest.mark.parametrize("name", ["quality_report", "data_lineage", "upsert_dataset_versions", "alert_feed"])
 def test_history_jobs_change_nothing_when_repeated(spark, odd_data, tmp_path, name):
     job = all_jobs()[name]

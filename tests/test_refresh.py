@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,19 +11,35 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import CsvSource, DataQualityError, TableSource, Thresholds, Warehouse, health, refresh
+from tallyhouse import (
+    ArchivedVersion,
+    CsvSource,
+    DataQualityError,
+    DeliveredFiles,
+    TableSource,
+    Thresholds,
+    Warehouse,
+    health,
+    refresh,
+)
 from tallyhouse.cli import main
+from tallyhouse.plans.ingest.versioning import fingerprint_records
 from tallyhouse.plans.layers import RAW, TABLES, Layers
 from tallyhouse.plans.quality import audits
+from tallyhouse.plans.quality import queries as quality
+from tallyhouse.plans.quality.checks import CHECK_NAMES
 from tallyhouse.plans.refresh import queries
 from tallyhouse.plans.reports.published import TABLE_REPORTS, WAREHOUSE_REPORTS, report
 from tallyhouse.plans.reports.standard import net_sales_for_year
+from tallyhouse.plans.star import dimensions
 from tallyhouse.plans.star.export import SalesExport
+from tallyhouse.sources.csv_files import read_csv_source
 from tallyhouse.sources.inputs import SOURCE_HEADER
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sql_specs import load_sql
 from tests import by_hand
 from tests.comparison import assert_same_rows, run_sql, sorted_tuples, tuples
-from tests.support import feed, plan_of, read_rows, stored_files
+from tests.support import feed, frame, plan_of, read_rows, stored_files, utc, write_input, written_plans
 
 # Made up for the test: eight clean lines, two copies (rows 2 and 5) and nine invalid lines.
 RECORDS = """\
@@ -48,10 +65,10 @@ C1004,B2,,1,2011-01-03 09:30:00,4.00,501.0,Belgium
 """.splitlines()
 
 
-def csv_source(folder: Path, records: list[str], header: tuple[str, ...] = SOURCE_HEADER, **options) -> CsvSource:
+def csv_source(folder: Path, records: list[str], header: tuple[str, ...] = SOURCE_HEADER) -> CsvSource:
     file = folder / "invoices.csv"
     file.write_text("\n".join([",".join(header), *records, ""]))
-    return CsvSource(str(file), **options)
+    return CsvSource(str(file))
 
 
 @pytest.fixture(scope="module")
@@ -73,17 +90,32 @@ def tables(warehouse):
 
 def test_the_run_is_summarised_and_traceable_to_the_file(loaded):
     warehouse, source, summary = loaded
-    sha256 = hashlib.sha256(Path(source.path).read_bytes()).hexdigest()
-    assert (summary.status, summary.source_version) == ("SUCCESS", sha256[:12])
+    digest = fingerprint_records(read_csv_source(warehouse.spark, source.path)).first().source_hash
+    assert (summary.status, summary.source_version) == ("SUCCESS", digest[:12])
     assert (summary.raw_rows, summary.clean_rows, summary.rejected_rows, summary.duplicate_rows) == (19, 8, 9, 2)
-    assert tuples(warehouse.runs().select("run_id", "source_hash", "clean_rows")) == [(summary.run_id, sha256, 8)]
-    assert tuples(warehouse.lineage.read().select("source_hash")) == [(sha256,)] * 3
-    assert tuples(warehouse.snapshots.manifests.read().select("file_bytes")) == [(Path(source.path).stat().st_size,)]
+    assert tuples(warehouse.runs().select("run_id", "source_hash", "clean_rows")) == [(summary.run_id, digest, 8)]
+    assert tuples(warehouse.lineage.read().select("source_hash")) == [(digest,)] * 3
+    manifests = warehouse.snapshots.manifests.read().select("hash_kind", "file_bytes")
+    assert tuples(manifests) == [("sha256-of-xxh64-record-hashes", Path(source.path).stat().st_size)]
+    assert tuples(warehouse.quality.open_report(summary.run_id).select(F.size("checks"))) == [(7,)]
     assert tuples(warehouse.quality.alerts.read().select("alerts.name")) == [
         (["rejected_row_percentage", "duplicate_row_percentage"],)
     ]
 
 
+def test_the_same_records_are_one_version_however_they_are_delivered(spark, loaded, tmp_path):
+    header, warehouse = ",".join(SOURCE_HEADER), Warehouse(spark, str(tmp_path / "warehouse"))
+    parts = ["\r\n".join([header, *records]).encode() for records in (RECORDS[:7], RECORDS[7:])]
+    for number, content in enumerate(parts):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    files = [dict(file_id=at, source_path=f"{at}.csv", file_content=content) for at, content in enumerate(parts)]
+    with written_plans() as plans:
+        delivered = DeliveredFiles(stage(frame(spark, "source_files", files)), "files").open(warehouse, "run")
+    assert sum("(?s:.++)" in plan for plan in plans) == 1
+    in_storage = CsvSource(f"{tmp_path}/*.csv").open(warehouse, "run")
+    assert delivered.source_hash[:12] == in_storage.source_hash[:12] == loaded[2].source_version
+
+
 def test_dimensions_settle_ties_and_missing_values(tables):
     assert sorted_tuples(tables.read("dim_product")) == [
         (1, "A1", "BLUE MUG"),
@@ -128,10 +160,23 @@ def test_a_year_is_read_from_its_own_folders(tables):
     assert tuples(months) == [(2011, 1, -106), (2011, 2, Decimal("20.0001"))]
 
 
-def test_tables_can_be_queried_in_sql(spark, tables):
-    tables.register_views()
-    weekend = spark.sql("SELECT sum(line_amount) FROM fact_sales JOIN dim_date USING (date_key) WHERE is_weekend")
-    assert tuples(weekend) == [(Decimal("37.85"),)]
+@pytest.mark.parametrize(
+    "name, statement",
+    {
+        "monthly_net_sales": "SELECT year, month, round(sum(net_sales), 2) FROM cache.daily_sales_summary GROUP BY ALL",
+        "top_products": """SELECT stock_code, description, round(sum(line_amount), 2) FROM warehouse.fact_sales
+            JOIN warehouse.dim_product USING (product_key) WHERE transaction_type = 'SALE' GROUP BY ALL""",
+        "country_ranking": """SELECT country, round(sum(line_amount), 2) FROM warehouse.fact_sales
+            JOIN warehouse.dim_customer USING (customer_key) GROUP BY ALL""",
+        "quality_trend": """SELECT run_id, started_at, check_name, observed_value, threshold, passed
+            FROM quality.check_results JOIN metadata.etl_runs USING (run_id)""",
+    }.items(),
+    ids=lambda text: text.split()[0],
+)
+def test_reports_run_as_plain_sql_on_stable_names_in_a_new_session(spark, warehouse, name, statement):
+    session = spark.newSession()
+    assert len(Warehouse(session, warehouse.root).register()) == 15
+    assert_same_rows(session.sql(statement), tuples(report(warehouse, name)))
 
 
 def test_the_export_is_zstd_parquet_by_version_year_and_month(loaded):
@@ -144,6 +189,18 @@ def test_the_export_is_zstd_parquet_by_version_year_and_month(loaded):
         warehouse.export.publish(warehouse.export.read(), "x/../..")
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_a_smaller_one_replaces_it(spark, tables, tmp_path):
+    export, fact = SalesExport(spark, str(tmp_path)), tables.read("fact_sales")
+    export.publish(fact, "1")
+    before = stored_files(tmp_path)
+    for rows in (fact, fact.where("partition_month = 1")):
+        with pytest.raises(Exception, match="disk full"):
+            export.publish(rows.withColumn("quantity", F.expr("if(quantity = 100, raise_error('disk full'), 1)")), "1")
+        assert stored_files(tmp_path) == before
+    export.publish(fact.where("partition_month = 1"), "1")
+    assert export.read().count() == 4
+
+
 def test_a_run_cannot_overwrite_the_tables_of_another(loaded):
     warehouse, source, summary = loaded
     with pytest.raises(ValueError, match="taken"):
@@ -184,8 +241,31 @@ def test_audits_find_lost_members_and_repeated_facts(spark, warehouse, tables, t
     assert audits.orphan_rows(damaged.read("fact_sales"), damaged.read("dim_product"), "product_key").count() == 3
 
 
-def test_history_through_a_rerun_a_new_version_and_a_refused_delivery(spark, tmp_path):
+def test_the_single_checks_fail_on_a_damaged_warehouse(spark, warehouse, tmp_path):
+    shutil.copytree(warehouse.root, copy := str(tmp_path / "copy"))
+    intact = warehouse.tables().read_star()
+    Warehouse(spark, copy).tables().write_all(
+        fact_sales=intact.fact_sales.union(intact.fact_sales.where("date_key = 20101205")),
+        dim_product=intact.dim_product.where("stock_code != 'D4'"),
+        dim_date=intact.dim_date.where("month != 1"),
+    )
+    for name, observed in zip(CHECK_NAMES[-3:], (2, 4, 1)):
+        found = getattr(quality, name)(spark, "unused", warehouse_dir=copy)
+        assert tuples(found.select("check_name", "observed_value", "passed")) == [(name, observed, False)]
+    assert tuples(quality.key_uniqueness(spark, "unused", warehouse_dir=copy)) == [(9, 8)]
+    assert quality.check_results(spark, "unused", warehouse_dir=copy).where("NOT passed").count() == 5
+
+
+def test_a_lost_invoice_blocks_the_gate(spark, tmp_path, monkeypatch):
+    dim_invoice = dimensions.dim_invoice
+    monkeypatch.setattr(dimensions, "dim_invoice", lambda lines: dim_invoice(lines).where("invoice_no != '1002'"))
+    with pytest.raises(DataQualityError, match="fact_row_reconciliation"):
+        refresh(Warehouse(spark, str(tmp_path / "warehouse")), csv_source(tmp_path, RECORDS))
+
+
+def test_history_through_a_rerun_a_new_version_a_refused_delivery_and_a_restore(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert sum(spark.table(name).count() for name in warehouse.register()) == 0
     first = refresh(warehouse, csv_source(tmp_path, RECORDS))
     registered, archived = warehouse.versions.read().first(), stored_files(tmp_path / "warehouse/archive")
     refresh(warehouse, csv_source(tmp_path, RECORDS))
@@ -195,7 +275,7 @@ def test_history_through_a_rerun_a_new_version_and_a_refused_delivery(spark, tmp
     assert warehouse.export.read().count() == 8
 
     exported = stored_files(warehouse.export.folder)
-    second = refresh(warehouse, csv_source(tmp_path, RECORDS[2:4], hashed_whole_bytes=0))
+    second = refresh(warehouse, csv_source(tmp_path, RECORDS[2:4]))
     assert exported.items() < stored_files(warehouse.export.folder).items()
 
     with pytest.raises(DataQualityError, match="valid_rows_exist"):
@@ -209,6 +289,27 @@ def test_history_through_a_rerun_a_new_version_and_a_refused_delivery(spark, tmp
     logs = (warehouse.quality.results, warehouse.quality.reports, warehouse.quality.alerts, warehouse.lineage)
     assert [log.read().count() for log in logs] == [28, 4, 3, 9]
 
+    assert spark.table("warehouse.fact_sales").count() == 2
+    assert refresh(warehouse, ArchivedVersion(first.source_version)).source_version == first.source_version
+    names = "warehouse.fact_sales", "metadata.etl_runs", "metadata.dataset_versions"
+    assert [spark.table(name).count() for name in names] == [8, 5, 3] and warehouse.export.read().count() == 10
+    assert len(list(tmp_path.glob("warehouse/builds/*/warehouse/fact_sales"))) == 2
+    with pytest.raises(FileNotFoundError):
+        warehouse.tables("refused")
+
+    snapshot = warehouse.snapshots.records(second.source_version)
+    snapshot.append(snapshot.read().limit(1))
+    for version, complaint in ((second.source_version, "does not match"), ("0" * 12, "no snapshot")):
+        with pytest.raises(DataQualityError, match=complaint):
+            refresh(warehouse, ArchivedVersion(version))
+    assert spark.table("raw.invoice_feed").count() == 19
+
+
+def test_a_restore_gives_the_facts_of_the_earlier_feed(spark, odd_data, tmp_path):
+    early = [row for row in read_rows(odd_data, "invoice_feed") if row["arrived_at"] < utc("2011-10-01")]
+    expected = run_sql(write_input(tmp_path, "invoice_feed", early), load_sql("fact_sales"))
+    assert_same_rows(queries.restore_from_archive(spark, odd_data), expected)
+
 
 def test_a_refresh_that_broke_off_can_simply_be_started_again(spark, tmp_path, monkeypatch):
     warehouse, source = Warehouse(spark, str(tmp_path / "warehouse")), csv_source(tmp_path, RECORDS)
@@ -279,4 +380,9 @@ def test_the_command_line_reports_through_its_exit_code(spark, warehouse, tmp_pa
     assert main(["refresh", str(tmp_path), str(tmp_path / "absent.csv")], spark) == 1
     assert main(["year", warehouse.root, "2011", "--explain"], spark) == 0
     assert "20.0001" in capsys.readouterr().out
+    assert main(["sql", warehouse.root, "SELECT max(stock_code) FROM warehouse.dim_product"], spark) == 0
+    assert "D4" in capsys.readouterr().out
+    assert main(["quality", warehouse.root, warehouse.find_run().run_id], spark) == 0
+    assert len(json.loads(capsys.readouterr().out)["checks"]) == 7
+    assert main(["quality", warehouse.root, "unknown"], spark) == main(["restore", str(tmp_path), "0" * 12], spark) == 1
     assert {main(["report", warehouse.root, name], spark) for name in WAREHOUSE_REPORTS} == {0}
