@@ -36,8 +36,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that bound each text's ids."""
         data, text_bounds = text_bytes(texts)
-        is_border = _word_borders(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_border = np.zeros(len(data) + 1, bool)
         is_border[text_bounds] = True
+        if self._cuts_words:
+            _mark_words(data, is_border)
         borders = np.flatnonzero(is_border)
         codes = self._look_up(texts_from(data, borders))
         sizes = self._sizes[codes]
@@ -80,18 +82,16 @@ def _splits_like_byte_level_bpe(settings: dict) -> bool:
     )
 
 
-def _word_borders(data: np.ndarray) -> np.ndarray:
-    """For each offset into the bytes, whether a new word certainly starts there."""
+def _mark_words(data: np.ndarray, is_border: np.ndarray) -> None:
+    """To the offsets at which a text starts, add those at which a word certainly does."""
     first, second = data[:-1], data[1:]
     # "<" may open a special token, and the white space in front of one stays in one piece.
     opens_word = _byte_class(bytes(range(0x21, 0x100))) & ~_byte_class(_WIDE_SPACE_LEADS + b"<")
-    last_space = _byte_class(string.whitespace.encode())[first] & opens_word[second]
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[:-2] = last_space
+    last_space = _byte_class(string.whitespace.encode())[first] & opens_word[second] & ~is_border[1:-1]
+    is_border[:-2] |= last_space
     is_border[1:-1] |= last_space & (first != ord(" "))
     marks = np.flatnonzero((second == ord(".")) | (second == ord(",")))
     is_border[marks[_byte_class(string.ascii_letters.encode())[first[marks]]] + 1] = True
-    return is_border
 
 
 def _byte_class(members: bytes) -> np.ndarray:
