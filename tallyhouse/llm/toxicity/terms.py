@@ -57,7 +57,7 @@ def mine_terms(labelled: DataFrame, min_evidence: float, max_terms: int) -> dict
 
     A term's evidence is the log likelihood ratio between being such a marker and being spread like
     any word. Uses between the same two neighbours count once, so that a toxic text with many
-    copies does not make markers of all its rare words.
+    copies does not make markers of all its rare words. A stem must be seen in two words or more.
     """
     uses = labelled.select("text", "label").mapInArrow(_word_uses, "word string, context bigint, clean bigint")
     contexts = uses.groupBy("word", "context").agg(F.sum("clean").alias("clean"))
@@ -72,8 +72,9 @@ def mine_terms(labelled: DataFrame, min_evidence: float, max_terms: int) -> dict
     word = F.col("word")
     stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
     terms = words.withColumn("term", F.explode(F.array(word, *stems))).where("term != ''")
-    weighed = terms.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-    return dict(weighed.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+    weighed = terms.groupBy("term").agg(evidence.alias("evidence"), F.count_if(F.col("toxic") > 0).alias("forms"))
+    is_founded = (F.col("evidence") >= min_evidence) & ((F.col("forms") > 1) | ~F.col("term").endswith("*"))
+    return dict(weighed.where(is_founded).drop("forms").orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
