@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.grouping import totals, union_all
 from tallyhouse.operators.sizing import estimated_bytes, is_small, shuffle_tasks, with_known_size
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.table import local_rows
 
 _PIECES_PER_TASK = 4
 _FILTER_WORDS = 1 << 21
@@ -145,7 +145,8 @@ def _hot_keys(rows: DataFrame, key_sets: dict[int, list[str]]) -> dict[int, Data
     found = defaultdict(list)
     for key in overloaded.collect():
         found[key.key_set].append(key.asDict())
-    return {index: local_rows(rows.sparkSession, keys, "_hash bigint, _pieces bigint") for index, keys in found.items()}
+    one_row, schema = rows.sparkSession.sql("SELECT 1"), "array<struct<_hash: bigint, _pieces: bigint>>"
+    return {at: one_row.select(F.inline(F.from_json(F.lit(json.dumps(keys)), schema))) for at, keys in found.items()}
 
 
 def _salted(side: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
