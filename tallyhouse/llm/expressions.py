@@ -37,6 +37,11 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def uniform(*keys: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random and depends only on the keys."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array under an associative ``combine``, in n log n steps by doubling the reach."""
 

@@ -1,29 +1,28 @@
 """Mixing sources to target weights, by a multivariate hypergeometric splitting tree over their blocks.
 
-Rows only ever meet Spark's own functions. The tree works on a bounded table of block counts.
+Everything is built from Spark's own functions, and the documents are shuffled once.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import restore, set_aside
-from tallyhouse.llm.hypergeometric import deal, even_shares
+from tallyhouse.llm.expressions import uniform
+from tallyhouse.llm.splitting_tree import deal_runs, permuted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows, running_sums
 from tallyhouse.operators.sizing import shuffle_tasks
 from tallyhouse.sources.scratch import stage
 
-# The tree's table has at most this many cells, or one per shard. If there are more sources than it has
-# columns, some share an urn and have their blocks permuted together, which gives the same distribution.
+# The tree has at most so many urns, and so many pairs of urn and shard unless there are more shards. Sources that
+# share an urn have their blocks permuted together, which gives the same distribution as an urn for each.
+_URNS = 1024
 _TREE_CELLS = 1 << 18
-_PERMUTATION_ROUNDS = 48
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,8 @@ def mix_sources(
 
     A null source is a source like any other, and one without a positive weight gives nothing. A
     null or negative size counts as 0. Rows of a source with equal ids, null included, are drawn
-    together and share a last, partial take by size. No rows give an empty mixture.
+    together and share a last, partial take by size. A long document stays one row. Other columns
+    are carried along, but for those named like the added ones. No rows give an empty mixture.
     """
     shards = shuffle_tasks(documents) if shards is None else shards
     if shards < 1 or block_size < 1 or scale < 0 or max_epochs < 0:
@@ -78,29 +78,21 @@ def mix_sources(
         documents,
         key=_null_safe(source_column),
         size=F.greatest(size.cast("bigint"), F.lit(0)),
-        place=F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / 2.0**53,
+        place=uniform(F.lit(seed), id_column),
     )
     sizes = stage(rows.groupBy("key", "place").agg(F.sum("size").alias("size")), "sizes")
     sources = _with_targets(_weighed_sources(sizes, weights), scale, max_epochs)
-    quotas = _block_quotas(sources, sizes, whole_documents, block_size, urns=max(1, _TREE_CELLS // shards))
+    urns = max(1, min(_URNS, _TREE_CELLS // shards))
+    quotas = _block_quotas(sources, sizes, whole_documents, block_size, urns)
+    runs = stage(deal_runs(quotas.groupBy("urn").agg(F.sum("blocks").alias("items")), shards, seed), "runs")
 
     drawn = _drawn_rows(lookup(rows, quotas, "key", "inner"))
-    placed = _with_shard(drawn, _shard_runs(quotas, shards, seed), shards, seed)
+    placed = _with_shard(drawn, runs, shards, seed)
     shuffled = placed.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("place", "epoch"))
     summary = sources.select("key.source", "source_size", "target")
     return Mixture(restore(shuffled, documents, "epoch", "taken", "shard"), summary)
 
 
-def permuted(index: Column, count: Column, key: Column) -> Column:
-    """Where a keyed permutation of ``0 .. count - 1`` sends ``index``, by swap-or-not (Hoang et al., 2012)."""
-
-    def swap_or_not(at: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - at, count)
-        return F.when(F.xxhash64(key, step, F.greatest(at, partner)) < 0, partner).otherwise(at)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS)), index, swap_or_not)
-
-
 def _null_safe(source_column: str) -> Column:
     """A join key under which null sources are equal."""
     return F.struct(F.col(source_column).alias("source"))
@@ -161,24 +153,9 @@ def _drawn_rows(rows: DataFrame) -> DataFrame:
     return copies.withColumns({"taken": taken, "block": block})
 
 
-def _shard_runs(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The leaves of the tree: per urn and shard, the run of the urn's permuted blocks that the shard takes."""
-    urns = sorted(quotas.groupBy("urn").agg(F.sum("blocks")).collect())
-    blocks = np.array([count for _, count in urns], np.int64)
-    hands = deal(blocks, even_shares(blocks.sum(), shards), seed)
-    bounds = np.cumsum([np.zeros_like(blocks), *hands], axis=0).T.tolist()
-    plan = json.dumps([{"urn": urn, "bounds": own} for (urn, _), own in zip(urns, bounds)])
-    table = quotas.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(plan), "array<struct<urn: bigint, bounds: array<bigint>>>"))
-    )
-    runs = f"""transform(sequence(0, {shards - 1}), shard ->
-        struct(shard AS shard, bounds[shard] AS run_start, bounds[shard + 1] AS run_end, bounds[{shards}] AS total))"""
-    return table.select("urn", F.inline(F.expr(runs))).where("run_start < run_end")
-
-
 def _with_shard(drawn: DataFrame, runs: DataFrame, shards: int, seed: int) -> DataFrame:
     """Find each block's run by an equality join on stretches that are about as long as a run."""
-    stretches = f"sequence(run_start div (total div {shards} + 1), (run_end - 1) div (total div {shards} + 1))"
+    stretches = f"sequence(run_start div (items div {shards} + 1), (run_end - 1) div (items div {shards} + 1))"
     index = runs.withColumn("stretch", F.explode(F.expr(stretches)))
     turn = permuted(F.col("block"), F.col("urn_blocks_total"), F.xxhash64(F.lit(seed), "urn"))
     in_turn = drawn.withColumn("turn", F.explode(F.array(turn)))

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from random import Random
 
@@ -6,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing
-from tallyhouse.llm.mixing import cyclic_weights, mix_sources, permuted
+from tallyhouse.llm.mixing import cyclic_weights, mix_sources
+from tallyhouse.llm.splitting_tree import deal_runs, hypergeometric, permuted
 from tests.comparison import assert_same_rows, sorted_tuples, tuples
 from tests.llm.corpus import assert_columns_carried, table, with_clashing_columns
 from tests.support import plan_of
@@ -83,6 +85,26 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark):
     assert {row[1] for row in first} == {"web", None, "law"} and all(row[2] == row[4] for row in first)
 
 
+@pytest.mark.parametrize("good, total, drawn", [(3, 10, 4), (9, 10, 7), (40, 400, 100), (0, 5, 2), (0, 0, 0)])
+def test_draws_follow_the_hypergeometric_distribution(spark, good, total, drawn):
+    outcome = hypergeometric(*(F.lit(number).cast("bigint") for number in (good, total, drawn)), F.col("id"))
+    for count, seen in tuples(spark.range(20_000).groupBy(outcome).count()):
+        expected = 20_000 * math.comb(good, count) * math.comb(total - good, drawn - count) / math.comb(total, drawn)
+        assert expected > 0 and abs(seen - expected) < 4.5 * math.sqrt(expected) + 1
+
+
+@pytest.mark.parametrize("shards", [1, 3, 200])
+def test_the_tree_deals_disjoint_runs_with_exact_totals_and_the_right_spread(spark, shards):
+    items = [3 * 10**9, 7, 10**9 + 1]
+    runs = deal_runs(table(spark, list(enumerate(items)), "urn bigint, items bigint"), shards, seed=1)
+    dealt, reached = np.zeros((shards, 3), np.int64), [0, 0, 0]
+    for shard, urn, _, start, end in sorted_tuples(runs):
+        assert start == reached[urn]
+        dealt[shard, urn], reached[urn] = end - start, end
+    assert reached == items and np.ptp(dealt.sum(axis=1)) <= 1
+    assert shards < 100 or dealt[:, 0].std() == pytest.approx(math.sqrt(sum(items) / shards * 3 / 16), rel=0.2)
+
+
 def test_the_block_order_is_a_permutation(spark):
     blocks = spark.range(1, 60).selectExpr("id AS count", "explode(sequence(0L, id - 1)) AS index")
     moved = blocks.select("count", "index", permuted(F.col("index"), F.col("count"), F.lit(3)).alias("turn"))
