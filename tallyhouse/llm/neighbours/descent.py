@@ -58,8 +58,8 @@ def build_neighbour_graph(
     """Index every usable row, improving lists of ``degree`` neighbours until a pass changes only ``settled_share``.
 
     Rows take no part if their id or vector is null, or the vector is zero, holds a null or
-    non-finite number, or has another length than most. Rows that repeat an id count once. No rows
-    give an empty graph.
+    non-finite number, or has another length than most. Rows that repeat an id count once. Other
+    columns are ignored, and no rows give an empty graph.
     """
     if degree < 1 or settled_share < 0:
         raise ValueError("degree must be positive, and settled_share not negative")

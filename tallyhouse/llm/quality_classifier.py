@@ -91,7 +91,8 @@ class RuleEnsemble:
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else.
 
-        A null text scores as an empty one, whose statistics are all 0. No rows give none.
+        A null text scores as an empty one, whose statistics are all 0. Equal texts get equal
+        scores. Other columns are carried along, but for an earlier ``score``. No rows give none.
         """
         return with_fields(documents, record(score=self.probability(text_of(text_column))))
 

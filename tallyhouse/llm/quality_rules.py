@@ -68,6 +68,7 @@ def clean_documents(
 
     A null text is empty: all counts are 0 and it fails for its length. Long texts are judged
     whole. Each row is judged alone, so repeated rows get the same verdict, and no rows give none.
+    Other columns, null or not, are carried along, but for those named like the added ones.
     """
     counted = with_fields(documents, base_counts(text_of(text_column)))
     cleaned = with_fields(counted, _line_cleaning(text_of(text_column), rules))

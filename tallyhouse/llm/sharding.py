@@ -24,8 +24,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     stored before they are counted, which makes every later task safe to retry.
 
     The same seed and input partitions give the same result. Values are never looked at: null,
-    empty, long, equal and repeated rows each get a slot of their own. With fewer rows than shards
-    the last shards stay empty, and no rows give no rows.
+    empty, long, equal and repeated rows each get a slot of their own. All columns are carried along,
+    but for an earlier ``shard`` or ``slot``. With fewer rows than shards the last shards stay
+    empty, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -66,7 +66,8 @@ class ToxicityClassifier:
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else.
 
-        A null text scores as an empty one, by the intercept alone. No rows give none.
+        A null text scores as an empty one, by the intercept alone. Equal texts get equal scores.
+        Other columns are carried along, but for an earlier ``score``. No rows give none.
         """
 
         @F.arrow_udf("double")

@@ -101,7 +101,7 @@ def filter_urls(
     Adds the columns of :func:`apply_list`, and the ``matched_tokens`` and ``confidence`` of the most
     confident mined rule, with ties going to the first in token order. A null, empty or unreadable
     URL has no tokens and is allowed. Long URLs are matched whole, repeated rows each get their
-    verdict, and no rows give none.
+    verdict, and no rows give none. Other columns are carried along, but for those named like the added ones.
     """
     rows = set_aside(pages, url=F.col(url_column), basket=tokens_of(text_of(url_column)))
     best = F.min(F.struct(-F.col("confidence"), "tokens", "confidence"))
