@@ -1,9 +1,8 @@
 """From raw documents to training sequences: clean, deduplicate, redact, mix and pack.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
-return the columns they were given. Null and empty texts are rejected by the first stage, and
-repeated rows by the second. Given to a later stage, they are treated as its operator describes.
-No documents give no sequences.
+return the columns they were given. That includes further columns of any name, and nulls in
+them. Every stage reads long texts whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -23,25 +22,37 @@ from tallyhouse.sources.scratch import new_folder, release, stage
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the failing lines of the others."""
+    """Drop the documents that the quality rules reject, and the failing lines of the others.
+
+    Null and empty texts are rejected. Repeated rows stay or go together.
+    """
     judged = clean_documents(set_aside(docs, text=F.col("text")))
     return _rewritten(judged.where("kept"), docs, F.col("cleaned_text"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group, a null id ranks last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """Keep every document, with a marker in place of each secret. A lasting ``ledger_path`` spares later runs work."""
+    """Keep every document, with a marker in place of each secret.
+
+    Null and empty texts and repeated rows stay as they are. A lasting ``ledger_path`` spares later runs work.
+    """
     ledger_path = ledger_path or f"{new_folder(spark, 'secrets')}/ledger"
     scanned = scan_secrets(set_aside(docs, text=F.col("text")), ledger_path)
     return _rewritten(scanned, docs, redact(F.col("text"), F.col("spans")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents to the sources' target weights. A document drawn twice is two rows."""
+    """Draw whole documents to the sources' target weights. A document drawn twice is two rows.
+
+    Null is a source of its own, null and empty texts have no size, and rows with equal ids are drawn together.
+    """
     rows = set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=count_matches(text_of("text"), WORD))
     weights = cyclic_weights(docs, recipe.SOURCE_WEIGHTS)
     mixture = mix_sources(rows, weights, F.col("size"), recipe.MIXTURE_SCALE, recipe.MAX_EPOCHS, whole_documents=True)
@@ -49,7 +60,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack it: a row per piece, with its token ids and their checksum."""
+    """Tokenize every row and pack it: a row per piece, with its token ids and their checksum.
+
+    A null or empty text is the end id alone, and a repeated row is packed again.
+    """
     pieces = pack_documents(docs, recipe.tokenizer_file(), recipe.SEQUENCE_TOKENS, recipe.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
