@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import release, stage
 
 OFFERS = "node bigint, neighbours array<bigint>, scores array<float>"
 # A sort key holds a list's place in its task above this many bits, and below them a node and a flag.
-_NODE_BITS = 41
+NODE_BITS = 41
 
 
 def empty_lists(nodes: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def best_entries(
     owners: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, length: int, fresh: np.ndarray | bool = False
 ) -> np.ndarray:
     """Where each owner's best ``length`` different neighbours are, by owner and falling score. Old entries win."""
-    pairs = owners << _NODE_BITS | neighbours << 1 | fresh
+    pairs = owners << NODE_BITS | neighbours << 1 | fresh
     order = np.argsort(pairs)
     distinct = order[np.diff(pairs[order] >> 1, prepend=-1) != 0]
     bits = scores[distinct].view(np.int32).astype(np.int64)

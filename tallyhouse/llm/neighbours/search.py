@@ -6,14 +6,26 @@ queries in one join. The graph is never broadcast or held by one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import runs_within
 from tallyhouse.llm.neighbours.descent import NeighbourGraph
-from tallyhouse.llm.neighbours.lists import OFFERS, best_offers, empty_lists, flattened, improved, score_to_beat
+from tallyhouse.llm.neighbours.lists import (
+    NODE_BITS,
+    OFFERS,
+    as_lists,
+    best_offers,
+    empty_lists,
+    flattened,
+    improved,
+    score_to_beat,
+)
 from tallyhouse.llm.neighbours.vectors import (
     VectorTable,
     fetch_vectors,
@@ -28,7 +40,8 @@ from tallyhouse.sources.scratch import release, stage
 
 _ENTRY_POINTS = 8
 # A team of queries has one task for each such slice of the nodes, so that it fetches no vector twice.
-_SLICES = 4
+_SLICES = 16
+_PAIRS_PER_TASK = 1_500_000
 _PAIRS_AT_A_TIME = 4096
 
 
@@ -58,17 +71,12 @@ def search_neighbours(
     numbered = usable.where(F.lit(graph.size > 0)).withColumn("scale", F.explode(F.array(largest_part("original"))))
     working = {"node": F.monotonically_increasing_id(), "vector": in_single_precision("original", F.col("scale"))}
     asking = stage(numbered.withColumns(working), "queries")
-    pairs = asking.count() * beam * 2 * (graph.degree + 1)
-    teams = max(1, -(-pairs // (_SLICES * vectors_per_task(graph.dimension))))
+    teams, links = _team_count(graph, asking.count(), beam), stage(graph.links.toDF("via", "members"), "links")
 
-    slices = F.array(*(F.expr(f"filter(members, member -> member % {_SLICES} = {own})") for own in range(_SLICES)))
-    links = stage(graph.links.select(F.col("node").alias("via"), slices.alias("slices")), "links")
     beams, frontier, renewed = empty_lists(asking), _entry_points(graph, asking), float("inf")
     while renewed > settled_share:
         known = asking.select("node", "vector").join(beams.select("node", score_to_beat(beam)), "node")
-        followed = lookup(frontier, links, "via", "inner")
-        reached = followed.select("node", F.posexplode("slices").alias("slice", "members"))
-        asked = stage(reached.select(_task(teams), "node", "members"), "requests")
+        asked = stage(_requests(lookup(frontier, links, "via", "inner"), teams), "requests")
         beams, renewed = improved(beams, _visits(asked, known, graph.nodes, beam, teams), beam, teams)
         release(asked)
         arcs = beams.select("node", F.inline(F.arrays_zip("neighbours", "fresh")))
@@ -76,12 +84,39 @@ def search_neighbours(
     return _ranked(graph, asking, beams, k).withColumnRenamed("id", id_column)
 
 
+def _team_count(graph: NeighbourGraph, queries: int, beam: int) -> int:
+    """Teams are as large as a task's memory allows, since each fetches the vectors anew."""
+    held = vectors_per_task(graph.dimension)
+    pairs_per_task = _PAIRS_PER_TASK if graph.size <= _SLICES * held else min(_PAIRS_PER_TASK, held)
+    return max(1, -(-queries * beam * 2 * (graph.degree + 1) // (_SLICES * pairs_per_task)))
+
+
 def _entry_points(graph: NeighbourGraph, asking: DataFrame) -> DataFrame:
     drawn = (F.pmod(F.xxhash64("id", F.lit(turn)), max(graph.size, 1)) for turn in range(_ENTRY_POINTS))
     own = asking.select("id", "node").join(graph.members.withColumnRenamed("node", "own"), "id", "left")
     return own.select("node", F.explode(F.array_compact(F.array("own", *drawn))).alias("via"))
 
 
+def _requests(followed: DataFrame, teams: int) -> DataFrame:
+    """Per query and slice, the different nodes that the followed links lead to."""
+
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["members"].value_lengths().to_numpy()
+            for rows in (batch[run] for run in runs_within(sizes, _PAIRS_PER_TASK)):
+                row, members = rows["members"].value_parent_indices().to_numpy(), rows["members"].flatten().to_numpy()
+                wanted = np.sort((row * _SLICES + members % _SLICES) << NODE_BITS | members)
+                request, members = np.divmod(wanted[np.diff(wanted, prepend=-1) != 0], 1 << NODE_BITS)
+                lists = as_lists(np.repeat(rows["node"].to_numpy(), _SLICES), request, members=members)
+                yield from lists.append_column("slice", [np.tile(np.arange(_SLICES), len(rows))]).to_batches()
+
+    # Collecting after the shuffle spares Spark building and merging partial lists, which would be no smaller.
+    by_query = followed.select("node", "members").repartition("node").groupBy("node")
+    reached = by_query.agg(F.flatten(F.collect_list("members")).alias("members"))
+    sliced = reached.mapInArrow(by_slice, "node bigint, members array<bigint>, slice bigint")
+    return sliced.select(_task(teams), "node", "members")
+
+
 def _task(teams: int) -> Column:
     return (F.pmod(F.xxhash64("node"), teams) * _SLICES + F.col("slice")).alias("task")
 
@@ -95,10 +130,10 @@ def _visits(asked: DataFrame, known: DataFrame, nodes: DataFrame, beam: int, tea
         if len(fetched):
             held, to_beat = VectorTable(fetched), askers.rows["to_beat"].to_numpy()
             row, members = flattened(requests["members"])
-            pairs = np.sort(askers.places(requests["node"].to_numpy())[row] * len(fetched) + held.places(members))
-            pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-            for start in range(0, len(pairs), _PAIRS_AT_A_TIME):
-                asker, other = np.divmod(pairs[start : start + _PAIRS_AT_A_TIME], len(fetched))
+            places = askers.places(requests["node"].to_numpy())
+            for start in range(0, len(members), _PAIRS_AT_A_TIME):
+                run = slice(start, start + _PAIRS_AT_A_TIME)
+                asker, other = places[row[run]], held.places(members[run])
                 scores = np.einsum("ij,ij->i", askers.vectors[asker], held.vectors[other])
                 better = scores > to_beat[asker]
                 found.append((asker[better], held.nodes[other[better]], scores[better]))
