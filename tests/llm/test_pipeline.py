@@ -34,7 +34,7 @@ def test_each_stage_s_decisions_take_effect(spark, texts, tmp_path):
         kept.append(sorted_tuples(docs.select("doc_id", "text")))
     cleaned, distinct, redacted, mixed = kept
 
-    assert cleaned == [*enumerate(texts[:61]), (61, texts[61].partition("\n")[2]), *enumerate(texts[62:64], 62), (64, texts[2])]
+    assert cleaned == list(enumerate([*texts[:61], texts[61].partition("\n")[2], *texts[62:64], texts[2]]))
     assert distinct == cleaned[:62]
     assert redacted == [(at, text.replace("madeup123", "[SECRET]")) for at, text in distinct]
     assert set(mixed) <= set(redacted) and set(Counter(mixed).values()) == {1, 2}

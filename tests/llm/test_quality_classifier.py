@@ -73,7 +73,8 @@ def test_odd_texts_get_scores(spark, ensemble):
 )
 def test_few_labels_give_a_constant_score(spark, labels, low, high):
     rows = documents(spark, ODD_TEXTS)
-    ((score,),) = tuples(fit_quality_classifier(rows, table(spark, labels, LABELS)).score(rows).select("score").distinct())
+    model = fit_quality_classifier(rows, table(spark, labels, LABELS))
+    ((score,),) = tuples(model.score(rows).select("score").distinct())
     assert low <= score <= high
 
 

@@ -19,7 +19,8 @@ SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
 RESULTS = {
     "packed_sequences": """doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,
         sequence_id bigint, offset bigint, cost double""",
-    "shuffled_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+    "shuffled_shards": """doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint,
+        grown_shard int""",
     "quality_verdicts": """doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
         n_repeat_words bigint, base_failed boolean, kept boolean, lost_share double""",
     "toxicity_scores": SCORES,
@@ -29,7 +30,8 @@ RESULTS = {
     "near_duplicate_groups": "doc_id bigint, fingerprint string, component_id bigint",
     "source_mixture": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
     "quality_scores": SCORES,
-    "secret_findings": "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string",
+    "secret_findings": """doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string,
+        spans string""",
 }
 
 
@@ -82,7 +84,9 @@ def test_the_mixture_meets_every_target(results):
     assert taken.target.sum() == pytest.approx(1.5 * drawn["size"].sum())
 
 
-@pytest.mark.parametrize("name, label, folds, fold", [("toxicity_scores", "toxic", 4, 2), ("quality_scores", "quality", 3, 1)])
+@pytest.mark.parametrize(
+    "name, label, folds, fold", [("toxicity_scores", "toxic", 4, 2), ("quality_scores", "quality", 3, 1)]
+)
 def test_held_out_labels_are_predicted_and_never_read(spark, results, data, tmp_path, name, label, folds, fold):
     scored = {row[0]: row for row in tuples(results[name])}
     assert all(held_out == (zlib.crc32(str(at).encode()) % folds == fold) for at, held_out, _, _ in scored.values())
@@ -92,5 +96,6 @@ def test_held_out_labels_are_predicted_and_never_read(spark, results, data, tmp_
 
     flipped = [(row["doc_id"], row[label] ^ scored[row["doc_id"]][1]) for row in labels]
     spark.createDataFrame(flipped, f"doc_id bigint, {label} int").write.parquet(str(tmp_path / "labels.parquet"))
-    spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    bare = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    bare.write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), results[name])

@@ -50,7 +50,8 @@ def test_the_seed_decides_and_later_reads_may_be_split_in_any_way(spark):
     rows = spark.range(3000, numPartitions=5)
     sharded = shuffle_into_shards(rows, 4, seed=1)
     first = sorted_tuples(sharded)
-    with configured(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+    other_splits = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "77"}
+    with configured(spark, other_splits):
         assert sorted_tuples(sharded.select("*")) == first == sorted_tuples(shuffle_into_shards(rows, 4, seed=1))
     assert sorted_tuples(shuffle_into_shards(rows, 4, seed=2)) != first
 

@@ -50,7 +50,9 @@ def clustered_fingerprints(seed):
     return [value - (value >> 63 << 64) for value in values]
 
 
-@pytest.mark.parametrize("max_distance, parts, tile_rows", [(3, None, 1024), (3, 2, 40), (3, 3, 40), (5, 7, 100), (1, 1, 9)])
+@pytest.mark.parametrize(
+    "max_distance, parts, tile_rows", [(3, None, 1024), (3, 2, 40), (3, 3, 40), (5, 7, 100), (1, 1, 9)]
+)
 def test_the_links_connect_exactly_what_all_close_pairs_connect(spark, as_if_large, max_distance, parts, tile_rows):
     values = clustered_fingerprints(max_distance)
     rows = table(spark, [(value,) for value in values], "fingerprint bigint")

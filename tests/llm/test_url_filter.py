@@ -18,7 +18,8 @@ LABELLED = "url string, blocked boolean"
 
 def tokens(url):
     parts = re.search(r"://([^/?#]*)([^?#]*)\??([^#]*)", url.lower()).groups()
-    return {f"{name}:{token}" for name, part in zip(("host", "path", "query"), parts) for token in re.findall("[a-z]+", part)}
+    named = zip(("host", "path", "query"), parts)
+    return {f"{name}:{token}" for name, part in named for token in re.findall("[a-z]+", part)}
 
 
 def labelled_urls(seed, count):
