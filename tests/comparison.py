@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.inputs import SCHEMAS, input_path
 
@@ -50,6 +53,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
+def documented_columns() -> dict[str, str]:
+    """Each job's columns as the list of jobs states them."""
+    listed = (Path(__file__).parents[1] / "docs/JOBS.md").read_text(encoding="utf-8")
+    return dict(re.findall(r"^\| `(\w+)`.* `([^`]+)` \|$", listed, re.MULTILINE))
+
+
+def assert_columns(actual: pa.Table, columns: str):
+    """Equal names and types, in order."""
+    found = from_arrow_schema(actual.schema, prefer_timestamp_ntz=True)
+    assert found.simpleString() == StructType.fromDDL(columns).simpleString()
+
+
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us", "UTC")) if getattr(column.type, "tz", None) else column
 

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.sql_specs import load_sql, statement_files
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_columns, assert_same_rows, documented_columns, run_sql
 from tests.support import run_selected
 
 JOBS = all_jobs()
@@ -29,3 +29,4 @@ def test_job_matches_its_statement(each_data, results, name):
     expected = run_sql(each_data, load_sql(name))
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected, ordered=name in ORDERED)
+    assert_columns(results[name].result(), documented_columns()[name])

@@ -1,14 +1,28 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.jobs import all_jobs
+from tallyhouse.plans.governance.masking import SECRET_SETTING
+from tallyhouse.sql_specs import statement_files
+from tests.comparison import assert_columns, documented_columns
+from tests.support import configured, run_selected
 
 
 def test_every_job_is_documented():
-    listed = (Path(__file__).parents[1] / "docs/JOBS.md").read_text(encoding="utf-8")
-    assert not [name for name, job in all_jobs().items() if f"`{name}`" not in listed or not job.__doc__]
+    assert documented_columns().keys() == all_jobs().keys()
+    assert all(job.__doc__ for job in all_jobs().values())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, small_data):
+    with configured(spark, {SECRET_SETTING: "made up for the test"}):
+        return run_selected(request, spark, all_jobs(), small_data)
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in statement_files()])
+def test_a_job_without_a_statement_has_its_documented_columns(results, name):
+    assert_columns(results[name].result(), documented_columns()[name])
 
 
 def test_a_job_can_be_run_from_the_command_line(spark, odd_data, tmp_path):
