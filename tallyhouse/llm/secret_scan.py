@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import restore, set_aside
 from tallyhouse.llm.expressions import let, record, running, text_of
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_few
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import stage
@@ -77,8 +77,8 @@ def scan_secrets(
 
     Each ledger row is complete in itself and rows are only added, so after a crash the next call
     scans just what is missing. A null text is the empty blob and has no spans. Long texts are
-    scanned whole. Repeated rows and equal texts are scanned once and all get the findings. No rows
-    give none.
+    scanned whole. Repeated rows and equal texts are scanned once and all get the findings. Other
+    columns, null or not, are carried along, but for those named like the added ones. No rows give none.
     """
     if not rules:
         raise ValueError("There must be at least one rule.")
@@ -95,7 +95,8 @@ def scan_secrets(
         unseen = blobs.dropDuplicates(["blob_id"]).withColumn("missing", wanted)
     _scan(unseen, rules).write.mode("append").parquet(ledger_path)
 
-    found = lookup(set_aside(versions, blob_id=F.sha2(text, 256)), _findings(ledger(), wanted), "blob_id")
+    addressed = set_aside(versions, blob_id=F.sha2(text, 256))
+    found = lookup_few(addressed, _findings(ledger(), wanted), "blob_id", "left")
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return restore(found.withColumn("spans", spans), versions, "blob_id", "spans")
 

@@ -14,7 +14,7 @@ from tallyhouse.llm.columns import restore, set_aside
 from tallyhouse.llm.expressions import ascii_lower, let, text_of, words_of
 from tallyhouse.llm.hamming_join import BITS, spanning_links
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_few
 from tallyhouse.sources.scratch import stage
 
 # So many votes fit the 16-bit counters in which they are added up.
@@ -86,18 +86,18 @@ def drop_near_duplicates(
     # Inside a struct, null ids are equal to each other.
     key = F.struct(F.col(id_column).alias("id"))
     found = find_near_duplicates(documents, shingle_words, max_distance, id_column, text_column)
-    firsts = F.collect_set(F.when(F.col("is_first"), F.col("fingerprint"))).alias("firsts")
-    by_id = found.groupBy(key.alias("key")).agg(F.count("*").alias("rows"), firsts)
-    contested = stage(by_id.where("rows > 1 OR size(firsts) = 0").drop("rows"), "contested")
-
-    rows = set_aside(documents, key=key)
-    kept = restore(lookup(rows, contested.select("key"), "key", "left_anti"), documents)
-    shared_ids = contested.select("key", F.explode("firsts").alias("fingerprint"))
-    if shared_ids.isEmpty():
+    found = stage(found.select(key.alias("key"), "fingerprint", "is_first"), "groups")
+    by_id = found.groupBy("key").agg(F.count("*").alias("rows"), F.bool_or("is_first").alias("leads"))
+    contested = stage(by_id.where("rows > 1 OR NOT leads"), "contested")
+
+    rows = set_aside(documents, key=key, text=text_of(text_column))
+    kept = restore(lookup_few(rows.drop("text"), contested.select("key"), "key", "left_anti"), documents)
+    if (shared_ids := contested.where("leads").select("key")).isEmpty():
         return kept
     # Where rows share an id, only the fingerprint tells which of them is the first of a group.
-    rows = with_fingerprint(set_aside(documents, key=key, text=text_of(text_column)), F.col("text"), shingle_words)
-    chosen = lookup(rows, shared_ids, ["key", "fingerprint"], "left_semi").dropDuplicates(["fingerprint"])
+    firsts, sharing = (lookup_few(side, shared_ids, "key") for side in (found.where("is_first"), rows))
+    told_apart = with_fingerprint(sharing, F.col("text"), shingle_words)
+    chosen = lookup(told_apart, firsts.distinct(), ["key", "fingerprint"], "left_semi").dropDuplicates(["fingerprint"])
     return kept.union(restore(chosen, documents))
 
 
