@@ -131,7 +131,8 @@ def _choose_features(evidence: dict[str, float], voters: Sequence[Voter]) -> Ter
     tiers = {term: 0 for voter in voters if isinstance(voter, LexiconVoter) for term in voter.terms}
     for term, weight in evidence.items():
         tiers.setdefault(term, int(weight < _STRONG_EVIDENCE))
-    return TermFeatures(list(tiers), np.array(list(tiers.values()), np.int64))
+    closest_first = sorted(tiers, key=lambda term: (term.endswith("*"), -len(term), term))
+    return TermFeatures(closest_first, np.array([tiers[term] for term in closest_first], np.int64))
 
 
 def _fit_weights(sample: DataFrame, features: TermFeatures, max_rows: int) -> tuple[np.ndarray, float]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import text_bytes, text_runs, texts_from
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import stage
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -57,7 +58,8 @@ def mine_terms(labelled: DataFrame, min_evidence: float, max_terms: int) -> dict
 
     A term's evidence is the log likelihood ratio between being such a marker and being spread like
     any word. Uses between the same two neighbours count once, so that a toxic text with many
-    copies does not make markers of all its rare words. A stem must be seen in two words or more.
+    copies does not make markers of all its rare words. A stem is judged by the words that no
+    closer term covers, and must be seen in two of them.
     """
     uses = labelled.select("text", "label").mapInArrow(_word_uses, "word string, context bigint, clean bigint")
     contexts = uses.groupBy("word", "context").agg(F.sum("clean").alias("clean"))
@@ -69,12 +71,18 @@ def mine_terms(labelled: DataFrame, min_evidence: float, max_terms: int) -> dict
     usual = toxic / (toxic + clean)
     purity = max(_MARKER_PURITY, (1 + usual) / 2)
     evidence = F.sum("toxic") * math.log(purity / usual) + F.sum("clean") * math.log((1 - purity) / (1 - usual))
+    is_founded = (F.count_if(F.col("toxic") > 0) > 1) | ~F.col("term").endswith("*")
+
+    def weighed(backers: DataFrame) -> DataFrame:
+        terms = backers.groupBy("term").agg(F.when(is_founded, evidence).alias("evidence"))
+        return terms.where(F.col("evidence") >= min_evidence)
+
     word = F.col("word")
     stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
-    terms = words.withColumn("term", F.explode(F.array(word, *stems))).where("term != ''")
-    weighed = terms.groupBy("term").agg(evidence.alias("evidence"), F.count_if(F.col("toxic") > 0).alias("forms"))
-    is_founded = (F.col("evidence") >= min_evidence) & ((F.col("forms") > 1) | ~F.col("term").endswith("*"))
-    return dict(weighed.where(is_founded).drop("forms").orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+    offers = words.select("*", F.posexplode(F.array(*stems, word)).alias("closeness", "term")).where("term != ''")
+    closest = F.max_by("term", "closeness").alias("term")
+    backers = lookup(offers, weighed(offers), "term", "inner").groupBy(*words.columns).agg(closest)
+    return dict(weighed(backers).orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def test_unlabelled_texts_are_judged_right_even_for_slang(fitted):
 
 def test_the_label_model_finds_out_which_voters_to_believe(fitted):
     accuracy = dict(zip((voter.name for voter in fitted[0].voters), fitted[0].label_model.accuracies))
-    assert accuracy["insults"] > 0.95 and accuracy["mined_stems"] > 0.95 and accuracy["shouting"] < 0.4
+    assert accuracy["insults"] > 0.95 and accuracy["mined_words"] > 0.95 and accuracy["shouting"] < 0.4
 
 
 def test_the_voters_alone_are_enough_for_known_abuse(spark):
@@ -108,6 +108,13 @@ def test_copies_of_a_toxic_text_do_not_make_markers_of_its_other_words(spark):
     assert "grox" in terms and not [term for term in terms if term.startswith("qua")]
 
 
+def test_many_rare_forms_are_mined_as_their_longest_stem(spark):
+    random = Random(7)
+    abusive = [(sprinkled(random, prose(random, 60), [f"grox{number}"]), 1.0) for number in range(10)]
+    clean = [(prose(random, 60), 0.0) for _ in range(100)]
+    assert list(mine_terms(table(spark, abusive + clean, "text string, label double"), 10, 100)) == ["grox*"]
+
+
 def test_odd_texts_get_scores_and_the_end_of_a_long_text_counts(spark, fitted):
     opening = prose(Random(1), 100_000)
     rows = with_clashing_columns(documents(spark, [*ODD_TEXTS, opening, opening + " idiot" * 3000]))
