@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -59,14 +62,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _receiver(serial: Column, sender_sizes: np.ndarray, receiver_sizes: np.ndarray, seed: int) -> Column:
     """Where a row goes. A task draws only its own senders' rows of the matrix, which is never held whole."""
 
+    def matrix_row(sender: int) -> np.ndarray:
+        (counts,) = deal(receiver_sizes, sender_sizes, seed, only=sender)
+        return np.cumsum(counts)
+
     @F.arrow_udf("int")
-    def receivers(serials: pa.Array) -> pa.Array:
-        senders, places = np.divmod(serials.to_numpy(), 1 << _PLACE_BITS)
-        found = np.empty(len(senders), np.int32)
-        for sender in np.unique(senders):
-            (counts,) = deal(receiver_sizes, sender_sizes, seed, only=sender)
-            own = senders == sender
-            found[own] = np.searchsorted(np.cumsum(counts), places[own], side="right")
-        return pa.array(found)
+    def receivers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sent_so_far = lru_cache(maxsize=2)(matrix_row)
+        for serials in batches:
+            senders, places = np.divmod(serials.to_numpy(), 1 << _PLACE_BITS)
+            found = np.empty(len(senders), np.int32)
+            for sender in np.unique(senders).tolist():
+                own = senders == sender
+                found[own] = np.searchsorted(sent_so_far(sender), places[own], side="right")
+            yield pa.array(found)
 
     return receivers(serial)
