@@ -66,11 +66,13 @@ def build_neighbour_graph(
     usable = stage(usable_vectors(rows, id_column, vector_column), "vectors")
     shapes = usable.groupBy(F.size("original").alias("dimension")).agg(F.count("*"), F.max(largest_part("original")))
     dimension, _, scale = shapes.orderBy(F.desc(shapes[1]), "dimension").first() or (1, 0, 1.0)
-    usable = usable.where(F.size("original") == dimension)
+    usable = usable.where(F.size("original") == dimension).withColumn("digest", F.xxhash64("original"))
 
-    shuffled = number_rows(usable.select("original").distinct(), [F.xxhash64("original"), "original"], "node", start=0)
-    nodes = stage(shuffled.withColumn("vector", in_single_precision("original", F.lit(scale))), "nodes")
-    members = stage(lookup(usable, nodes.drop("vector"), "original").drop("original"), "members")
+    # The digest puts the nodes in random order, and spares sorts from comparing whole vectors.
+    content = ["digest", "original"]
+    numbered = number_rows(usable.select(content).distinct(), content, "node", start=0)
+    nodes = stage(numbered.select("node", "original", in_single_precision("original", F.lit(scale)).alias("vector")))
+    members = stage(lookup(usable, numbered, content).select("id", "node"), "members")
     size = nodes.count()
     cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _NODES_WORTH_A_TASK)
     tasks = max(1, cores, -(-size * (2 * degree + 1) // vectors_per_task(dimension)))
@@ -87,7 +89,7 @@ def build_neighbour_graph(
     return NeighbourGraph(nodes, members, meetings.select("node", links), size, dimension, degree)
 
 
-def _ahead(step: int | Column, size: int) -> Column:
+def _ahead(step: int, size: int) -> Column:
     return (F.col("node") + step) % max(size, 1)
 
 

@@ -1,7 +1,8 @@
-"""Measuring a search against brute force, to choose its beam for data of a given size and kind."""
+"""Measuring a search against brute force, and widening its beam to what the size and kind of the data call for."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,8 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.neighbours.descent import NeighbourGraph
+from tallyhouse.llm.neighbours.search import BEAM, search_neighbours
 from tallyhouse.llm.neighbours.vectors import usable_vectors
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import release, stage
+
+logger = logging.getLogger(__name__)
+
+
+def search_with_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int, min_recall: float, beam: int = BEAM, **columns: str
+) -> DataFrame:
+    """:func:`search_neighbours`, with the beam doubled until the measured recall is at least ``min_recall``."""
+    while True:
+        found = stage(search_neighbours(graph, queries, k, beam, **columns), "found")
+        recall = measure_recall(graph, queries, found, k, **columns)
+        logger.info("A beam of %d finds %.3f of the true neighbours", beam, recall)
+        if recall >= min_recall or beam >= graph.size:
+            return found
+        release(found)
+        beam *= 2
 
 
 def measure_recall(

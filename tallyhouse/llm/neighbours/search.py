@@ -38,6 +38,8 @@ from tallyhouse.operators.grouping import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import release, stage
 
+BEAM = 128
+
 _ENTRY_POINTS = 8
 # A team of queries has one task for each such slice of the nodes, so that it fetches no vector twice.
 _SLICES = 16
@@ -49,7 +51,7 @@ def search_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int,
-    beam: int = 128,
+    beam: int = BEAM,
     settled_share: float = 0.02,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -68,9 +70,9 @@ def search_neighbours(
         raise ValueError("k must be positive, and settled_share not negative")
     beam = max(beam, 2 * (k + 1))
     usable = usable_vectors(queries, id_column, vector_column).where(F.size("original") == graph.dimension)
-    numbered = usable.where(F.lit(graph.size > 0)).withColumn("scale", F.explode(F.array(largest_part("original"))))
+    measured = usable.where(F.lit(graph.size > 0)).withColumn("scale", F.explode(F.array(largest_part("original"))))
     working = {"node": F.monotonically_increasing_id(), "vector": in_single_precision("original", F.col("scale"))}
-    asking = stage(numbered.withColumns(working), "queries")
+    asking = stage(measured.withColumns(working), "queries")
     teams, links = _team_count(graph, asking.count(), beam), stage(graph.links.toDF("via", "members"), "links")
 
     beams, frontier, renewed = empty_lists(asking), _entry_points(graph, asking), float("inf")

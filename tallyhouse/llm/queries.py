@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import recipe
 from tallyhouse.llm.expressions import WORD, count_matches, text_of
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
-from tallyhouse.llm.neighbours import build_neighbour_graph, search_neighbours
+from tallyhouse.llm.neighbours import build_neighbour_graph, search_with_recall
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality_classifier import fit_quality_classifier
 from tallyhouse.llm.quality_rules import clean_documents
@@ -73,7 +73,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings in a neighbour graph, and find the nearest others for every twentieth."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)
-    return search_neighbours(build_neighbour_graph(embeddings), queries, recipe.NEIGHBOURS)
+    return search_with_recall(build_neighbour_graph(embeddings), queries, recipe.NEIGHBOURS, recipe.MIN_RECALL)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ MAX_EPOCHS = 2
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+# The aim is 0.9. Recall is measured on a sample of the queries, so a little more is asked of it.
+MIN_RECALL = 0.91
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5

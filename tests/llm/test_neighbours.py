@@ -3,7 +3,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tallyhouse.llm.neighbours import build_neighbour_graph, measure_recall, search_neighbours, vectors
+from tallyhouse.llm.neighbours import (
+    build_neighbour_graph,
+    measure_recall,
+    search_neighbours,
+    search_with_recall,
+    vectors,
+)
 from tests.comparison import assert_same_rows, sorted_tuples, tuples
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -58,11 +64,13 @@ def test_recall_for_indexed_rows_in_many_small_tasks(indexed, as_if_large, monke
     assert measure_recall(graph, queries, found.where("rank <= 5"), 10) == pytest.approx(0.5, abs=0.02)
 
 
-def test_recall_for_new_vectors(spark, indexed):
+def test_too_narrow_a_beam_is_widened_until_new_vectors_reach_the_recall(spark, indexed, caplog):
     matrix, _, graph = indexed
     queries = dict(enumerate(np.random.default_rng(4).normal(size=(60, 16)).astype(np.float32), start=10_000))
     rows = table(spark, [(name, vector.tolist()) for name, vector in queries.items()], EMBEDDINGS)
-    assert recall_of(search_neighbours(graph, rows, k=10), matrix, queries, 10) >= 0.9
+    with caplog.at_level("INFO", "tallyhouse"):
+        assert recall_of(search_with_recall(graph, rows, k=10, min_recall=0.99, beam=22), matrix, queries, 10) >= 0.99
+    assert "A beam of 44" in caplog.text
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
