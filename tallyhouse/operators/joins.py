@@ -19,6 +19,7 @@ from tallyhouse.sources.scratch import stage
 
 _PIECES_PER_TASK = 4
 _FILTER_WORDS = 1 << 21
+_KEYS_THAT_FILL_THE_FILTER = 20 * _FILTER_WORDS
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
@@ -75,9 +76,12 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 def lookup_few(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """A :func:`lookup` in which few rows find a match. Hardly any others are shuffled, even if the table is large."""
+    """A :func:`lookup` in which few rows find a match.
+
+    If the table is too large to broadcast but its keys fit a Bloom filter, few other rows are shuffled.
+    """
     step = Lookup(with_known_size(table), on, how, condition)
-    if is_small(step.table):
+    if is_small(step.table) or step.table.count() > _KEYS_THAT_FILL_THE_FILTER:
         return lookup_all(rows, step)
     joined = lookup_all(stage(probably_in(rows, step.table, step.keys), "narrowed"), step)
     if how in ("inner", "left_semi"):

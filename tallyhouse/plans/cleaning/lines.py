@@ -105,7 +105,7 @@ def count_copies(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def duplicate_lines(accepted: DataFrame, counted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The later copies among stored ``accepted`` lines, given :func:`count_copies` of them.
 
-    Only the lines that have copies are looked up, so the others take part in no shuffle.
+    Only the few lines that have copies are looked up, which spares the others a second shuffle.
     """
     line = F.struct(*within, *BUSINESS_COLUMNS).alias("_line")
     repeated = counted.where(F.col("copies") > 1).select(line, F.col(ROW_NUMBER).alias("_first"))
