@@ -1,22 +1,22 @@
 """Clean lines and their daily summary, kept current batch by batch however late a line comes.
 
 Copies of a line share its date. A batch is therefore compared only with the stored lines of its
-own dates, and only the dates that gain lines are summed up again.
+own dates, and only the lines that are new are added to the summary.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import date_of
+from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.grouping import union_all
 from tallyhouse.operators.joins import probably_in
-from tallyhouse.plans.cleaning.lines import BUSINESS_COLUMNS, LINE_SCHEMA, with_type_and_amount
+from tallyhouse.plans.cleaning.lines import BUSINESS_COLUMNS, LINE_SCHEMA, invoice_date, with_type_and_amount
 from tallyhouse.plans.star.facts import SUMMARY_SCHEMA, daily_summary
-from tallyhouse.sources.dated_tables import DatedFigures, DatedLog
+from tallyhouse.sources.dated_tables import DatedLog, RunningFigures
 from tallyhouse.sources.scratch import released_afterwards, stage
 from tallyhouse.sources.store import days_in
 from tallyhouse.sources.table import local_rows
@@ -28,23 +28,28 @@ class DistinctLines(DatedLog):
     """Every distinct acceptable line once. The table itself is the memory of what was seen."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LINE_SCHEMA, date_of("invoice_ts"))
+        super().__init__(spark, path, LINE_SCHEMA, invoice_date())
 
     @released_afterwards()
-    def add(self, batch: int, accepted: DataFrame) -> set[date]:
-        """Append the lines that no earlier batch had, and return the dates that gained any."""
+    def add(self, batch: int, accepted: DataFrame) -> DataFrame:
+        """Append the lines that no earlier batch had, and return them as stored."""
         lines = accepted.select(*BUSINESS_COLUMNS)
         if self.exists():
             lines = stage(lines, "batch")
-            known = self.possible_copies(batch, lines).withColumn("is_known", F.lit(True))
+            known = self.like(lines, BUSINESS_COLUMNS, before=batch).withColumn("is_known", F.lit(True))
             counted = union_all(lines, known).groupBy(*BUSINESS_COLUMNS).agg(F.count("is_known").alias("stored_copies"))
-            return self.log(batch, with_type_and_amount(counted.where(F.col("stored_copies") == 0)))
-        return self.log(batch, with_type_and_amount(lines.distinct()))
+            return self.write(batch, with_type_and_amount(counted.where(F.col("stored_copies") == 0)))
+        return self.write(batch, with_type_and_amount(lines.distinct()))
 
-    def possible_copies(self, batch: int, lines: DataFrame) -> DataFrame:
-        """The lines of earlier batches that may equal one of ``lines``. The others are never shuffled."""
-        earlier = self.read_days(days_in(lines, date_of("invoice_ts")), F.col("batch") < batch)
-        return probably_in(earlier, lines, BUSINESS_COLUMNS)
+    def like(self, lines: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+        """The stored lines that share their date and the values ``on`` with one of ``lines``, and a few others.
+
+        The rest of those days is never shuffled. ``before`` leaves out a batch and all later ones.
+        """
+        days = days_in(lines, invoice_date())
+        stored = self.read_days(days, None if before is None else F.col("batch") < before)
+        stored, wanted = (side.withColumn("full_date", invoice_date()) for side in (stored, lines))
+        return probably_in(stored, wanted, ["full_date", *on])
 
     def inventory(self) -> DataFrame:
         """Per stored month: its lines, invoices and net sales, and the ``data_files`` that hold them."""
@@ -67,13 +72,18 @@ class LiveSummary:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.lines = DistinctLines(spark, f"{folder}/staging/summarised_lines")
-        self.summary = DatedFigures(spark, f"{folder}/cache/live_daily_summary", SUMMARY_SCHEMA, F.col("full_date"))
-
-    def apply(self, batch: int, accepted: DataFrame) -> set[date]:
-        """Take in acceptable lines, and return the dates whose figures changed."""
-        days = self.lines.add(batch, accepted)
-        self.summary.recompute(days, lambda wanted: daily_summary(self.lines.read_days(wanted)))
-        return days
+        path, keys = f"{folder}/cache/live_daily_summary", ("full_date", "year", "month")
+        self.summary = RunningFigures(spark, path, SUMMARY_SCHEMA, keys, F.col("full_date"))
+
+    def apply(self, batch: int, accepted: DataFrame) -> DataFrame:
+        """Take in acceptable lines, and return those that were new."""
+        added = self.lines.add(batch, accepted)
+        counted = self.lines.like(added, ["invoice_no"], before=batch).select("full_date", "invoice_no")
+        invoices = added.select(invoice_date().alias("full_date"), "invoice_no").distinct()
+        again = invoices.join(counted.distinct(), counted.columns, "left_semi").groupBy("full_date").count()
+        additions = daily_summary(added).join(again, "full_date", "left")
+        self.summary.add(batch, additions.withColumn("invoice_count", F.col("invoice_count") - or_zero("count")))
+        return added
 
     def restate(self, batch: int, accepted: DataFrame) -> DataFrame:
         """Apply a batch and report each changed date with its figures before and after."""
@@ -81,13 +91,11 @@ class LiveSummary:
         def figures(summary: DataFrame, when: str) -> DataFrame:
             return summary.select("full_date", *(F.col(name).alias(f"{name}_{when}") for name in _RESTATED))
 
-        days = self.apply(batch, accepted)
-        added = self.lines.read_days(days, F.col("batch") == batch).groupBy(date_of("invoice_ts").alias("full_date"))
-        before = daily_summary(self.lines.read_days(days, F.col("batch") < batch))
+        added = self.apply(batch, accepted).groupBy(invoice_date().alias("full_date"))
         compared = [f"{name}_{when}" for name in _RESTATED for when in ("before", "after")]
         return (
             added.agg(F.count("*").alias("added_lines"))
-            .join(figures(before, "before"), "full_date", "left")
+            .join(figures(self.summary.read(before=batch), "before"), "full_date", "left")
             .join(figures(self.summary.read(), "after"), "full_date")
             .select("full_date", "added_lines", *compared)
         )

@@ -1,14 +1,14 @@
-"""Tables for work that is incremental by day: a growing log, and figures derived from it."""
+"""Tables for work that is incremental by day: a growing log, and figures that batches add to."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.operators.grouping import totals
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.store import Store, StoredTable, days_in
 
 
 class DatedLog(BatchTable):
@@ -17,28 +17,23 @@ class DatedLog(BatchTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
         super().__init__(spark, path, schema, lambda: day)
 
-    def log(self, batch: int, rows: DataFrame) -> set[date]:
-        """Store one batch and return the days that it has rows for."""
-        return days_in(self.write(batch, rows), self._rows.day())
-
     def read_days(self, days: Collection[date], batches: Column | None = None) -> DataFrame:
         """The rows of some days; ``batches`` is an optional condition on the ``batch`` number."""
         rows = self.store.current().read_days(self._rows, days)
         return (rows if batches is None else rows.where(batches)).drop("batch")
 
 
-class DatedFigures:
-    """Rows derived from a log, which are replaced a whole day at a time. That is safe to repeat."""
+class RunningFigures:
+    """Sums per key. A batch stores only what it adds to them, and replaces that if it is written again."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
-        self.store = Store(spark, path)
-        self._rows = StoredTable("rows", schema, lambda: day)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], day: Column):
+        self._additions = DatedLog(spark, path, schema, day)
+        self._keys = keys
 
-    def read(self) -> DataFrame:
-        return self.store.current().read(self._rows)
+    def add(self, batch: int, additions: DataFrame) -> None:
+        self._additions.write(batch, additions)
 
-    def recompute(self, days: Collection[date], figures: Callable[[set[date]], DataFrame]) -> None:
-        """Replace the rows of ``days`` by their ``figures``. Only their months are rewritten."""
-        if days:
-            with self.store.revise() as revision:
-                revision.replace_days(self._rows, days, figures(set(days)))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The sums as they stand, or as they stood ``before`` a batch."""
+        additions = self._additions.read(before)
+        return totals(additions.groupBy(*self._keys), *additions.drop(*self._keys).columns)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import latest_per_key
 from tallyhouse.sources.store import Store, StoredTable
 
 
@@ -18,6 +20,10 @@ class KeyedTable:
         self.schema = f"{schema}, revision int"
         self._rows = StoredTable("rows", self.schema, fold=fold)
 
+    @classmethod
+    def latest_wins(cls, spark: SparkSession, path: str, schema: str, *keys: str) -> KeyedTable:
+        return cls(spark, path, schema, partial(latest_per_key, keys=keys, order=["revision"]))
+
     def exists(self) -> bool:
         return self.store.current().number > 0
 

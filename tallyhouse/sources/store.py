@@ -74,10 +74,14 @@ class Store:
         revision = self.current()
         revision.number += 1
         before, was_live = json.dumps(revision.record()), revision.live_paths()
-        yield revision
+        try:
+            yield revision
+        except Exception:
+            self._discard(revision.written, was_live)
+            raise
         if json.dumps(revision.record()) != before:
             self.commits.add(revision.number, revision.record())
-        self._discard(was_live | revision.written, revision)
+        self._discard(was_live | revision.written, revision.live_paths())
 
     def unused_folders(self) -> list[str]:
         """What earlier runs replaced or broke off writing. The folder's owner may delete these between runs."""
@@ -95,8 +99,8 @@ class Store:
     def _subfolders(self, path: str) -> list[str]:
         return [f"{path}/{name}" for name in folders.children(self.spark, path)]
 
-    def _discard(self, candidates: set[str], revision: Revision) -> None:
-        for path in _outermost_unused(candidates, revision.live_paths()):
+    def _discard(self, candidates: set[str], live: set[str]) -> None:
+        for path in _outermost_unused(candidates, live):
             self._remove(path)
 
 

@@ -13,25 +13,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.calendar import MICROS_PER_HOUR, utc_date
 from tallyhouse.functions.sales import or_zero
 from tallyhouse.operators.grouping import totals, union_all
+from tallyhouse.operators.joins import probably_in
 from tallyhouse.operators.ordering import running_sums
 from tallyhouse.plans.cleaning.lines import accepted_lines, type_lines
 from tallyhouse.plans.governance.reconciliation import agrees_with_declared, usable_totals
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.dated_tables import DatedFigures, DatedLog
+from tallyhouse.sources.dated_tables import DatedLog
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.store import days_in
 from tallyhouse.sources.table import column_names
 from tallyhouse.streaming.runner import into_tables
 
 _TOTAL_SCHEMA = "invoice_no string, at timestamp, total_id bigint, declared_lines bigint, declared_amount decimal(18,4)"
 _ARRIVAL_SCHEMA = "invoice_no string, at timestamp, lines bigint, amount decimal(38,4)"
 _MATCH_SCHEMA = """total_id bigint, invoice_no string, received_lines bigint, received_amount decimal(38,4),
-    complete boolean, at timestamp"""
+    complete boolean"""
 
 
 class ControlTotalStream:
     """Judges each total by the lines that arrive up to ``window_hours`` before or after it was sent.
 
-    Both sides are logged by day, and a batch judges again only the totals near its own days.
+    Both sides are logged by day, and a batch judges again only the totals of its own invoices near its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_hours: int = 24):
@@ -39,7 +42,7 @@ class ControlTotalStream:
         self.window_hours = window_hours
         self.totals = DatedLog(spark, f"{folder}/staging/declared_totals", _TOTAL_SCHEMA, utc_date("at"))
         self.arrivals = DatedLog(spark, f"{folder}/staging/invoice_arrivals", _ARRIVAL_SCHEMA, utc_date("at"))
-        self.matches = DatedFigures(spark, f"{folder}/quality/control_total_matches", _MATCH_SCHEMA, utc_date("at"))
+        self.matches = KeyedTable.latest_wins(spark, f"{folder}/quality/matched_totals", _MATCH_SCHEMA, "total_id")
 
     def writer(self, control_totals: DataFrame, raw: DataFrame) -> DataStreamWriter:
         declared = usable_totals(control_totals).withColumnRenamed("sent_at", "at")
@@ -50,19 +53,18 @@ class ControlTotalStream:
         is_total = F.col("total_id").isNotNull()
         # One pass reduces both streams: repeats of a total, and the lines that arrived together, become one row.
         reduced = stage(totals(messages.groupBy(*column_names(_TOTAL_SCHEMA)), lines=F.lit(1), amount="line_amount"))
-        total_days, arrival_days = in_parallel(
+        *_, days = in_parallel(
             messages.sparkSession,
-            lambda: self.totals.log(batch, reduced.where(is_total)),
-            lambda: self.arrivals.log(batch, reduced.where(~is_total)),
+            lambda: self.totals.write(batch, reduced.where(is_total)),
+            lambda: self.arrivals.write(batch, reduced.where(~is_total)),
+            lambda: self._around(days_in(reduced, utc_date("at"))),
         )
-        self.matches.recompute(self._around(total_days | arrival_days), self._matches_of)
+        declared = probably_in(self.totals.read_days(days), reduced, ["invoice_no"])
+        arrivals = probably_in(self.arrivals.read_days(self._around(days)), reduced, ["invoice_no"])
+        self.matches.upsert(match_totals(declared, arrivals, self.window_hours))
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("at")
-
-    def _matches_of(self, days: set[date]) -> DataFrame:
-        arrivals = self.arrivals.read_days(self._around(days))
-        return match_totals(self.totals.read_days(days), arrivals, self.window_hours)
+        return self.matches.read()
 
     def _around(self, days: Collection[date]) -> set[date]:
         reach = math.ceil(self.window_hours / 24)

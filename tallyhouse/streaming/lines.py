@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +21,7 @@ from tallyhouse.plans.cleaning.lines import (
 from tallyhouse.plans.incremental.restatement import DistinctLines, LiveSummary
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.dated_tables import DatedFigures, DatedLog
+from tallyhouse.sources.dated_tables import DatedLog, RunningFigures
 from tallyhouse.streaming.runner import into_tables
 
 _HOURLY_SCHEMA = "hour_start timestamp_ntz, country string, lines bigint, net_sales decimal(38,4), late_lines bigint"
@@ -87,7 +85,8 @@ class HourlySalesStream:
         self.timely = DistinctLines(spark, f"{folder}/staging/timely_lines")
         late_schema = f"{TYPED_SCHEMA}, arrived_at timestamp"
         self.late = DatedLog(spark, f"{folder}/quarantine/late_lines", late_schema, date_of("invoice_ts"))
-        self.hours = DatedFigures(spark, f"{folder}/cache/hourly_sales", _HOURLY_SCHEMA, date_of("hour_start"))
+        keys = "hour_start", "country"
+        self.hours = RunningFigures(spark, f"{folder}/cache/hourly_sales", _HOURLY_SCHEMA, keys, date_of("hour_start"))
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return into_tables(raw, self.folder, "hourly_sales", self.apply)
@@ -95,23 +94,24 @@ class HourlySalesStream:
     def apply(self, batch: int, raw: DataFrame) -> None:
         accepted = accepted_lines(typed_batch(raw))
         is_late = utc_wall_clock("arrived_at") > F.timestamp_add("HOUR", F.lit(self.allowed_hours), "invoice_ts")
-        timely_days, late_days = in_parallel(
+        timely, late = in_parallel(
             accepted.sparkSession,
             lambda: self.timely.add(batch, accepted.where(~is_late)),
-            lambda: self.late.log(batch, accepted.where(is_late)),
+            lambda: self.late.write(batch, accepted.where(is_late)),
         )
-        self.hours.recompute(timely_days | late_days, self._hours_of)
+        self.hours.add(batch, _hourly_figures(timely, late))
 
     def read(self) -> DataFrame:
         return self.hours.read()
 
-    def _hours_of(self, days: set[date]) -> DataFrame:
-        lines = union_all(
-            self.timely.read_days(days).select("invoice_ts", "country", F.col("line_amount").alias("timely_amount")),
-            self.late.read_days(days).select("invoice_ts", "country", F.lit(True).alias("is_late")),
-        )
-        return lines.groupBy(hour_start("invoice_ts").alias("hour_start"), "country").agg(
-            F.count("timely_amount").alias("lines"),
-            or_zero(F.sum("timely_amount")).alias("net_sales"),
-            F.count("is_late").alias("late_lines"),
-        )
+
+def _hourly_figures(timely: DataFrame, late: DataFrame) -> DataFrame:
+    lines = union_all(
+        timely.select("invoice_ts", "country", F.col("line_amount").alias("timely_amount")),
+        late.select("invoice_ts", "country", F.lit(True).alias("is_late")),
+    )
+    return lines.groupBy(hour_start("invoice_ts").alias("hour_start"), "country").agg(
+        F.count("timely_amount").alias("lines"),
+        or_zero(F.sum("timely_amount")).alias("net_sales"),
+        F.count("is_late").alias("late_lines"),
+    )

@@ -1,14 +1,12 @@
 """Arriving lines assembled into invoice sessions: runs of lines with no long pause between them.
 
 Spark's ``session_window`` needs a watermark, which would drop the late line that joins two
-sessions. Here sessions are stored cut at midnight, so that a line affects only its own day, and
-the few pieces near midnight are joined when the table is read.
+sessions. Here sessions are stored cut at midnight, so that a line affects only its own invoice and
+day, and the few pieces near midnight are joined when the table is read.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.calendar import date_of
 from tallyhouse.plans.cleaning.lines import accepted_lines
 from tallyhouse.plans.incremental.restatement import DistinctLines
-from tallyhouse.sources.dated_tables import DatedFigures
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.streaming.lines import typed_batch
 from tallyhouse.streaming.runner import into_tables
 
-_SCHEMA = """invoice_no string, first_ts timestamp_ntz, last_ts timestamp_ntz, lines bigint, net_amount decimal(38,4),
-    customer_id bigint"""
+_SCHEMA = """invoice_no string, day date, pieces array<struct<first_ts: timestamp_ntz, last_ts: timestamp_ntz,
+    lines: bigint, net_amount: decimal(38,4), customer_id: bigint>>"""
 
 
 class InvoiceSessionStream:
@@ -31,27 +29,28 @@ class InvoiceSessionStream:
         self.folder = folder
         self.pause_minutes = pause_minutes
         self.lines = DistinctLines(spark, f"{folder}/staging/session_lines")
-        self.pieces = DatedFigures(spark, f"{folder}/cache/daily_invoice_sessions", _SCHEMA, date_of("first_ts"))
+        self.pieces = KeyedTable.latest_wins(spark, f"{folder}/cache/invoice_sessions", _SCHEMA, "invoice_no", "day")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return into_tables(raw, self.folder, "invoice_sessions", self.apply)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
-        days = self.lines.add(batch, accepted_lines(typed_batch(raw)))
-        self.pieces.recompute(days, self._pieces_of)
+        added = self.lines.add(batch, accepted_lines(typed_batch(raw)))
+        pieces = self._pieces_of(self.lines.like(added, ["invoice_no"]))
+        piece = F.struct(*pieces.drop("invoice_no", "day").columns)
+        self.pieces.upsert(pieces.groupBy("invoice_no", "day").agg(F.collect_list(piece).alias("pieces")))
 
     def read(self) -> DataFrame:
         """All sessions, those that may still grow included."""
-        pieces = self.pieces.read()
+        pieces = self.pieces.read().select("invoice_no", F.inline("pieces"))
         near_midnight = date_of(self._shifted("first_ts", -1)) != date_of(self._shifted("last_ts", 1))
         # At most two pieces per invoice and day take part, so the calendar bounds this window.
         return pieces.where(~near_midnight).unionByName(self._join_close(pieces.where(near_midnight), "invoice_no"))
 
-    def _pieces_of(self, days: set[date]) -> DataFrame:
+    def _pieces_of(self, lines: DataFrame) -> DataFrame:
         at = F.col("invoice_ts")
-        spans = self.lines.read_days(days).withColumns(
-            {"first_ts": at, "last_ts": at, "lines": F.lit(1), "net_amount": F.col("line_amount")}
-        )
+        spans = lines.select("*", at.alias("first_ts"), at.alias("last_ts"), F.lit(1).alias("lines"))
+        spans = spans.withColumnRenamed("line_amount", "net_amount")
         # Lines in one slot of the pause's length share a session, so a day has few rows however large the invoice.
         slot = F.floor((F.hour(at) * 60 + F.minute(at)) / self.pause_minutes)
         slots = _combine(spans.groupBy("invoice_no", date_of(at).alias("day"), slot))

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.plans.cleaning.feed import raw_feed
-from tallyhouse.plans.cleaning.lines import type_lines
+from tallyhouse.plans.cleaning.lines import BUSINESS_COLUMNS, type_lines
 from tallyhouse.plans.incremental.durable_keys import DurableProductKeys
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import cut_at
@@ -100,7 +100,7 @@ def test_a_late_line_meets_only_its_own_copies_of_the_stored_day(spark, tmp_path
     stored = DistinctLines(spark, str(tmp_path))
     stored.add(1, type_lines(feed(spark, *({"quantity": str(number)} for number in range(1, 2000)))))
     late = type_lines(feed(spark, {"quantity": "7"}, {"quantity": "5000"}))
-    compared = stored.possible_copies(2, late)
+    compared = stored.like(late, BUSINESS_COLUMNS)
     assert tuples(compared.select("quantity")) == [(7,)]
     assert not [shuffle for shuffle in shuffles_in(plan_of(compared)) if "invoice_no" in shuffle]
     stored.add(2, late)

@@ -82,9 +82,9 @@ def test_many_batches_make_few_files_and_compaction_is_safe_to_repeat(spark, tmp
 
     log = DatedLog(spark, str(tmp_path), "id bigint, day date", F.col("day"))
     for number in range(14):
-        log.log(number, batch(number))
+        log.write(number, batch(number))
         assert max(log.file_counts().values()) <= FOLDERS_BEFORE_MERGING
-    log.log(14, spark.sql("SELECT -1L AS id, DATE'2011-05-01' AS day"))
+    log.write(14, spark.sql("SELECT -1L AS id, DATE'2011-05-01' AS day"))
     rows, may = log.read().toArrow(), {name: at for name, at in data_files(tmp_path).items() if "201105" in name}
 
     for point in CRASH_POINTS:
@@ -100,7 +100,7 @@ def test_many_batches_make_few_files_and_compaction_is_safe_to_repeat(spark, tmp
     log.compact(remove=shutil.rmtree)
     assert len(data_files(tmp_path)) == 3 and may.items() < data_files(tmp_path).items()
 
-    log.log(13, batch(13))
+    log.write(13, batch(13))
     assert_same_rows(log.read(), rows)
 
 
