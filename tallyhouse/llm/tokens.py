@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import bounds_of, ranges, text_bytes, text_runs, texts_from
+from tallyhouse.llm.batches import bounds_of, ranges, text_bytes, texts_from
 
 _REMEMBERED_BYTES = 16 << 20
-_BYTES_PER_CALL = 32 << 10
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Latin, Greek or Cyrillic letters after at most one space, which the split pattern leaves in one piece.
+_LETTERS = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# Byte-level BPE spells a visible Latin-1 byte as itself, and the other bytes as the code points from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 class Encoder:
@@ -41,9 +47,10 @@ class Encoder:
         if self._cuts_words:
             _mark_words(data, is_border)
         borders = np.flatnonzero(is_border)
-        codes = self._look_up(texts_from(data, borders))
-        sizes = self._sizes[codes]
-        ids = self._ids[ranges(bounds_of(self._sizes)[codes], sizes)]
+        coded = texts_from(data, borders).dictionary_encode()
+        places, codes = self._look_up(coded.dictionary), coded.indices.to_numpy()
+        sizes = self._sizes[places][codes]
+        ids = self._ids[ranges(bounds_of(self._sizes)[places][codes], sizes)]
         return ids, bounds_of(sizes)[np.searchsorted(borders, text_bounds)]
 
     def _forget(self) -> None:
@@ -51,18 +58,29 @@ class Encoder:
         self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the remembered ones, after encoding those that are new."""
+        """The places of different words among the remembered ones, after encoding those that are new."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new, ids, sizes = coded.dictionary[known:], [self._ids], [self._sizes]
-        for run in text_runs(new, _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode(new[run].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=run.stop - run.start))
-        self._words, self._ids, self._sizes = coded.dictionary, np.concatenate(ids), np.concatenate(sizes)
-        return coded.indices.to_numpy()[known:]
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._words))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        ids, sizes = self._encode_words(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
+        return places[:-1]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has. A run of letters goes straight to the model."""
+        is_plain = self._cuts_words & pc.match_substring_regex(words, _LETTERS).to_numpy(zero_copy_only=False)
+        merge, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word, plain in zip(words.to_numpy(zero_copy_only=False).tolist(), is_plain.tolist()):
+            if plain:
+                ids += [token.id for token in merge(codecs.charmap_decode(word.encode(), "strict", _BYTE_SYMBOLS)[0])]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.diff(ends)
 
 
 def _splits_like_byte_level_bpe(settings: dict) -> bool:

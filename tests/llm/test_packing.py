@@ -46,6 +46,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, tokenize
     assert encoded(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_every_letter_and_sign_of_the_alphabetic_blocks_is_encoded_right(encoder, tokenizer):
+    texts = [f"{chr(point)}a b{chr(point)}s" for point in range(0x600)]
+    assert encoded(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
+
+
 def test_forgetting_words_changes_nothing(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 100)
     for seed in range(3):
