@@ -44,7 +44,7 @@ def improved(lists: DataFrame, offers: DataFrame, length: int, tasks: int) -> tu
     sides = lists.withColumn("task", task).groupBy("task").cogroup(offers.withColumn("task", task).groupBy("task"))
     merged = stage(sides.applyInArrow(merge, f"{OFFERS}, fresh array<boolean>"), "lists")
     release(lists)
-    (share,) = merged.select(F.explode("fresh").alias("fresh")).agg(F.avg(F.col("fresh").cast("int"))).first()
+    (share,) = merged.agg(F.try_divide(F.sum(F.size(F.array_remove("fresh", False))), F.sum(F.size("fresh")))).first()
     return merged, share or 0.0
 
 
