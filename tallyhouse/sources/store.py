@@ -142,7 +142,9 @@ class Revision:
         """Add or upsert rows at a cost that follows their number, and return just those as stored."""
         crowded = (own for own in self.months(table).values() if len(own) >= FOLDERS_BEFORE_MERGING)
         if newest := [folder for own in crowded for folder in self._newest_tier(own)]:
-            self._swap(table, newest, self._write(table, self._load(table, newest)))
+            merged = self._load(table, newest)
+            # A write by month gathers small files by itself.
+            self._swap(table, newest, self._write(table, merged if table.day else merged.hint("rebalance")))
         added = self._write(table, table.fold(rows) if table.fold else rows)
         self._swap(table, [], added)
         return self._load(table, added)
