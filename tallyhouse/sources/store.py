@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import year_month, year_month_of
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.sources import folders, scratch
 from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.table import Table, column_names, local_rows
@@ -145,7 +146,9 @@ class Revision:
             merged = self._load(table, newest)
             # A write by month gathers small files by itself.
             self._swap(table, newest, self._write(table, merged if table.day else merged.hint("rebalance")))
-        added = self._write(table, table.fold(rows) if table.fold else rows)
+        if table.fold:
+            rows = table.fold(rows).coalesce(1) if not table.day and is_small(rows) else table.fold(rows)
+        added = self._write(table, rows)
         self._swap(table, [], added)
         return self._load(table, added)
 
