@@ -8,10 +8,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.association_rules import match_rules, mine_rules
 from tallyhouse.llm.columns import restore, set_aside
 from tallyhouse.llm.expressions import ascii_lower, record, text_of
 from tallyhouse.operators.joins import lookup
@@ -60,11 +60,7 @@ def apply_list(pages: DataFrame, listed: Mapping[str, str], url_column: str = "u
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    min_support: float = 0.005,
-    min_count: int = 5,
-    min_confidence: float = 0.9,
-    basket_tokens: int = 12,
+    labelled: DataFrame, min_support: float = 0.005, min_count: int = 5, min_confidence: float = 0.9
 ) -> DataFrame:
     """From rows of ``url`` and ``blocked``: the sets of ``tokens`` that predict a block, with their figures.
 
@@ -72,25 +68,15 @@ def mine_block_rules(
     and ``min_support`` of all labelled URLs. ``confidence`` is their share among all that hold them.
     A rule is left out if a part of it is a rule too. ``anchor`` is its rarest token.
 
-    FP-growth lists every subset of a frequent basket, so a URL proposes sets from only its
-    ``basket_tokens`` most telling tokens. The figures are then counted over all tokens of all URLs.
-    A URL counts once however often it repeats, and as blocked if any of its rows is. Rows without a
-    URL or a label are ignored, and no rows give no rules.
+    Long URLs are mined whole, and a set exactly at a limit is a rule. A URL counts once however
+    often it repeats, and as blocked if any of its rows is. Rows without a URL or a label and other
+    columns are ignored, and no rows give no rules.
     """
     urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
-    counts = F.count("*").alias("urls"), F.count_if("blocked").alias("support")
+    counts = F.count("*").alias("examples"), F.count_if("blocked").alias("support")
     baskets = stage(urls.groupBy(tokens_of(F.col("url")).alias("basket")).agg(*counts), "baskets")
-    total, blocked = baskets.agg(F.sum("urls"), F.sum("support")).first()
-    least = max(1, min_count, math.ceil(min_support * (total or 0)))
-
-    postings = baskets.withColumn("token", F.explode("basket"))
-    frequent = stage(_figures(postings, "token").where(F.col("support") >= least), "tokens")
-    proposed = stage(_anchored(_frequent_sets(baskets, frequent, least, blocked, basket_tokens), frequent), "proposed")
-    measured = _figures(_matches(baskets, proposed), "tokens", "anchor")
-    strong = stage(measured.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)), "strong")
-    implied = _matches(strong.select(F.col("tokens").alias("basket")), strong).where("size(tokens) < size(basket)")
-    minimal = strong.join(implied.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
-    return stage(minimal.select("tokens", "anchor", "support", "confidence"), "rules")
+    (total,) = baskets.agg(F.sum("examples")).first()
+    return mine_rules(baskets, max(1, min_count, math.ceil(min_support * (total or 0))), min_confidence)
 
 
 def filter_urls(
@@ -105,49 +91,9 @@ def filter_urls(
     """
     rows = set_aside(pages, url=F.col(url_column), basket=tokens_of(text_of(url_column)))
     best = F.min(F.struct(-F.col("confidence"), "tokens", "confidence"))
-    hits = _matches(rows.select("basket").distinct(), rules).groupBy("basket")
+    hits = match_rules(rows.select("basket").distinct(), rules).groupBy("basket")
     matched = hits.agg(best.tokens.alias("matched_tokens"), best.confidence.alias("confidence"))
     judged = apply_list(lookup(rows, stage(matched, "matched"), "basket"), listed or {})
     verdict = F.coalesce("verdict", F.when(F.col("confidence").isNull(), ALLOW).otherwise(BLOCK))
     results = "host", "path", "rule", "verdict", "matched_tokens", "confidence"
     return restore(judged.withColumn("verdict", verdict), pages, *results)
-
-
-def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each basket with the rules it satisfies. Rules are indexed by their anchor, and verified once found."""
-    probes = baskets.withColumn("anchor", F.explode("basket"))
-    holds_all = F.size(F.array_except("tokens", "basket")) == 0
-    return lookup(probes, rules, "anchor", "inner", holds_all)
-
-
-def _figures(rows: DataFrame, *keys: str) -> DataFrame:
-    summed = rows.groupBy(*keys).agg(F.sum("urls").alias("urls"), F.sum("support").alias("support"))
-    return summed.withColumn("confidence", F.col("support") / F.col("urls"))
-
-
-def _frequent_sets(baskets: DataFrame, frequent: DataFrame, least: int, blocked: int, basket_tokens: int) -> DataFrame:
-    """The token sets that at least ``least`` blocked URLs share."""
-    if frequent.isEmpty():
-        return frequent.select(F.array("token").alias("tokens"))
-    postings = baskets.where("support > 0").select(
-        F.sha2(F.array_join("basket", " "), 256).alias("basket_id"), "support", F.explode("basket").alias("token")
-    )
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "token")))
-    known = lookup(postings, frequent.select("token", "confidence"), "token", "inner")
-    telling = known.groupBy("basket_id", "support").agg(F.slice(ranked.token, 1, basket_tokens).alias("items"))
-    transactions = stage(_repeated(telling, "support").select("items"), "transactions")
-    # Spark rounds the share up to a count, so half a URL less keeps a set that is exactly at the limit.
-    model = FPGrowth(minSupport=(least - 0.5) / blocked).fit(transactions)
-    return model.freqItemsets.where(F.col("freq") >= least).select(F.sort_array("items").alias("tokens"))
-
-
-def _repeated(rows: DataFrame, times: str, per_task: int = 100_000) -> DataFrame:
-    """Each row ``times`` times over. FP-growth takes no weights, and a frequent row must not fill one task."""
-    lots = rows.withColumn("lot", F.explode(F.expr(f"sequence(0, {times} - 1, {per_task})")))
-    spread = lots.repartition(*lots.columns)
-    return spread.withColumn("copy", F.explode(F.expr(f"sequence(1, least({times} - lot, {per_task}))")))
-
-
-def _anchored(token_sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    members = lookup(token_sets.withColumn("token", F.explode("tokens")), frequent, "token", "inner")
-    return members.groupBy("tokens").agg(F.min(F.struct("urls", "token")).token.alias("anchor"))

@@ -1,7 +1,7 @@
 """All URLs here are made up for the test."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -104,3 +104,14 @@ def test_too_little_evidence_gives_no_rules(spark, rows):
     found = mine_block_rules(table(spark, rows, LABELLED))
     assert found.count() == 0
     assert filter_urls(table(spark, [("https://a.example/",)], "url string"), found).first().verdict == "allow"
+
+
+def test_rules_are_found_among_the_least_telling_tokens_of_long_urls(spark):
+    filler = "/".join(VOCABULARY[:20])
+    rows = [(f"https://a.example/{filler}/casino/win/{number}", True) for number in range(10)]
+    rows += [(f"https://a.example/{filler}/{number}", False) for number in range(5)]
+    rows += [(f"https://a.example/{word}/{number}", False) for word in ("casino", "win") for number in range(30)]
+    mined = mine_block_rules(table(spark, rows, LABELLED))
+    pairs = [("casino", "win"), *product(VOCABULARY[:20], ("casino", "win"))]
+    expected = [([f"path:{word}" for word in sorted(pair)], 10) for pair in pairs]
+    assert sorted((rule.tokens, rule.support) for rule in mined.collect()) == sorted(expected)
