@@ -6,9 +6,9 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,17 @@ _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table, the key columns it shares with the rows, and optionally a further join condition."""
+    """A table, the key columns it shares with the rows, and optionally a further join condition.
+
+    If the table has one row per key and knows how many rows use each, ``uses`` names that column.
+    It is not joined in. It only spares counting the rows, so a wrong count never changes the result.
+    """
 
     table: DataFrame
     on: str | Sequence[str]
     how: str = "left"
     condition: Column | None = None
+    uses: str | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -48,23 +53,24 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Join ``rows`` to several tables, each on columns that ``rows`` has from the start.
 
     A table that passes the size check is broadcast; where the estimate is in doubt, the table is
-    staged and its true size decides. For the others, one pass over the key columns finds the keys
-    that would overload a task, null included. Only their rows are salted, and only their table rows
-    are copied. The salt is a hash of the whole row, so a retried task routes its rows as before.
+    staged and its true size decides. For the others, at most one pass over the key columns finds the
+    keys that would overload a task, null included. Only their rows are salted, and only their table
+    rows are copied. The salt is a hash of the whole row, so a retried task routes its rows as before.
     Rows that are equal throughout stay together and should be aggregated first.
     """
-    tables = [with_known_size(step.table) for step in lookups]
-    large = {index: step.keys for index, step in enumerate(lookups) if not is_small(tables[index])}
+    steps = [replace(step, table=with_known_size(step.table)) for step in lookups]
+    large = {index: step for index, step in enumerate(steps) if not is_small(step.table)}
     hot = _hot_keys(rows, large) if large else {}
-    types = dict(rows.dtypes)
-    row_hash = F.xxhash64(*(name for name, kind in types.items() if not _UNHASHABLE.search(kind)))
-    for index, (step, table) in enumerate(zip(lookups, tables)):
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)))
+    for index, step in enumerate(steps):
+        table = step.table.drop(step.uses) if step.uses else step.table
         aliases = {key: f"_table_{key}" for key in step.keys}
         if index not in large:
             table = F.broadcast(table)
         elif index in hot:
-            key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in step.keys))
-            rows = _salted(rows, key_hash, hot[index], F.pmod(row_hash, "_pieces"))
+            key_hash, keyless = _key_hash(rows, step.keys), reduce(or_, map(F.isnull, step.keys))
+            # A row with a null key matches nothing, so it may go to any task.
+            rows = _salted(rows, key_hash, hot[index], F.when(keyless, row_hash).otherwise(F.pmod(row_hash, "_pieces")))
             table = _salted(table, key_hash, hot[index], F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
             aliases["_salt"] = "_table_salt"
         equal = reduce(and_, (F.col(key) == F.col(alias) for key, alias in aliases.items()))
@@ -128,27 +134,46 @@ def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def _sieved(rows: DataFrame, keys: DataFrame, on: Sequence[str], passing: bool) -> DataFrame:
     word = F.pmod("_hash", F.lit(_FILTER_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {at}) & 63))" for at in (40, 46, 52, 58)))
-    hashes = keys.select(F.xxhash64(*(F.col(name).cast(dict(rows.dtypes)[name]) for name in on)).alias("_hash"))
+    hashes = keys.select(_key_hash(rows, on).alias("_hash"))
     words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.withColumn("_hash", F.xxhash64(*on)).join(F.broadcast(words), word == F.col("_word"), "left")
     all_set = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
     return probed.where(all_set if passing else ~all_set).drop("_hash", "_word", "_bits")
 
 
-def _hot_keys(rows: DataFrame, key_sets: dict[int, list[str]]) -> dict[int, DataFrame]:
-    """Per key set that has any: the hashes of overloaded keys and the pieces to cut each into.
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys as ``rows`` types them, so that both sides of a join agree on it."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+
+
+def _key_counts(rows: DataFrame, lookups: dict[int, Lookup]) -> DataFrame:
+    """The ``count`` of rows per ``lookup`` and key ``_hash``. The rows are read only for tables that do not know it."""
+    counts = [
+        step.table.select(F.lit(index), _key_hash(rows, step.keys), step.uses).toDF("lookup", "_hash", "count")
+        for index, step in lookups.items()
+        if step.uses
+    ]
+    if uncounted := {index: step.keys for index, step in lookups.items() if not step.uses}:
+        hashes = F.create_map(*(part for at, keys in uncounted.items() for part in (F.lit(at), F.xxhash64(*keys))))
+        counts.append(rows.select(F.explode(hashes).alias("lookup", "_hash")).groupBy("lookup", "_hash").count())
+    return union_all(*counts)
+
+
+def _hot_keys(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, DataFrame]:
+    """Per lookup that needs salt: the hashes of overloaded keys and the pieces to cut each into.
 
-    A hot key holds more than one of ``pieces`` equal shares of the rows, so a set has fewer than
-    ``pieces`` of them however large the data is.
+    A hot key holds more than one of ``shares`` equal shares of the counts, so there are fewer than
+    ``shares`` of them however large the data is.
     """
-    pieces = _PIECES_PER_TASK * shuffle_tasks(rows)
-    hashes = F.create_map(*(part for index, keys in key_sets.items() for part in (F.lit(index), F.xxhash64(*keys))))
-    counts = rows.select(F.explode(hashes).alias("key_set", "_hash")).groupBy("key_set", "_hash").count()
-    share = counts.agg(F.sum("count") / (len(key_sets) * pieces)).scalar()
-    overloaded = counts.withColumn("_pieces", F.ceil(F.col("count") / share)).where("_pieces > 1 AND count > 1")
-    found = defaultdict(list)
+    shares = len(lookups) * _PIECES_PER_TASK * shuffle_tasks(rows)
+    counts = _key_counts(rows, lookups)
+    share = counts.agg(F.sum("count") / shares).scalar()
+    overloaded = counts.withColumn("_pieces", F.ceil(F.try_divide("count", share))).where("_pieces > 1 AND count > 1")
+    # A table cannot know how many rows have a null key, so its own counts never rule out the salt.
+    found = defaultdict(list, {index: [] for index, step in lookups.items() if step.uses})
     for key in overloaded.collect():
-        found[key.key_set].append(key.asDict())
+        found[key.lookup].append(key.asDict())
     one_row, schema = rows.sparkSession.sql("SELECT 1"), "array<struct<_hash: bigint, _pieces: bigint>>"
     return {at: one_row.select(F.inline(F.from_json(F.lit(json.dumps(keys)), schema))) for at, keys in found.items()}
 

@@ -1,4 +1,7 @@
-"""Dimensions inferred from clean lines. Their keys are dense and hold within one source version."""
+"""Dimensions inferred from clean lines. Their keys are dense and hold within one source version.
+
+Where a function takes ``sums``, it adds them up over each member's lines in the same pass.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import calendar_attributes, date_key, date_of
 from tallyhouse.functions.parsing import UNKNOWN_COUNTRY
-from tallyhouse.operators.grouping import most_frequent
+from tallyhouse.operators.grouping import most_frequent, union_all
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.table import local_rows
 
@@ -41,15 +44,15 @@ def surrogate_keys(members: DataFrame, business_key: str, key: str) -> DataFrame
 def add_unknown_member(customers: DataFrame) -> DataFrame:
     """Add the member that anonymous sales point to."""
     unknown = {"customer_key": UNKNOWN_CUSTOMER_KEY, "country": UNKNOWN_COUNTRY}
-    return local_rows(customers.sparkSession, [unknown], CUSTOMER_SCHEMA).unionByName(customers)
+    return union_all(local_rows(customers.sparkSession, [unknown], CUSTOMER_SCHEMA), customers)
 
 
-def dim_product(lines: DataFrame) -> DataFrame:
-    return surrogate_keys(describe_products(lines), "stock_code", "product_key")
+def dim_product(lines: DataFrame, **sums: Column) -> DataFrame:
+    return surrogate_keys(describe_products(lines, **sums), "stock_code", "product_key")
 
 
-def dim_customer(lines: DataFrame) -> DataFrame:
-    known = locate_customers(lines.where(F.col("customer_id").isNotNull()))
+def dim_customer(lines: DataFrame, **sums: Column) -> DataFrame:
+    known = locate_customers(lines.where(F.col("customer_id").isNotNull()), **sums)
     return add_unknown_member(surrogate_keys(known, "customer_id", "customer_key"))
 
 
@@ -60,20 +63,22 @@ def dim_date(lines: DataFrame) -> DataFrame:
     return keyed.withColumns(calendar_attributes("full_date"))
 
 
-def dim_invoice(lines: DataFrame) -> DataFrame:
-    return surrogate_keys(invoice_headers(lines), "invoice_no", "invoice_key")
+def dim_invoice(lines: DataFrame, **sums: Column) -> DataFrame:
+    return surrogate_keys(invoice_headers(lines, **sums), "invoice_no", "invoice_key")
 
 
-def invoice_headers(lines: DataFrame) -> DataFrame:
+def invoice_headers(lines: DataFrame, **sums: Column) -> DataFrame:
     """Each invoice with its earliest time, its largest customer id, and the type and country of its first line."""
     # Picking texts takes a sort, so the lines are first reduced by hashing to about one row per invoice.
     headers = lines.groupBy("invoice_no", "transaction_type", "country").agg(
         *(F.min(name).alias(name) for name in ("source_row_number", "invoice_ts")),
         F.max("customer_id").alias("customer_id"),
+        *(F.sum(value).alias(name) for name, value in sums.items()),
     )
     return headers.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.min_by("transaction_type", "source_row_number").alias("transaction_type"),
         F.max("customer_id").alias("customer_id"),
         F.min_by("country", "source_row_number").alias("country"),
+        *(F.sum(name).alias(name) for name in sums),
     )

@@ -41,23 +41,27 @@ class Star(NamedTuple):
 
 def derive_star(clean: DataFrame) -> tuple[DataFrame, Star]:
     """From stored clean lines: those lines with their outlier flags, and the star built on them."""
-    steps = (flag_outliers, dimensions.dim_product, dimensions.dim_customer, dimensions.dim_invoice)
-    valid, products, customers, invoices = in_parallel(clean.sparkSession, *(partial(step, clean) for step in steps))
-    fact = fact_sales(valid, products, customers, invoices)
-    return valid, Star(fact, products, customers, dimensions.dim_date(clean), invoices)
+    builders = dimensions.dim_product, dimensions.dim_customer, dimensions.dim_invoice
+    steps = (partial(build, clean, line_count=F.lit(1)) for build in builders)
+    valid, *counted = in_parallel(clean.sparkSession, partial(flag_outliers, clean), *steps)
+    products, customers, invoices = (dimension.drop("line_count") for dimension in counted)
+    return valid, Star(fact_sales(valid, *counted), products, customers, dimensions.dim_date(clean), invoices)
 
 
 def lookup_keys(lines: DataFrame, *keyed_dimensions: DataFrame) -> DataFrame:
     """Add the surrogate key of each given dimension. Anonymous lines get the Unknown customer's.
 
     A line whose product or invoice is missing gives no fact, which the reconciliation check reports.
+    A dimension with a ``line_count`` tells its own hot keys, which saves a pass over the lines.
     """
-    lookups = [
-        Lookup(dimension.select(business_key, key), business_key, "left" if key == "customer_key" else "inner")
-        for dimension in keyed_dimensions
-        for key, business_key in BUSINESS_KEYS.items()
-        if key in dimension.columns
-    ]
+
+    def by_key(dimension: DataFrame, key: str) -> Lookup:
+        on, how = BUSINESS_KEYS[key], "left" if key == "customer_key" else "inner"
+        if "line_count" in dimension.columns:
+            return Lookup(dimension.select(on, key, "line_count"), on, how, uses="line_count")
+        return Lookup(dimension.select(on, key), on, how)
+
+    lookups = [by_key(table, key) for table in keyed_dimensions for key in BUSINESS_KEYS if key in table.columns]
     keyed = lookup_all(lines, *lookups)
     return keyed.fillna({"customer_key": dimensions.UNKNOWN_CUSTOMER_KEY}) if "customer_key" in keyed.columns else keyed
 

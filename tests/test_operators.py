@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs, grouping, ordering, quantiles, temporal
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import join_many, lookup, lookup_few, probably_in
+from tallyhouse.operators.joins import Lookup, join_many, lookup, lookup_all, lookup_few, probably_in
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import column_names, local_rows
 from tests.comparison import assert_same_rows, tuples
@@ -59,6 +59,24 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, hot_key):
         assert largest_share(lookup(many, labels, "key")) < 0.15
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_table_that_counts_its_uses_spreads_hot_and_null_keys(spark, as_if_large, hot_key):
+    many = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+    labels = stage(many.dropna().groupBy("key").count().withColumn("label", F.col("key") + 1))
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_share(lookup_all(many, Lookup(labels, "key", uses="count"))) < 0.15
+
+
+@pytest.mark.parametrize("uses", ["0", "NULL", "id * id"])
+def test_wrong_use_counts_do_not_change_a_lookup(spark, as_if_large, uses):
+    many = spark.range(300).selectExpr("id", "nullif(id % 7, 3) AS key", "id % 2 AS parity")
+    labels = spark.range(5).selectExpr("int(id) AS key", "-id AS label", f"bigint({uses}) AS uses")
+    odd = spark.range(1, 2).selectExpr("id AS parity", "'odd' AS kind")
+    joined = lookup_all(many, Lookup(labels, "key", uses="uses"), Lookup(odd, "parity"))
+    keyed = [(at, key, parity, -key if key in range(5) else None) for at, key, parity in tuples(many)]
+    assert_same_rows(joined, [(*row, "odd" if row[2] else None) for row in keyed])
+
+
 def test_rows_are_numbered_without_gaps(rows, skewed, either_plan):
     numbered = ordering.number_rows(rows, [F.desc("id")], "number", start=10)
     assert_same_rows(numbered, [(at, *row) for at, row in enumerate(sorted(skewed, key=lambda row: -row[1]), start=10)])

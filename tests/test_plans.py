@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.plans.cleaning.feed import clean_feed, typed_feed
 from tallyhouse.plans.cleaning.queries import duplicate_sales
 from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.insights import queries as insights
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.reports import queries as reports
+from tallyhouse.plans.star.facts import derive_star
 from tallyhouse.plans.star.queries import feed_star
+from tallyhouse.sources.scratch import stage
 from tests.support import plan_of, shuffles_in, written_plans
 
 
@@ -53,6 +56,14 @@ def test_large_dimensions_are_joined_with_salt(spark, odd_data, as_if_large):
     assert len(re.findall(r"Left keys .*_salt", plan_of(fact))) == 3
 
 
+def test_the_star_takes_its_hot_keys_from_the_dimensions(spark, odd_data, as_if_large, monkeypatch):
+    counted, key_counts = [], joins._key_counts
+    monkeypatch.setattr(joins, "_key_counts", lambda *given: counted.append(key_counts(*given)) or counted[-1])
+    derive_star(stage(clean_feed(spark, odd_data), "lines"))
+    (counts,) = counted
+    assert "tallyhouse-lines" not in plan_of(counts) and "Exchange" not in operators(counts)
+
+
 def test_copies_are_found_with_one_parse_and_one_shuffle_of_all_lines(spark, small_data, as_if_large):
     with written_plans() as plans:
         duplicate_sales(spark, small_data)

@@ -258,7 +258,11 @@ def test_the_single_checks_fail_on_a_damaged_warehouse(spark, warehouse, tmp_pat
 
 def test_a_lost_invoice_blocks_the_gate(spark, tmp_path, monkeypatch):
     dim_invoice = dimensions.dim_invoice
-    monkeypatch.setattr(dimensions, "dim_invoice", lambda lines: dim_invoice(lines).where("invoice_no != '1002'"))
+
+    def without_one_invoice(lines, **sums):
+        return dim_invoice(lines, **sums).where("invoice_no != '1002'")
+
+    monkeypatch.setattr(dimensions, "dim_invoice", without_one_invoice)
     with pytest.raises(DataQualityError, match="fact_row_reconciliation"):
         refresh(Warehouse(spark, str(tmp_path / "warehouse")), csv_source(tmp_path, RECORDS))
 
