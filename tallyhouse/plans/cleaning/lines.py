@@ -97,21 +97,29 @@ def first_copies(accepted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def count_copies(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`first_copies`, with each line's number of ``copies``, itself included."""
+    """Like :func:`first_copies`, with each line's number of ``copies``, itself included.
+
+    A line that occurs two or three times also gets the row numbers of the others as ``later_rows``.
+    They follow from aggregates of fixed size, so no group is ever gathered.
+    """
+    copies, first, last = F.count("*"), F.min(ROW_NUMBER), F.max(ROW_NUMBER)
+    middle = F.bit_xor(ROW_NUMBER).bitwiseXOR(first).bitwiseXOR(last)
+    later = F.when(copies == 2, F.array(last)).when(copies == 3, F.array(middle, last))
     groups = typed.groupBy(*within, *BUSINESS_COLUMNS)
-    return with_type_and_amount(groups.agg(F.min(ROW_NUMBER).alias(ROW_NUMBER), F.count("*").alias("copies")))
+    return with_type_and_amount(groups.agg(first.alias(ROW_NUMBER), copies.alias("copies"), later.alias("later_rows")))
 
 
 def duplicate_lines(accepted: DataFrame, counted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The later copies among stored ``accepted`` lines, given :func:`count_copies` of them.
+    """The later copies among stored ``accepted`` lines, given their stored :func:`count_copies`.
 
-    Only the few lines that have copies are looked up, which spares the others a second shuffle.
+    The counts already name most copies. Only lines that occur four times or more are looked up.
     """
-    line = F.struct(*within, *BUSINESS_COLUMNS).alias("_line")
-    repeated = counted.where(F.col("copies") > 1).select(line, F.col(ROW_NUMBER).alias("_first"))
+    line, copies = F.struct(*within, *BUSINESS_COLUMNS).alias("_line"), F.col("copies")
+    named = counted.where(copies.between(2, 3)).select(line, F.explode("later_rows").alias(ROW_NUMBER))
+    frequent = counted.where(copies > 3).select(line, F.col(ROW_NUMBER).alias("_first"))
     is_later = F.col(ROW_NUMBER) != F.col("_first")
-    later = lookup_few(accepted.select(line, ROW_NUMBER), repeated, "_line", condition=is_later)
-    return with_type_and_amount(later.select(ROW_NUMBER, "_line.*"))
+    looked_up = lookup_few(accepted.select(line, ROW_NUMBER), frequent, "_line", condition=is_later).drop("_first")
+    return with_type_and_amount(named.unionByName(looked_up).select(ROW_NUMBER, "_line.*"))
 
 
 def count_outcomes(counted: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def invalid_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def duplicate_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the second and later copies of each acceptable line."""
     accepted = stage(lines.accepted_lines(typed_feed(spark, data_dir)).select(ROW_NUMBER, *lines.BUSINESS_COLUMNS))
-    copies = lines.duplicate_lines(accepted, lines.count_copies(accepted))
-    return Layers.for_output(spark, out_dir).write("duplicate_sales", copies)
+    repeated = stage(lines.count_copies(accepted).where("copies > 1"), "repeated")
+    return Layers.for_output(spark, out_dir).write("duplicate_sales", lines.duplicate_lines(accepted, repeated))
 
 
 @released_afterwards()

@@ -19,7 +19,7 @@ from tallyhouse.sources.table import Table
 
 # Where the lines of each outcome are kept, and their schema, by the name of their count.
 OUTCOME_TABLES = {
-    "clean_rows": ("staging/file_lines", f"{lines.TYPED_SCHEMA}, copies bigint"),
+    "clean_rows": ("staging/file_lines", f"{lines.TYPED_SCHEMA}, copies bigint, later_rows array<bigint>"),
     "rejected_rows": ("quarantine/invalid_file_lines", lines.INVALID_SCHEMA),
     "duplicate_rows": ("quarantine/duplicate_file_lines", lines.TYPED_SCHEMA),
 }

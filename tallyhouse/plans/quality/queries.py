@@ -141,7 +141,7 @@ def _tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Ca
     accepted, invalid = lines.accepted_lines(typed), lines.invalid_lines(typed)
     clean = stage(lines.count_copies(accepted), "clean")
     (valid, star), duplicates = in_parallel(
-        spark, lambda: derive_star(clean.drop("copies")), lambda: lines.duplicate_lines(accepted, clean)
+        spark, lambda: derive_star(clean.drop("copies", "later_rows")), lambda: lines.duplicate_lines(accepted, clean)
     )
     layers = {RAW: typed, "valid_sales": valid, "invalid_sales": invalid, "duplicate_sales": duplicates}
     return (layers | star._asdict()).__getitem__

@@ -85,7 +85,7 @@ def rebuild_tables(raw: DataFrame, tables: Layers) -> None:
     clean = stage(lines.count_copies(lines.accepted_lines(typed)), "clean")
 
     def write_star() -> None:
-        valid, star = derive_star(clean.drop("copies"))
+        valid, star = derive_star(clean.drop("copies", "later_rows"))
         tables.write_all(**star._asdict(), valid_sales=valid)
 
     def write_quarantine() -> None:

@@ -1,5 +1,6 @@
 from decimal import Decimal
 from itertools import zip_longest
+from random import Random
 
 import numpy as np
 import pytest
@@ -77,6 +78,16 @@ def test_copies_are_found_after_typing_and_among_valid_lines_only(spark):
     assert tuples(lines.count_outcomes(lines.count_copies(typed))) == [(7, 3, 2, 2)]
 
 
+def test_all_later_copies_are_found_however_often_a_line_occurs(spark, either_plan):
+    random = Random(4)
+    sizes = [size for size in (1, 2, 3, 4, 5, 60) for _ in range(size)]
+    numbered = list(zip(random.sample(range(-(2**61), 2**61), len(sizes)), sizes))
+    accepted = lines.type_lines(feed(spark, *({lines.ROW_NUMBER: at, "quantity": str(size)} for at, size in numbered)))
+    firsts = {min(at for at, own in numbered if own == size) for size in sizes}
+    later = lines.duplicate_lines(accepted, lines.count_copies(accepted))
+    assert_same_rows(later.select(lines.ROW_NUMBER, "quantity"), [row for row in numbered if row[0] not in firsts])
+
+
 @pytest.mark.parametrize("count", [1, 101, 250])
 def test_outliers_lie_above_the_interpolated_percentile(spark, either_plan, count):
     quantities = [-(2**31), *((number * 7) % 200 - 90 for number in range(1, count))]
