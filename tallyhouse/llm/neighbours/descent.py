@@ -3,6 +3,7 @@
 Each pass joins the graph with its own reverse to give every node's neighbourhood, joins in the
 members' vectors, and introduces the members to each other. Neighbourhoods have a fixed largest size,
 so a pass is linear in the number of nodes. Every pass is stored, and survives lost executors.
+A small graph starts from random neighbours, and a large one from the guess that ``seeding`` makes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.neighbours.lists import OFFERS, best_offers, empty_lists, flattened, improved, score_to_beat
+from tallyhouse.llm.neighbours.seeding import first_offers
 from tallyhouse.llm.neighbours.vectors import (
     VectorTable,
     fetch_vectors,
@@ -30,6 +32,7 @@ from tallyhouse.sources.scratch import release, stage
 _OFFERS_PER_MEETING = 4
 _MEETINGS_AT_A_TIME = 128
 _NODES_WORTH_A_TASK = 1024
+_NODES_WORTH_SEEDING = 8192
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,12 @@ def build_neighbour_graph(
     cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _NODES_WORTH_A_TASK)
     tasks = max(1, cores, -(-size * (2 * degree + 1) // vectors_per_task(dimension)))
 
-    lists, meetings, changed = empty_lists(nodes), _random_neighbourhoods(nodes, size, degree), float("inf")
+    lists, changed = empty_lists(nodes), float("inf")
+    if size < _NODES_WORTH_SEEDING:
+        meetings = _random_neighbourhoods(nodes, size, degree)
+    else:
+        lists, _ = improved(lists, first_offers(nodes, size, dimension), degree, tasks)
+        meetings = stage(_neighbourhoods(lists, degree), "neighbourhoods")
     while changed > settled_share:
         known = nodes.select("node", "vector").join(lists.select("node", score_to_beat(degree)), "node")
         lists, changed = improved(lists, _introductions(meetings, known, degree, tasks), degree, tasks)

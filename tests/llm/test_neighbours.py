@@ -5,9 +5,11 @@ import pytest
 
 from tallyhouse.llm.neighbours import (
     build_neighbour_graph,
+    descent,
     measure_recall,
     search_neighbours,
     search_with_recall,
+    seeding,
     vectors,
 )
 from tests.comparison import assert_same_rows, sorted_tuples, tuples
@@ -53,6 +55,28 @@ def test_descent_finds_most_true_neighbours_of_every_node(indexed):
     assert np.mean(found) >= 0.8
 
 
+def test_a_large_graph_is_accurate_after_at_most_two_passes(spark, monkeypatch):
+    passes, introductions = [], descent._introductions
+    monkeypatch.setattr(descent, "_introductions", lambda *given: passes.append(given) or introductions(*given))
+    drawn = np.random.default_rng(5).normal(size=(9000, 48)).astype(np.float32)
+    graph = build_neighbour_graph(table(spark, list(enumerate(drawn.tolist())), EMBEDDINGS), degree=12)
+    matrix = np.array([vector for _, vector in sorted_tuples(graph.nodes.select("node", "original"))])
+    links = dict(tuples(graph.links))
+    found = [at in links[node] for node in range(200) for at, _ in best_by_brute_force(matrix, matrix[node], 10, node)]
+    assert len(links) == 9000 and 1 <= len(passes) <= 2 and np.mean(found) >= 0.9
+
+
+def test_crowded_cells_meet_in_parts_that_leave_no_node_out(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "_CELL_NODES", 2)
+    matrix = np.random.default_rng(6).normal(size=(60, 4)).astype(np.float32)
+    nodes = table(spark, list(enumerate(matrix.tolist())), "node bigint, vector array<float>")
+    offers = tuples(seeding.first_offers(nodes, 60, 4))
+    assert sorted(node for node, _, _ in offers) == sorted([*range(60)] * 16)
+    for node, neighbours, scores in offers:
+        assert node not in neighbours
+        assert list(scores) == pytest.approx(list(matrix[list(neighbours)] @ matrix[node]), abs=1e-5)
+
+
 def test_recall_for_indexed_rows_in_many_small_tasks(indexed, as_if_large, monkeypatch):
     monkeypatch.setattr(vectors, "_VECTOR_BYTES_PER_TASK", 1 << 20)
     matrix, rows, graph = indexed
