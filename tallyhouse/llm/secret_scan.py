@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +31,14 @@ class SecretRule:
     """A Java pattern that never matches the empty text. The secret is its ``group``, which must end the match.
 
     Matches are leftmost and do not overlap. One whose secret is shorter than ``min_length`` is dropped.
+    A span covers the secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -64,6 +66,8 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
+# A report points at an assignment from its name on, whereas redaction leaves the name standing.
+REPORTING_RULES = (*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
 
 
 def scan_secrets(
@@ -151,8 +155,9 @@ def _find(text: Column, rule: SecretRule) -> Column:
     def locate(secrets: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(secrets))
         ends = running(F.zip_with(gaps, matched(0), lambda gap, match: gap + match), lambda before, own: before + own)
-        spans = F.zip_with(ends, secrets, lambda end, size: record(kind=F.lit(rule.kind), start=end - size, end=end))
-        long_enough = F.filter(spans, lambda span: span.end - span.start >= rule.min_length)
+        sizes = matched(0) if rule.whole_match else secrets
+        spans = F.zip_with(ends, sizes, lambda end, size: record(kind=F.lit(rule.kind), start=end - size, end=end))
+        long_enough = F.filter(spans, lambda _, at: F.get(secrets, at) >= rule.min_length)
         return F.when(F.size(secrets) > 0, long_enough).otherwise(F.array().cast(_SPANS))
 
     return let(matched(rule.group), locate)

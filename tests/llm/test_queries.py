@@ -66,7 +66,7 @@ def test_digests_agree_with_plain_python(results, texts):
         return [(name, *digest(text)) for name, text in texts.items()]
 
     def findings(text):
-        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans_by_hand(text))
+        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans_by_hand(text, whole_match=True))
         return *map(listed.count, ("assign", "access", "hex")), hashlib.sha256(listed.encode()).hexdigest(), listed
 
     shards = results["shuffled_shards"].select(["doc_id", "size", "text_crc32"])
