@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import totals, union_all
-from tallyhouse.operators.sizing import estimated_bytes, is_small, shuffle_tasks, with_known_size
+from tallyhouse.operators.sizing import estimated_bytes, is_exploded, is_small, shuffle_tasks, with_known_size
 from tallyhouse.sources.scratch import stage
 
 _PIECES_PER_TASK = 4
@@ -73,6 +73,9 @@ def lookup_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
             rows = _salted(rows, key_hash, hot[index], F.when(keyless, row_hash).otherwise(F.pmod(row_hash, "_pieces")))
             table = _salted(table, key_hash, hot[index], F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
             aliases["_salt"] = "_table_salt"
+        if index in large and step.how == "inner" and is_exploded(rows):
+            # Spark would otherwise broadcast the rows, taking them for as few as they were before they exploded.
+            table = table.hint("merge")
         equal = reduce(and_, (F.col(key) == F.col(alias) for key, alias in aliases.items()))
         condition = equal if step.condition is None else equal & step.condition
         rows = rows.join(table.withColumnsRenamed(aliases), condition, step.how).drop("_salt", *aliases.values())

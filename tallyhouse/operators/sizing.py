@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.scratch import stage
 
 _BYTES_WORTH_A_TASK = 256 << 10
+_EXPLODE = re.compile(r"\bGenerate (pos)?explode")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +26,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def is_exploded(rows: DataFrame) -> bool:
+    """Whether ``rows`` come out of arrays, so that there may be any number more than the estimate allows for."""
+    return bool(_EXPLODE.search(rows._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """``rows`` in a form whose size check can be trusted: a computed result that looks large is staged."""
     plan = rows._jdf.queryExecution().optimizedPlan()

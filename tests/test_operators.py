@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import Lookup, join_many, lookup, lookup_all, lo
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import column_names, local_rows
 from tests.comparison import assert_same_rows, tuples
-from tests.support import configured
+from tests.support import configured, plan_of
 
 
 def table(spark, schema, rows):
@@ -218,3 +218,11 @@ def test_the_bloom_filter_loses_no_row_and_lets_few_others_pass(spark, as_if_lar
     passed = dict(tuples(probably_in(rows, keys, ["key"]).groupBy(F.expr("key IS NULL OR key % 4 = 0")).count()))
     assert passed[True] == 250_000 and passed.get(False, 0) < 100
     assert lookup_few(rows, keys, "key").count() == 249_999
+
+
+def test_exploded_rows_are_not_broadcast_to_a_large_table(spark):
+    rows = stage(spark.range(10)).select(F.explode(F.sequence(F.col("id") * 5000, F.col("id") * 5000 + 4999)))
+    large = stage(spark.range(50_000).selectExpr("id AS col", "xxhash64(id) AS value"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        joined = lookup(rows, large, "col", "inner")
+        assert "BroadcastHashJoin" not in plan_of(joined) and joined.count() == 50_000
