@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.cleaning.lines import INVALID_SCHEMA, TYPED_SCHEMA, VALID_SCHEMA
 from tallyhouse.plans.star.dimensions import CUSTOMER_SCHEMA, DATE_SCHEMA, INVOICE_SCHEMA, PRODUCT_SCHEMA
-from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA, SUMMARY_SCHEMA, Star
+from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA, SUMMARY_SCHEMA, Star, build_star
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import RAW_SCHEMA
 from tallyhouse.sources.scratch import output_folder
@@ -73,3 +73,10 @@ class Layers:
     def write_all(self, **tables: DataFrame) -> None:
         """Replace several tables side by side."""
         in_parallel(self.spark, *(partial(self.table(name).replace, rows) for name, rows in tables.items()))
+
+    def write_star(self, valid: DataFrame) -> None:
+        """Replace the fact and its dimensions by those of stored valid lines."""
+        fact = self.table("fact_sales")
+        star = build_star(valid, fact.cluster)._asdict()
+        write_fact = partial(fact.replace, star.pop("fact_sales"), clustered=True)
+        in_parallel(self.spark, write_fact, partial(self.write_all, **star))

@@ -18,7 +18,7 @@ from tallyhouse.plans.operations.lineage import load_edges
 from tallyhouse.plans.quality import checks, history
 from tallyhouse.plans.refresh.sources import Source, SourceVersion
 from tallyhouse.plans.refresh.warehouse import Warehouse
-from tallyhouse.plans.star.facts import build_star, daily_summary
+from tallyhouse.plans.star.facts import daily_summary
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import released_afterwards
 from tallyhouse.sources.table import local_rows
@@ -86,9 +86,6 @@ def rebuild_tables(raw: DataFrame, tables: Layers) -> None:
     clean, counted = lines.deduplicate(lines.accepted_lines(typed))
     valid = tables.write("valid_sales", flag_outliers(clean))
 
-    def write_star() -> None:
-        tables.write_all(**build_star(valid)._asdict())
-
     def write_quarantine() -> None:
         duplicates = lines.duplicate_lines(lines.accepted_lines(typed), counted)
         tables.write_all(invalid_sales=lines.invalid_lines(typed), duplicate_sales=duplicates)
@@ -96,7 +93,7 @@ def rebuild_tables(raw: DataFrame, tables: Layers) -> None:
     def write_summary() -> None:
         tables.write("daily_sales_summary", daily_summary(valid))
 
-    in_parallel(tables.spark, write_star, write_quarantine, write_summary)
+    in_parallel(tables.spark, lambda: tables.write_star(valid), write_quarantine, write_summary)
 
 
 def _start(warehouse: Warehouse, source: Source, run_id: str, now: datetime) -> SourceVersion:

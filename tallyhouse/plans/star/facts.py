@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import date_of, date_partition_keys
 from tallyhouse.functions.sales import is_return, is_sale, only_if, sales_key
 from tallyhouse.operators.joins import Lookup, lookup_all
+from tallyhouse.plans.cleaning.lines import with_type_and_amount
 from tallyhouse.plans.cleaning.outliers import flag_outliers
 from tallyhouse.plans.star import dimensions
 from tallyhouse.session import in_parallel
@@ -26,6 +28,8 @@ SUMMARY_SCHEMA = """full_date date, year int, month int, invoice_count bigint, g
 # The column of a line by which each surrogate key is found.
 BUSINESS_KEYS = {"product_key": "stock_code", "customer_key": "customer_id", "invoice_key": "invoice_no"}
 
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 class Star(NamedTuple):
     fact_sales: DataFrame
@@ -45,12 +49,12 @@ def derive_star(clean: DataFrame) -> tuple[DataFrame, Star]:
     return valid, build_star(valid)
 
 
-def build_star(valid: DataFrame) -> Star:
-    """The star of stored lines that have their outlier flags."""
+def build_star(valid: DataFrame, arrange: Arrange | None = None) -> Star:
+    """The star of stored lines that have their outlier flags. For ``arrange`` see :func:`fact_sales`."""
     builders = dimensions.dim_product, dimensions.dim_customer, dimensions.dim_invoice
     counted = in_parallel(valid.sparkSession, *(partial(build, valid, line_count=F.lit(1)) for build in builders))
     products, customers, invoices = (dimension.drop("line_count") for dimension in counted)
-    return Star(fact_sales(valid, *counted), products, customers, dimensions.dim_date(valid), invoices)
+    return Star(fact_sales(valid, *counted, arrange), products, customers, dimensions.dim_date(valid), invoices)
 
 
 def lookup_keys(lines: DataFrame, *keyed_dimensions: DataFrame) -> DataFrame:
@@ -71,10 +75,17 @@ def lookup_keys(lines: DataFrame, *keyed_dimensions: DataFrame) -> DataFrame:
     return keyed.fillna({"customer_key": dimensions.UNKNOWN_CUSTOMER_KEY}) if "customer_key" in keyed.columns else keyed
 
 
-def fact_sales(valid: DataFrame, products: DataFrame, customers: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One fact per valid line. Time, type and amount are the line's own, never its invoice's."""
-    keyed = lookup_keys(valid.drop("description", "country"), products, customers, invoices)
-    facts = keyed.withColumns({"sales_key": sales_key(), **date_partition_keys("invoice_ts")})
+def fact_sales(
+    valid: DataFrame, products: DataFrame, customers: DataFrame, invoices: DataFrame, arrange: Arrange | None = None
+) -> DataFrame:
+    """One fact per valid line. Time, type and amount are the line's own, never its invoice's.
+
+    ``arrange`` may shuffle the facts by their partition columns, before they get their bulky hash key.
+    """
+    narrow = valid.drop("description", "country", "transaction_type", "line_amount")
+    # In this order an invoice's lines stay side by side for longest, and so compress best.
+    keyed = lookup_keys(narrow, invoices, customers, products).withColumns(date_partition_keys("invoice_ts"))
+    facts = with_type_and_amount(arrange(keyed) if arrange else keyed).withColumn("sales_key", sales_key())
     return facts.select(*column_names(FACT_SCHEMA))
 
 

@@ -84,6 +84,10 @@ class Table:
         self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         return self
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of small partitions into one task each, and split large ones over many tasks."""
+        return rows.hint("rebalance", max(shuffle_tasks(rows), _FEWEST_WRITE_SLOTS), *self.partition_by)
+
     def _load(self, path: str) -> DataFrame:
         if not folders.exists(self.spark, path):
             return local_rows(self.spark, [], self.schema)
@@ -93,8 +97,7 @@ class Table:
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if self.partition_by and not clustered:
-            # Gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", max(shuffle_tasks(rows), _FEWEST_WRITE_SLOTS), *self.partition_by)
+            rows = self.cluster(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)

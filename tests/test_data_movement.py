@@ -39,3 +39,8 @@ def test_all_rows_of_a_repeated_key_are_split_off_and_few_others(spark, as_if_la
     rows = spark.range(10_000).selectExpr("id", "nullif(IF(id < 100, id div 2, id), 0) AS key")
     single, rest = ([at for at, _ in sorted_tuples(part)] for part in split_off_repeats(rows, ["key"]))
     assert sorted(single + rest) == [*range(10_000)] and set(range(100)) <= set(rest) and len(rest) < 110
+
+
+def test_facts_are_shuffled_without_what_can_be_derived_afterwards(rebuilt):
+    of_facts = [columns for columns in carried(*rebuilt[1]) if "price_outlier" in columns]
+    assert len(of_facts) == 4 and not set.union(*of_facts) & {"sales_key", "line_amount", "transaction_type"}
