@@ -13,6 +13,7 @@ ROWS_DIGEST_KIND = "sha256-of-xxh64-record-hashes"
 
 _LANES = 2
 _SHA256_BLOCK_BYTES = 64
+_HEX, _TEXT = b"\0", b"\1"
 
 
 def version_of(sha256: Column | str) -> Column:
@@ -33,6 +34,19 @@ def rows_digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws("|", *(part.cast("string") for part in (F.count("*"), *lanes))), 256)
 
 
+def pack_digest(name: str) -> Column:
+    """A column of lower-case hex digits in half the bytes, for a shuffle. Any other text is marked and kept whole."""
+    text, raw = F.col(name), F.unhex(name)
+    as_text = F.concat(F.lit(_TEXT), text.cast("binary"))
+    return F.when(F.lower(F.hex(raw)) == text, F.concat(F.lit(_HEX), raw)).otherwise(as_text)
+
+
+def unpack_digest(name: str) -> Column:
+    """The inverse of :func:`pack_digest`."""
+    mark, body = F.substring(name, 1, 1), F.substr(F.col(name), F.lit(2))
+    return F.when(mark == F.lit(_HEX), F.lower(F.hex(body))).otherwise(body.cast("string"))
+
+
 def hmac_pads(secret: bytes) -> tuple[bytes, bytes]:
     """The inner and outer key blocks of HMAC-SHA-256 (RFC 2104)."""
     key = hashlib.sha256(secret).digest() if len(secret) > _SHA256_BLOCK_BYTES else secret

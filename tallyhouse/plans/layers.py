@@ -26,6 +26,7 @@ class Layout(NamedTuple):
     schema: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    digests: tuple[str, ...] = ()
 
 
 TABLES = {
@@ -38,7 +39,7 @@ TABLES = {
     "dim_customer": Layout("warehouse", CUSTOMER_SCHEMA),
     "dim_date": Layout("warehouse", DATE_SCHEMA),
     "dim_invoice": Layout("warehouse", INVOICE_SCHEMA),
-    "fact_sales": Layout("warehouse", FACT_SCHEMA, FACT_PARTITIONS, sort_by=("date_key",)),
+    "fact_sales": Layout("warehouse", FACT_SCHEMA, FACT_PARTITIONS, sort_by=("date_key",), digests=("sales_key",)),
     "daily_sales_summary": Layout("cache", SUMMARY_SCHEMA),
 }
 
@@ -56,9 +57,9 @@ class Layers:
         return cls(spark, output_folder(spark, out_dir))
 
     def table(self, name: str) -> Table:
-        layer, schema, partition_by, sort_by = TABLES[name]
+        layer, schema, partition_by, sort_by, digests = TABLES[name]
         path = self.raw_path if name == RAW and self.raw_path else f"{self.folder}/{layer}/{name}"
-        return Table(self.spark, path, schema, partition_by, sort_by, options=ZSTD)
+        return Table(self.spark, path, schema, partition_by, sort_by, options=ZSTD, digests=digests)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, utc_date
+from tallyhouse.functions.hashing import pack_digest
 from tallyhouse.operators.grouping import row_count, side_by_side, totals, union_all
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, validation_rules
@@ -63,7 +64,8 @@ def foreign_key_audit(star: Star) -> DataFrame:
 
 def key_uniqueness(fact: DataFrame) -> DataFrame:
     """The number of facts and of different fact keys, which must agree."""
-    return fact.agg(F.count("*").alias("fact_rows"), F.count_distinct("sales_key").alias("distinct_sales_keys"))
+    distinct_keys = F.count_distinct(pack_digest("sales_key"))
+    return fact.agg(F.count("*").alias("fact_rows"), distinct_keys.alias("distinct_sales_keys"))
 
 
 def acceptance(valid: DataFrame, star: Star) -> DataFrame:

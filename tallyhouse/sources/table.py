@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.sizing import shuffle_tasks
 from tallyhouse.sources import folders
 
@@ -40,7 +41,10 @@ def local_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema
 
 @dataclass(frozen=True)
 class Table:
-    """Any Spark reader can read the folder as it is. There must be one writer at a time."""
+    """Any Spark reader can read the folder as it is. There must be one writer at a time.
+
+    ``digests`` names the columns of hex digits, which are shuffled as bytes.
+    """
 
     spark: SparkSession
     path: str
@@ -49,6 +53,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    digests: tuple[str, ...] = ()
 
     @classmethod
     def json_lines(cls, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
@@ -86,7 +91,10 @@ class Table:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of small partitions into one task each, and split large ones over many tasks."""
-        return rows.hint("rebalance", max(shuffle_tasks(rows), _FEWEST_WRITE_SLOTS), *self.partition_by)
+        digests = [name for name in self.digests if name in rows.columns]
+        packed = rows.withColumns({name: pack_digest(name) for name in digests})
+        placed = packed.hint("rebalance", max(shuffle_tasks(rows), _FEWEST_WRITE_SLOTS), *self.partition_by)
+        return placed.withColumns({name: unpack_digest(name) for name in digests})
 
     def _load(self, path: str) -> DataFrame:
         if not folders.exists(self.spark, path):

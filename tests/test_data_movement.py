@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.joins import split_off_repeats
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
-from tests.comparison import sorted_tuples
+from tallyhouse.sources.table import local_rows
+from tests.comparison import sorted_tuples, tuples
 from tests.support import AS_IF_LARGE, configured, feed, shuffles_in, written_plans
 
 
@@ -44,3 +46,11 @@ def test_all_rows_of_a_repeated_key_are_split_off_and_few_others(spark, as_if_la
 def test_facts_are_shuffled_without_what_can_be_derived_afterwards(rebuilt):
     of_facts = [columns for columns in carried(*rebuilt[1]) if "price_outlier" in columns]
     assert len(of_facts) == 4 and not set.union(*of_facts) & {"sales_key", "line_amount", "transaction_type"}
+
+
+def test_a_digest_packs_into_half_its_bytes_and_any_text_comes_back(spark):
+    texts = ["0f" * 32, "0F" * 32, "abc", "", "\0", "no digest é", None]
+    rows = local_rows(spark, [{"key": text} for text in texts], "key string")
+    packed = rows.select(pack_digest("key").alias("key"))
+    assert len(packed.first().key) == 33
+    assert tuples(packed.select(unpack_digest("key"))) == [(text,) for text in texts]
