@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import totals, union_all
-from tallyhouse.operators.joins import Lookup, lookup, lookup_all
+from tallyhouse.operators.joins import Lookup, lookup, lookup_all, lookup_few
 from tallyhouse.operators.sizing import shuffle_tasks
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import stage
@@ -49,7 +49,7 @@ def frequent_sets(members: DataFrame, support: int, largest: int, block_items: i
             level = stage(outsized.complete_counts(level, names).where(F.col("baskets") >= support), "sets")
         levels.append(level.select(*names, "baskets"))
         if size < largest:
-            frequent = lookup(extended, level.select(*names), names, "left_semi")
+            frequent = lookup_few(extended, level.select(*names), names, "left_semi")
             found = stage(frequent.withColumnRenamed(names[-1], "item"), "occurrences")
     return levels
 

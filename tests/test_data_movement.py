@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
+from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import split_off_repeats
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
@@ -54,3 +55,11 @@ def test_a_digest_packs_into_half_its_bytes_and_any_text_comes_back(spark):
     packed = rows.select(pack_digest("key").alias("key"))
     assert len(packed.first().key) == 33
     assert tuples(packed.select(unpack_digest("key"))) == [(text,) for text in texts]
+
+
+def test_proposed_item_sets_are_shuffled_only_to_be_counted(spark, as_if_large):
+    with written_plans() as plans:
+        levels = frequent_sets(spark.range(12).selectExpr("id div 4 AS basket", "id % 4 AS item"), 3, 3)
+    assert [level.count() for level in levels] == [4, 6, 4]
+    proposing = carried(*(plan for plan in plans if "explode(lefts" in plan))
+    assert proposing and not [columns for columns in proposing if {"basket", "item_2"} <= columns]
