@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sales import is_sale
-from tallyhouse.plans.cleaning.lines import accepted_lines, first_copies, type_lines
+from tallyhouse.operators.sizing import is_small
+from tallyhouse.plans.cleaning.lines import accepted_lines, deduplicate, first_copies, type_lines
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import release, stage
 
 
 def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,16 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_copies(accepted_lines(typed_feed(spark, data_dir)))
 
 
+def stored_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of :func:`clean_feed`, stored. Of a large feed only those that may be repeated are shuffled."""
+    if is_small(raw_feed(spark, data_dir)):
+        return stage(clean_feed(spark, data_dir))
+    accepted = stage(accepted_lines(typed_feed(spark, data_dir)).drop("arrived_at"), "accepted", "zstd")
+    clean = stage(deduplicate(accepted)[0], "clean", "zstd")
+    release(accepted)
+    return clean
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines without returns."""
     return clean_feed(spark, data_dir).where(is_sale())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_of, date_partition_keys
+from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.functions.sales import is_return, is_sale, only_if, sales_key
 from tallyhouse.operators.joins import Lookup, lookup_all
 from tallyhouse.plans.cleaning.lines import with_type_and_amount
@@ -113,9 +114,13 @@ def star_join(star: Star) -> DataFrame:
         "customer": {"customer_id": "customer_id", "country": "customer_country"},
         "date": {"full_date": "full_date", "day_name": "day_name", "is_weekend": "is_weekend"},
     }
-    lookups = [
-        Lookup(star.dimension(subject).select(f"{subject}_key", *names).withColumnsRenamed(names), f"{subject}_key")
-        for subject, names in attributes.items()
-    ]
-    wide = lookup_all(star.fact_sales.select("sales_key", *(step.on for step in lookups), *measures), *lookups)
+
+    def of(subject: str) -> Lookup:
+        key, names = f"{subject}_key", attributes[subject]
+        return Lookup(star.dimension(subject).select(key, *names).withColumnsRenamed(names), key)
+
+    # Descriptions are the widest attribute, so they come after the other large dimensions.
+    lookups = [of(subject) for subject in ("invoice", "customer", "product", "date")]
+    facts = star.fact_sales.select(pack_digest("sales_key").alias("digest"), *(step.on for step in lookups), *measures)
+    wide = lookup_all(facts, *lookups).withColumn("sales_key", unpack_digest("digest"))
     return wide.select("sales_key", *(name for names in attributes.values() for name in names.values()), *measures)

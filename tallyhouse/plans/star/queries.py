@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import calendar, sales
-from tallyhouse.plans.cleaning.feed import clean_feed
+from tallyhouse.plans.cleaning.feed import clean_feed, stored_clean_feed
 from tallyhouse.plans.cleaning.lines import ROW_NUMBER
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.star import dimensions, facts
@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import released_afterwards, stage
 
 def feed_star(spark: SparkSession, data_dir: str) -> Star:
     """The star of the whole feed, with its keys handed out but no table written."""
-    return facts.derive_star(stage(clean_feed(spark, data_dir)))[1]
+    return facts.derive_star(stored_clean_feed(spark, data_dir))[1]
 
 
 @released_afterwards()
@@ -70,7 +70,7 @@ def export_partitioned(
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table for analysts: every fact with its product, customer, invoice and calendar attributes."""
     star = feed_star(spark, data_dir)
-    return facts.star_join(star._replace(fact_sales=stage(star.fact_sales)))
+    return facts.star_join(star._replace(fact_sales=stage(star.fact_sales, "facts", "zstd")))
 
 
 def sales_key(spark: SparkSession, data_dir: str) -> DataFrame:

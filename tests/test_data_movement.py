@@ -9,9 +9,10 @@ from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import split_off_repeats
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
+from tallyhouse.plans.star.facts import star_join
 from tallyhouse.sources.table import local_rows
 from tests.comparison import sorted_tuples, tuples
-from tests.support import AS_IF_LARGE, configured, feed, shuffles_in, written_plans
+from tests.support import AS_IF_LARGE, configured, feed, plan_of, shuffles_in, written_plans
 
 
 def carried(*plans: str) -> list[set[str]]:
@@ -63,3 +64,10 @@ def test_proposed_item_sets_are_shuffled_only_to_be_counted(spark, as_if_large):
     assert [level.count() for level in levels] == [4, 6, 4]
     proposing = carried(*(plan for plan in plans if "explode(lefts" in plan))
     assert proposing and not [columns for columns in proposing if {"basket", "item_2"} <= columns]
+
+
+def test_the_wide_table_shuffles_its_keys_as_bytes(rebuilt, as_if_large):
+    star = rebuilt[0].read_star()
+    wide = star_join(star)
+    assert "sales_key" not in set.union(*carried(plan_of(wide)))
+    assert sorted_tuples(wide.select("sales_key")) == sorted_tuples(star.fact_sales.select("sales_key"))
