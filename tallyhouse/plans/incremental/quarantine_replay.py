@@ -52,7 +52,7 @@ class MendableLines:
         """Replace all tables by those of an uncorrected source."""
         text = F.struct(*RAW_COLUMNS).alias("text")
         judged = lines.type_lines(raw.select(ROW_NUMBER, *RAW_COLUMNS, text))
-        typed = stage(judged.withColumn("text", F.when(lines.is_rejected(), F.col("text"))), "typed")
+        typed = stage(judged.withColumn("text", F.when(lines.is_rejected(), F.col("text"))), "typed", "zstd")
         clean, copies = _deduplicated(lines.accepted_lines(typed).drop("text"))
         invalid = lines.invalid_lines(typed)
         tables = {
@@ -100,8 +100,8 @@ class MendableLines:
 
 
 def _deduplicated(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    counted = stage(lines.count_copies(accepted), "clean")
-    return counted, lines.duplicate_lines(accepted, counted)
+    clean, counted = lines.deduplicate(accepted)
+    return clean, lines.duplicate_lines(accepted, counted)
 
 
 def _with_reason(corrections: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -137,7 +137,8 @@ def _move(revision: Revision, before: DataFrame, after: DataFrame) -> None:
     # Copies share their date, so only these days can have another first copy now.
     if days := days_in(lines.accepted_lines(before.unionByName(after)), lines.invoice_date()):
         stored = union_all(revision.read_days(VALID, days), revision.read_days(DUPLICATES, days))
-        clean, copies = _deduplicated(stage(without_them(stored).unionByName(lines.accepted_lines(after)), "days"))
+        accepted = without_them(stored).unionByName(lines.accepted_lines(after))
+        clean, copies = _deduplicated(stage(accepted, "days", "zstd"))
         tables = {VALID: clean, DUPLICATES: copies, SUMMARY: daily_summary(clean)}
         writes = (partial(revision.replace_days, table, days, rows) for table, rows in tables.items())
         in_parallel(after.sparkSession, *writes)

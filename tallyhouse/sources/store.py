@@ -27,7 +27,7 @@ from tallyhouse.functions.calendar import year_month, year_month_of
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.sources import folders, scratch
 from tallyhouse.sources.commits import CommitLog
-from tallyhouse.sources.table import Table, column_names, local_rows
+from tallyhouse.sources.table import ZSTD, Table, column_names, local_rows
 
 DAY = "stored_date"
 _MONTH = "year_month"
@@ -214,9 +214,10 @@ class Revision:
         path = scratch.claim(self._spark, f"{self._root}/{folder}")
         self.written.add(path)
         if not table.day:
-            Table(self._spark, path, table.schema).append(rows)
+            Table(self._spark, path, table.schema, options=ZSTD).append(rows)
             return [folder]
-        dated = Table(self._spark, path, f"{table.schema}, {DAY} date, {_MONTH} int", (_MONTH,), (DAY,))
+        schema = f"{table.schema}, {DAY} date, {_MONTH} int"
+        dated = Table(self._spark, path, schema, (_MONTH,), (DAY,), options=ZSTD)
         dated.append(self._placed(table, rows), clustered)
         months = [f"{folder}/{month}" for month in folders.children(self._spark, path)]
         self.written.update(f"{self._root}/{month}" for month in months)

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import split_off_repeats
+from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
 from tallyhouse.plans.star.facts import star_join
@@ -71,3 +72,11 @@ def test_the_wide_table_shuffles_its_keys_as_bytes(rebuilt, as_if_large):
     wide = star_join(star)
     assert "sales_key" not in set.union(*carried(plan_of(wide)))
     assert sorted_tuples(wide.select("sales_key")) == sorted_tuples(star.fact_sales.select("sales_key"))
+
+
+def test_mendable_lines_are_deduplicated_by_their_hashes_and_stored_densely(spark, tmp_path, as_if_large):
+    stored = MendableLines(spark, str(tmp_path))
+    with written_plans() as plans:
+        stored.load(a_few_lines(spark))
+    assert {"_key", "count"} in carried(*plans) and stored.read(VALID).count() == 3
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
