@@ -31,11 +31,14 @@ class DistinctLines(DatedLog):
         super().__init__(spark, path, LINE_SCHEMA, invoice_date())
 
     @released_afterwards()
-    def add(self, batch: int, accepted: DataFrame) -> DataFrame:
-        """Append the lines that no earlier batch had, and return them as stored."""
+    def add(self, batch: int, accepted: DataFrame, stored: bool = False) -> DataFrame:
+        """Append the lines that no earlier batch had, and return them as stored.
+
+        Say ``stored`` for lines that are cheap to read again, to spare staging them.
+        """
         lines = accepted.select(*BUSINESS_COLUMNS)
         if self.exists():
-            lines = stage(lines, "batch")
+            lines = lines if stored else stage(lines, "batch")
             known = self.like(lines, BUSINESS_COLUMNS, before=batch).withColumn("is_known", F.lit(True))
             counted = union_all(lines, known).groupBy(*BUSINESS_COLUMNS).agg(F.count("is_known").alias("stored_copies"))
             return self.write(batch, with_type_and_amount(counted.where(F.col("stored_copies") == 0)))

@@ -22,6 +22,7 @@ from tallyhouse.plans.incremental.restatement import DistinctLines, LiveSummary
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.dated_tables import DatedLog, RunningFigures
+from tallyhouse.sources.scratch import released_afterwards, stage
 from tallyhouse.streaming.runner import into_tables
 
 _HOURLY_SCHEMA = "hour_start timestamp_ntz, country string, lines bigint, net_sales decimal(38,4), late_lines bigint"
@@ -43,11 +44,12 @@ class CleanLineStream:
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return into_tables(raw, self.folder, "clean_lines", self.apply)
 
+    @released_afterwards()
     def apply(self, batch: int, raw: DataFrame) -> None:
-        typed = typed_batch(raw)
+        typed = stage(typed_batch(raw), "batch")
         in_parallel(
             typed.sparkSession,
-            lambda: self.clean.add(batch, accepted_lines(typed)),
+            lambda: self.clean.add(batch, accepted_lines(typed), stored=True),
             lambda: self.quarantine.write(batch, invalid_lines(typed)),
         )
 

@@ -11,7 +11,9 @@ from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
 from tallyhouse.plans.star.facts import star_join
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.table import local_rows
+from tallyhouse.streaming.lines import CleanLineStream
 from tests.comparison import sorted_tuples, tuples
 from tests.support import AS_IF_LARGE, configured, feed, plan_of, shuffles_in, written_plans
 
@@ -80,3 +82,11 @@ def test_mendable_lines_are_deduplicated_by_their_hashes_and_stored_densely(spar
         stored.load(a_few_lines(spark))
     assert {"_key", "count"} in carried(*plans) and stored.read(VALID).count() == 3
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_a_streamed_batch_is_parsed_once(spark, tmp_path):
+    stream, raw = CleanLineStream(spark, str(tmp_path)), stage(a_few_lines(spark))
+    with written_plans() as plans:
+        stream.apply(0, raw)
+    assert sum("as timestamp_ntz" in plan for plan in plans) == 1
+    assert (stream.read().count(), stream.quarantine.read().count()) == (3, 1)
