@@ -12,6 +12,7 @@ from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
 from tallyhouse.plans.star.facts import star_join
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.sources.table import local_rows
 from tallyhouse.streaming.lines import CleanLineStream
 from tests.comparison import sorted_tuples, tuples
@@ -90,3 +91,11 @@ def test_a_streamed_batch_is_parsed_once(spark, tmp_path):
         stream.apply(0, raw)
     assert sum("as timestamp_ntz" in plan for plan in plans) == 1
     assert (stream.read().count(), stream.quarantine.read().count()) == (3, 1)
+
+
+def test_folded_rows_are_upserted_without_a_shuffle(spark, tmp_path, as_if_large):
+    store, table = Store(spark, str(tmp_path)), StoredTable("rows", "id bigint", fold=lambda rows: rows.distinct())
+    with written_plans() as plans, store.revise() as revision:
+        for size in (2, 3):
+            revision.append(table, stage(spark.range(size)), folded=True)
+    assert not carried(*plans) and sorted_tuples(store.current().read(table)) == [(0,), (1,), (2,)]
