@@ -7,6 +7,8 @@ import pytest
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import split_off_repeats
+from tallyhouse.plans.incremental.line_merge import MergedLines
+from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.refresh.job import rebuild_tables
@@ -99,3 +101,11 @@ def test_folded_rows_are_upserted_without_a_shuffle(spark, tmp_path, as_if_large
         for size in (2, 3):
             revision.append(table, stage(spark.range(size)), folded=True)
     assert not carried(*plans) and sorted_tuples(store.current().read(table)) == [(0,), (1,), (2,)]
+
+
+def test_a_merge_finds_rival_lines_by_their_hashes(spark, tmp_path, as_if_large):
+    merged = MergedLines(spark, str(tmp_path))
+    with written_plans() as plans:
+        merged.apply(a_few_lines(spark), Load(1, None, None))
+    assert {"_key", "count"} in carried(*plans)
+    assert sorted_tuples(merged.read().select("source_row_number")) == [(2,), (3,), (4,)]
