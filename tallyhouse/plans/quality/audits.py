@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, utc_date
-from tallyhouse.functions.hashing import pack_digest
+from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.grouping import row_count, side_by_side, totals, union_all
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 from tallyhouse.plans.cleaning.lines import LINE_KEY, ROW_NUMBER, validation_rules
@@ -43,18 +43,20 @@ def unresolved_facts(star: Star) -> DataFrame:
         for subject, key, missing in zip(SUBJECTS, keys, _MISSING)
     ]
     flags = {missing: F.col(missing).isNotNull() | F.col(key).isNull() for key, missing in zip(keys, _MISSING)}
-    facts = lookup_all(star.fact_sales.select("sales_key", "line_amount", *keys), *lookups)
-    return facts.withColumns(flags).where(F.greatest(*_MISSING))
+    facts = star.fact_sales.select(pack_digest("sales_key").alias("digest"), "line_amount", *keys)
+    unresolved = lookup_all(facts, *lookups).withColumns(flags).where(F.greatest(*_MISSING))
+    return unresolved.withColumn("digest", unpack_digest("digest")).withColumnRenamed("digest", "sales_key")
 
 
 def orphan_facts(star: Star) -> DataFrame:
     """One row per fact key that points to a lost member, saying which dimensions lack it."""
-    orphans = unresolved_facts(star).groupBy("sales_key")
-    return orphans.agg(
+    orphans = unresolved_facts(star).withColumn("digest", pack_digest("sales_key")).groupBy("digest")
+    counted = orphans.agg(
         *(F.bool_or(missing).alias(missing) for missing in _MISSING),
         F.count("*").alias("stored_copies"),
         F.min("line_amount").alias("line_amount"),
     )
+    return counted.withColumn("digest", unpack_digest("digest")).withColumnRenamed("digest", "sales_key")
 
 
 def foreign_key_audit(star: Star) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
 from tallyhouse.plans.layers import Layers
+from tallyhouse.plans.quality.audits import orphan_facts
 from tallyhouse.plans.refresh.job import rebuild_tables
 from tallyhouse.plans.star.facts import star_join
 from tallyhouse.sources.scratch import stage
@@ -109,3 +110,10 @@ def test_a_merge_finds_rival_lines_by_their_hashes(spark, tmp_path, as_if_large)
         merged.apply(a_few_lines(spark), Load(1, None, None))
     assert {"_key", "count"} in carried(*plans)
     assert sorted_tuples(merged.read().select("source_row_number")) == [(2,), (3,), (4,)]
+
+
+def test_the_orphan_audit_shuffles_its_keys_as_bytes(rebuilt, as_if_large):
+    star = rebuilt[0].read_star()
+    orphans = orphan_facts(star._replace(dim_product=star.dim_product.limit(0)))
+    assert "sales_key" not in set.union(*carried(plan_of(orphans)))
+    assert sorted_tuples(orphans.select("sales_key")) == sorted_tuples(star.fact_sales.select("sales_key"))
