@@ -3,22 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import split_off_repeats
+from tallyhouse.operators.joins import Lookup, lookup_in_blocks, split_off_repeats
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.quality.audits import orphan_facts
 from tallyhouse.plans.refresh.job import rebuild_tables
-from tallyhouse.plans.star.facts import star_join
+from tallyhouse.plans.star import facts
+from tallyhouse.plans.star.facts import build_star, star_join
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.sources.table import local_rows
 from tallyhouse.streaming.lines import CleanLineStream
-from tests.comparison import sorted_tuples, tuples
+from tests.comparison import assert_same_rows, sorted_tuples, tuples
 from tests.support import AS_IF_LARGE, configured, feed, plan_of, shuffles_in, written_plans
 
 
@@ -54,7 +56,7 @@ def test_all_rows_of_a_repeated_key_are_split_off_and_few_others(spark, as_if_la
 
 def test_facts_are_shuffled_without_what_can_be_derived_afterwards(rebuilt):
     of_facts = [columns for columns in carried(*rebuilt[1]) if "price_outlier" in columns]
-    assert len(of_facts) == 4 and not set.union(*of_facts) & {"sales_key", "line_amount", "transaction_type"}
+    assert len(of_facts) == 1 and not set.union(*of_facts) & {"sales_key", "line_amount", "transaction_type"}
 
 
 def test_a_digest_packs_into_half_its_bytes_and_any_text_comes_back(spark):
@@ -117,3 +119,22 @@ def test_the_orphan_audit_shuffles_its_keys_as_bytes(rebuilt, as_if_large):
     orphans = orphan_facts(star._replace(dim_product=star.dim_product.limit(0)))
     assert "sales_key" not in set.union(*carried(plan_of(orphans)))
     assert sorted_tuples(orphans.select("sales_key")) == sorted_tuples(star.fact_sales.select("sales_key"))
+
+
+def test_lookups_in_blocks_give_the_rows_of_joins_with_one_shuffle(spark, either_plan):
+    rows = stage(spark.range(200).selectExpr("id", "int(id % 7) block", "nullif(id % 5, 0) a", "nullif(id % 4, 0) b"))
+    first = local_rows(spark, [{"a": a, "x": x} for a, x in ((1, "p"), (2, None), (None, "q"))], "a long, x string")
+    second = local_rows(spark, [{"b": b, "y": y} for b, y in ((1, 10), (9, 90), (None, 0))], "b long, y int")
+    found = lookup_in_blocks(rows, "block", 3, Lookup(first, "a", "inner"), Lookup(second, "b"))
+    assert sum("id" in columns for columns in carried(plan_of(found))) == 1
+    assert_same_rows(found, rows.join(first, "a").join(second, "b", "left").select(*found.columns))
+
+
+def test_a_month_that_is_one_invoice_is_shared_by_several_tasks(spark, rebuilt, as_if_large, monkeypatch):
+    monkeypatch.setattr(facts, "_BLOCK_LINES", 20_000)
+    line = rebuilt[0].read("valid_sales").where("source_row_number = 1")
+    valid = stage(line.withColumn("source_row_number", F.explode(F.expr("sequence(1L, 60000L)"))))
+    fact = build_star(valid, by_month=True).fact_sales
+    shares = tuples(fact.groupBy(F.spark_partition_id(), "invoice_key", "product_key", "customer_key").count())
+    assert sorted(share[:4] for share in shares) == [(task, 1, 1, 1) for task in range(3)]
+    assert sum(share[4] for share in shares) == 60_000 and max(share[4] for share in shares) < 30_000
