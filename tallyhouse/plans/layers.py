@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.cleaning.lines import INVALID_SCHEMA, TYPED_SCHEMA, VALID_SCHEMA
 from tallyhouse.plans.star.dimensions import CUSTOMER_SCHEMA, DATE_SCHEMA, INVOICE_SCHEMA, PRODUCT_SCHEMA
-from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA, SUMMARY_SCHEMA, Star, build_star
+from tallyhouse.plans.star.facts import (
+    FACT_ENCODING,
+    FACT_ORDER,
+    FACT_PARTITIONS,
+    FACT_SCHEMA,
+    SUMMARY_SCHEMA,
+    Star,
+    build_star,
+)
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import RAW_SCHEMA
 from tallyhouse.sources.scratch import output_folder
@@ -27,6 +36,7 @@ class Layout(NamedTuple):
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     digests: tuple[str, ...] = ()
+    options: Mapping[str, str] = ZSTD
 
 
 TABLES = {
@@ -39,7 +49,7 @@ TABLES = {
     "dim_customer": Layout("warehouse", CUSTOMER_SCHEMA),
     "dim_date": Layout("warehouse", DATE_SCHEMA),
     "dim_invoice": Layout("warehouse", INVOICE_SCHEMA),
-    "fact_sales": Layout("warehouse", FACT_SCHEMA, FACT_PARTITIONS, sort_by=("date_key",), digests=("sales_key",)),
+    "fact_sales": Layout("warehouse", FACT_SCHEMA, FACT_PARTITIONS, FACT_ORDER, ("sales_key",), FACT_ENCODING),
     "daily_sales_summary": Layout("cache", SUMMARY_SCHEMA),
 }
 
@@ -57,9 +67,9 @@ class Layers:
         return cls(spark, output_folder(spark, out_dir))
 
     def table(self, name: str) -> Table:
-        layer, schema, partition_by, sort_by, digests = TABLES[name]
+        layer, schema, partition_by, sort_by, digests, options = TABLES[name]
         path = self.raw_path if name == RAW and self.raw_path else f"{self.folder}/{layer}/{name}"
-        return Table(self.spark, path, schema, partition_by, sort_by, options=ZSTD, digests=digests)
+        return Table(self.spark, path, schema, partition_by, sort_by, options=options, digests=digests)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.star.facts import FACT_PARTITIONS, FACT_SCHEMA
+from tallyhouse.plans.star.facts import FACT_ENCODING, FACT_PARTITIONS, FACT_SCHEMA
 from tallyhouse.sources import folders
 from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.scratch import claim, released_afterwards, stage
 from tallyhouse.sources.store import Remove
-from tallyhouse.sources.table import ZSTD, Table
+from tallyhouse.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class SalesExport:
         return f"{self.folder}/amendments/{folders.plain_name(version)}"
 
     def _table_at(self, path: str) -> Table:
-        return Table(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, options=ZSTD)
+        return Table(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, options=FACT_ENCODING)
 
     def _months_in(self, path: str) -> set[str]:
         years = (name for name in folders.children(self.spark, path) if name.startswith("partition_year="))

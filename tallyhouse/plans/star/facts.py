@@ -18,12 +18,15 @@ from tallyhouse.plans.cleaning.lines import ROW_NUMBER, with_type_and_amount
 from tallyhouse.plans.cleaning.outliers import flag_outliers
 from tallyhouse.plans.star import dimensions
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.table import column_names, local_rows
+from tallyhouse.sources.table import column_names, local_rows, zstd
 
 FACT_SCHEMA = """sales_key string, invoice_key bigint, product_key bigint, customer_key bigint, date_key int,
     invoice_ts timestamp_ntz, quantity int, unit_price decimal(18,4), line_amount decimal(29,4),
     transaction_type string, quantity_outlier boolean, price_outlier boolean, partition_year int, partition_month int"""
 FACT_PARTITIONS = ("partition_year", "partition_month")
+FACT_ORDER = ("date_key", "invoice_ts", "invoice_key")
+# Hash keys are most of a fact. Higher levels find chance matches in them, which cost more than they save.
+FACT_ENCODING = zstd(1, plain=("sales_key", "invoice_key", "customer_key", "invoice_ts"))
 SUMMARY_SCHEMA = """full_date date, year int, month int, invoice_count bigint, gross_sales decimal(38,4),
     returns decimal(38,4), net_sales decimal(38,4)"""
 

@@ -28,6 +28,12 @@ _JSON_OPTIONS = {
 }
 
 
+def zstd(level: int, plain: Sequence[str] = ()) -> dict[str, str]:
+    """Parquet options. ``plain`` columns get no dictionary: values that come in runs compress better without one."""
+    encodings = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+    return {**ZSTD, "parquet.compression.codec.zstd.level": str(level), **encodings}
+
+
 @cache
 def column_names(schema: str) -> tuple[str, ...]:
     return tuple(StructType.fromDDL(schema).names)

@@ -1,6 +1,7 @@
 """What the loads shuffle when their input is large."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.quality.audits import orphan_facts
 from tallyhouse.plans.refresh.job import rebuild_tables
 from tallyhouse.plans.star import facts
+from tallyhouse.plans.star.export import SalesExport
 from tallyhouse.plans.star.facts import build_star, star_join
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import Store, StoredTable
-from tallyhouse.sources.table import local_rows
+from tallyhouse.sources.table import ZSTD, Table, local_rows
 from tallyhouse.streaming.lines import CleanLineStream
 from tests.comparison import assert_same_rows, sorted_tuples, tuples
 from tests.support import AS_IF_LARGE, configured, feed, plan_of, shuffles_in, written_plans
@@ -29,6 +31,10 @@ def carried(*plans: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", shuffle.partition("\n")[0])) for shuffle in shuffles_in(*plans)]
 
 
+def stored_bytes(table: Table) -> int:
+    return sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+
+
 def a_few_lines(spark):
     return feed(spark, {}, {}, {"stock_code": "B2"}, {"invoice_no": "1002", "customer_id": None}, {"quantity": "0"})
 
@@ -138,3 +144,15 @@ def test_a_month_that_is_one_invoice_is_shared_by_several_tasks(spark, rebuilt,
     shares = tuples(fact.groupBy(F.spark_partition_id(), "invoice_key", "product_key", "customer_key").count())
     assert sorted(share[:4] for share in shares) == [(task, 1, 1, 1) for task in range(3)]
     assert sum(share[4] for share in shares) == 60_000 and max(share[4] for share in shares) < 30_000
+
+
+def test_the_fact_and_its_export_are_smaller_than_plain_zstd(spark, rebuilt, tmp_path):
+    of_invoice = {"invoice_key": "xxhash64(id % 4000)", "customer_key": "xxhash64(id % 1000)"}
+    varied = {"sales_key": "sha2(string(id), 256)", **of_invoice}
+    one = rebuilt[0].read("fact_sales").limit(1).withColumn("id", F.explode(F.expr("sequence(1, 40000)")))
+    rows = stage(one.withColumns({name: F.expr(value) for name, value in varied.items()}).drop("id"))
+    ordinary = Table(spark, f"{tmp_path}/ordinary", facts.FACT_SCHEMA, options=ZSTD).replace(rows)
+    fact, export = Layers(spark, str(tmp_path)).table("fact_sales").replace(rows), SalesExport(spark, str(tmp_path))
+    export.publish(fact.read(), "1", clustered=True)
+    assert max(stored_bytes(fact), stored_bytes(export.table("1"))) < 0.96 * stored_bytes(ordinary)
+    assert rows.exceptAll(export.table("1").read()).isEmpty() and export.read().count() == 40_000
