@@ -11,9 +11,9 @@ from tallyhouse.errors import DataQualityError
 from tallyhouse.functions.hashing import ROWS_DIGEST_KIND, VERSION_LENGTH
 from tallyhouse.plans.ingest.deliveries import has_expected_header
 from tallyhouse.plans.ingest.versioning import first_deliveries, with_content_hash
-from tallyhouse.sources.inputs import RAW_SCHEMA
+from tallyhouse.sources.inputs import LINE_ENCODING, RAW_SCHEMA
 from tallyhouse.sources.scratch import released_afterwards, stage
-from tallyhouse.sources.table import ZSTD, Table, local_rows
+from tallyhouse.sources.table import Table, local_rows
 
 _ORIGIN = "source_version string, source_path string, archived_at timestamp, file_bytes bigint"
 _FILE_MANIFEST = f"sha256 string, {_ORIGIN}"
@@ -60,7 +60,7 @@ class Snapshots:
         self.manifests = Table.json_lines(spark, f"{folder}/manifests", _SNAPSHOT_MANIFEST)
 
     def records(self, source_hash: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{source_hash[:VERSION_LENGTH]}", RAW_SCHEMA, options=ZSTD)
+        return Table(self.spark, f"{self.folder}/{source_hash[:VERSION_LENGTH]}", RAW_SCHEMA, options=LINE_ENCODING)
 
     def manifest(self, source_hash: str) -> Row | None:
         """The manifest of a version's snapshot, if there is a complete one."""

@@ -21,7 +21,7 @@ from tallyhouse.plans.star.facts import (
     build_star,
 )
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.inputs import RAW_SCHEMA
+from tallyhouse.sources.inputs import LINE_ENCODING, RAW_SCHEMA
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.table import ZSTD, Table
 
@@ -40,11 +40,11 @@ class Layout(NamedTuple):
 
 
 TABLES = {
-    RAW: Layout("raw", RAW_SCHEMA),
-    "typed_sales": Layout("staging", TYPED_SCHEMA),
-    "valid_sales": Layout("staging", VALID_SCHEMA),
-    "invalid_sales": Layout("quarantine", INVALID_SCHEMA),
-    "duplicate_sales": Layout("quarantine", TYPED_SCHEMA),
+    RAW: Layout("raw", RAW_SCHEMA, options=LINE_ENCODING),
+    "typed_sales": Layout("staging", TYPED_SCHEMA, options=LINE_ENCODING),
+    "valid_sales": Layout("staging", VALID_SCHEMA, options=LINE_ENCODING),
+    "invalid_sales": Layout("quarantine", INVALID_SCHEMA, options=LINE_ENCODING),
+    "duplicate_sales": Layout("quarantine", TYPED_SCHEMA, options=LINE_ENCODING),
     "dim_product": Layout("warehouse", PRODUCT_SCHEMA),
     "dim_customer": Layout("warehouse", CUSTOMER_SCHEMA),
     "dim_date": Layout("warehouse", DATE_SCHEMA),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.sizing import spread
+from tallyhouse.sources.table import zstd
 
 # The header of a source file, and the names that its columns carry from the raw layer on.
 SOURCE_HEADER = (
@@ -30,6 +31,14 @@ RAW_COLUMNS = (
 RAW_FIELDS = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 RAW_SCHEMA = f"source_row_number bigint, {RAW_FIELDS}"
 
+# How raw and typed lines are stored. With its usual limits, Parquet gives up the dictionary of a large catalogue.
+LINE_ENCODING = {
+    **zstd(9, plain=("source_row_number", "invoice_no", "invoice_date", "invoice_ts", "customer_id")),
+    "parquet.dictionary.page.size": str(16 << 20),
+    "parquet.page.size": str(8 << 20),
+    "parquet.page.row.count.limit": str(1 << 18),
+}
+
 SCHEMAS = {
     "invoice_feed": f"{RAW_SCHEMA}, arrived_at timestamp",
     "source_files": "file_id bigint, source_path string, delivered_at timestamp, file_content binary",

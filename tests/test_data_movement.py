@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import Lookup, lookup_in_blocks, split_off_repeats
+from tallyhouse.plans.cleaning.lines import type_lines
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
+from tallyhouse.plans.ingest.archive import Snapshots
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.quality.audits import orphan_facts
 from tallyhouse.plans.refresh.job import rebuild_tables
@@ -156,3 +158,13 @@ def test_the_fact_and_its_export_are_smaller_than_plain_zstd(spark, rebuilt, tmp
     export.publish(fact.read(), "1", clustered=True)
     assert max(stored_bytes(fact), stored_bytes(export.table("1"))) < 0.96 * stored_bytes(ordinary)
     assert rows.exceptAll(export.table("1").read()).isEmpty() and export.read().count() == 40_000
+
+
+def test_stored_lines_keep_the_dictionary_of_a_large_catalogue(spark, tmp_path):
+    numbered = feed(spark, {}).withColumn("source_row_number", F.explode(F.expr("sequence(1L, 75000L)")))
+    raw = stage(numbered.withColumn("description", F.expr("sha2(string(source_row_number % 25000), 256)")))
+    snapshot, typed = Snapshots(spark, str(tmp_path)).records("1"), Layers(spark, str(tmp_path)).table("typed_sales")
+    for table, rows in ((snapshot, raw), (typed, type_lines(raw))):
+        ordinary = Table(spark, f"{table.path}-ordinary", table.schema, options=ZSTD).replace(rows)
+        assert stored_bytes(table.replace(rows)) < 0.6 * stored_bytes(ordinary)
+        assert ordinary.read().exceptAll(table.read()).isEmpty()
