@@ -19,23 +19,25 @@ from tallyhouse.sources.scratch import stage
 
 Order = Sequence[Column | str]
 Aggregate = Callable[[Column], Column]
+Merge = Callable[[DataFrame], DataFrame]
 
 BLOCK_ROWS = 4096
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1, merge: Merge | None = None) -> DataFrame:
     """Add ``name``: each row's position in ``order``, without gaps.
 
-    Costs one shuffle; all that is collected is the size of each slice.
+    Costs one shuffle; all that is collected is the size of each slice. ``merge`` may first aggregate
+    the rows by the columns of ``order``, for which that shuffle serves too.
     """
-    sliced = _sort_into_slices(rows, order)
+    sliced = _sort_into_slices(rows, order, merge)
     slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for index, size, first_serial in slices:
         shifts[index] = start - first_serial
         start += size
     position = F.expr(f"_serial + array({', '.join(map(str, shifts))})[_slice]")
-    return sliced.select(position.alias(name), *rows.columns)
+    return sliced.select(position.alias(name), *sliced.drop("_slice", "_serial").columns)
 
 
 def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **measures: Column) -> DataFrame:
@@ -71,12 +73,13 @@ def with_neighbours(
     return computed.where(F.col("_block") == block_at(0)).drop("_block", "_position")
 
 
-def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sort_into_slices(rows: DataFrame, order: Order, merge: Merge | None = None) -> DataFrame:
     """Rows with their range ``_slice`` and a ``_serial`` that counts up by one inside it.
 
     Range bounds come from a sample, so the result is stored: all later steps must see the same slices.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order)
+    in_order = (merge(ranged) if merge else ranged).sortWithinPartitions(*order)
     placed = in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     return stage(placed, "sorted")
 

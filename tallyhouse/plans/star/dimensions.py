@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import calendar_attributes, date_key, date_of
 from tallyhouse.functions.parsing import UNKNOWN_COUNTRY
 from tallyhouse.operators.grouping import most_frequent, union_all
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import Merge, number_rows
 from tallyhouse.sources.table import local_rows
 
 UNKNOWN_PRODUCT = "UNKNOWN PRODUCT"
@@ -36,9 +36,9 @@ def locate_customers(lines: DataFrame, /, weight: str | None = None, **sums: Col
     return most_frequent(lines.withColumn("country", country), "customer_id", "country", weight=weight, **sums)
 
 
-def surrogate_keys(members: DataFrame, business_key: str, key: str) -> DataFrame:
-    """Number the members from 1 in the order of their business key."""
-    return number_rows(members, [business_key], key)
+def surrogate_keys(members: DataFrame, business_key: str, key: str, merge: Merge | None = None) -> DataFrame:
+    """Number the members from 1 in the order of their business key. For ``merge`` see :func:`number_rows`."""
+    return number_rows(members, [business_key], key, merge=merge)
 
 
 def add_unknown_member(customers: DataFrame) -> DataFrame:
@@ -64,18 +64,25 @@ def dim_date(lines: DataFrame) -> DataFrame:
 
 
 def dim_invoice(lines: DataFrame, **sums: Column) -> DataFrame:
-    return surrogate_keys(invoice_headers(lines, **sums), "invoice_no", "invoice_key")
+    return surrogate_keys(_header_parts(lines, sums), "invoice_no", "invoice_key", lambda parts: _headers(parts, sums))
 
 
 def invoice_headers(lines: DataFrame, **sums: Column) -> DataFrame:
     """Each invoice with its earliest time, its largest customer id, and the type and country of its first line."""
-    # Picking texts takes a sort, so the lines are first reduced by hashing to about one row per invoice.
-    headers = lines.groupBy("invoice_no", "transaction_type", "country").agg(
+    return _headers(_header_parts(lines, sums), sums)
+
+
+def _header_parts(lines: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Picking texts takes a sort, so the lines are first reduced by hashing to about one row per invoice."""
+    return lines.groupBy("invoice_no", "transaction_type", "country").agg(
         *(F.min(name).alias(name) for name in ("source_row_number", "invoice_ts")),
         F.max("customer_id").alias("customer_id"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
-    return headers.groupBy("invoice_no").agg(
+
+
+def _headers(parts: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    return parts.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.min_by("transaction_type", "source_row_number").alias("transaction_type"),
         F.max("customer_id").alias("customer_id"),

@@ -17,7 +17,7 @@ from tallyhouse.plans.ingest.archive import Snapshots
 from tallyhouse.plans.layers import Layers
 from tallyhouse.plans.quality.audits import orphan_facts
 from tallyhouse.plans.refresh.job import rebuild_tables
-from tallyhouse.plans.star import facts
+from tallyhouse.plans.star import dimensions, facts
 from tallyhouse.plans.star.export import SalesExport
 from tallyhouse.plans.star.facts import build_star, star_join
 from tallyhouse.sources.scratch import stage
@@ -168,3 +168,12 @@ def test_stored_lines_keep_the_dictionary_of_a_large_catalogue(spark, tmp_path):
         ordinary = Table(spark, f"{table.path}-ordinary", table.schema, options=ZSTD).replace(rows)
         assert stored_bytes(table.replace(rows)) < 0.6 * stored_bytes(ordinary)
         assert ordinary.read().exceptAll(table.read()).isEmpty()
+
+
+def test_invoices_are_merged_and_numbered_in_one_shuffle(spark, as_if_large):
+    changes = ({"invoice_no": f"{at % 10}", "country": f"Land {at}"} for at in range(30))
+    lines = stage(type_lines(feed(spark, *changes)))
+    with written_plans() as plans:
+        invoices = dimensions.dim_invoice(lines).select("invoice_key", "invoice_no", "country")
+    assert_same_rows(invoices, [(at + 1, f"{at}", f"Land {at}") for at in range(10)])
+    assert len(shuffles_in(*plans)) == 2
