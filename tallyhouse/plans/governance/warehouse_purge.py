@@ -15,6 +15,7 @@ from tallyhouse.functions.calendar import date_of, wall_clock
 from tallyhouse.functions.hashing import VERSION_LENGTH
 from tallyhouse.functions.parsing import parse_customer_id, parse_invoice_ts
 from tallyhouse.operators.grouping import union_all
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.plans.cleaning.lines import accepted_lines, type_lines
 from tallyhouse.plans.governance.retention import erased
 from tallyhouse.plans.layers import RAW, TABLES, Layers
@@ -107,6 +108,7 @@ def _keys_of(deleted: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _purged_facts(facts: DataFrame, cutoff: Column, keys: DataFrame) -> DataFrame:
+    """Stored facts stay clustered by month as long as the keys are few enough to be broadcast."""
     return erased(facts.where(~_is_expired("invoice_ts", cutoff)), "customer_key", keys, blank=UNKNOWN_CUSTOMER_KEY)
 
 
@@ -126,7 +128,8 @@ def _purge_export(warehouse: Warehouse, version: str, cutoff: Column, keys: Data
     facts = warehouse.export.table(version).read()
     if months := [tuple(month) for month in _affected(facts, cutoff, keys, *FACT_PARTITIONS).distinct().collect()]:
         wanted = F.expr("partition_year * 100 + partition_month").isin([100 * year + month for year, month in months])
-        warehouse.export.amend(version, months, _purged_facts(facts.where(wanted), cutoff, keys), remove)
+        purged = _purged_facts(facts.where(wanted), cutoff, keys)
+        warehouse.export.amend(version, months, purged, remove, clustered=is_small(keys))
 
 
 def _write_purged(tables: Layers, purged: Layers, cutoff: Column, deleted: DataFrame) -> None:
@@ -137,9 +140,10 @@ def _write_purged(tables: Layers, purged: Layers, cutoff: Column, deleted: DataF
     purged.write_all(
         **{RAW: erased(raw, "customer_id", deleted, typed=parse_customer_id("customer_id"))},
         **{name: erased(unexpired(name), "customer_id", deleted) for name in _LINE_TABLES},
-        fact_sales=_purged_facts(tables.read("fact_sales"), cutoff, _keys_of(deleted, tables.read("dim_customer"))),
         daily_sales_summary=unexpired("daily_sales_summary", "full_date"),
     )
+    keys = _keys_of(deleted, tables.read("dim_customer"))
+    purged.table("fact_sales").replace(_purged_facts(tables.read("fact_sales"), cutoff, keys), clustered=is_small(keys))
 
     def still_used(subject: str) -> DataFrame:
         used = purged.read("fact_sales").select(f"{subject}_key").distinct()

@@ -44,14 +44,21 @@ class SalesExport:
         else:
             table.replace_partitions(fact, clustered)
 
-    def amend(self, version: str, months: Collection[tuple[int, int]], facts: DataFrame, remove: Remove) -> None:
+    def amend(
+        self,
+        version: str,
+        months: Collection[tuple[int, int]],
+        facts: DataFrame,
+        remove: Remove,
+        clustered: bool = False,
+    ) -> None:
         """Put ``facts`` in place of some months of a version, which may leave a month empty.
 
         The new months are written aside and recorded before the first old one goes, so that
-        :meth:`finish_amending` can complete the swap after a crash.
+        :meth:`finish_amending` can complete the swap after a crash. For ``clustered`` see :meth:`publish`.
         """
         aside = claim(self.spark, self._aside(version))
-        self._table_at(f"{aside}/facts").append(facts)
+        self._table_at(f"{aside}/facts").append(facts, clustered)
         replaced, written = [_month_folder(*month) for month in months], self._months_in(f"{aside}/facts")
         CommitLog(self.spark, aside).add(1, {month: month in written for month in replaced})
         self.finish_amending(version, remove)

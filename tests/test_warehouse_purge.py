@@ -8,7 +8,7 @@ from tallyhouse import TableSource, Warehouse, health, purge_warehouse, refresh
 from tallyhouse.plans.layers import RAW
 from tallyhouse.sources import scratch
 from tests.comparison import assert_same_rows, tuples
-from tests.support import crashing, feed, frame, stored_files, utc
+from tests.support import crashing, feed, frame, shuffles_in, stored_files, utc, written_plans
 
 # Customer 7 is deleted. They have key 1 in the first version, and key 2 once customer 5 has come.
 SALES = [("06-30", "7"), ("07-01", " 7.0"), ("07-01", "8"), ("08-01", "8"), ("13-45", "7"), ("09-01", "5")]
@@ -58,3 +58,13 @@ def test_a_purge_reaches_every_copy_and_can_be_interrupted_and_repeated(spark, t
     purged = stored_files(tmp_path)
     purge_warehouse(warehouse, "2010-07-01", changes, shutil.rmtree)
     assert stored_files(tmp_path) == purged
+
+
+def test_a_purge_rewrites_stored_facts_without_shuffling_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    refresh(warehouse, TableSource(feed(spark, {}, {"invoice_date": "2011-03-01 00:00:00"}), "feed"))
+    with written_plans() as plans:
+        purge_warehouse(warehouse, "2011-03-02", frame(spark, "customer_master", []))
+    assert not [shuffle for shuffle in shuffles_in(*plans) if "sales_key" in shuffle]
+    for facts in (warehouse.tables().read("fact_sales"), warehouse.export.read()):
+        assert tuples(facts.select("date_key")) == [(20110304,)]
