@@ -36,7 +36,7 @@ def read_csv_source(spark: SparkSession, path: str) -> DataFrame:
     Raises :class:`DataQualityError` if any file has another header or a malformed record.
     """
     files = list_files(spark, path)
-    lines = stage(_read_lines(spark, path), "lines")
+    lines = stage(_read_lines(spark, path), "lines", "zstd")
     splits = stage(_describe_splits(lines), "splits")
     headers, partial, total = splits.select(F.count("header_line"), F.sum("partial_lines"), F.sum("lines")).first()
     if headers < len(files):

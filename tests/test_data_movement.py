@@ -1,5 +1,6 @@
 """What the loads shuffle when their input is large."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from tallyhouse.plans.refresh.job import rebuild_tables
 from tallyhouse.plans.star import dimensions, facts
 from tallyhouse.plans.star.export import SalesExport
 from tallyhouse.plans.star.facts import build_star, star_join
+from tallyhouse.sources.csv_files import read_csv_source
+from tallyhouse.sources.inputs import SOURCE_HEADER
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.sources.table import ZSTD, Table, local_rows
@@ -177,3 +180,11 @@ def test_invoices_are_merged_and_numbered_in_one_shuffle(spark, as_if_large):
         invoices = dimensions.dim_invoice(lines).select("invoice_key", "invoice_no", "country")
     assert_same_rows(invoices, [(at + 1, f"{at}", f"Land {at}") for at in range(10)])
     assert len(shuffles_in(*plans)) == 2
+
+
+def test_the_lines_of_a_gzipped_source_are_numbered_and_staged_densely(spark, tmp_path):
+    for name, records in {"1": '1,A,"Red\nmug",1,,,,\n2,B,Cup,1,,,,', "2": "3,C,Pot,1,,,,"}.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(f"{','.join(SOURCE_HEADER)}\n{records}\n".encode()))
+    raw = read_csv_source(spark, str(tmp_path))
+    assert sorted_tuples(raw.select("source_row_number", "description")) == [(1, "Red\nmug"), (2, "Cup"), (3, "Pot")]
+    assert {Path(file).suffixes[-2] for file in raw.inputFiles() if "tallyhouse-lines" in file} == {".zstd"}
