@@ -87,7 +87,10 @@ class Layers:
 
     def write_star(self, valid: DataFrame) -> None:
         """Replace the fact and its dimensions by those of stored valid lines."""
-        fact = self.table("fact_sales")
-        star = build_star(valid, by_month=True)._asdict()
-        write_fact = partial(fact.replace, star.pop("fact_sales"), clustered=True)
-        in_parallel(self.spark, write_fact, partial(self.write_all, **star))
+        self.write_clustered_star(build_star(valid, by_month=True))
+
+    def write_clustered_star(self, star: Star) -> None:
+        """Replace the star by one whose facts already lie by month, as stored ones do. They are not shuffled."""
+        tables = star._asdict()
+        write_fact = partial(self.table("fact_sales").replace, tables.pop("fact_sales"), clustered=True)
+        in_parallel(self.spark, write_fact, partial(self.write_all, **tables))

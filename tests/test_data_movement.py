@@ -188,3 +188,12 @@ def test_the_lines_of_a_gzipped_source_are_numbered_and_staged_densely(spark, tm
     raw = read_csv_source(spark, str(tmp_path))
     assert sorted_tuples(raw.select("source_row_number", "description")) == [(1, "Red\nmug"), (2, "Cup"), (3, "Pot")]
     assert {Path(file).suffixes[-2] for file in raw.inputFiles() if "tallyhouse-lines" in file} == {".zstd"}
+
+
+def test_a_stored_star_is_copied_without_a_shuffle(spark, rebuilt, tmp_path, as_if_large):
+    star, copy = rebuilt[0].read_star(), Layers(spark, str(tmp_path))
+    with written_plans() as plans:
+        copy.write_clustered_star(star)
+    assert not shuffles_in(*plans)
+    for copied, original in zip(copy.read_star(), star):
+        assert_same_rows(copied, original)
