@@ -20,6 +20,8 @@ from tallyhouse.sources.scratch import stage
 _PIECES_PER_TASK = 4
 _FILTER_WORDS = 1 << 21
 _KEYS_THAT_FILL_THE_FILTER = 20 * _FILTER_WORDS
+# Among a billion keys, one in a thousand shares a hash of this length with another by chance.
+_REPEAT_HASH_BITS = 40
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
@@ -141,7 +143,7 @@ def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     ones, so grouping it alone is exact. Rows that pass the size check are all left to the rest.
     """
     if not is_small(rows):
-        hashed = rows.withColumn("_key", F.xxhash64(*keys))
+        hashed = rows.withColumn("_key", F.shiftrightunsigned(F.xxhash64(*keys), 64 - _REPEAT_HASH_BITS))
         repeated = stage(hashed.groupBy("_key").count().where("count > 1").select("_key"), "repeats")
         if repeated.count() <= _KEYS_THAT_FILL_THE_FILTER:
             single, rest = (_sieved(hashed, repeated, ["_key"], passing).drop("_key") for passing in (False, True))

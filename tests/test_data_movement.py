@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
+from tallyhouse.operators import joins
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import Lookup, lookup_in_blocks, split_off_repeats
-from tallyhouse.plans.cleaning.lines import type_lines
+from tallyhouse.plans.cleaning.lines import deduplicate, type_lines
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import Load
 from tallyhouse.plans.incremental.quarantine_replay import VALID, MendableLines
@@ -197,3 +198,11 @@ def test_a_stored_star_is_copied_without_a_shuffle(spark, rebuilt, tmp_path, as_
     assert not shuffles_in(*plans)
     for copied, original in zip(copy.read_star(), star):
         assert_same_rows(copied, original)
+
+
+def test_lines_whose_short_hashes_collide_are_not_taken_for_copies(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_REPEAT_HASH_BITS", 4)
+    lines = stage(type_lines(feed(spark, *({"quantity": f"{at % 30 + 1}"} for at in range(32)))))
+    clean, counted = deduplicate(lines)
+    assert_same_rows(clean.select("source_row_number"), [(at + 1,) for at in range(30)])
+    assert counted.count() > 14 and counted.where("copies > 1").count() == 2
