@@ -81,7 +81,7 @@ def _sort_into_slices(rows: DataFrame, order: Order, merge: Merge | None = None)
     ranged = rows.repartitionByRange(*order)
     in_order = (merge(ranged) if merge else ranged).sortWithinPartitions(*order)
     placed = in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    return stage(placed, "sorted")
+    return stage(placed, "sorted", "zstd")
 
 
 def _running(

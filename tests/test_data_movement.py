@@ -11,6 +11,7 @@ from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators import joins
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import Lookup, lookup_in_blocks, split_off_repeats
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.cleaning.lines import deduplicate, type_lines
 from tallyhouse.plans.incremental.line_merge import MergedLines
 from tallyhouse.plans.incremental.loads import Load
@@ -206,3 +207,9 @@ def test_lines_whose_short_hashes_collide_are_not_taken_for_copies(spark, as_if_
     clean, counted = deduplicate(lines)
     assert_same_rows(clean.select("source_row_number"), [(at + 1,) for at in range(30)])
     assert counted.count() > 14 and counted.where("copies > 1").count() == 2
+
+
+def test_numbered_rows_are_staged_densely(spark):
+    numbered = number_rows(spark.range(3), [F.desc("id")], "place")
+    assert sorted_tuples(numbered) == [(1, 2), (2, 1), (3, 0)]
+    assert {Path(file).suffixes[-2] for file in numbered.inputFiles()} == {".zstd"}
