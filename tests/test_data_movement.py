@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import TableSource, Warehouse, health, refresh
 from tallyhouse.functions.hashing import pack_digest, unpack_digest
 from tallyhouse.operators import joins
 from tallyhouse.operators.itemsets import frequent_sets
@@ -213,3 +214,12 @@ def test_numbered_rows_are_staged_densely(spark):
     numbered = number_rows(spark.range(3), [F.desc("id")], "place")
     assert sorted_tuples(numbered) == [(1, 2), (2, 1), (3, 0)]
     assert {Path(file).suffixes[-2] for file in numbered.inputFiles()} == {".zstd"}
+
+
+def test_a_whole_refresh_shuffles_its_facts_once_and_leaves_a_healthy_warehouse(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with written_plans() as plans:
+        refresh(warehouse, TableSource(a_few_lines(spark), "feed"))
+    results = health(warehouse.tables())
+    assert sum("price_outlier" in columns for columns in carried(*plans, plan_of(results))) == 1
+    assert tuples(results.select("status")) == [("PASS",)] * 7
