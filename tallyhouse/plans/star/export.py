@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from tallyhouse.sources.scratch import claim, released_afterwards, stage
 from tallyhouse.sources.store import Remove
 from tallyhouse.sources.table import Table
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# As many files as Spark packs into one split by default. A task that meets more months sorts its remaining rows.
+_OPEN_MONTHS = 32
+
 
 @dataclass(frozen=True)
 class SalesExport:
@@ -34,7 +39,7 @@ class SalesExport:
     def publish(self, fact: DataFrame, version: str, clustered: bool = False) -> None:
         """Replace one version and no other. Its earlier files stay until the new ones are whole.
 
-        Say ``clustered`` for a fact that is read from year and month folders, to copy it without a shuffle.
+        Say ``clustered`` for a fact that is read from year and month folders, to copy it with no shuffle or sort.
         """
         table = self._table_at(claim(self.spark, self.folder_of(version)))
         stored = self._months_in(table.path)
@@ -42,7 +47,8 @@ class SalesExport:
             # Swapping month for month would leave some behind, so the fact is first stored elsewhere in full.
             table.replace(stage(fact, "export"))
         else:
-            table.replace_partitions(fact, clustered)
+            with self._without_sorting(clustered):
+                table.replace_partitions(fact, clustered)
 
     def amend(
         self,
@@ -58,7 +64,8 @@ class SalesExport:
         :meth:`finish_amending` can complete the swap after a crash. For ``clustered`` see :meth:`publish`.
         """
         aside = claim(self.spark, self._aside(version))
-        self._table_at(f"{aside}/facts").append(facts, clustered)
+        with self._without_sorting(clustered):
+            self._table_at(f"{aside}/facts").append(facts, clustered)
         replaced, written = [_month_folder(*month) for month in months], self._months_in(f"{aside}/facts")
         CommitLog(self.spark, aside).add(1, {month: month in written for month in replaced})
         self.finish_amending(version, remove)
@@ -91,6 +98,21 @@ class SalesExport:
             F.max("sales_key").alias("max_sales_key"),
         )
 
+    @contextmanager
+    def _without_sorting(self, clustered: bool) -> Iterator[None]:
+        """Let a task that copies stored facts keep a file open per month, unless the session has its own limit.
+
+        Spark would otherwise sort each split by month, and spill it: in memory a fact is five times its stored size.
+        """
+        if not clustered or self.spark.conf.get(_OPEN_FILES, None):
+            yield
+            return
+        self.spark.conf.set(_OPEN_FILES, _OPEN_MONTHS)
+        try:
+            yield
+        finally:
+            self.spark.conf.unset(_OPEN_FILES)
+
     def _aside(self, version: str) -> str:
         return f"{self.folder}/amendments/{folders.plain_name(version)}"
 

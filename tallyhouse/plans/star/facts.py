@@ -33,8 +33,8 @@ SUMMARY_SCHEMA = """full_date date, year int, month int, invoice_count bigint, g
 # The column of a line by which each surrogate key is found.
 BUSINESS_KEYS = {"product_key": "stock_code", "customer_key": "customer_id", "invoice_key": "invoice_no"}
 
-# A task sorts this many lines in memory.
-_BLOCK_LINES = 1 << 20
+# A task sorts a block and the members that it uses up to four times, and must hold two of these sorts in memory.
+_BLOCK_LINES = 1 << 18
 # Neighbours in the source tend to share their invoice and customer, so they go to the same block.
 _NEIGHBOURS = 1024
 

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ from tallyhouse.plans.star.export import SalesExport
 from tallyhouse.plans.star.facts import build_star, star_join
 from tallyhouse.sources.csv_files import read_csv_source
 from tallyhouse.sources.inputs import SOURCE_HEADER
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import remove, stage
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.sources.table import ZSTD, Table, local_rows
 from tallyhouse.streaming.lines import CleanLineStream
@@ -223,3 +224,41 @@ def test_a_whole_refresh_shuffles_its_facts_once_and_leaves_a_healthy_warehouse(
     results = health(warehouse.tables())
     assert sum("price_outlier" in columns for columns in carried(*plans, plan_of(results))) == 1
     assert tuples(results.select("status")) == [("PASS",)] * 7
+
+
+def test_a_busy_month_is_sorted_in_small_blocks(spark, rebuilt, as_if_large):
+    line = rebuilt[0].read("valid_sales").where("source_row_number = 1").drop("source_row_number")
+    valid = stage(spark.range(600_000).toDF("source_row_number").crossJoin(F.broadcast(line)))
+    fact = build_star(valid, by_month=True).fact_sales
+    shares = [size for _, size in tuples(fact.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 600_000 and max(shares) < 300_000
+
+
+@pytest.mark.parametrize("amending", [False, True])
+def test_stored_facts_are_exported_while_they_are_still_being_read(spark, rebuilt, tmp_path, amending):
+    """A sort would take in every row of its task before the first file is opened."""
+    mark = F.udf(lambda key: f"late {key}" if any(tmp_path.rglob("*.parquet")) else key)
+    one = rebuilt[0].read("fact_sales").limit(1).withColumn("quantity", F.explode(F.expr("sequence(1, 2000)")))
+    # The keys are long so that few rows fit the buffers to and from the Python worker.
+    varied = {"sales_key": "repeat(sha2(string(quantity), 256), 512)", "partition_month": "2 - int(quantity > 1000)"}
+    rows = stage(one.withColumns({name: F.expr(value) for name, value in varied.items()}))
+    watched, export = rows.withColumn("sales_key", mark("sales_key")), SalesExport(spark, str(tmp_path))
+    if amending:
+        months = tuples(rows.select(*facts.FACT_PARTITIONS).distinct())
+        export.amend("1", months, watched, partial(remove, spark), clustered=True)
+    else:
+        export.publish(watched, "1", clustered=True)
+    exported = export.table("1").read()
+    assert exported.where(F.col("sales_key").startswith("late")).count() > 1000
+    assert_same_rows(exported.select("quantity", "partition_month"), rows.select("quantity", "partition_month"))
+
+
+@pytest.mark.parametrize("limit", [None, "2"])
+def test_an_export_of_more_months_than_open_files_is_whole_and_keeps_the_settings(spark, rebuilt, tmp_path, limit):
+    setting, export = "spark.sql.maxConcurrentOutputFileWriters", SalesExport(spark, str(tmp_path))
+    one = rebuilt[0].read("fact_sales").limit(1).withColumn("quantity", F.explode(F.expr("sequence(1, 80)")))
+    rows = stage(one.withColumn("partition_year", F.expr("2000 + quantity % 40")))
+    with configured(spark, {setting: limit} if limit else {}):
+        export.publish(rows, "1", clustered=True)
+        assert spark.conf.get(setting, None) == limit
+    assert_same_rows(export.table("1").read(), rows)
